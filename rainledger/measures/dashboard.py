@@ -1,16 +1,14 @@
 """Evaluate any mix of measures by name, as a dashboard's visual does."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rainledger.measures import categories
 from rainledger.measures.catalog import MEASURES, pick
 from rainledger.measures.periods import PERIOD_MEASURES, period_measures
 from rainledger.measures.slicing import DIMENSION_KEYS, Filters, with_attributes
-from rainledger.measures.totals import formulas, total_columns
+from rainledger.measures.totals import aggregate_measures, side_by_side
 from rainledger.operators.star import DEFAULT_CALENDAR, Calendar
 from rainledger.sources.scratch import materialize
 
@@ -52,8 +50,8 @@ def evaluate(
     if periodic:
         parts.append(period_measures(fact, periodic, by, where, calendar).select(*by, *periodic))
     if additive:
-        parts.append(total_columns(fact, additive, by, where))
-    return _side_by_side(parts, by).select("*", *formulas(additive)).select(*by, *measures)
+        return aggregate_measures(fact, additive, by, where, parts).select(*by, *measures)
+    return side_by_side(parts, by).select(*by, *measures)
 
 
 def fact_columns(
@@ -79,12 +77,3 @@ def _measure_columns(name: str) -> Iterable[str]:
     if name in CATEGORY_MEASURES:
         return "main_category", CATEGORY_MEASURES[name][1]
     raise ValueError(f"Unknown measure {name!r}; choose from {', '.join(MEASURE_NAMES)}")
-
-
-def _side_by_side(parts: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
-    """A full outer join on ``by`` in which null matches null, done as one aggregation."""
-    if len(parts) == 1:
-        return parts[0]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    values = [name for name in stacked.columns if name not in by]
-    return stacked.groupBy(*by).agg(*(F.max(name).alias(name) for name in values))

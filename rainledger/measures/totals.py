@@ -1,6 +1,7 @@
 """Compute the catalog's measures with one aggregation of the fact."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,10 +30,25 @@ FEW_VALUED = frozenset(
 
 
 def aggregate_measures(
-    fact: DataFrame, measures: Measures, by: Sequence[str] = (), where: Filters | None = None
+    fact: DataFrame,
+    measures: Measures,
+    by: Sequence[str] = (),
+    where: Filters | None = None,
+    alongside: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """One row per combination of ``by`` that has orders passing ``where``, with the measures."""
-    return total_columns(fact, measures, by, where or {}).select(*by, *formulas(measures))
+    """One row per combination of ``by`` that has orders passing ``where``, with the measures.
+
+    ``alongside`` are other results by the same columns, whose rows and columns are merged in.
+    Groups that the filters empty are dropped last, once the totals that look beyond their own
+    row have seen them.
+    """
+    totals = _named_totals(measures)
+    has_orders = F.col(totals[ORDERS]) > 0 if by else F.lit(True)
+    own = _group_totals(fact, totals, by, where or {}).withColumn("_shown", has_orders)
+    others = [other.withColumn("_shown", F.lit(True)) for other in alongside]
+    merged = [name for other in alongside for name in other.columns if name not in by]
+    groups = _widen(side_by_side([own, *others], by), totals, by)
+    return groups.where("_shown").select(*by, *_formulas(measures, totals), *merged)
 
 
 def cube_measures(fact: DataFrame, measures: Measures, by: Sequence[str]) -> DataFrame:
@@ -45,44 +61,43 @@ def cube_measures(fact: DataFrame, measures: Measures, by: Sequence[str]) -> Dat
     if overruled:
         raise ValueError(f"Cannot cube by {overruled}: a requested measure overrules them")
     return (
-        total_columns(fact, measures, by, {})
+        _group_totals(fact, totals, by, {})
         .cube(*by)
         .agg(
             F.grouping_id().cast("int").alias("level"),
             *(F.sum(name).alias(name) for name in totals.values()),
         )
-        .select("level", *by, *formulas(measures))
+        .select("level", *by, *_formulas(measures, totals))
     )
 
 
-def formulas(measures: Measures) -> list[Column]:
-    """The measures as expressions over the result of :func:`total_columns`."""
-    totals = _named_totals(measures)
+def side_by_side(parts: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
+    """A full outer join on ``by`` in which null matches null, done as one aggregation."""
+    if len(parts) == 1:
+        return parts[0]
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    values = [name for name in stacked.columns if name not in by]
+    return stacked.groupBy(*by).agg(*(F.max(name).alias(name) for name in values))
+
+
+def _formulas(measures: Measures, totals: Mapping[Total, str]) -> list[Column]:
     return [
         measure.formula(*(F.col(totals[total]) for total in measure.totals)).alias(name)
         for name, measure in measures.items()
     ]
 
 
-def total_columns(
-    fact: DataFrame, measures: Measures, by: Sequence[str], where: Filters
+def _group_totals(
+    fact: DataFrame, totals: Mapping[Total, str], by: Sequence[str], where: Filters
 ) -> DataFrame:
-    """The groups with every total that the measures need.
-
-    Filters that all totals follow go to the scan. The others become conditions inside the
-    aggregates, and the groups that they empty are dropped last, once the totals that look
-    beyond their own row have seen them.
-    """
-    totals = _named_totals(measures)
+    """Filters that all totals follow go to the scan; the others go inside the aggregates."""
     common = {name: where[name] for name in where if all(t.follows(name) for t in totals)}
     deferred = {name: where[name] for name in where if name not in common}
-    groups = (
+    return (
         fact.where(passes(common))
         .groupBy(*by)
         .agg(*(_aggregate(total, deferred).alias(name) for total, name in totals.items()))
     )
-    groups = _widen(groups, totals, by)
-    return groups.where(F.col(totals[ORDERS]) > 0) if by and deferred else groups
 
 
 def _named_totals(measures: Measures) -> dict[Total, str]:

@@ -118,13 +118,18 @@ def fact_locale_csv(spark: SparkSession, data_dir: str, path: str | None = None)
     return shown.replace("", None)
 
 
+def _number_text_sql(name: str) -> str:
+    text = f"{name}::DOUBLE::VARCHAR"
+    expanded = rf"regexp_replace({text}::DECIMAL(38, 20)::VARCHAR, '(\.\d+?)0*$', '\1')"
+    return f"replace(if({text} LIKE '%e%', {expanded}, {text}), '.', ',') AS {name}"
+
+
 FACT_LOCALE_CSV_SQL = f"""WITH {FACT}
 SELECT order_id, purchase_date::VARCHAR AS purchase_date,
-    nullif(customer_city, '') AS customer_city,
-    replace(order_revenue::DOUBLE::VARCHAR, '.', ',') AS order_revenue,
+    nullif(customer_city, '') AS customer_city, {_number_text_sql("order_revenue")},
     items_count::VARCHAR AS items_count, if(is_rainy, 'True', 'False') AS is_rainy, season,
-    replace(temp_mean_c::VARCHAR, '.', ',') AS temp_mean_c,
-    delivery_delay_days::VARCHAR AS delivery_delay_days, replace(lat::VARCHAR, '.', ',') AS lat
+    {_number_text_sql("temp_mean_c")}, delivery_delay_days::VARCHAR AS delivery_delay_days,
+    {_number_text_sql("lat")}
 FROM fact"""
 
 

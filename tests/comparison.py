@@ -25,7 +25,7 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert _columns(table) == _columns(expected)
     assert table.num_rows == expected.num_rows
     for row, expected_row in zip(_sorted_rows(table), _sorted_rows(expected)):
-        assert all(map(_same_value, row, expected_row)), f"{row} is not {expected_row}"
+        assert all(map(same_value, row, expected_row)), f"{row} is not {expected_row}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -38,7 +38,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in ordered.columns)))
 
 
-def _same_value(value, expected) -> bool:
+def same_value(value, expected) -> bool:
     if isinstance(value, float) and isinstance(expected, float):
         return math.isclose(value, expected, rel_tol=1e-9, abs_tol=1e-9)
     return value == expected
