@@ -10,15 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rainledger.functions.numbers import (
-    as_double,
-    growth_pct,
-    percent,
-    quotient,
-    ratio,
-    sum_money,
-    zero_if_null,
-)
+from rainledger.functions.numbers import as_double, growth_pct, percent, quotient, ratio, sum_money
 from rainledger.measures.slicing import Filter, Filters
 
 TARGET_FACTOR = 1.15
@@ -67,6 +59,14 @@ def orders(**own_filters: Filter) -> Total:
     return Total(F.count, own_filters=own_filters)
 
 
+def count(total: Total) -> Measure:
+    return Measure(lambda number: number, total)
+
+
+def amount(total: Total) -> Measure:
+    return Measure(as_double, total)
+
+
 def mean(column: str, **own_filters: Filter) -> Measure:
     """The mean over orders of a column's non-null values."""
     return Measure(quotient, Total(F.sum, column, own_filters), Total(F.count, column, own_filters))
@@ -97,8 +97,8 @@ def target_measures(factor: float = TARGET_FACTOR) -> dict[str, Measure]:
 
 MEASURES = {
     # Sales.
-    "total_revenue": Measure(as_double, REVENUE),
-    "total_orders": Measure(zero_if_null, ORDERS),
+    "total_revenue": amount(REVENUE),
+    "total_orders": count(ORDERS),
     "avg_ticket": mean("ticket_medio"),
     "avg_order_value": Measure(ratio, REVENUE, ORDERS),
     "avg_installments": mean("installments"),
@@ -106,23 +106,21 @@ MEASURES = {
     "order_share_pct": Measure(percent, ORDERS, OVERALL_ORDERS),
     **target_measures(),
     # Weather. Orders without weather are dry, and the lift compares totals, not daily rates.
-    "rainy_revenue": Measure(as_double, RAINY_REVENUE),
-    "dry_revenue": Measure(as_double, DRY_REVENUE),
+    "rainy_revenue": amount(RAINY_REVENUE),
+    "dry_revenue": amount(DRY_REVENUE),
     "rain_lift_pct": Measure(growth_pct, RAINY_REVENUE, DRY_REVENUE),
     "rainy_orders_pct": Measure(percent, orders(is_rainy=[True]), ORDERS),
-    "electronics_rainy_revenue": Measure(
-        as_double, revenue(main_category=["electronics"], is_rainy=[True])
-    ),
+    "electronics_rainy_revenue": amount(revenue(main_category=["electronics"], is_rainy=[True])),
     "avg_order_temperature": mean("temp_mean_c"),
-    "extreme_heat_orders": Measure(zero_if_null, orders(temp_band=["Muito quente"])),
+    "extreme_heat_orders": count(orders(temp_band=["Muito quente"])),
     "avg_comfort_score": mean("comfort_score"),
     # Seasons.
-    "season_revenue": Measure(as_double, SEASON_REVENUE),
+    "season_revenue": amount(SEASON_REVENUE),
     "season_share_pct": Measure(percent, REVENUE, ALL_SEASONS_REVENUE),
     # Delivery and satisfaction. Early deliveries have negative delays.
     "avg_delay": mean("delivery_delay_days"),
     "rainy_avg_delay": mean("delivery_delay_days", is_rainy=[True]),
-    "late_orders": Measure(zero_if_null, LATE_ORDERS),
+    "late_orders": count(LATE_ORDERS),
     "late_orders_pct": Measure(percent, LATE_ORDERS, ORDERS),
     "avg_review": mean("review_score"),
     "satisfaction_score": mean("review_score", review_score=lambda score: score > 0),

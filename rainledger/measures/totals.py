@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainledger.functions.numbers import zero_if_null
 from rainledger.measures.catalog import ORDERS, Measure, Total
 from rainledger.measures.slicing import Filters, passes
 from rainledger.sources.scratch import materialize
@@ -81,8 +82,13 @@ def side_by_side(parts: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
 
 
 def _formulas(measures: Measures, totals: Mapping[Total, str]) -> list[Column]:
+    def value(total: Total) -> Column:
+        # A row merged in from another result has no counts yet.
+        column = F.col(totals[total])
+        return zero_if_null(column) if total.aggregate is F.count else column
+
     return [
-        measure.formula(*(F.col(totals[total]) for total in measure.totals)).alias(name)
+        measure.formula(*map(value, measure.totals)).alias(name)
         for name, measure in measures.items()
     ]
 
