@@ -153,7 +153,8 @@ def _explore(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Parse landed CSV records into a typed table and a quarantine."""
-    ingest_records(ParquetTables(spark, options.data)["csv_records"], options.dataset, options.output)
+    records = ParquetTables(spark, options.data)["csv_records"]
+    ingest_records(records, options.dataset, options.output)
 
 
 def _import_caches(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rainledger.functions.labels import first_match, label_by_range
+from rainledger.functions.labels import first_match, label_by_key, label_by_range
 
 # Portuguese descriptions of the WMO weather codes.
 WMO_DESCRIPTIONS = {
@@ -51,8 +51,7 @@ ASSUMED_HUMIDITY_PCT = 60.0
 
 
 def weather_description(wmo_code: Column) -> Column:
-    conditions = {text: wmo_code == code for code, text in WMO_DESCRIPTIONS.items()}
-    return first_match(conditions, UNDESCRIBED)
+    return label_by_key(wmo_code, WMO_DESCRIPTIONS, UNDESCRIBED)
 
 
 def weather_category(rain_mm: Column, temp_mean_c: Column) -> Column:

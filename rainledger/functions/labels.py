@@ -1,4 +1,4 @@
-"""Turn small label tables into CASE expressions."""
+"""Turn small label tables into expressions."""
 
 from collections.abc import Collection, Mapping
 
@@ -15,11 +15,16 @@ def first_match(conditions: Mapping[str, Column], default: str | None = None) ->
     return choice.otherwise(default)
 
 
-def label_by_members(
-    value: Column, members: Mapping[str, Collection], default: str | None = None
-) -> Column:
+def label_by_key(value: Column, labels: Mapping[int | str, str], default: str) -> Column:
+    """The label of ``value``, from a map that Spark folds into one constant."""
+    entries = ", ".join(f"{key!r}, {label!r}" for key, label in labels.items())
+    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), value), F.lit(default))
+
+
+def label_by_members(value: Column, members: Mapping[str, Collection], default: str) -> Column:
     """The label whose members include ``value``."""
-    return first_match({label: value.isin(*group) for label, group in members.items()}, default)
+    labels = {member: label for label, group in members.items() for member in group}
+    return label_by_key(value, labels, default)
 
 
 def label_by_range(

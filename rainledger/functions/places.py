@@ -30,6 +30,12 @@ def title_case(text: Column) -> Column:
     return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
 
 
+def plain_spelling(city: Column) -> Column:
+    """A name without case, Portuguese accents or surplus spaces, in either Unicode form."""
+    unaccented = F.translate(F.lower(city), "áàâãéêíóôõúüç", "aaaaeeiooouuc")
+    return F.trim(F.regexp_replace(F.regexp_replace(unaccented, r"\p{M}", ""), r"\s+", " "))
+
+
 def geocode_query(city: Column, country: str = "BR") -> Column:
     """The search text for a geocoding service, such as ``Embu-Guaçu,BR``."""
     return F.concat(title_case(city), F.lit(f",{country}"))

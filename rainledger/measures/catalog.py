@@ -69,7 +69,8 @@ def amount(total: Total) -> Measure:
 
 def mean(column: str, **own_filters: Filter) -> Measure:
     """The mean over orders of a column's non-null values."""
-    return Measure(quotient, Total(F.sum, column, own_filters), Total(F.count, column, own_filters))
+    total = Total(lambda value: F.sum(as_double(value)), column, own_filters)
+    return Measure(quotient, total, Total(F.count, column, own_filters))
 
 
 REVENUE = revenue()

@@ -76,10 +76,11 @@ def _relative_factors(
     observed = np.array([level_orders[level] for level in levels], dtype=float)
 
     def numbered(cell):
-        month, category = (
-            F.array_position(F.lit(levels), cell[name]) - 1 for name in ("month", "weather_category")
+        return F.struct(
+            (F.array_position(F.lit(levels), cell.month) - 1).alias("month"),
+            (F.array_position(F.lit(levels), cell.weather_category) - 1).alias("category"),
+            cell.days.alias("days"),
         )
-        return F.struct(month.alias("month"), category.alias("category"), cell.days.alias("days"))
 
     live = F.filter(F.transform("cells", numbered), lambda c: (c.month >= 0) & (c.category >= 0))
     design = cities.where("city_orders > 0").select("city_orders", live.alias("cells")).persist()

@@ -35,11 +35,11 @@ def forecast_orders(city_days: DataFrame, first_day: date = FIRST_FORECAST_DAY)
     is_past = F.col("weather_date") < first_day.isoformat()
     training = days.where(is_past)
 
-    day_factor = _fit_day_factor(training)
+    day_factor, was_open = _fit_day_factor(training)
     cities = materialize(
-        training.groupBy("customer_city").agg(
-            F.sum("orders").alias("past_orders"), F.sum(day_factor).alias("exposure")
-        )
+        training.where(was_open)
+        .groupBy("customer_city")
+        .agg(F.sum("orders").alias("past_orders"), F.sum(day_factor).alias("exposure"))
     )
     rough_factor = F.try_divide(F.col("past_orders") + PRIOR_ORDERS, F.col("exposure"))
     typical = cities.select(F.exp(F.avg(F.log(rough_factor)))).scalar()
@@ -68,10 +68,10 @@ def _coarse_readings() -> list[Column]:
     ]
 
 
-def _fit_day_factor(training: DataFrame) -> Column:
-    """The fitted day factor as an expression; 0 in months when no city had any order.
+def _fit_day_factor(training: DataFrame) -> tuple[Column, Column]:
+    """The fitted day factor, and the test that a day lies in a month with any order at all.
 
-    Such a month is an outage or lies before the opening, and would only distort the trend.
+    Any other month is an outage or lies before the opening, and would only distort the trend.
     """
     sizes = training.groupBy("customer_city").agg(F.avg("orders").alias("size"))
     cells = materialize(
@@ -80,23 +80,20 @@ def _fit_day_factor(training: DataFrame) -> Column:
         .agg(F.sum("orders").alias("label"), F.log(F.sum("size")).alias("offset"))
     )
     month = F.trunc("weather_date", "month")
-    first_order = F.min(F.when(F.col("label") > 0, F.col("weather_date")))
-    months = (
-        cells.groupBy(month.alias("month"))
-        .agg(F.sum("label").alias("orders"), first_order.alias("first_order"))
-        .collect()
+    trade = cells.where("label > 0").agg(
+        F.sum("label"), F.min("weather_date"), F.max("weather_date"), F.collect_set(month)
     )
-    orders = sum(row.orders for row in months)
+    orders, first_order, last_order, open_months = trade.first()
     if not orders:
-        return F.lit(0.0)
-    is_open = ~month.isin([row.month for row in months if not row.orders])
+        return F.lit(0.0), F.lit(False)
+    was_open = month.isin(open_months)
 
-    features = _features(opening=min(row.first_order for row in months if row.orders))
+    features = _features(first_order, last_order)
     regression = GeneralizedLinearRegression(
         family="poisson", offsetCol="offset", regParam=RIDGE_ORDERS / orders, tol=1e-4
     )
     design = (
-        cells.where(is_open)
+        cells.where(was_open)
         .select("label", "offset", array_to_vector(F.array(*features)).alias("features"))
         .persist()
     )
@@ -105,13 +102,15 @@ def _fit_day_factor(training: DataFrame) -> Column:
     finally:
         design.unpersist()
     score = sum(float(weight) * feature for weight, feature in zip(model.coefficients, features))
-    return F.when(is_open, F.exp(model.intercept + score)).otherwise(0.0)
+    return F.exp(model.intercept + score), was_open
 
 
-def _features(opening: date) -> list[Column]:
-    age = f"greatest(datediff(weather_date, date '{opening}'), 0) + {AGE_AT_FIRST_ORDER}"
+def _features(first_order: date, last_order: date) -> list[Column]:
+    # The trend is not carried further ahead than the history is long.
+    reach = 2 * (last_order - first_order).days
+    elapsed = f"least(greatest(datediff(weather_date, date '{first_order}'), 0), {reach})"
     features = [
-        f"log({age})",
+        f"log({elapsed} + {AGE_AT_FIRST_ORDER})",
         *(f"weekday(weather_date) = {weekday}" for weekday in range(1, 7)),
         "month(weather_date) = 11 and weekday(weather_date) = 4"
         " and day(weather_date) between 23 and 29",

@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.numbers import nan_to_null, quotient, zero_if_null
-from rainledger.operators.orders import with_date_bounds
+from rainledger.functions.numbers import quotient, zero_if_null
 from rainledger.operators.subtotals import by_group_and_overall
 from rainledger.sources.responses import is_usable
+from rainledger.sources.sizes import use_all_cores
 from rainledger.sources.tables import Tables
 
 # Each parent table with its key and the tables that refer to it by that key.
@@ -126,38 +126,12 @@ def cities_in_several_states(orders: DataFrame) -> DataFrame:
     )
 
 
-def store_gaps(weather: DataFrame, orders: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Per stored city, the span of its series and the orders that fall outside it."""
-    days = weather.select(
-        "customer_city",
-        F.col("weather_date").alias("purchase_date"),
-        "weather_date",
-        nan_to_null(F.col("temp_mean_c")).isNull().alias("lacks_temperature"),
-    )
-    sales = orders.dropna(subset=["purchase_date"]).groupBy("customer_city", "purchase_date").count()
-    uncovered = F.when(F.col("weather_date").isNull(), F.col("count"))
-    cities = (
-        days.join(sales, ["customer_city", "purchase_date"], "full")
-        .groupBy("customer_city")
-        .agg(
-            F.min("weather_date").alias("first_day"),
-            F.max("weather_date").alias("last_day"),
-            F.count("weather_date").alias("stored_days"),
-            F.count_if("lacks_temperature").alias("days_without_temperature"),
-            zero_if_null(F.sum("count")).alias("orders"),
-            zero_if_null(F.sum(uncovered)).alias("uncovered_orders"),
-        )
-        .where("stored_days > 0")
-    )
-    is_stale = F.expr("(end_date > last_day or start_date < first_day) is true")
-    return with_date_bounds(cities, bounds).select(*cities.columns, is_stale.alias("is_stale"))
-
-
 def call_outcomes(responses: DataFrame) -> DataFrame:
     """Landed rows, distinct responses, cities and usable responses per endpoint and status."""
     outcome = ("endpoint", "http_status")
     return (
-        responses.groupBy(*outcome, "customer_city", "response_id", is_usable().alias("is_usable"))
+        use_all_cores(responses)
+        .groupBy(*outcome, "customer_city", "response_id", is_usable().alias("is_usable"))
         .count()
         .groupBy(*outcome)
         .agg(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainledger.functions.climate import is_rainy
 from rainledger.functions.numbers import sum_money, zero_if_null
 from rainledger.operators.orders import with_date_bounds
 from rainledger.sources.caches import clean_coordinates, label_weather_days
@@ -62,3 +63,22 @@ def city_days(labelled_days: DataFrame, orders: DataFrame) -> DataFrame:
     return labelled_days.join(sales, ["customer_city", "weather_date"], "left").withColumns(
         {name: zero_if_null(F.col(name)) for name in totals}
     )
+
+
+def attach_recent_rain(
+    rows: DataFrame, labelled_days: DataFrame, date_column: str, days: int
+) -> DataFrame:
+    """Add ``rainy_days``: how many of the city's ``days`` days before the date were rainy.
+
+    It is null unless the rain of all those days is known. The count slides along each series
+    once, so a row meets one weather row rather than a range of them.
+    """
+    series = Window.partitionBy("customer_city").orderBy(F.unix_date("weather_date"))
+    span = series.rangeBetween(1 - days, 0)
+    rainy_days = F.count_if(is_rainy(F.col("rain_mm"))).over(span)
+    recent = labelled_days.select(
+        "customer_city",
+        F.date_add("weather_date", 1).alias(date_column),
+        F.when(F.count("rain_mm").over(span) == days, rainy_days).alias("rainy_days"),
+    )
+    return rows.join(recent, ["customer_city", date_column], "left")

@@ -51,4 +51,7 @@ def read_ingested(spark: SparkSession, dataset: str, output_dir: str) -> Ingeste
         rows = spark.read.schema(columns).parquet(path)
         return rows.where(F.col("outcome") == outcome).drop("outcome")
 
-    return Ingested(table(ACCEPTED, DATASET_SCHEMAS[dataset]), table(QUARANTINED, QUARANTINE_SCHEMA))
+    return Ingested(
+        accepted=table(ACCEPTED, DATASET_SCHEMAS[dataset]),
+        quarantined=table(QUARANTINED, QUARANTINE_SCHEMA),
+    )

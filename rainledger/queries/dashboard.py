@@ -90,7 +90,7 @@ FROM cells g"""
 def measures_under_slicers(
     spark: SparkSession, data_dir: str, where: Filters = FINE_WARM_DAYS
 ) -> DataFrame:
-    """Measures per region and season under filters; each overrules only those on its own columns."""
+    """Measures per region and season under filters; each overrules those on its own columns."""
     measures = [
         "total_revenue",
         "rainy_revenue",

@@ -4,20 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.functions.numbers import correlation
+from rainledger.measures import evaluate
+from rainledger.operators.fact import build_fact
+from rainledger.operators.weather import attach_recent_rain
 from rainledger.queries.common import read_fact, report
 from rainledger.queries.common_sql import FACT
+from rainledger.sources.caches import label_weather_days
+from rainledger.sources.tables import ParquetTables
+
+_LATENESS = ["total_orders", "late_orders", "late_orders_pct", "avg_delay"]
+_LATENESS_SQL = """count(*) AS total_orders, count(*) FILTER (is_late) AS late_orders,
+    100 * avg(is_late::INT) AS late_orders_pct, avg(delivery_delay_days) AS avg_delay"""
 
 
 def lateness_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the weather on the purchase day goes with late delivery."""
-    measures = ["total_orders", "late_orders", "late_orders_pct", "avg_delay"]
-    return report(spark, data_dir, measures, by=["weather_category"])
+    return report(spark, data_dir, _LATENESS, by=["weather_category"])
 
 
 LATENESS_BY_WEATHER_SQL = f"""WITH {FACT}
-SELECT weather_category, count(*) AS total_orders, count(*) FILTER (is_late) AS late_orders,
-    100 * avg(is_late::INT) AS late_orders_pct, avg(delivery_delay_days) AS avg_delay
-FROM fact GROUP BY ALL"""
+SELECT weather_category, {_LATENESS_SQL} FROM fact GROUP BY ALL"""
+
+
+def lateness_by_rain_before_deadline(
+    spark: SparkSession, data_dir: str, days: int = 7
+) -> DataFrame:
+    """Lateness by the rainy days at the destination in the last ``days`` before the estimate.
+
+    That is when a parcel is under way, whereas the purchase day may lie weeks earlier.
+    """
+    tables = ParquetTables(spark, data_dir)
+    estimate = "order_estimated_delivery_date"
+    orders = build_fact(tables, ["customer_city", estimate, "delivery_delay_days", "is_late"])
+    due = orders.withColumn("deadline", F.to_date(estimate))
+    weather = label_weather_days(tables["daily_weather"])
+    return evaluate(attach_recent_rain(due, weather, "deadline", days), _LATENESS, ["rainy_days"])
+
+
+LATENESS_BY_RAIN_BEFORE_DEADLINE_SQL = f"""WITH {FACT}, waits AS (
+    SELECT order_id, is_late, delivery_delay_days,
+        if(count(rain_mm) = 7, count(*) FILTER (rain_mm >= 1), NULL) AS rainy_days
+    FROM delivered d JOIN shop_orders USING (order_id)
+    LEFT JOIN weather w ON w.customer_city = d.customer_city
+        AND order_estimated_delivery_date::DATE - weather_date BETWEEN 1 AND 7
+    GROUP BY ALL
+)
+SELECT rainy_days, {_LATENESS_SQL} FROM waits GROUP BY ALL"""
 
 
 def delivery_measures_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

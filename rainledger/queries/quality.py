@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainledger.operators import audits
+from rainledger.operators import audits, weather_gaps
 from rainledger.operators.orders import purchase_date_bounds
 from rainledger.queries import common_sql as sql
 from rainledger.queries.common import read_fact
@@ -85,13 +85,15 @@ SELECT customer_city, count(*) AS states, sum(n)::BIGINT AS orders,
 FROM places GROUP BY customer_city HAVING count(*) > 1"""
 
 
+def _city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = read_fact(spark, data_dir, "customer_city", "purchase_date")
+    return weather_gaps.city_coverage(ParquetTables(spark, data_dir)["daily_weather"], orders)
+
+
 def weather_store_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the stored series, which are never extended, fail to cover the orders."""
-    return audits.store_gaps(
-        ParquetTables(spark, data_dir)["daily_weather"],
-        read_fact(spark, data_dir, "customer_city", "purchase_date"),
-        purchase_date_bounds(read_fact(spark, data_dir, "purchase_date")),
-    )
+    bounds = purchase_date_bounds(read_fact(spark, data_dir, "purchase_date"))
+    return weather_gaps.store_gaps(_city_coverage(spark, data_dir), bounds)
 
 
 WEATHER_STORE_GAPS_SQL = f"""WITH {sql.FACT}, series AS (
@@ -108,6 +110,51 @@ SELECT *,
 FROM series s"""
 
 
+def weather_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would extend stored series to the purchase days they lack."""
+    coordinates = ParquetTables(spark, data_dir)["city_coordinates"]
+    return weather_gaps.backfill_requests(_city_coverage(spark, data_dir), coordinates)
+
+
+WEATHER_BACKFILL_REQUESTS_SQL = f"""WITH {sql.FACT}
+SELECT customer_city, lat, lon, min(purchase_date) AS start_date, max(purchase_date) AS end_date,
+    count(*) AS uncovered_orders
+FROM fact SEMI JOIN daily_weather USING (customer_city)
+WHERE purchase_date IS NOT NULL AND weather_category IS NULL AND lat + lon IS NOT NULL
+GROUP BY ALL"""
+
+
+def missing_weather_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why delivered orders have no mean temperature: orders and cities per cause."""
+    coordinates = ParquetTables(spark, data_dir)["city_coordinates"]
+    return weather_gaps.missing_reasons(_city_coverage(spark, data_dir), coordinates)
+
+
+MISSING_WEATHER_REASONS_SQL = f"""WITH {sql.FACT}
+SELECT CASE WHEN purchase_date IS NULL THEN 'no purchase time'
+        WHEN customer_city IS NULL THEN 'no city'
+        WHEN weather_category IS NOT NULL THEN 'no temperature reading'
+        WHEN customer_city IN (SELECT customer_city FROM weather) THEN 'day not in series'
+        WHEN lat IS NOT NULL THEN 'series not fetched'
+        WHEN customer_city IN (SELECT customer_city FROM coordinates) THEN 'city not found'
+        ELSE 'city not looked up' END AS reason,
+    count(*) AS orders, count(DISTINCT customer_city) AS cities
+FROM fact WHERE temp_mean_c IS NULL GROUP BY 1"""
+
+
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City names without coordinates that are another spelling of a geocoded one."""
+    coordinates = ParquetTables(spark, data_dir)["city_coordinates"]
+    return weather_gaps.spelling_variants(read_fact(spark, data_dir, "customer_city"), coordinates)
+
+
+_PLAIN = r"trim(regexp_replace(strip_accents(lower({}.customer_city)), '\s+', ' ', 'g'))"
+CITY_SPELLING_VARIANTS_SQL = f"""WITH {sql.FACT}
+SELECT f.customer_city, min(c.customer_city) AS geocoded_city, count(DISTINCT order_id) AS orders
+FROM fact f JOIN coordinates c ON {_PLAIN.format("f")} = {_PLAIN.format("c")}
+WHERE f.lat IS NULL AND c.lat IS NOT NULL GROUP BY ALL"""
+
+
 def weather_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many landed weather responses are usable, per endpoint and status."""
     return audits.call_outcomes(ParquetTables(spark, data_dir)["weather_responses"])

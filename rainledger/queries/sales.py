@@ -101,8 +101,8 @@ def dry_period_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     by = ["season", "is_rainy"]
     fact = read_fact(spark, data_dir, *by, "order_revenue")
-    # Every level divides all revenue among at most eight rows.
-    all_revenue = F.sum("total_revenue").over(Window.partitionBy("level"))
+    # The cube has at most 15 rows, and its highest level is the exact total.
+    all_revenue = F.max_by("total_revenue", "level").over(Window.partitionBy())
     return cube_measures(fact, pick("total_revenue"), by).withColumn(
         "revenue_share_pct", percent(F.col("total_revenue"), all_revenue)
     )

@@ -13,7 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing, without sorting, when every measured build partition is small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A whole run generates more classes than the default cache of 100 can keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Loading the ICU case tables takes seconds in every new JVM.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording Python call sites more than doubles the time to build a plan.

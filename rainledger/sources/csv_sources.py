@@ -89,11 +89,11 @@ def null_if_marked(text: Column, markers: Collection[str] = MISSING_MARKERS) ->
 def _must_read_files_whole(spark: SparkSession, path: str) -> bool:
     """Whether to allow for quoted line breaks, which stops Spark from splitting a file.
 
-    That costs nothing for input that fits one split. Larger input is first searched, in
-    parallel, for a line that ends inside quotes, and is split if it has none.
+    That costs nothing while every file fits one split. Otherwise the input is first searched,
+    in parallel, for a line that ends inside quotes, and is split if it has none.
     """
-    lines = spark.read.text(path)
-    if input_bytes(lines) <= split_bytes(spark):
+    lines, split = spark.read.text(path), split_bytes(spark)
+    if input_bytes(lines) <= split or lines.where(F.col("_metadata.file_size") > split).isEmpty():
         return True
     line = F.col("value")
     return not lines.where(line.contains('"') & csv_fields(line).isNull()).isEmpty()

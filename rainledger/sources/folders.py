@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -21,12 +22,14 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries; none if the folder is absent."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    def names_descending(self, prefix: str) -> Iterator[str]:
+        """The entries that start with ``prefix``, last first; none if the folder is absent.
+
+        Each name costs calls into the JVM, so they are fetched only as they are needed.
+        """
+        file_system, pattern = (self / f"{prefix}*")._resolve()
+        sorted_matches = file_system.globStatus(pattern) or ()
+        return (status.getPath().getName() for status in reversed(sorted_matches))
 
     def mark(self, name: str) -> None:
         """Create an empty file in the folder, failing if it is there already."""
@@ -53,3 +56,7 @@ class NewFolder(Folder):
     def discard(self) -> None:
         file_system, path = self._resolve()
         file_system.delete(path, True)
+
+    def discard_at_exit(self) -> None:
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)

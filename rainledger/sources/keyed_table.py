@@ -62,9 +62,12 @@ class KeyedTable:
         """Write a snapshot. Older versions are never read again and may be expired."""
         self._write(self._written_rows(), SNAPSHOT, None)
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream batch is stored already, as when it is replayed after a failure."""
-        return any(version.batch_id == batch_id for version in self._versions.published())
+    def ends_with_batch(self, batch_id: int) -> bool:
+        """Whether this stream batch was the last one stored, as when a failure replays it."""
+        for version in self._versions.newest_first():
+            if version.batch_id is not None:
+                return version.batch_id == batch_id
+        return False
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> int:
         columns = [f"cast(`{name}` as {type_name})" for name, type_name in self.schema.items()]
@@ -80,9 +83,13 @@ class KeyedTable:
         return written
 
     def _live_versions(self) -> list[Version]:
-        versions = self._versions.published()
-        snapshots = [index for index, version in enumerate(versions) if version.kind == SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
+        """The versions from the last snapshot on, oldest first."""
+        versions = []
+        for version in self._versions.newest_first():
+            versions.insert(0, version)
+            if version.kind == SNAPSHOT:
+                break
+        return versions
 
     def _written_rows(self) -> DataFrame:
         versions = self._live_versions()

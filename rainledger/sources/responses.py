@@ -16,6 +16,7 @@ from rainledger.functions.parsing import (
     parse_json,
     parse_whole_number,
 )
+from rainledger.sources.sizes import use_all_cores
 
 HTTP_OK = 200
 
@@ -73,7 +74,7 @@ def daily_series(calls: DataFrame) -> DataFrame:
     """The daily calls that hold at least one real date, with their arrays as ``series``."""
     daily = parse_json(F.col("response_body"), _DAILY_BODY)["daily"]
     return (
-        _parsed_once(calls, "series", daily)
+        _parsed_once(use_all_cores(calls), "series", daily)
         .where(F.exists("series.time", lambda day: parse_date(day).isNotNull()))
         .select("response_id", "customer_city", "series")
     )
@@ -109,9 +110,9 @@ def decode_daily_weather(responses: DataFrame) -> DataFrame:
 
 def history_observations(responses: DataFrame) -> DataFrame:
     """The first hourly reading of every usable landed history row, copies included."""
-    calls = _parsed_once(successful_calls(responses, "history"), "hours", _history_hours())
+    calls = use_all_cores(successful_calls(responses, "history"))
+    usable = _parsed_once(calls, "hours", _history_hours()).where(F.array_size("hours") > 0)
     reading = first_element(F.col("hours"), _READING)
-    usable = calls.where(F.array_size("hours") > 0)
     return _observations(usable, reading, "requested_for", HISTORY_SOURCE)
 
 

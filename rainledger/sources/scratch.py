@@ -40,13 +40,17 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
 
 
 def materialize(table: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute ``table`` once into Parquet, by default in the shared folder, and read it back.
+    """Compute ``table`` once into Parquet and read it back.
 
     Unlike a cached table, the result outlives lost executors, can be read one column at a
-    time and has a true size for later joins to go by.
+    time and has a true size for later joins to go by. Without a ``path`` it lies in a new
+    subfolder of the shared folder and lasts as long as the application.
     """
     spark = table.sparkSession
-    path = path or scratch_path(spark, "table")
+    if path is None:
+        folder = shared_folder(spark).create(_unique_name("table"))
+        folder.discard_at_exit()
+        path = (folder / "rows").path
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 

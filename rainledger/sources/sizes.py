@@ -1,5 +1,7 @@
 """Size checks that cost no Spark job."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -11,13 +13,23 @@ def input_bytes(table: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether all inputs together stay within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return input_bytes(table) <= _sql_settings(table.sparkSession).autoBroadcastJoinThreshold()
+    limit = _bytes_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return input_bytes(table) <= limit
 
 
 def split_bytes(spark: SparkSession) -> int:
-    """How much of a file one task reads: ``spark.sql.files.maxPartitionBytes``."""
-    return _sql_settings(spark).filesMaxPartitionBytes()
+    """How much of a file one task reads."""
+    return _bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+
+
+def use_all_cores(table: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to process, if their files give less than a split per core."""
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if input_bytes(table) < cores * split_bytes(spark) else table
 
 
-def _sql_settings(spark: SparkSession):
-    return spark._jsparkSession.sessionState().conf()
+def _bytes_setting(spark: SparkSession, name: str) -> int:
+    """A size such as '-1', '4096b' or '10MB'."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)

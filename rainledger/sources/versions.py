@@ -4,6 +4,7 @@ A version counts once its marker exists in ``_published``. Nothing is overwritte
 which keeps this safe on object stores. One job at a time may publish to a folder.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -30,26 +31,22 @@ class Versions:
         self.root = Folder(spark, str(path))
         self._markers = self.root / "_published"
 
-    def published(self) -> list[Version]:
-        """Complete versions, oldest first."""
-        versions = []
-        for marker in self._markers.names():
+    def newest_first(self) -> Iterator[Version]:
+        """The complete versions."""
+        for marker in self._markers.names_descending(_PREFIX):
             name, kind, *batch = marker.split(".")
-            versions.append(Version((self.root / name).path, kind, int(*batch) if batch else None))
-        return versions
+            yield Version((self.root / name).path, kind, int(*batch) if batch else None)
 
     def latest(self) -> str:
         """The path of the newest complete version."""
-        versions = self.published()
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been published in {self.root.path}")
-        return versions[-1].path
+        for version in self.newest_first():
+            return version.path
+        raise FileNotFoundError(f"Nothing has been published in {self.root.path}")
 
     def draft(self) -> NewFolder:
         """Create the next folder, numbered past any that a stopped run left unfinished."""
-        taken = [name for name in self.root.names() if name.startswith(_PREFIX)]
-        number = int(taken[-1].removeprefix(_PREFIX)) + 1 if taken else 1
-        return self.root.create(f"{_PREFIX}{number:08d}")
+        last = next(self.root.names_descending(_PREFIX), "0").removeprefix(_PREFIX)
+        return self.root.create(f"{_PREFIX}{int(last) + 1:08d}")
 
     def publish(self, draft: Folder, kind: str, batch_id: int | None = None) -> None:
         name = draft.path.rpartition("/")[2]

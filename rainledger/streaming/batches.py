@@ -64,7 +64,7 @@ def maintain(
     """
 
     def apply_once(rows: DataFrame, batch_id: int) -> None:
-        if target.has_batch(batch_id):
+        if target.ends_with_batch(batch_id):
             return
         batch = Batch(batch_id)
         try:

@@ -14,7 +14,7 @@ CITIES = [
     "Vila Alta",
     " vila alta ",
     "são brás",
-    "são brás",
+    "sa\u0303o bra\u0301s",
     "barra; zona rural",
     'porto "velho", centro',
     "duas\nlinhas",
@@ -54,6 +54,8 @@ DAYS = [
 TIMES = ["00:00:00", "00:30:00", "05:59:59.999999", "06:00:00", "12:00:00", "18:00:00", "23:30:00"]
 TEMPERATURES = [None, math.nan, -10.1, -10.0, 10.0, 15.0, 15.1, 18.0, 24.0, 30.0, 49.9, 50.0]
 RAINS = [None, math.nan, -1.0, 0.0, 0.0, 0.9, 1.0, 9.9, 10.0, 80.5]
+CODES = [0, 63, 96, None]
+PLACES = [(-23.5, -46.6), (1e-5, 7.0), (None, None), (-3.0, None), (math.nan, 1.0)]
 AMOUNTS = [None, *map(Decimal, ["0.00", "0.10", "0.20", "19.90", "50.00", "-5.00", "9876543.21"])]
 BROKEN_BODIES = [None, "", "null", "{}", "[]", "7", "<html>502</html>", '{"error":true}']
 
@@ -130,7 +132,8 @@ def awkward_rows() -> dict[str, list[tuple]]:
                 ("reviews", "review_comment_message,review_score"),
             ]
         )
-        fields = ["a", "", "NA", '"None"', " 2.0 ", "2.5", "1.005", "-3", "1e3", "9" * 20, '"12,50"']
+        fields = ["a", "", "NA", '"None"', " 2.0 ", "2.5", "1.005", "-3", "1e3", '"12,50"']
+        fields += ["9" * 20]
         fields += ["2017-10-15", "2018-02-30", "2018-01-02 03:04:05", '"um ""dois""\r\n\\três"']
         text = ",".join(chance.choices(fields, k=chance.randint(1, 4)))
         text = chance.choice([text] * 8 + [None, text + ',"open'])
@@ -159,14 +162,9 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "order_reviews": with_copies(
             [(key("o", 400), pick([None, 0, 0, 1, 4, 5]), 'um,\n"dois"') for _ in range(600)]
         ),
-        "city_coordinates": [
-            (city, *place)
-            for city, place in zip(
-                CITIES[:12], [(-23.5, -46.6), (1e-5, 7.0), (None, None), (-3.0, None), (math.nan, 1.0)] * 3
-            )
-        ],
+        "city_coordinates": [(city, *place) for city, place in zip(CITIES[:12], PLACES * 3)],
         "daily_weather": [
-            (city, day, *chance.choices(TEMPERATURES, k=3), pick(RAINS), 9.5, pick([0, 63, 96, None]))
+            (city, day, *chance.choices(TEMPERATURES, k=3), pick(RAINS), 9.5, pick(CODES))
             for city in CITIES[:13:3]
             for day in DAYS[1:]
         ],

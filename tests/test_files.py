@@ -16,7 +16,8 @@ from rainledger.sources.locale_csv import inspect_locale_csv, read_locale_csv, w
 from rainledger.sources.schemas import DAILY_READINGS, MONEY, SOURCES
 from tests.builders import bag_of, frame, rows_of
 
-TEXTS = [None, "", "NA", " a ", "#b", "c;d,e", 'f"g', '"', "h\ni", "j\r\nk", "l\r", "m\\", "\0", "ç🙂"]
+TEXTS = [None, "", "NA", " a ", "#b", "c;d,e", 'f"g', '"']
+TEXTS += ["h\ni", "j\r\nk", "l\r", "m\\", "\0", "ç🙂"]
 
 
 def file_contents(folder) -> list[bytes]:
@@ -25,7 +26,8 @@ def file_contents(folder) -> list[bytes]:
 
 def test_sources_are_read_by_column_name(spark, tmp_path):
     (tmp_path / "order_items.csv").write_text(
-        '﻿note,price,order_id,order_item_id\r\n"a ""b"",\r\nc",9.90,o1,2.0\r\nd,"9,90",NA,2.5\r\n',
+        "\ufeffnote,price,order_id,order_item_id\r\n"
+        '"a ""b"",\r\nc",9.90,o1,2.0\r\nd,"9,90",NA,2.5\r\n',
         newline="",
     )
     assert rows_of(CsvTables(spark, tmp_path)["order_items"]) == [
@@ -57,7 +59,9 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
 
 
 @pytest.mark.parametrize("note, is_split", [('"a,b"', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, configure, note, is_split):
+def test_a_large_file_is_split_unless_a_field_spans_lines(
+    spark, tmp_path, configure, note, is_split
+):
     configure({"spark.sql.files.maxPartitionBytes": "4096"})
     path = tmp_path / "large.csv"
     path.write_text("id,note\n" + "".join(f"{n},{note}\n" for n in range(3000)))
@@ -87,7 +91,7 @@ def test_locale_csv_round_trip_over_several_files(spark, tmp_path):
 
 def test_inspection_notices_a_file_without_the_mark(spark, tmp_path):
     (tmp_path / "a.csv").write_text("é;b\n1;2\n", encoding="utf-8-sig")
-    (tmp_path / "b.csv").write_text("é;b\n1;2\n﻿3;4\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("é;b\n1;2\n\ufeff3;4\n", encoding="utf-8")
     assert rows_of(inspect_locale_csv(spark, str(tmp_path), 2)) == [(3, "é;b", False)]
 
 
@@ -139,7 +143,8 @@ def test_weather_files_of_one_city_each_are_imported_once(spark, tmp_path):
 
 def test_ingestion_quarantines_broken_records_with_their_text(spark, tmp_path):
     texts = ["o1,4.0", "o2", 'o3,"4', "o4,4,extra", "", None]
-    rows = [(n, "drop.csv", "reviews", "order_id,review_score", text) for n, text in enumerate(texts)]
+    header = "order_id,review_score"
+    rows = [(n, "drop.csv", "reviews", header, text) for n, text in enumerate(texts)]
     reports = []
     for _ in range(2):
         records = frame(spark, "csv_records", rows * 2)

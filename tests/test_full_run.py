@@ -71,9 +71,11 @@ def test_the_exported_fact_has_every_value_of_an_order(first_run):
 
 def test_dimensions_are_sorted_and_the_summary_is_one_object(first_run):
     export_dir = first_run[1]
-    places = [(row["customer_state"], row["customer_city"]) for row in csv_rows(export_dir, "dim_geography")]
+    geography = csv_rows(export_dir, "dim_geography")
+    places = [(row["customer_state"], row["customer_city"]) for row in geography]
     assert places == [*sorted(places[:-1]), ("", "")]
-    assert [row["main_category"] for row in csv_rows(export_dir, "dim_category")] == ["auto", "unknown"]
+    categories = csv_rows(export_dir, "dim_category")
+    assert [row["main_category"] for row in categories] == ["auto", "unknown"]
 
     (summary,) = json_rows(export_dir, "summary")
     assert datetime.fromisoformat(summary.pop("exported_at"))
@@ -82,7 +84,8 @@ def test_dimensions_are_sorted_and_the_summary_is_one_object(first_run):
 
 def test_the_run_reports_each_stage_and_publishes_open_requests(first_run):
     shop, export_dir = first_run
-    assert (shop.reports["orders loaded"]["orders"], shop.reports["orders loaded"]["cities"]) == (6, 5)
+    loaded = shop.reports["orders loaded"]
+    assert list(map(str, loaded.values())) == ["6", "2018-01-06", "2018-01-07", "5"]
     assert shop.reports["coordinates stored"] == {"new_cities": 4}
     assert shop.reports["orders enriched"] == pytest.approx(
         {"orders": 6, "orders_with_coordinates": 3, "weather_pct": 100 / 3}
@@ -149,7 +152,8 @@ def test_a_run_without_any_response_still_exports_every_order(spark, tmp_path):
 
 def test_the_export_coerces_numbers_and_skips_absent_columns(spark, tmp_path):
     schema = dict.fromkeys(["items_count", "order_revenue", "order_id", "note"], "string")
-    orders = frame(spark, schema, [("2.0", "1.5", "a", "x"), ("2.5", "NaN", "b", "x"), ("?", "?", "c")])
+    rows = [("2.0", "1.5", "a", "x"), ("2.5", "NaN", "b", "x"), ("?", "?", "c")]
+    orders = frame(spark, schema, rows)
     assert sorted(csv_rows(export.export_star(orders, tmp_path), "fact_orders"), key=str) == [
         {"order_id": "a", "order_revenue": "1,5", "items_count": "2"},
         {"order_id": "b", "order_revenue": "", "items_count": ""},
@@ -171,7 +175,9 @@ def test_the_summary_matches_sql(spark, request, folder):
     assert_same_table(figures, run_sql(star.RUN_SUMMARY_FIGURES_SQL, data_dir))
 
 
-@pytest.mark.parametrize("refresh", [enrichment.refresh_coordinates, enrichment.refresh_weather_store])
+@pytest.mark.parametrize(
+    "refresh", [enrichment.refresh_coordinates, enrichment.refresh_weather_store]
+)
 def test_a_second_merge_adds_nothing(spark, awkward_dir, tmp_path, refresh):
     first = bag_of(refresh(spark, awkward_dir, str(tmp_path)))
     files = sorted(tmp_path.rglob("*"))

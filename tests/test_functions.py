@@ -118,7 +118,8 @@ def test_rounding_goes_to_the_even_digit(spark):
 @pytest.mark.parametrize("icu", ["true", "false"])
 def test_title_case_agrees_with_python(spark, configure, icu):
     configure({"spark.sql.icu.caseMappings.enabled": icu})
-    names = ["vila (2o distrito)", "são joão", "1ºde maio", "a🙂b\nc_d", "ÁGUAS  ÚMIDAS", "ǆak"]
+    names = ["vila (2o distrito)", "sa\u0303o joa\u0303o", "1ºde maio", "a🙂b\nc_d"]
+    names += ["ÁGUAS  ÚMIDAS", "ǆak"]
     assert apply(spark, places.title_case, "string", names) == [name.title() for name in names]
 
 

@@ -85,7 +85,8 @@ def test_the_as_of_join_equals_a_search_of_all_pairs(spark, seconds):
     expected = []
     for city, at in filter(all, set(moments)):
         reach = at + timedelta(seconds=seconds)
-        near = [event[1:] for event in events if event[0] == city and at <= (event[1] or datetime.min) <= reach]
+        local = [(seen, number) for place, seen, number in events if place == city and seen]
+        near = [(seen, number) for seen, number in local if at <= seen <= reach]
         expected += [(city, at, *min(near))] if near else []
 
     matches = first_event_within(

@@ -58,6 +58,8 @@ def by_definition(orders: list[dict], context: dict) -> dict:
     categories = [c for c in categories if c in context.get("main_category", categories)]
     sales = {c: revenue(main_category=[c]) for c in categories if c}
     rains = [mean(values("rain_mm", main_category=[c])) for c in categories]
+    best = sorted(c for c in sales if sales[c] == max(sales.values()))
+    scores = values("review_score", without("review_score"))
     season = {name: allowed for name, allowed in context.items() if name == "season"}
     return {
         "total_revenue": revenue(),
@@ -84,8 +86,8 @@ def by_definition(orders: list[dict], context: dict) -> dict:
         "late_orders": count(is_late=[True]),
         "late_orders_pct": pct(count(is_late=[True]), count()),
         "avg_review": mean(values("review_score")),
-        "satisfaction_score": mean([s for s in values("review_score", without("review_score")) if s]),
-        "top_category": ", ".join(sorted(c for c in sales if sales[c] == max(sales.values()))) or None,
+        "satisfaction_score": mean([score for score in scores if score > 0]),
+        "top_category": ", ".join(best) or None,
         "category_mean_rain": mean([rain for rain in rains if rain is not None]),
     }
 

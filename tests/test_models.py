@@ -48,7 +48,7 @@ def test_lateness_odds_equal_a_fit_on_single_orders(spark, request, folder):
 
 def test_lateness_odds_of_a_saturated_model_are_the_observed_ones(spark):
     cells = {(0, 0): (1, 4), (1, 0): (1, 2), (0, 1): (3, 4)}
-    rows = [(*at, label) for at, (late, other) in cells.items() for label in [1] * late + [0] * other]
+    rows = [(*at, y) for at, (late, other) in cells.items() for y in [1] * late + [0] * other]
     assert odds_of(spark, [*rows, (None, 5, 1), (5, 5, None)]) == pytest.approx([0.25, 2, 3])
 
 
@@ -76,7 +76,8 @@ def test_demand_factors_equal_iterative_proportional_fitting(spark, request, fol
     expected, factors = np.ones(len(days)), np.ones(len(levels[2]))
     for _ in range(3000):
         for code in codes:
-            change = np.bincount(code, days.orders) / np.maximum(np.bincount(code, expected), 1e-300)
+            fitted = np.maximum(np.bincount(code, expected), 1e-300)
+            change = np.bincount(code, days.orders) / fitted
             expected *= change[code]
         factors *= change
 
@@ -126,8 +127,8 @@ def test_the_order_forecast_beats_city_means_on_held_out_days(spark, request, fo
     means = both.customer_city.map(days[is_past].groupby("customer_city").orders.mean()).fillna(0)
 
     assert both.actual_orders.equals(both.orders)
-    error, naive_error = (((guess - both.orders) ** 2).sum() for guess in (both.predicted_orders, means))
-    assert error < 0.9 * naive_error
+    error = ((both.predicted_orders - both.orders) ** 2).sum()
+    assert error < 0.9 * ((means - both.orders) ** 2).sum()
 
 
 def test_the_order_forecast_uses_the_weather_but_not_the_future(spark):
@@ -139,7 +140,8 @@ def test_the_order_forecast_uses_the_weather_but_not_the_future(spark):
         "orders": "bigint",
     }
     monday = FIRST_FORECAST_DAY + timedelta(1)
-    past = [("a", monday - timedelta(n), n % 3 // 2 * 20, 20, 5 + n % 3 // 2 * 5) for n in range(2, 200)]
+    dry, wet = (0, 20, 5), (20, 20, 10)
+    past = [("a", monday - timedelta(n), *(wet if n % 3 == 2 else dry)) for n in range(2, 200)]
     future = [
         ("a", monday, 20, 20, 0),
         ("a", monday + timedelta(7), 0, 20, 0),

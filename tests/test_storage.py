@@ -31,7 +31,7 @@ def test_compaction_keeps_the_rows_and_bounds_the_versions_read(spark, tmp_path)
 
     assert dict(rows_of(table.read())) == {"same": 6, **{f"k{batch}": 0 for batch in range(7)}}
     assert len(table.read().inputFiles()) == 2
-    assert table.has_batch(5) and not table.has_batch(7)
+    assert table.ends_with_batch(6) and not table.ends_with_batch(7)
 
 
 def test_a_failed_write_is_invisible_and_does_not_block_the_next(spark, tmp_path):
@@ -39,7 +39,7 @@ def test_a_failed_write_is_invisible_and_does_not_block_the_next(spark, tmp_path
     rows = spark.range(0, 4, numPartitions=4).selectExpr("string(id) as key", "id as value")
     with pytest.raises(Exception, match="is not true"):
         table.insert(rows.where(F.assert_true(F.col("value") < 3).isNull()), batch_id=0)
-    assert table.read().isEmpty() and not table.has_batch(0)
+    assert table.read().isEmpty() and not table.ends_with_batch(0)
 
     table.insert(rows, batch_id=0)
     assert bag_of(table.read()) == bag_of(rows)

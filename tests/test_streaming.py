@@ -94,7 +94,11 @@ def test_the_lowest_lookup_wins_even_if_it_failed_and_came_last(spark, tmp_path)
     cache = coordinate_cache(spark, tmp_path / "cache")
     import_coordinates(cache, frame(spark, "city_coordinates", [("old", None, None)]))
     first = [geocode_response(5, "a", 5.0), geocode_response(6, "b", 6.0)]
-    late = [geocode_response(1, "a", None), geocode_response(2, "old", 2.0), geocode_response(7, "b", 7.0)]
+    late = [
+        geocode_response(1, "a", None),
+        geocode_response(2, "old", 2.0),
+        geocode_response(7, "b", 7.0),
+    ]
     for rows in (first, late + first):
         land(tmp_path / "landing", "geocode_responses", rows)
         stream = read_landing(spark, tmp_path / "landing", "geocode_responses")

@@ -6,6 +6,7 @@ import json
 import random
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -87,7 +88,7 @@ def test_json_is_accepted_exactly_when_python_accepts_it(spark):
         except (TypeError, ValueError, AttributeError):
             return None
 
-    parsed = apply(spark, lambda text: parsing.parse_json(text, "map<string,string>"), "string", texts)
+    parsed = apply(spark, partial(parsing.parse_json, schema="map<string,string>"), "string", texts)
     found = [None if entries is None else sorted(dict(entries)) for entries in parsed]
     assert dict(zip(texts, found)) == {text: keys(text) for text in texts}
 
