@@ -80,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("run", _run, calendar)
     option("--input", required=True, help="folder of the seven CSV sources")
+    option("--files", nargs="*", default=[], metavar="TABLE=FILE", help="if not <table>.csv")
     option("--cache", required=True, help="folder of the coordinate cache and the weather store")
     option("--output", required=True, help="folder of the exports")
     option("--responses", help="folder of the landed responses, if not the input folder")
@@ -127,6 +128,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         options.input,
         options.cache,
         options.output,
+        file_names=dict(pair.split("=", 1) for pair in options.files),
         responses_dir=options.responses,
         max_cities=options.max_cities,
         weather_commits=options.weather_commits,

@@ -6,6 +6,7 @@ totals per day and kind of reading, so its cost does not grow with the number of
 """
 
 from datetime import date
+from itertools import compress
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -87,22 +88,29 @@ def _fit_day_factor(training: DataFrame) -> tuple[Column, Column]:
     if not orders:
         return F.lit(0.0), F.lit(False)
     was_open = month.isin(open_months)
-
     features = _features(first_order, last_order)
+    return _regress(cells.where(was_open), features, RIDGE_ORDERS / orders), was_open
+
+
+def _regress(cells: DataFrame, features: list[Column], ridge: float) -> Column:
+    """The fitted rate of a Poisson regression, as an expression over the features."""
+    # A constant feature would send MLlib to its inexact solver, whose result varies between runs.
+    varies = cells.agg(*(F.min(feature) < F.max(feature) for feature in features)).first()
+    features = list(compress(features, varies))
+    if not features:
+        return F.lit(1.0)
+
     regression = GeneralizedLinearRegression(
-        family="poisson", offsetCol="offset", regParam=RIDGE_ORDERS / orders, tol=1e-4
-    )
-    design = (
-        cells.where(was_open)
-        .select("label", "offset", array_to_vector(F.array(*features)).alias("features"))
-        .persist()
+        family="poisson", offsetCol="offset", regParam=ridge, tol=1e-4
     )
+    vectors = array_to_vector(F.array(*features)).alias("features")
+    design = cells.select("label", "offset", vectors).persist()
     try:
         model = regression.fit(design)
     finally:
         design.unpersist()
     score = sum(float(weight) * feature for weight, feature in zip(model.coefficients, features))
-    return F.exp(model.intercept + score), was_open
+    return F.exp(model.intercept + score)
 
 
 def _features(first_order: date, last_order: date) -> list[Column]:

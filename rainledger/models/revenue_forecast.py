@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.numbers import as_double, quotient, sum_money, zero_if_null
 from rainledger.models import arima
-from rainledger.operators.orders import purchase_date_bounds, with_date_bounds
+from rainledger.operators.orders import with_date_bounds
 from rainledger.sources.scratch import materialize
 
 # The fitter travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(arima)
 
 HORIZON_DAYS = 28
+MAX_BREAK_DAYS = 366
 MIN_HISTORY_DAYS = 3 * arima.WEEK
 Z_95 = 1.96
 
@@ -28,19 +29,43 @@ CANDIDATES = [order for order in product((0, 1), repeat=6) if order[1] or order[
 
 
 def daily_revenue(fact: DataFrame, key: str = "region") -> DataFrame:
-    """Per key, the ``revenue`` of every ``day`` from the first purchase of all to the last."""
+    """Per key, the ``revenue`` of every ``day`` of the trading period, 0 without sales."""
     sales = materialize(
         fact.where("purchase_date is not null")
-        .groupBy(key, "purchase_date")
+        .groupBy(key, F.col("purchase_date").alias("day"))
         .agg(as_double(sum_money(F.col("order_revenue"))).alias("revenue"))
     )
-    blanks = with_date_bounds(sales.select(key).distinct(), purchase_date_bounds(sales)).select(
-        key, F.explode(F.sequence("start_date", "end_date")).alias("purchase_date")
+    blanks = with_date_bounds(sales.select(key).distinct(), _trading_period(sales)).select(
+        key, F.explode(F.sequence("start_date", "end_date")).alias("day"), F.lit(1).alias("traded")
     )
     return materialize(
         sales.unionByName(blanks, allowMissingColumns=True)
-        .groupBy(key, F.col("purchase_date").alias("day"))
-        .agg(zero_if_null(F.sum("revenue")).alias("revenue"))
+        .groupBy(key, "day")
+        .agg(zero_if_null(F.sum("revenue")).alias("revenue"), F.count("traded").alias("traded"))
+        .where("traded > 0")
+        .drop("traded")
+    )
+
+
+def _trading_period(sales: DataFrame) -> DataFrame:
+    """The bounds of the run with the most purchase days and no break of over a year.
+
+    Otherwise one placeholder date, such as 1900-01-01, would add a century of empty days.
+    """
+    in_order = Window.orderBy("day")
+    after_break = F.datediff("day", F.lag("day").over(in_order)) > MAX_BREAK_DAYS
+    return (
+        sales.select("day")
+        .distinct()
+        .withColumn("run", F.count_if(after_break).over(in_order))
+        .groupBy("run")
+        .agg(
+            F.min("day").alias("start_date"),
+            F.max("day").alias("end_date"),
+            F.count("*").alias("days"),
+        )
+        .orderBy(F.desc("days"), F.desc("run"))
+        .limit(1)
     )
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from rainledger.sources.sizes import fits_broadcast
 
-# A key with more than HOT_KEY_ROWS rows is split into pieces of about ROWS_PER_PIECE.
+# A key with more than HOT_KEY_ROWS rows is split into pieces of about ROWS_PER_PIECE. On very
+# large tables the pieces grow, so that all keys together repeat about MAX_PIECES lookup rows.
 HOT_KEY_ROWS = 20_000
 ROWS_PER_PIECE = 2_000
-MAX_PIECES = 50_000
+MAX_PIECES = 500_000
 # Any key beyond the heaviest MAX_HOT_KEYS holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 PROBE_FRACTION = 0.01
@@ -58,7 +59,10 @@ def lookup_join(
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Estimate the hashes of the hot keys, each with the number of pieces that it needs."""
+    """Estimate the hashes of the hot keys, each with the number of pieces that it needs.
+
+    This runs a job that reads only the key columns and shuffles a hundredth of their hashes.
+    """
     heaviest = (
         rows.select(F.xxhash64(*keys).alias("key_hash"))
         .sample(PROBE_FRACTION, seed=0)
@@ -68,7 +72,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .orderBy(F.desc("rows"))
         .take(MAX_HOT_KEYS)
     )
-    return {key.key_hash: min(math.ceil(key.rows / ROWS_PER_PIECE), MAX_PIECES) for key in heaviest}
+    piece_rows = max(ROWS_PER_PIECE, sum(key.rows for key in heaviest) / MAX_PIECES)
+    return {key.key_hash: math.ceil(key.rows / piece_rows) for key in heaviest}
 
 
 def copies_apart(id_column: str) -> list[Column | str]:

@@ -8,6 +8,7 @@ from rainledger.functions.dates import SECONDS_PER_HOUR, epoch_seconds
 from rainledger.operators.asof import first_event_within
 from rainledger.operators.joins import lookup_join
 from rainledger.sources.responses import POINT_READINGS
+from rainledger.sources.scratch import materialize
 
 MARKET_ZONE = "America/Sao_Paulo"
 
@@ -58,7 +59,7 @@ def attach_best_weather(orders: DataFrame, history: DataFrame, current: DataFram
     """
     both = lookup_join(
         attach_hourly_weather(orders, history),
-        latest_conditions(current),
+        materialize(latest_conditions(current)),
         ["customer_city"],
         ["order_id"],
         probe=orders,

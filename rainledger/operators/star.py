@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rainledger.functions import dates
 from rainledger.functions.commerce import category_group
 from rainledger.operators.joins import lookup_join
+from rainledger.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,13 @@ class Star(NamedTuple):
     dim_category: DataFrame
     dim_weather: DataFrame
 
+    def in_display_order(self) -> "Star":
+        """With geography sorted by state and city, and categories by name."""
+        return self._replace(
+            dim_geography=self.dim_geography.orderBy(*geography_order()),
+            dim_category=self.dim_category.orderBy("main_category"),
+        )
+
     def register_views(self) -> None:
         """Make the five tables available to ``spark.sql`` under their names."""
         for name, table in self._asdict().items():
@@ -102,42 +110,47 @@ def weather_dimension(spark: SparkSession) -> DataFrame:
         f"('{kind}', {is_wet}, {comfort}L, '{tendency}')"
         for kind, (is_wet, comfort, tendency) in WEATHER_KINDS.items()
     )
-    return spark.sql(f"values {rows}").toDF("weather_category", *WEATHER_ATTRIBUTES)
+    kinds = spark.sql(f"select inline(array({rows}))")
+    return kinds.toDF("weather_category", *WEATHER_ATTRIBUTES)
 
 
 def star_schema(fact: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> Star:
-    """The fact with its sorted dimensions. Two of them read the fact, so pass a stored one."""
+    """The fact with its dimensions. Two of them read the fact, so pass a stored one."""
     spark = fact.sparkSession
     return Star(
         fact_orders=fact,
         dim_date=date_dimension(spark, calendar),
-        dim_geography=geography_dimension(fact).orderBy(*geography_order()),
-        dim_category=category_dimension(fact).orderBy("main_category"),
+        dim_geography=geography_dimension(fact),
+        dim_category=category_dimension(fact),
         dim_weather=weather_dimension(spark),
     )
 
 
 def attach_calendar(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Add the purchase day's attributes, null outside the calendar, which bounds the broadcast."""
-    days = F.broadcast(_new_columns(dim_date, fact, keys=()))
-    return fact.join(days, F.col("purchase_date") == F.col("date"), "left")
+    days = dim_date.withColumn("purchase_date", F.col("date"))
+    days = _new_columns(days, fact, ("purchase_date",))
+    return fact.join(F.broadcast(days), "purchase_date", "left")
 
 
 def attach_weather_kind(fact: DataFrame, dim_weather: DataFrame) -> DataFrame:
     """Add the attributes of the order's weather category, one of seven."""
-    return fact.join(F.broadcast(dim_weather), "weather_category", "left")
+    kinds = _new_columns(dim_weather, fact, ("weather_category",))
+    return fact.join(F.broadcast(kinds), "weather_category", "left")
 
 
 def join_star(star: Star) -> DataFrame:
     """One wide row per order. Where a dimension repeats a fact column, the fact's is kept.
 
     Geography is matched on city and state together: by name alone, a city that exists in two
-    states would double its orders.
+    states would double its orders. The two dimensions that are computed from the fact are
+    stored first, so that their own size, not the fact's, decides whether they are broadcast.
     """
     fact = star.fact_orders
-    geography = _new_columns(star.dim_geography, fact, GEOGRAPHY_KEY)
-    wide = lookup_join(fact, geography, GEOGRAPHY_KEY, ["order_id"], null_safe=True)
-    wide = lookup_join(wide, star.dim_category, ["main_category"], ["order_id"], probe=fact)
+    places = materialize(_new_columns(star.dim_geography, fact, GEOGRAPHY_KEY))
+    categories = materialize(star.dim_category)
+    wide = lookup_join(fact, places, GEOGRAPHY_KEY, ["order_id"], null_safe=True)
+    wide = lookup_join(wide, categories, ["main_category"], ["order_id"], probe=fact)
     return attach_weather_kind(attach_calendar(wide, star.dim_date), star.dim_weather)
 
 

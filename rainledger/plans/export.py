@@ -58,7 +58,7 @@ def export_star(
     padded = fact.withColumns(
         {name: F.lit(None).cast(FACT_SCHEMA[name]) for name in FACT_SCHEMA.keys() - fact.columns}
     )
-    tables = star_schema(padded, calendar)._replace(fact_orders=fact)._asdict()
+    tables = star_schema(padded, calendar).in_display_order()._asdict() | {"fact_orders": fact}
     writes = {
         name: partial(write_locale_csv, table, (folder / f"{name}.csv").path)
         for name, table in tables.items()

@@ -1,6 +1,6 @@
 """The whole batch run, from CSV exports to the published star schema."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +33,7 @@ def run(
     cache_dir: str,
     output_dir: str,
     *,
+    file_names: Mapping[str, str] | None = None,
     responses_dir: str | None = None,
     max_cities: int | None = None,
     weather_commits: int = 1,
@@ -42,10 +43,11 @@ def run(
 ) -> str:
     """Load, geocode, add weather, derive features and export; return the export's folder.
 
-    ``input_dir`` holds the seven sources as ``<name>.csv``. ``responses_dir``, by default the
-    same folder, holds whatever ``geocode_responses.parquet`` and ``weather_responses.parquet``
-    have landed. Requests that they leave open are published with the export, for a fetcher to
-    answer before the next run. ``max_cities`` limits a trial run's requests, never its orders.
+    ``input_dir`` holds the seven sources, as ``<name>.csv`` or under their ``file_names``.
+    ``responses_dir``, by default the same folder, holds whatever ``geocode_responses.parquet``
+    and ``weather_responses.parquet`` have landed. Requests that they leave open are published
+    with the export, for a fetcher to answer before the next run. ``max_cities`` limits a trial
+    run's requests, never its orders.
 
     The run can be repeated, or restarted after a failure, on the same folders: it asks only
     for what the caches lack, and its export supersedes the one before.
@@ -54,8 +56,8 @@ def run(
     cache, store = open_caches(spark, cache_dir)
 
     with scratch_folder(spark, "run") as scratch:
-        sources = CsvTables(spark, input_dir, missing_markers)
-        orders = load_orders(sources, (scratch / "orders").path, progress)
+        sources = CsvTables(spark, input_dir, missing_markers, file_names)
+        orders = load_orders(spark, sources, (scratch / "orders").path, progress)
 
         lookups = enrich.pending_lookups(orders, cache, max_cities)
         lookups = materialize(lookups, (scratch / "lookups").path)

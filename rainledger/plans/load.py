@@ -1,10 +1,15 @@
 """The load stage: seven sources in, one row per delivered order out."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+from operator import getitem
+
+from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.operators.audits import profile_orders
 from rainledger.operators.fact import build_fact
+from rainledger.plans.concurrency import run_together
 from rainledger.plans.progress import Progress, log_progress
+from rainledger.sources.schemas import SOURCES
 from rainledger.sources.scratch import materialize
 from rainledger.sources.tables import Tables
 
@@ -32,12 +37,14 @@ ORDER_COLUMNS = (
 
 
 def load_orders(
-    sources: Tables, path: str | None = None, progress: Progress = log_progress
+    spark: SparkSession, sources: Tables, path: str | None = None, progress: Progress = log_progress
 ) -> DataFrame:
     """Roll the sources up, store the result and report its size, dates and cities.
 
     Later stages read the stored columns, so the sources are parsed and joined only once.
     """
-    orders = materialize(build_fact(sources, ORDER_COLUMNS), path)
+    # Opening a CSV source takes jobs of its own, to read the header and look for line breaks.
+    opened = run_together(spark, {name: partial(getitem, sources, name) for name in SOURCES})
+    orders = materialize(build_fact(opened, ORDER_COLUMNS), path)
     progress("orders loaded", profile_orders(orders).first().asDict())
     return orders

@@ -113,7 +113,7 @@ def _refreshed_store(orders: DataFrame, data_dir: str, cache_path: str | None) -
     path = cache_path or scratch_path(spark, "weather")
     store = weather_store(spark, path, inherited=tables.or_empty("daily_weather"))
     requests = enrich.pending_series(orders, tables.or_empty("city_coordinates"), store)
-    enrich.store_series(requests, tables.or_empty("weather_responses"), store)
+    enrich.store_series(materialize(requests), tables.or_empty("weather_responses"), store)
     return store
 
 

@@ -108,7 +108,7 @@ def write_coordinate_objects(
 def read_weather_files(spark: SparkSession, path: str) -> DataFrame:
     """Read daily weather from Parquet files whose day column is ``weather_date`` or ``date``.
 
-    An absent path is an empty cache.
+    All files must have the same column types. An absent path is an empty cache.
     """
     schema = CACHES["daily_weather"]
     if not Folder(spark, path).exists():

@@ -1,6 +1,6 @@
 """The seven marketplace exports as comma-separated files with a header."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +25,22 @@ WRITE_OPTIONS = {
 
 
 class CsvTables:
-    """The files or folders ``<name>.csv`` of one folder, read as the declared source tables."""
+    """The CSV files or folders of one folder, read as the declared source tables.
+
+    A table is looked for under ``<name>.csv``, unless ``file_names`` gives it another name.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, missing_markers: Collection[str] = MISSING_MARKERS
+        self,
+        spark: SparkSession,
+        path: str,
+        missing_markers: Collection[str] = MISSING_MARKERS,
+        file_names: Mapping[str, str] | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, str(path))
         self._missing_markers = missing_markers
+        self._file_names = file_names or {}
 
     def __getitem__(self, name: str) -> DataFrame:
         path = self._location(name).path
@@ -42,7 +50,7 @@ class CsvTables:
         return name in SOURCES and self._location(name).exists()
 
     def _location(self, name: str) -> Folder:
-        return self._folder / f"{name}.csv"
+        return self._folder / self._file_names.get(name, f"{name}.csv")
 
 
 def read_csv_table(

@@ -1,6 +1,6 @@
 """A stored table that takes atomic inserts and upserts, built on plain Spark files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,12 @@ from rainledger.sources.versions import VERSION_COLUMN, Version, Versions
 
 INSERT, UPSERT, SNAPSHOT = "insert", "upsert", "snapshot"
 
+Narrow = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class KeyedTable:
     """Rows grouped by key, where the newest write of a key replaces all its older rows.
@@ -40,12 +46,15 @@ class KeyedTable:
         self._inherited = inherited
         self._compact_after = compact_after
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not change the returned DataFrame."""
-        written = self._written_rows()
+    def read(self, narrow: Narrow = _all_rows) -> DataFrame:
+        """The rows as they are now; later writes do not change the returned DataFrame.
+
+        ``narrow`` selects keys at the scan, before versions are merged, which takes a shuffle.
+        """
+        written = self._written_rows(narrow)
         if self._inherited is None:
             return written
-        return written.unionByName(self._inherited, allowMissingColumns=True)
+        return written.unionByName(narrow(self._inherited), allowMissingColumns=True)
 
     def insert(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Add rows whose keys are not in the table, and return how many there were."""
@@ -60,7 +69,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Write a snapshot. Older versions are never read again and may be expired."""
-        self._write(self._written_rows(), SNAPSHOT, None)
+        self._write(self._written_rows(_all_rows), SNAPSHOT, None)
 
     def ends_with_batch(self, batch_id: int) -> bool:
         """Whether this stream batch was the last one stored, as when a failure replays it."""
@@ -91,7 +100,7 @@ class KeyedTable:
                 break
         return versions
 
-    def _written_rows(self) -> DataFrame:
+    def _written_rows(self, narrow: Narrow) -> DataFrame:
         versions = self._live_versions()
         if not versions:
             return empty_table(self._spark, self.schema)
@@ -100,7 +109,7 @@ class KeyedTable:
             format=self._file_format,
             schema=ddl({**self.schema, VERSION_COLUMN: "bigint"}),
             basePath=self.path,
-        )
+        ).transform(narrow)
         if any(version.kind == UPSERT for version in versions[1:]):
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION_COLUMN))
             rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")

@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Less input than this is not worth a task of its own.
+MIN_TASK_BYTES = 128 * 1024
+
 
 def input_bytes(table: DataFrame) -> int:
     """The total size of everything that ``table`` reads; huge if a source's size is unknown."""
@@ -24,9 +27,9 @@ def split_bytes(spark: SparkSession) -> int:
 
 def use_all_cores(table: DataFrame) -> DataFrame:
     """Deal out rows that are costly to process, if their files give less than a split per core."""
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if input_bytes(table) < cores * split_bytes(spark) else table
+    spark, size = table.sparkSession, input_bytes(table)
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    return table.repartition(tasks) if tasks > max(1, size / split_bytes(spark)) else table
 
 
 def _bytes_setting(spark: SparkSession, name: str) -> int:

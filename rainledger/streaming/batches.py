@@ -40,12 +40,17 @@ class Batch:
         """
         if fits_broadcast(table):
             return table
-        self._cached.append(rows.persist())
+        if not rows.is_cached:
+            self._cached.append(rows.persist())
         if rows.count() > MAX_BROADCAST_KEYS:
             return table
         wanted = rows.select(F.xxhash64(*keys).alias("_wanted")).distinct()
         return table.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
+    def stored(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
+        """:meth:`relevant` for a keyed table."""
+        return table.read(lambda versions: self.relevant(versions, rows, table.keys))
+
     def release(self) -> None:
         for rows in reversed(self._cached):
             rows.unpersist()

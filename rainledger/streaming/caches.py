@@ -41,7 +41,7 @@ def upsert_weather(
 def _winners(candidates: DataFrame, table: KeyedTable, batch: Batch) -> DataFrame:
     """The candidates, one per city, whose city is new or is stored from a later response."""
     holders = (
-        batch.relevant(table.read(), candidates, ["customer_city"])
+        batch.stored(table, candidates)
         .groupBy("customer_city")
         .agg(F.min("response_id").alias("stored_id"), F.lit(True).alias("is_stored"))
     )

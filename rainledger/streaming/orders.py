@@ -129,7 +129,7 @@ def _weather_of(placed: DataFrame, tables: Tables, batch: Batch) -> DataFrame:
 def _added_to(target: KeyedTable, increments: DataFrame, batch: Batch) -> DataFrame:
     """The new totals of the keys that have increments. Null is a key like any other."""
     amounts = [name for name in increments.columns if name not in target.keys]
-    stored = batch.relevant(target.read(), increments, target.keys).select(*increments.columns)
+    stored = batch.stored(target, increments).select(*increments.columns)
     return (
         increments.withColumn("changed", F.lit(True))
         .unionByName(stored, allowMissingColumns=True)

@@ -63,7 +63,11 @@ def apply(spark, function, types, arguments) -> list:
     return [value for (value,) in rows_of(results)]
 
 
+def physical_plan(table) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(table) -> str:
     """The physical plan after running, with the choices of adaptive execution."""
     table.collect()
-    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(table).split("== Initial Plan ==")[0]

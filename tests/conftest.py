@@ -1,10 +1,15 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from rainledger.session import build_session
 from tests.awkward_tables import awkward_rows
 from tests.builders import write_tables
+from tests.conditions import large_table_plans, session_settings
+
+# Jobs this small end before the JVM's optimising compiler would pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +18,7 @@ def spark():
     session = build_session(
         "local[*]",
         {
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.shuffle.partitions": "8",
@@ -26,27 +32,14 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Change session settings until the end of the test."""
-    before = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Send small tables down the paths of large ones: no broadcasts, and hot keys salted."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    for name, value in {"PROBE_FRACTION": 1.0, "HOT_KEY_ROWS": 10, "ROWS_PER_PIECE": 5}.items():
-        monkeypatch.setattr(f"rainledger.operators.joins.{name}", value)
+def as_if_large(spark):
+    with large_table_plans(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -32,8 +32,10 @@ def test_import_run_query_and_explore(spark, command, tmp_path):
     assert "2 cities" in command("import-caches", *cache, "--coordinates", tmp_path / "old.json")
 
     source = write_marketplace(tmp_path / "input")
-    export_dir = command("run", "--input", source, *cache, "--output", tmp_path / "output").strip()
-    assert Path(export_dir, "dim_date.csv").is_dir()
+    Path(source, "produtos.csv").write_text("product_id,product_category_name\np1,brinquedos\n")
+    inputs = ["--input", source, "--files", "products=produtos.csv"]
+    export_dir = command("run", *inputs, *cache, "--output", tmp_path / "output").strip()
+    assert "toys" in command("query", "dim_category", "--data", export_dir)
     assert "Chuva intensa" in command("query", "sales_by_weather", "--data", export_dir)
 
     filters = ["is_rainy=false", "customer_state=AM", "customer_state=", "purchase_year=2018"]

@@ -16,7 +16,7 @@ from rainledger.sources.locale_csv import inspect_locale_csv, read_locale_csv, w
 from rainledger.sources.schemas import DAILY_READINGS, MONEY, SOURCES
 from tests.builders import bag_of, frame, rows_of
 
-TEXTS = [None, "", "NA", " a ", "#b", "c;d,e", 'f"g', '"']
+TEXTS = [None, "", "NA", " ", "\t", " a ", "\u2028", "#b", "c;d,e", 'f"g', '"']
 TEXTS += ["h\ni", "j\r\nk", "l\r", "m\\", "\0", "ç🙂"]
 
 
@@ -85,7 +85,8 @@ def test_locale_csv_round_trip_over_several_files(spark, tmp_path):
     path = str(tmp_path / "t")
     write_locale_csv(table.repartition(3), path)
     assert bag_of(read_locale_csv(spark, path, schema)) == bag_of(table)
-    assert rows_of(inspect_locale_csv(spark, path, 5)) == [(70, "text;number;flag", True)]
+    described = rows_of(inspect_locale_csv(spark, path, 5))
+    assert described == [(table.count(), "text;number;flag", True)]
     assert [content[:3] for content in file_contents(tmp_path / "t")] == [b"\xef\xbb\xbf"] * 3
 
 

@@ -182,7 +182,8 @@ def test_a_weekly_pattern_is_found_and_continued(spark):
     week, monday = [70, 70, 70, 70, 140, 70, 0], date(2018, 1, 1)
     rows = [("Sul", monday + timedelta(n), week[n % 7]) for n in range(69) if week[n % 7]]
     schema = {"region": "string", "purchase_date": "date", "order_revenue": "double"}
-    fact = frame(spark, schema, [*rows, ("Sul", None, 999), ("Norte", monday, None)])
+    strays = [("Sul", day, 999) for day in (None, date(1900, 1, 1), date(9999, 12, 31))]
+    fact = frame(spark, schema, [*rows, *strays, ("Norte", monday, None)])
     daily = revenue_forecast.daily_revenue(fact)
 
     forecasts = sorted(rows_of(revenue_forecast.forecast_revenue(daily, horizon=7)))

@@ -1,11 +1,16 @@
 """Every named query against its restatement in SQL."""
 
 import inspect
+import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from rainledger.queries import named_queries
+from tests.builders import physical_plan
 from tests.comparison import assert_same_table, run_sql
+from tests.conditions import large_table_plans
 
 QUERIES = named_queries()
 SQL = {
@@ -15,23 +20,33 @@ SQL = {
 }
 
 
-def assert_matches_sql(spark, name, data_dir):
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(SQL[name], data_dir))
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The outcome of each selected query on one set of tables.
 
+    Queries this small leave the cores idle, so they run side by side. The awkward rows go
+    through the plans for large tables.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.function is test_the_query_matches_its_sql
+    }
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(spark, name, sample_dir)
-
+    def compare(name):
+        result = QUERIES[name](spark, data_dir)
+        assert_same_table(result, run_sql(SQL[name], data_dir))
+        assert not re.search("Cartesian|NestedLoop|Python", physical_plan(result))
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_awkward_rows_with_the_plans_for_large_tables(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(spark, name, awkward_dir)
+    plans = large_table_plans(spark) if request.param == "awkward_dir" else nullcontext()
+    with plans, ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(spark, name, empty_dir)
+def test_the_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))
