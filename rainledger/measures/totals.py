@@ -1,5 +1,6 @@
 """Compute the catalog's measures with one aggregation of the fact."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from rainledger.functions.numbers import zero_if_null
 from rainledger.measures.catalog import ORDERS, Measure, Total
 from rainledger.measures.slicing import Filters, passes
+from rainledger.operators.joins import lookup_join
 from rainledger.sources.scratch import materialize
 
 Measures = Mapping[str, Measure]
@@ -123,21 +125,21 @@ def _widen(groups: DataFrame, totals: Mapping[Total, str], by: Sequence[str]) ->
     A window does that when it spans a bounded number of groups. Otherwise, as for a share of
     all revenue by city, the groups are stored and totalled in a second, parallel aggregation.
     """
-    windows, joins = {}, {}
+    windows, joins = {}, defaultdict(list)
     for total, name in totals.items():
-        followed = [column for column in by if total.follows(column)]
+        followed = tuple(filter(total.follows, by))
         spanned = set(by) - set(followed)
         if spanned - FEW_VALUED:
-            joins[name] = followed
+            joins[followed].append(name)
         elif spanned:
             windows[name] = F.sum(name).over(Window.partitionBy(*followed))
 
-    stored = materialize(groups) if joins else groups
-    widened = stored
-    for name, followed in joins.items():
-        wider = stored.groupBy(*followed).agg(F.sum(name).alias(name))
+    widened = stored = materialize(groups) if joins else groups
+    for followed, names in joins.items():
+        wider = stored.groupBy(*followed).agg(*(F.sum(name).alias(name) for name in names))
         if followed:
-            widened = widened.drop(name).join(wider, followed, "left")
+            narrow = widened.drop(*names)
+            widened = lookup_join(narrow, wider, followed, by, null_safe=True, probe=stored)
         else:
-            widened = widened.withColumn(name, wider.scalar())
+            widened = widened.withColumns({name: wider.select(name).scalar() for name in names})
     return widened.withColumns(windows)

@@ -75,7 +75,7 @@ def build_fact(tables: Tables, columns: Iterable[str] = FACT_SCHEMA) -> DataFram
     """
     columns = list(dict.fromkeys(columns))
     needed = source_columns(columns)
-    orders = with_features(delivered_orders(tables["shop_orders"]), ["purchase_date"])
+    orders = unjoined = with_features(delivered_orders(tables["shop_orders"]), ["purchase_date"])
 
     if needed & (_PLACE | _COORDINATES | _WEATHER):
         customers = tables["shop_customers"]
@@ -83,7 +83,7 @@ def build_fact(tables: Tables, columns: Iterable[str] = FACT_SCHEMA) -> DataFram
             customers = attach_coordinates(customers, tables["city_coordinates"], "customer_id")
         orders = attach_customers(orders, customers)
     if needed & _WEATHER:
-        orders = attach_weather(orders, label_weather_days(tables["daily_weather"]))
+        orders = attach_weather(orders, label_weather_days(tables["daily_weather"]), unjoined)
     orders = attach_rollups(orders, *_rollups(tables, needed))
     return with_features(orders, columns).select(*columns)
 

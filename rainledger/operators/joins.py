@@ -17,6 +17,7 @@ MAX_PIECES = 500_000
 # Any key beyond the heaviest MAX_HOT_KEYS holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 PROBE_FRACTION = 0.01
+DOMINANT_SHARE = 0.01
 
 
 def lookup_join(
@@ -76,6 +77,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key.key_hash: math.ceil(key.rows / piece_rows) for key in heaviest}
 
 
+def has_dominant_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The condition that a row's key is hot in ``rows`` and stands out among the hot ones."""
+    pieces = hot_keys(rows, keys)
+    least = DOMINANT_SHARE * sum(pieces.values())
+    return F.xxhash64(*keys).isin([key for key, count in pieces.items() if count > least])
+
+
 def copies_apart(id_column: str) -> list[Column | str]:
     """A ``spread_by`` for scanned rows that may repeat: copies in different splits part ways."""
     return [id_column, F.spark_partition_id()]

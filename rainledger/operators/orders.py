@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.operators.joins import lookup_join
+from rainledger.operators.joins import has_dominant_key, lookup_join
 from rainledger.sources.caches import clean_coordinates
 from rainledger.sources.schemas import DAILY_READINGS
+from rainledger.sources.sizes import fits_broadcast
 
 DELIVERED = "delivered"
 WEATHER_COLUMNS = (*DAILY_READINGS, "weather_desc", "weather_category")
@@ -28,16 +29,22 @@ def attach_coordinates(
     return lookup_join(rows, clean_coordinates(coordinates), ["customer_city"], [id_column])
 
 
-def attach_weather(orders: DataFrame, labelled_days: DataFrame) -> DataFrame:
+def attach_weather(
+    orders: DataFrame, labelled_days: DataFrame, unjoined: DataFrame | None = None
+) -> DataFrame:
     """Add the weather of the city on ``purchase_date``; all of it is null without such a day.
 
-    The date in the key already spreads a large city over the whole calendar. Both sides reach
-    the join straight from a shuffle, which lets adaptive execution split a single hot day.
+    The date in the key spreads a large city over the calendar, so a key can only dominate on a
+    day that does. If searching ``orders`` would repeat their joins, pass the same orders
+    ``unjoined``: only such days are then searched, and usually there are none.
     """
     days = labelled_days.select(
         "customer_city", F.col("weather_date").alias("purchase_date"), *WEATHER_COLUMNS
     )
-    return orders.join(days, ["customer_city", "purchase_date"], "left")
+    probe = orders
+    if unjoined is not None and not fits_broadcast(days):
+        probe = orders.where(has_dominant_key(unjoined, ["purchase_date"]))
+    return lookup_join(orders, days, ["customer_city", "purchase_date"], ["order_id"], probe=probe)
 
 
 def attach_rollups(orders: DataFrame, *rollups: DataFrame) -> DataFrame:

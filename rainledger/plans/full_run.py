@@ -72,7 +72,7 @@ def run(
         enrich.store_series(series, landed, store, weather_commits, progress)
         weather = store.read()
 
-        enriched = attach_weather(attach_coordinates(orders, coordinates), weather)
+        enriched = attach_weather(attach_coordinates(orders, coordinates), weather, orders)
         stored_cities = weather.select("customer_city").distinct()
         still_open = {
             "pending_geocodes": lookups.join(coordinates, "customer_city", "left_anti"),

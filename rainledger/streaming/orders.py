@@ -70,7 +70,7 @@ def enrich_orders(
         placed = _with_place(delivered_orders(rows), tables, batch)
         coordinates = batch.relevant(tables["city_coordinates"], placed, ["customer_city"])
         enriched = attach_weather(
-            attach_coordinates(placed, coordinates), _weather_of(placed, tables, batch)
+            attach_coordinates(placed, coordinates), _weather_of(placed, tables, batch), placed
         )
         target.insert(with_features(enriched, ENRICHED_COLUMNS), batch.id)
 

@@ -11,11 +11,17 @@ from rainledger.operators.joins import copies_apart, lookup_join
 from rainledger.operators.ordering import with_position
 from rainledger.operators.orders import attach_weather
 from rainledger.sources.caches import label_weather_days
-from tests.builders import bag_of, final_plan, frame, rows_of
+from tests.builders import bag_of, final_plan, frame, physical_plan, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def assert_balanced(table, rows: int) -> None:
+    sizes = [size for _, size in rows_of(table.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == rows
+    assert max(sizes) < 1.4 * rows / len(sizes)
+
+
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how, null_safe):
@@ -41,9 +47,7 @@ def test_a_third_of_all_rows_being_copies_leaves_tasks_balanced(spark, configure
     )
     lookup = spark.range(50_000).selectExpr("id as key", "-id as label")
     joined = lookup_join(rows, lookup, ["key"], copies_apart("id"))
-    sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
-    assert sum(sizes) == 1_200_000
-    assert max(sizes) < 1.4 * sum(sizes) / len(sizes)
+    assert_balanced(joined, 1_200_000)
 
 
 def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, configure):
@@ -53,20 +57,18 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, configure):
     assert "Broadcast" not in final_plan(lookup_join(rows, lookup, ["key"], ["id"]))
 
 
-def test_a_hot_day_of_one_city_is_split_in_the_weather_join(spark, configure):
-    configure(
-        {
-            **NO_BROADCAST,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.shuffle.partitions": "32",
-        }
-    )
-    orders = spark.range(0, 90_000, numPartitions=8).selectExpr(
-        "id", "string(if(id % 3 = 0, 0, id)) as customer_city", "date '2018-11-23' as purchase_date"
+@pytest.mark.parametrize("hot_day", ["0", "id % 700"])
+def test_a_large_city_is_salted_only_if_its_orders_fall_on_one_day(spark, configure, hot_day):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    orders = spark.range(0, 1_200_000, numPartitions=8).selectExpr(
+        "id as order_id",
+        "string(if(id % 3 = 0, 0, id % 5000)) as customer_city",
+        f"date_add(date '2017-01-01', int(if(id % 3 = 0, {hot_day}, id % 700))) as purchase_date",
     )
-    days = frame(spark, "daily_weather", [("0", date(2018, 11, 23), 30, 20, 25, 0, 5, 1)])
-    assert "skew=true" in final_plan(attach_weather(orders, label_weather_days(days)))
+    days = frame(spark, "daily_weather", [("0", date(2017, 1, 1), 30, 20, 25, 0, 5, 1)])
+    joined = attach_weather(orders, label_weather_days(days), orders.drop("customer_city"))
+    assert_balanced(joined, 1_200_000)
+    assert ("_salt" in physical_plan(joined)) == (hot_day == "0")
 
 
 @pytest.mark.parametrize("seconds", [3600, 700])

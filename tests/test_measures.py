@@ -105,6 +105,7 @@ def assert_has_values(row: dict, expected: dict) -> None:
         (["customer_city", "season"], {"is_late": [False], "temp_band": ["Frio", None]}),
         (["is_rainy", "main_category"], {"season": ["Verão", "Outono"], "is_rainy": [False]}),
         (["review_score", "is_late"], {"main_category": ["party_supplies", None]}),
+        (["review_score", "temp_band"], {}),
         (["year", "category_group"], {"online_shopping_tendency": ["Alta"], "quarter": [1, 4]}),
     ],
 )
