@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.sources.sizes import fits_broadcast
+from rainledger.sources.sizes import fits_broadcast, some_files
 
 # A key with more than HOT_KEY_ROWS rows is split into pieces of about ROWS_PER_PIECE. On very
 # large tables the pieces grow, so that all keys together repeat about MAX_PIECES lookup rows.
@@ -16,7 +16,10 @@ ROWS_PER_PIECE = 2_000
 MAX_PIECES = 500_000
 # Any key beyond the heaviest MAX_HOT_KEYS holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
+# The search for hot keys counts this fraction of the rows in this much of the input.
 PROBE_FRACTION = 0.01
+PROBE_BYTES = 256 * 2**30
+# A hot key dominates if it holds this share of all hot rows.
 DOMINANT_SHARE = 0.01
 
 
@@ -62,10 +65,11 @@ def lookup_join(
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Estimate the hashes of the hot keys, each with the number of pieces that it needs.
 
-    This runs a job that reads only the key columns and shuffles a hundredth of their hashes.
+    This runs a job of bounded size, which reads only the key columns.
     """
     heaviest = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
+        some_files(rows, PROBE_BYTES)
+        .select(F.xxhash64(*keys).alias("key_hash"))
         .sample(PROBE_FRACTION, seed=0)
         .groupBy("key_hash")
         .agg((F.count("*") / PROBE_FRACTION).alias("rows"))

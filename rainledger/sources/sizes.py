@@ -1,8 +1,10 @@
-"""Size checks that cost no Spark job."""
+"""Decisions by the size of a table's input, which is known without running a job."""
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Less input than this is not worth a task of its own.
 MIN_TASK_BYTES = 128 * 1024
@@ -32,6 +34,23 @@ def use_all_cores(table: DataFrame) -> DataFrame:
     return table.repartition(tasks) if tasks > max(1, size / split_bytes(spark)) else table
 
 
+def some_files(table: DataFrame, max_bytes: int) -> DataFrame:
+    """The rows of files that total about ``max_bytes``, for estimates; no others are opened.
+
+    A smaller table, or one whose rows cannot be traced to files, is returned whole.
+    """
+    share = max_bytes / max(input_bytes(table), 1)
+    if share >= 1:
+        return table
+    try:
+        file = table.metadataColumn("_metadata")
+    except AnalysisException:
+        return table
+    # Of a few huge files, chance might pick none.
+    is_huge = file["file_size"] > max_bytes / 10
+    return table.where(is_huge | (F.crc32(F.md5(file["file_name"])) < share * 2**32))
+
+
 def _bytes_setting(spark: SparkSession, name: str) -> int:
     """A size such as '-1', '4096b' or '10MB'."""
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()

@@ -36,6 +36,17 @@ def test_sources_are_read_by_column_name(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("split_size", ["16", "128m"])
+@pytest.mark.parametrize("first_name", ["id", '"id"'])
+def test_a_byte_order_mark_is_not_part_of_the_first_name(
+    spark, tmp_path, configure, first_name, split_size
+):
+    configure({"spark.sql.files.maxPartitionBytes": split_size})
+    (tmp_path / "a.csv").write_text(f"{first_name},name\n1,velas\n2,redes\n", encoding="utf-8-sig")
+    table = read_csv_table(spark, str(tmp_path), {"id": "bigint", "name": "string"})
+    assert sorted(rows_of(table)) == [(1, "velas"), (2, "redes")]
+
+
 def test_a_source_without_its_key_column_is_refused(spark, tmp_path):
     (tmp_path / "products.csv").write_text("product_id;product_category_name\np1;velas\n")
     with pytest.raises(ValueError, match="no column product_id"):

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rainledger.operators.asof import first_event_within
-from rainledger.operators.joins import copies_apart, lookup_join
+from rainledger.operators.joins import copies_apart, hot_keys, lookup_join
 from rainledger.operators.ordering import with_position
 from rainledger.operators.orders import attach_weather
 from rainledger.sources.caches import label_weather_days
+from rainledger.sources.scratch import materialize
+from rainledger.sources.sizes import input_bytes, some_files
 from tests.builders import bag_of, final_plan, frame, physical_plan, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -50,6 +52,20 @@ def test_a_third_of_all_rows_being_copies_leaves_tasks_balanced(spark, configure
     assert_balanced(joined, 1_200_000)
 
 
+def test_hot_keys_are_found_without_opening_most_files(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 2_400_000, numPartitions=60).selectExpr("if(id % 3 = 0, 0, id) as key")
+    table = materialize(rows, str(tmp_path / "rows")).where("key >= 0").withColumn("n", F.lit(1))
+    quarter = input_bytes(table) // 4
+    chosen = {name for (name,) in bag_of(some_files(table, quarter).select("_metadata.file_name"))}
+    assert 0 < len(chosen) < 35
+    for path in (tmp_path / "rows").glob("part-*"):
+        if path.name not in chosen:
+            path.write_text("made unreadable for the test")
+
+    monkeypatch.setattr("rainledger.operators.joins.PROBE_BYTES", quarter)
+    assert hot_keys(table, ["key"]).keys() == hot_keys(rows, ["key"]).keys() != set()
+
+
 def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, configure):
     rows, lookup = spark.range(100_000).selectExpr("id", "id as key"), spark.range(1000).toDF("key")
     assert "Broadcast" in final_plan(lookup_join(rows, lookup, ["key"], ["id"]))
