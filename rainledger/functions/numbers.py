@@ -27,6 +27,11 @@ def finite_or_null(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def whole_or_null(value: Column) -> Column:
+    """A double as a bigint, or null if it has a fraction."""
+    return F.when(value == F.rint(value), value.try_cast("long"))
+
+
 def sum_money(amount: Column) -> Column:
     """Aggregate: the exact sum of amounts, null without any."""
     return F.sum(amount.cast(MONEY_TOTAL))

@@ -2,10 +2,10 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.numbers import nan_to_null
+from rainledger.functions.numbers import nan_to_null, whole_or_null
 from rainledger.operators import rollups
 from rainledger.operators.features import source_columns, with_features
 from rainledger.operators.orders import (
@@ -118,14 +118,10 @@ def coerce_numeric(orders: DataFrame) -> DataFrame:
         if wanted == "double":
             coerced[name] = nan_to_null(F.col(name).try_cast("double"))
         elif wanted == "bigint" and actual != "bigint":
-            coerced[name] = _whole_or_null(F.col(name).try_cast("double"))
+            coerced[name] = whole_or_null(F.col(name).try_cast("double"))
     return orders.withColumns(coerced)
 
 
 def published_fact(orders: DataFrame) -> DataFrame:
     """The published columns in their order and types, skipping those that ``orders`` lack."""
     return coerce_numeric(orders).select(*(name for name in FACT_SCHEMA if name in orders.columns))
-
-
-def _whole_or_null(number: Column) -> Column:
-    return F.when(number == F.rint(number), number.try_cast("long"))

@@ -7,7 +7,7 @@ from rainledger.functions.climate import is_rainy
 from rainledger.functions.numbers import sum_money, zero_if_null
 from rainledger.operators.orders import with_date_bounds
 from rainledger.sources.caches import clean_coordinates, label_weather_days
-from rainledger.sources.responses import daily_series, series_days
+from rainledger.sources.responses import calls_with_days, unpack_days
 
 
 def city_locations(orders: DataFrame, coordinates: DataFrame) -> DataFrame:
@@ -28,16 +28,16 @@ def weather_requests(locations: DataFrame, bounds: DataFrame, stored: DataFrame)
 
 
 def first_series(daily_calls: DataFrame) -> DataFrame:
-    """Per city, the series of the lowest ``response_id`` that holds any day.
+    """Per city, the body of the lowest ``response_id`` that holds any day.
 
-    Series compete while they are still one row each, so retries and copies are never unpacked.
+    Series compete while they are still text, so retries and copies are never unpacked.
     """
     return (
-        daily_series(daily_calls)
+        calls_with_days(daily_calls)
         .groupBy("customer_city")
         .agg(
             F.min("response_id").alias("response_id"),
-            F.min_by("series", "response_id").alias("series"),
+            F.min_by("response_body", "response_id").alias("response_body"),
         )
     )
 
@@ -45,7 +45,7 @@ def first_series(daily_calls: DataFrame) -> DataFrame:
 def storable_days(series: DataFrame) -> DataFrame:
     """Unpack one series per city into labelled days; a repeated date keeps its first position."""
     same_day = Window.partitionBy("customer_city", "weather_date").orderBy("position")
-    days = series_days(series).withColumn("repeat", F.row_number().over(same_day))
+    days = unpack_days(series).withColumn("repeat", F.row_number().over(same_day))
     return label_weather_days(days.where("repeat = 1").drop("repeat", "position"))
 
 

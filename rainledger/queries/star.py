@@ -152,7 +152,7 @@ def star_schema_export(
     fact = read_fact(spark, data_dir, *FACT_SCHEMA)
     folder = export.export_star(fact, output_dir or scratch_path(spark, "export"))
     described = [
-        inspect_locale_csv(spark, f"{folder}/{name}.csv", len(FACT_SCHEMA)).select(
+        inspect_locale_csv(spark, f"{folder}/{name}.csv").select(
             F.lit(name).alias("table_name"), "*"
         )
         for name in star.Star._fields

@@ -38,26 +38,22 @@ def read_locale_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame
     )
 
 
-def inspect_locale_csv(spark: SparkSession, path: str, max_columns: int) -> DataFrame:
+def inspect_locale_csv(spark: SparkSession, path: str) -> DataFrame:
     """One row on the files as written: ``row_count``, ``header_line`` and ``has_bom``."""
+    header_line = SEPARATOR.join(spark.read.csv(path, **_READ_OPTIONS).columns)
     # Latin-1 maps bytes to characters one to one, so the mark is not swallowed on the way.
     mark = BYTE_ORDER_MARK.encode().decode("latin-1")
-    fields = {f"field_{index}": "string" for index in range(max_columns)}
     options = {**_READ_OPTIONS, "header": False, "encoding": "ISO-8859-1"}
-    records = spark.read.csv(path, schema=ddl(fields), **options).select(
-        F.col("_metadata.file_path").alias("file"),
+    records = spark.read.csv(path, schema="first_field string", **options).select(
+        F.col("_metadata.file_name").alias("file"),
         F.monotonically_increasing_id().alias("position"),
-        F.when(F.col("field_0").startswith(mark), F.concat_ws(SEPARATOR, *fields)).alias("marked"),
+        F.col("first_field").startswith(mark).eqNullSafe(True).alias("is_marked"),
     )
-    files = (
-        records.groupBy("file", "marked")
-        .agg(F.count("*").alias("records"), F.min("position").alias("position"))
-        .groupBy("file")
-        .agg((F.sum("records") - 1).alias("rows"), F.min_by("marked", "position").alias("header"))
+    files = records.groupBy("file").agg(
+        (F.count("*") - 1).alias("rows"), F.min_by("is_marked", "position").alias("has_bom")
     )
-    header = F.encode(F.substr(F.min("header"), F.lit(len(mark) + 1)), "ISO-8859-1").cast("string")
     return files.agg(
         F.sum("rows").alias("row_count"),
-        header.alias("header_line"),
-        F.bool_and(F.col("header").isNotNull()).alias("has_bom"),
+        F.lit(header_line).alias("header_line"),
+        F.bool_and("has_bom").alias("has_bom"),
     )

@@ -8,14 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions.climate import wind_kmh
-from rainledger.functions.numbers import finite_or_null
-from rainledger.functions.parsing import (
-    first_element,
-    parse_date,
-    parse_float,
-    parse_json,
-    parse_whole_number,
-)
+from rainledger.functions.numbers import finite_or_null, whole_or_null
+from rainledger.functions.parsing import first_element, parse_date, parse_float, parse_json
 from rainledger.sources.sizes import use_all_cores
 
 HTTP_OK = 200
@@ -25,9 +19,8 @@ DAILY_SOURCE = "open_meteo"
 HISTORY_SOURCE = "openweather_history"
 CURRENT_SOURCE = "openweather_current"
 
-# The parallel arrays of a daily response, by the column that each one fills.
+# The arrays that run parallel to a daily response's ``time``, by the column that each one fills.
 DAILY_ARRAYS = {
-    "weather_date": "time",
     "temp_max_c": "temperature_2m_max",
     "temp_min_c": "temperature_2m_min",
     "temp_mean_c": "temperature_2m_mean",
@@ -38,10 +31,6 @@ DAILY_ARRAYS = {
 
 POINT_READINGS = ("temp_c", "humidity", "rain_mm", "wind_kmh", "weather_main", "weather_desc")
 
-# Values are read as text, so that one bad element does not take its array with it.
-_DAILY_BODY = "struct<daily: struct<{}>>".format(
-    ", ".join(f"{array}: array<string>" for array in DAILY_ARRAYS.values())
-)
 _READING = (
     "main struct<temp: string, humidity: string>, wind struct<speed: string>,"
     " rain struct<`1h`: string>, weather array<string>"
@@ -70,33 +59,27 @@ def successful_calls(responses: DataFrame, endpoint: str) -> DataFrame:
     return responses.where((F.col("endpoint") == endpoint) & (F.col("http_status") == HTTP_OK))
 
 
-def daily_series(calls: DataFrame) -> DataFrame:
-    """The daily calls that hold at least one real date, with their arrays as ``series``."""
-    daily = parse_json(F.col("response_body"), _DAILY_BODY)["daily"]
-    return (
-        _parsed_once(use_all_cores(calls), "series", daily)
-        .where(F.exists("series.time", lambda day: parse_date(day).isNotNull()))
-        .select("response_id", "customer_city", "series")
-    )
+def calls_with_days(daily_calls: DataFrame) -> DataFrame:
+    """The daily calls whose body holds at least one real date. No reading is parsed."""
+    has_day = F.exists(_daily_times(), lambda day: parse_date(day).isNotNull())
+    return _parsed_once(use_all_cores(daily_calls), "has_day", has_day).where("has_day")
 
 
-def series_days(series: DataFrame) -> DataFrame:
-    """One row per real date of each series. Short or absent arrays give null readings."""
-    arrays = [
-        F.coalesce(F.col("series")[array], F.array()).alias(column)
-        for column, array in DAILY_ARRAYS.items()
-    ]
-    days = series.select(
-        "response_id", "customer_city", F.posexplode(F.arrays_zip(*arrays)).alias("position", "day")
+def unpack_days(daily_calls: DataFrame) -> DataFrame:
+    """One row per real date of each body. Short or absent arrays give null readings."""
+    days = _with_daily_arrays(daily_calls).select(
+        "response_id",
+        "customer_city",
+        F.posexplode(F.arrays_zip("time", *DAILY_ARRAYS)).alias("position", "day"),
     )
-    values = {column: parse_float(days.day[column]) for column in DAILY_ARRAYS}
-    values["weather_date"] = parse_date(days.day["weather_date"])
-    values["wmo_code"] = parse_whole_number(days.day["wmo_code"]).try_cast("int")
+    readings = {name: finite_or_null(days.day[name]) for name in DAILY_ARRAYS}
+    readings["wmo_code"] = whole_or_null(days.day["wmo_code"]).try_cast("int")
     return days.select(
         "response_id",
         "position",
         "customer_city",
-        *(value.alias(column) for column, value in values.items()),
+        parse_date(days.day["time"]).alias("weather_date"),
+        *(reading.alias(name) for name, reading in readings.items()),
         F.lit(DAILY_SOURCE).alias("source"),
     ).where("weather_date is not null")
 
@@ -105,7 +88,7 @@ def decode_daily_weather(responses: DataFrame) -> DataFrame:
     """One row per daily response and day. Copies are dropped before they are parsed."""
     calls = successful_calls(responses, "daily")
     distinct = calls.select("response_id", "customer_city", "response_body").distinct()
-    return series_days(daily_series(distinct))
+    return unpack_days(use_all_cores(distinct))
 
 
 def history_observations(responses: DataFrame) -> DataFrame:
@@ -126,15 +109,44 @@ def current_observations(responses: DataFrame) -> DataFrame:
 def is_usable() -> Column:
     """Whether a weather response succeeded and has a payload of its endpoint's kind."""
     endpoint = F.col("endpoint")
-    days = parse_json(F.col("response_body"), "struct<daily: struct<time: array<string>>>")
     has_payload = (
-        F.when(endpoint == "daily", F.array_size(days["daily"]["time"]) > 0)
+        F.when(endpoint == "daily", F.array_size(_daily_times()) > 0)
         .when(endpoint == "history", F.array_size(_history_hours()) > 0)
         .when(endpoint == "current", _has_members())
     )
     return F.when(F.col("http_status") == HTTP_OK, has_payload).eqNullSafe(True)
 
 
+def _daily_times() -> Column:
+    body = parse_json(F.col("response_body"), "struct<daily: struct<time: array<string>>>")
+    return body["daily"]["time"]
+
+
+def _with_daily_arrays(calls: DataFrame) -> DataFrame:
+    """Add ``time`` and an array of doubles for each reading.
+
+    Reading numbers directly is several times faster than going through text, but one bad
+    element takes its whole array with it. So only bodies with such an element are read as text.
+    """
+
+    def body_as(element_type: str) -> Column:
+        arrays = ", ".join(f"{array}: array<{element_type}>" for array in DAILY_ARRAYS.values())
+        schema = f"daily struct<{arrays}>, _misfit string"
+        return F.from_json("response_body", schema, {"columnNameOfCorruptRecord": "_misfit"})
+
+    fits = F.col("numbers._misfit").isNull()
+    calls = _parsed_once(calls, "numbers", body_as("double"))
+    calls = _parsed_once(calls, "texts", F.when(~fits, body_as("string")))
+
+    def readings(array: str) -> Column:
+        through_text = F.transform(f"texts.daily.{array}", parse_float)
+        values = F.when(fits, F.col(f"numbers.daily.{array}")).otherwise(through_text)
+        return F.coalesce(values, F.array())
+
+    arrays = {name: readings(array) for name, array in DAILY_ARRAYS.items()}
+    return calls.withColumns({"time": _daily_times(), **arrays})
+
+
 def _history_hours() -> Column:
     return parse_json(F.col("response_body"), "struct<list: array<string>>")["list"]
 

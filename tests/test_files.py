@@ -96,15 +96,14 @@ def test_locale_csv_round_trip_over_several_files(spark, tmp_path):
     path = str(tmp_path / "t")
     write_locale_csv(table.repartition(3), path)
     assert bag_of(read_locale_csv(spark, path, schema)) == bag_of(table)
-    described = rows_of(inspect_locale_csv(spark, path, 5))
-    assert described == [(table.count(), "text;number;flag", True)]
+    assert rows_of(inspect_locale_csv(spark, path)) == [(table.count(), "text;number;flag", True)]
     assert [content[:3] for content in file_contents(tmp_path / "t")] == [b"\xef\xbb\xbf"] * 3
 
 
 def test_inspection_notices_a_file_without_the_mark(spark, tmp_path):
     (tmp_path / "a.csv").write_text("é;b\n1;2\n", encoding="utf-8-sig")
     (tmp_path / "b.csv").write_text("é;b\n1;2\n\ufeff3;4\n", encoding="utf-8")
-    assert rows_of(inspect_locale_csv(spark, str(tmp_path), 2)) == [(3, "é;b", False)]
+    assert rows_of(inspect_locale_csv(spark, str(tmp_path))) == [(3, "é;b", False)]
 
 
 def test_coordinate_objects_keep_misses_and_names(spark, tmp_path):
