@@ -20,7 +20,7 @@ from rainledger.sources.csv_records import DATASET_SCHEMAS
 from rainledger.sources.tables import ParquetTables
 from rainledger.streaming import caches as cache_streams
 from rainledger.streaming import orders as order_streams
-from rainledger.streaming.batches import UNTIL_CAUGHT_UP, read_landing
+from rainledger.streaming.batches import FILES_PER_BATCH, UNTIL_CAUGHT_UP, read_landing
 
 # Each stream with the table that lands, its job and the opener of the table it maintains.
 ORDER_STREAMS = {
@@ -110,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--landing", required=True, help="folder in which Parquet files arrive")
     option("--table", required=True, help="folder of the table to maintain")
     option("--data", help="folder of the static tables, for streams of orders and reviews")
+    option("--files-per-batch", type=int, default=FILES_PER_BATCH)
     option("--every", help="keep running at this interval, such as '1 minute'")
     return parser
 
@@ -173,7 +174,7 @@ def _import_caches(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply newly landed files to a table, resuming where the last call ended."""
     landed, job, open_table = (ORDER_STREAMS | CACHE_STREAMS)[options.job]
-    inputs = [read_landing(spark, options.landing, landed)]
+    inputs = [read_landing(spark, options.landing, landed, options.files_per_batch)]
     if options.job in ORDER_STREAMS:
         if not options.data:
             raise SystemExit(f"The stream {options.job} needs --data")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rainledger.functions.numbers import as_double, growth_pct, percent, quotient, ratio, sum_money
 from rainledger.measures.slicing import Filter, Filters
 
+# The revenue target is 15% above the actual revenue.
 TARGET_FACTOR = 1.15
 
 

@@ -25,6 +25,8 @@ from rainledger.sources.schemas import ddl
 from rainledger.sources.versions import Versions
 
 SUMMARY_INPUTS = ("order_revenue", "ticket_medio", "is_rainy", "temp_mean_c", "purchase_date")
+
+# The fields of summary.json, in order.
 SUMMARY_SCHEMA = {
     "total_orders": "bigint",
     "total_revenue_brl": "double",

@@ -24,7 +24,8 @@ def ingest_records(
 ) -> Ingested:
     """Parse the records of one dataset and publish them as a new version of ``output_dir``.
 
-    One pass fills the folders ``outcome=accepted`` and ``outcome=quarantined``.
+    One pass fills the folders ``outcome=accepted`` and ``outcome=quarantined``. Each dataset
+    needs a folder of its own.
     """
     spark = records.sparkSession
     rejected = F.col("rejected")

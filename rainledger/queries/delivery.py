@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainledger.functions.numbers import correlation
-from rainledger.measures import evaluate
+from rainledger.functions.numbers import correlation, percent, quotient
 from rainledger.operators.fact import build_fact
 from rainledger.operators.weather import attach_recent_rain
 from rainledger.queries.common import read_fact, report
@@ -12,14 +11,14 @@ from rainledger.queries.common_sql import FACT
 from rainledger.sources.caches import label_weather_days
 from rainledger.sources.tables import ParquetTables
 
-_LATENESS = ["total_orders", "late_orders", "late_orders_pct", "avg_delay"]
 _LATENESS_SQL = """count(*) AS total_orders, count(*) FILTER (is_late) AS late_orders,
     100 * avg(is_late::INT) AS late_orders_pct, avg(delivery_delay_days) AS avg_delay"""
 
 
 def lateness_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the weather on the purchase day goes with late delivery."""
-    return report(spark, data_dir, _LATENESS, by=["weather_category"])
+    measures = ["total_orders", "late_orders", "late_orders_pct", "avg_delay"]
+    return report(spark, data_dir, measures, by=["weather_category"])
 
 
 LATENESS_BY_WEATHER_SQL = f"""WITH {FACT}
@@ -36,9 +35,23 @@ def lateness_by_rain_before_deadline(
     tables = ParquetTables(spark, data_dir)
     estimate = "order_estimated_delivery_date"
     orders = build_fact(tables, ["customer_city", estimate, "delivery_delay_days", "is_late"])
-    due = orders.withColumn("deadline", F.to_date(estimate))
-    weather = label_weather_days(tables["daily_weather"])
-    return evaluate(attach_recent_rain(due, weather, "deadline", days), _LATENESS, ["rainy_days"])
+    # One row per city and deadline, so that no key of the join can be hot.
+    due = orders.groupBy("customer_city", F.to_date(estimate).alias("deadline")).agg(
+        F.count("*").alias("orders"),
+        F.count_if("is_late").alias("late"),
+        F.sum("delivery_delay_days").alias("delay"),
+        F.count("delivery_delay_days").alias("timed"),
+    )
+    return (
+        attach_recent_rain(due, label_weather_days(tables["daily_weather"]), "deadline", days)
+        .groupBy("rainy_days")
+        .agg(
+            F.sum("orders").alias("total_orders"),
+            F.sum("late").alias("late_orders"),
+            percent(F.sum("late"), F.sum("orders")).alias("late_orders_pct"),
+            quotient(F.sum("delay"), F.sum("timed")).alias("avg_delay"),
+        )
+    )
 
 
 LATENESS_BY_RAIN_BEFORE_DEADLINE_SQL = f"""WITH {FACT}, waits AS (

@@ -14,12 +14,13 @@ from rainledger.sources.sizes import fits_broadcast
 Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+FILES_PER_BATCH = 1000
 # Key hashes take eight bytes each, so this many are safe to broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
 def read_landing(
-    spark: SparkSession, path: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files arriving in ``path`` as a stream with the declared schema of ``table``."""
     reader = spark.readStream.schema(ddl(TABLES[table]))
