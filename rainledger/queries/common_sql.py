@@ -257,7 +257,7 @@ OBSERVATIONS = f"""{ANSWERS}, observations AS (
     SELECT response_id, endpoint, customer_city, requested_for, fetched_at,
         TRY_CAST(reading ->> '$.main.temp' AS DOUBLE) AS temp_c,
         TRY_CAST(reading ->> '$.main.humidity' AS DOUBLE) AS humidity,
-        coalesce(TRY_CAST(reading ->> '$.rain."1h"' AS DOUBLE), 0) AS rain_mm,
+        TRY_CAST(coalesce(reading ->> '$.rain."1h"', '0') AS DOUBLE) AS rain_mm,
         round_even(TRY_CAST(reading ->> '$.wind.speed' AS DOUBLE) * 36, 0) / 10 AS wind_kmh,
         reading ->> '$.weather[0].main' AS weather_main,
         reading ->> '$.weather[0].description' AS weather_desc,

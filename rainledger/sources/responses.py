@@ -164,7 +164,8 @@ def _observations(calls: DataFrame, reading: Column, time_column: str, source: s
         time_column,
         parse_float(F.col("reading.main.temp")).alias("temp_c"),
         parse_float(F.col("reading.main.humidity")).alias("humidity"),
-        F.coalesce(parse_float(F.col("reading.rain.1h")), F.lit(0.0)).alias("rain_mm"),
+        # The service omits rain when there is none, whereas unreadable rain is unknown.
+        parse_float(F.coalesce("reading.rain.1h", F.lit("0"))).alias("rain_mm"),
         wind_kmh(parse_float(F.col("reading.wind.speed"))).alias("wind_kmh"),
         sky["main"].alias("weather_main"),
         sky["description"].alias("weather_desc"),

@@ -93,7 +93,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
         fields = {
             "main": {"temp": chance.choice([21.5, "19", "warm"]), "humidity": sometimes(70)},
             "wind": {"speed": chance.choice([0.125, 0.375, 2.7, None])},
-            "rain": chance.choice([{"1h": 2.5}, {"3h": 9}, [], {"1h": None}]),
+            "rain": chance.choice([{"1h": 2.5}, {"3h": 9}, [], {"1h": None}, {"1h": "wet"}]),
             "weather": chance.choice([[{"main": "Rain", "description": "chuva"}, 5], [], "none"]),
         }
         return dict(chance.sample(sorted(fields.items()), k=chance.choice([2, 4, 4])))

@@ -86,8 +86,9 @@ def test_a_bad_hourly_value_spoils_nothing_but_itself(spark):
         if isinstance(at(body, "list"), list) and body["list"]:
             paths = [("main", "temp"), ("main", "humidity"), ("rain", "1h"), ("wind", "speed")]
             temp, humidity, rain, wind = (number(at(body, "list", 0, *path)) for path in paths)
+            rain = 0 if at(body, "list", 0, "rain", "1h") is None else rain
             is_rain = at(body, "list", 0, "weather", 0, "main") == "Rain"
-            expected.append((n, temp, humidity, rain or 0, wind and round(wind * 3.6, 1), is_rain))
+            expected.append((n, temp, humidity, rain, wind and round(wind * 3.6, 1), is_rain))
     decoded = responses.history_observations(landed(spark, "history", bodies)).selectExpr(
         "response_id", "temp_c", "humidity", "rain_mm", "wind_kmh", "weather_main <=> 'Rain'"
     )
