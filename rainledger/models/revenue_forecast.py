@@ -52,6 +52,7 @@ def _trading_period(sales: DataFrame) -> DataFrame:
 
     Otherwise one placeholder date, such as 1900-01-01, would add a century of empty days.
     """
+    # The window holds one row per distinct day.
     in_order = Window.orderBy("day")
     after_break = F.datediff("day", F.lag("day").over(in_order)) > MAX_BREAK_DAYS
     return (

@@ -31,6 +31,7 @@ DAILY_ARRAYS = {
 
 POINT_READINGS = ("temp_c", "humidity", "rain_mm", "wind_kmh", "weather_main", "weather_desc")
 
+# Numbers and list elements are read as text, so that a bad one spoils nothing around it.
 _READING = (
     "main struct<temp: string, humidity: string>, wind struct<speed: string>,"
     " rain struct<`1h`: string>, weather array<string>"

@@ -28,10 +28,11 @@ def split_bytes(spark: SparkSession) -> int:
 
 
 def use_all_cores(table: DataFrame) -> DataFrame:
-    """Deal out rows that are costly to process, if their files give less than a split per core."""
+    """Deal out rows that are costly to process, if their files would leave most cores idle."""
     spark, size = table.sparkSession, input_bytes(table)
     tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
-    return table.repartition(tasks) if tasks > max(1, size / split_bytes(spark)) else table
+    splits = size // split_bytes(spark) + 1
+    return table.repartition(tasks) if tasks > 2 * splits else table
 
 
 def some_files(table: DataFrame, max_bytes: int) -> DataFrame:
@@ -54,4 +55,4 @@ def some_files(table: DataFrame, max_bytes: int) -> DataFrame:
 def _bytes_setting(spark: SparkSession, name: str) -> int:
     """A size such as '-1', '4096b' or '10MB'."""
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit)
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

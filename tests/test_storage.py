@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rainledger.sources.keyed_table import KeyedTable
 from rainledger.sources.scratch import materialize, scratch_folder, shared_folder
+from rainledger.sources.sizes import split_bytes
 from rainledger.sources.versions import Versions
 from tests.builders import bag_of, frame, rows_of
 
@@ -67,6 +68,12 @@ def test_a_scratch_folder_lies_in_the_shared_folder_and_goes_with_its_block(spar
     assert shared_folder(spark).exists() and not scratch.exists()
 
 
+@pytest.mark.parametrize("text, size", [("64", 64), ("10b", 10), ("2k", 2048), ("3MB", 3 << 20)])
+def test_size_settings_are_read_with_their_units(spark, configure, text, size):
+    configure({"spark.sql.files.maxPartitionBytes": text})
+    assert split_bytes(spark) == size
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
