@@ -1,7 +1,7 @@
 """A many-to-one join that stays balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,7 @@ def lookup_join(
     how: str = "left",
     null_safe: bool = False,
     probe: DataFrame | None = None,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key.
 
@@ -40,12 +41,14 @@ def lookup_join(
     task deals its rows the same way. Which keys count as hot never changes the result.
 
     ``how`` is 'left', 'inner' or 'left_semi'. With ``null_safe``, null matches null. ``probe``
-    is a table with the same keys as ``rows`` that is cheaper to search for hot ones.
+    is a table with the same keys as ``rows`` that is cheaper to search for hot ones, and ``hot``
+    is the outcome of a search already made.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, null_safe)
-    hot = hot_keys(rows if probe is None else probe, keys)
+    if hot is None:
+        hot = hot_keys(rows if probe is None else probe, keys)
     if not hot:
         return _join(rows, lookup, keys, how, null_safe)
 
@@ -67,16 +70,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     This runs a job of bounded size, which reads only the key columns.
     """
-    heaviest = (
+    return _pieces(
         some_files(rows, PROBE_BYTES)
         .select(F.xxhash64(*keys).alias("key_hash"))
         .sample(PROBE_FRACTION, seed=0)
         .groupBy("key_hash")
         .agg((F.count("*") / PROBE_FRACTION).alias("rows"))
-        .where(F.col("rows") > HOT_KEY_ROWS)
-        .orderBy(F.desc("rows"))
-        .take(MAX_HOT_KEYS)
     )
+
+
+def hot_groups(groups: DataFrame, keys: Sequence[str], size: str) -> dict[int, int]:
+    """:func:`hot_keys` for a table that already holds each key's number of rows."""
+    return _pieces(groups.select(F.xxhash64(*keys).alias("key_hash"), F.col(size).alias("rows")))
+
+
+def _pieces(sizes: DataFrame) -> dict[int, int]:
+    heaviest = sizes.where(F.col("rows") > HOT_KEY_ROWS).orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
     piece_rows = max(ROWS_PER_PIECE, sum(key.rows for key in heaviest) / MAX_PIECES)
     return {key.key_hash: math.ceil(key.rows / piece_rows) for key in heaviest}
 

@@ -4,21 +4,7 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 from rainledger.operators import joins
-
-
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+from rainledger.session import session_settings
 
 
 @contextmanager

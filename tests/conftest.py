@@ -3,10 +3,10 @@ from contextlib import ExitStack
 
 import pytest
 
-from rainledger.session import build_session
+from rainledger.session import build_session, session_settings
 from tests.awkward_tables import awkward_rows
 from tests.builders import write_tables
-from tests.conditions import large_table_plans, session_settings
+from tests.conditions import large_table_plans
 
 # Jobs this small end before the JVM's optimising compiler would pay off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -44,12 +44,12 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +60,9 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+def _sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
