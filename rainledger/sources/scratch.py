@@ -39,6 +39,13 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
         folder.discard()
 
 
+def lasting_folder(spark: SparkSession, label: str) -> Folder:
+    """A new folder that is removed when the application ends."""
+    folder = shared_folder(spark).create(_unique_name(label))
+    folder.discard_at_exit()
+    return folder
+
+
 def materialize(table: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``table`` once into Parquet and read it back.
 
@@ -48,9 +55,7 @@ def materialize(table: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = table.sparkSession
     if path is None:
-        folder = shared_folder(spark).create(_unique_name("table"))
-        folder.discard_at_exit()
-        path = (folder / "rows").path
+        path = (lasting_folder(spark, "table") / "rows").path
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
