@@ -20,11 +20,11 @@ _SCORE_LIMIT = 40.0
 class Shape(NamedTuple):
     """The size of a model. Consecutive windows overlap by ``context - stride`` tokens."""
 
-    context: int = 32
+    context: int = 24
     stride: int = 16
     width: int = 16
-    classes: int = 64
-    embedded_tokens: int = 2000
+    classes: int = 48
+    embedded_tokens: int = 1000
 
 
 class _Pass(NamedTuple):

@@ -118,7 +118,7 @@ def text_log_likelihoods(texts: pa.Array, trie: Trie, log_probabilities: np.ndar
 def _lattices(words: pa.Array, trie: Trie, languages: int) -> Iterator[tuple[slice, Lattice]]:
     cells = np.cumsum(pc.binary_length(words).to_numpy()) * max(languages, 4)
     for first, end in pairwise([*batches.run_starts(cells // LATTICE_CELLS), len(words)]):
-        yield slice(first, end), Lattice(words[first:end].to_pylist(), trie)
+        yield slice(first, end), Lattice(words[first:end].to_numpy(False), trie)
 
 
 def _by_language(task_batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -41,7 +41,7 @@ class Lattice:
     """
 
     def __init__(self, words: Sequence[bytes], trie: Trie):
-        self._sizes = np.array([len(word) + 2 for word in words])
+        self._sizes = np.fromiter(map(len, words), int) + 2
         self._firsts = batches.starts_of(self._sizes)
         self._lasts = self._firsts + self._sizes - 1
         symbols = np.frombuffer(b" " + b"  ".join(words) + b" ", np.uint8).astype(np.int16)

@@ -28,7 +28,7 @@ from rainledger.sources.sizes import use_all_cores
 ROUNDS = ((5, 0.03), (15, 0.02), (30, 0.01), (50, 0.004))
 # A task with fewer tokens than this would learn too little before the next averaging.
 MIN_TASK_TOKENS = 500_000
-WINDOWS_PER_BATCH = 128
+WINDOWS_PER_BATCH = 192
 
 PSEUDO_COUNT = 0.1
 # Tokens are compared by how often they follow each of this many groups of tokens.
@@ -95,7 +95,8 @@ class AttentionModel:
 def with_token_ids(docs: DataFrame, pieces: Sequence[bytes]) -> DataFrame:
     """Add ``token_ids``, the packed subword ids of ``text``. Store the result before training."""
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
-    ids = batches.map_chunks(F.col("text"), lambda: subword_encoder(shared.value), "binary")
+    text = F.make_valid_utf8("text")
+    ids = batches.map_chunks(text, lambda: subword_encoder(shared.value), "binary")
     return use_all_cores(docs).withColumn("token_ids", ids)
 
 

@@ -2,12 +2,11 @@
 
 import base64
 import os
-from array import array
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from rainledger.llm import batches
@@ -18,9 +17,8 @@ DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype(np.uint16)
 
-# Merging takes time in the square of a word's length, so longer ones are encoded in stretches.
+# Merging takes time in the square of a word's length, so a space follows each such stretch.
 _STRETCH_CHARS = 256
-_CACHED_WORDS = 2**17
 
 
 def load_pieces(path: str | None = None) -> list[bytes]:
@@ -42,24 +40,26 @@ def load_pieces(path: str | None = None) -> list[bytes]:
 def subword_encoder(pieces: Sequence[bytes]) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their subword ids, packed as ``ID_TYPE``.
 
-    What is encoded is a text's words with A-Z lower-cased, each after one space.
+    What is encoded is a text's words with A-Z lower-cased, each after one space. No piece spans
+    two words, so each different word of a batch is encoded once, and all of them in one call.
     """
-    ranks = {piece: rank for rank, piece in enumerate(pieces)}
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    @lru_cache(_CACHED_WORDS)
-    def encode_word(word: bytes) -> bytes:
-        spaced, ids = " " + word.decode(errors="replace"), array(ID_TYPE.char)
-        for start in range(0, len(spaced), _STRETCH_CHARS):
-            ids.extend(encoding.encode_ordinary(spaced[start : start + _STRETCH_CHARS]))
-        return ids.tobytes()
+    ranks = {piece: rank for rank, piece in enumerate(pieces) if b" " not in piece[1:]}
+    merger = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    piece_bytes = np.array([len(piece) for piece in pieces])
 
     def encode(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        encoded = pa.array(map(encode_word, words.distinct.to_pylist()), pa.binary())
-        per_text = batches.lists_of(
-            encoded.take(words.indexes), batches.owners_of(words.counts), len(texts)
-        )
-        return pa.compute.binary_join(per_text, b"")
+        spelt = words.distinct.view(pa.string())
+        if pc.binary_length(spelt).to_numpy().max(initial=0) > _STRETCH_CHARS:
+            spelt = pc.replace_substring_regex(spelt, f"(.{{{_STRETCH_CHARS}}})", r"\1 ")
+        joined = " ".join(["", *spelt.to_numpy(zero_copy_only=False)])
+        ids = merger.encode_to_numpy(joined, disallowed_special=()).astype(ID_TYPE)
+        word_ends = np.cumsum(pc.binary_length(spelt).to_numpy() + 1)
+        ends = np.searchsorted(np.cumsum(piece_bytes[ids]), word_ends, side="right")
+        offsets = np.append(0, ends * ID_TYPE.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        per_word = pa.Array.from_buffers(pa.binary(), len(ends), buffers).take(words.indexes)
+        per_text = batches.lists_of(per_word, batches.owners_of(words.counts), len(texts))
+        return pc.binary_join(per_text, b"")
 
     return encode

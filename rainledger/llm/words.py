@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,7 @@ class Words(NamedTuple):
     counts: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        return hash_all(self.distinct.to_pylist())[self.indexes]
+        return hash_all(self.distinct.to_numpy(zero_copy_only=False))[self.indexes]
 
 
 def split_words(texts: pa.Array, translation: bytes = KEEP_PUNCTUATION) -> Words:
@@ -49,7 +50,7 @@ def split_words(texts: pa.Array, translation: bytes = KEEP_PUNCTUATION) -> Words
 
 def hash_all(values) -> np.ndarray:
     """The bits of Spark's ``xxhash64`` for each byte string, as unsigned numbers."""
-    return np.array([xxh64_intdigest(value, HASH_SEED) for value in values], np.uint64)
+    return np.fromiter(map(xxh64_intdigest, values, repeat(HASH_SEED)), np.uint64)
 
 
 def ngram_hashes(word_hashes: np.ndarray, n: int) -> np.ndarray:
