@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rainledger.functions.numbers import zero_if_null
 from rainledger.measures.catalog import ORDERS, Measure, Total
 from rainledger.measures.slicing import Filters, passes
-from rainledger.operators.joins import lookup_join
+from rainledger.operators.joins import KeySearch, lookup_join
 from rainledger.sources.scratch import materialize
 
 Measures = Mapping[str, Measure]
@@ -139,7 +139,8 @@ def _widen(groups: DataFrame, totals: Mapping[Total, str], by: Sequence[str]) ->
         wider = stored.groupBy(*followed).agg(*(F.sum(name).alias(name) for name in names))
         if followed:
             narrow = widened.drop(*names)
-            widened = lookup_join(narrow, wider, followed, by, null_safe=True, probe=stored)
+            search = KeySearch(stored, followed)
+            widened = lookup_join(narrow, wider, followed, by, null_safe=True, hot=search)
         else:
             widened = widened.withColumns({name: wider.select(name).scalar() for name in names})
     return widened.withColumns(windows)

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from rainledger.functions.numbers import nan_to_null, whole_or_null
 from rainledger.operators import rollups
 from rainledger.operators.features import source_columns, with_features
+from rainledger.operators.joins import KeySearch
 from rainledger.operators.orders import (
+    CITY,
+    CUSTOMER,
+    DAY,
     WEATHER_COLUMNS,
     attach_coordinates,
     attach_customers,
     attach_rollups,
     attach_weather,
     delivered_orders,
+    hot_city_days,
 )
 from rainledger.sources.caches import label_weather_days
 from rainledger.sources.tables import Tables
@@ -75,15 +80,18 @@ def build_fact(tables: Tables, columns: Iterable[str] = FACT_SCHEMA) -> DataFram
     """
     columns = list(dict.fromkeys(columns))
     needed = source_columns(columns)
-    orders = unjoined = with_features(delivered_orders(tables["shop_orders"]), ["purchase_date"])
+    orders = with_features(delivered_orders(tables["shop_orders"]), ["purchase_date"])
 
     if needed & (_PLACE | _COORDINATES | _WEATHER):
         customers = tables["shop_customers"]
+        in_orders, in_customers = KeySearch(orders, CUSTOMER, DAY), KeySearch(customers, CITY)
         if needed & _COORDINATES:
-            customers = attach_coordinates(customers, tables["city_coordinates"], "customer_id")
-        orders = attach_customers(orders, customers)
-    if needed & _WEATHER:
-        orders = attach_weather(orders, label_weather_days(tables["daily_weather"]), unjoined)
+            coordinates = tables["city_coordinates"]
+            customers = attach_coordinates(customers, coordinates, "customer_id", in_customers)
+        orders = attach_customers(orders, customers, in_orders)
+        if needed & _WEATHER:
+            days = label_weather_days(tables["daily_weather"])
+            orders = attach_weather(orders, days, lambda _: hot_city_days(in_orders, in_customers))
     orders = attach_rollups(orders, *_rollups(tables, needed))
     return with_features(orders, columns).select(*columns)
 
@@ -103,8 +111,11 @@ def _rollups(tables: Tables, needed: set[str]) -> Iterable[DataFrame]:
 
 
 def load_fact(tables: Tables, columns: Iterable[str] = FACT_SCHEMA) -> DataFrame:
-    """As :func:`build_fact`, but without any join where ``tables`` hold an exported fact."""
-    if "fact_orders" not in tables:
+    """As :func:`build_fact`, but without any join if ``tables`` are an export.
+
+    An export has a fact and no orders. A fact that lies beside sources may be stale, and is ignored.
+    """
+    if "shop_orders" in tables or "fact_orders" not in tables:
         return build_fact(tables, columns)
     columns = list(dict.fromkeys(columns))
     return with_features(tables["fact_orders"], columns).select(*columns)

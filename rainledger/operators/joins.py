@@ -1,13 +1,16 @@
 """A many-to-one join that stays balanced when one key holds a large share of the rows."""
 
+import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, cached_property, reduce
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rainledger.sources.sizes import fits_broadcast, some_files
+from rainledger.sources.sizes import ROW_WEIGHT, fits_broadcast, some_files
 
 # A key with more than HOT_KEY_ROWS rows is split into pieces of about ROWS_PER_PIECE. On very
 # large tables the pieces grow, so that all keys together repeat about MAX_PIECES lookup rows.
@@ -19,8 +22,10 @@ MAX_HOT_KEYS = 10_000
 # The search for hot keys counts this fraction of the rows in this much of the input.
 PROBE_FRACTION = 0.01
 PROBE_BYTES = 256 * 2**30
-# A hot key dominates if it holds this share of all hot rows.
-DOMINANT_SHARE = 0.01
+
+# The number of pieces for each hot key's hash, and a way to find them for given key columns.
+Pieces = Mapping[int, int]
+Search = Callable[[Sequence[str]], Pieces]
 
 
 def lookup_join(
@@ -30,8 +35,7 @@ def lookup_join(
     spread_by: Sequence[Column | str],
     how: str = "left",
     null_safe: bool = False,
-    probe: DataFrame | None = None,
-    hot: Mapping[int, int] | None = None,
+    hot: Search | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key.
 
@@ -40,24 +44,22 @@ def lookup_join(
     ``spread_by``, and only their own lookup rows are repeated. The hash is stable, so a retried
     task deals its rows the same way. Which keys count as hot never changes the result.
 
-    ``how`` is 'left', 'inner' or 'left_semi'. With ``null_safe``, null matches null. ``probe``
-    is a table with the same keys as ``rows`` that is cheaper to search for hot ones, and ``hot``
-    is the outcome of a search already made.
+    ``how`` is 'left', 'inner' or 'left_semi'. With ``null_safe``, null matches null. ``hot``
+    replaces the search of ``rows``; pass it whenever that search would repeat a join.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, null_safe)
-    if hot is None:
-        hot = hot_keys(rows if probe is None else probe, keys)
-    if not hot:
+    found = hot(keys) if hot else hot_keys(rows, keys)
+    if not found:
         return _join(rows, lookup, keys, how, null_safe)
 
-    listed = pa.table({"_key_hash": list(hot), "_pieces": list(hot.values())})
+    listed = pa.table({"_key_hash": list(found), "_pieces": list(found.values())})
     splits = F.broadcast(rows.sparkSession.createDataFrame(listed))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(splits, F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        marked = side.join(splits, key_hash(keys) == F.col("_key_hash"), "left")
         return marked.withColumn("_salt", salt).drop("_key_hash", "_pieces")
 
     dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), pieces))
@@ -65,36 +67,83 @@ def lookup_join(
     return _join(dealt, repeated, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Estimate the hashes of the hot keys, each with the number of pieces that it needs.
+def even_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """:func:`lookup_join` on keys that cannot be hot."""
+    return lookup_join(rows, lookup, keys, [], how, hot=lambda _: {})
+
 
-    This runs a job of bounded size, which reads only the key columns.
+class KeySearch:
+    """Estimates the frequent keys of a scanned table, for any number of joins in one job.
+
+    The job runs when it is first needed. It reads only the key columns, and of a large table
+    only some files. Calling the search with one of its ``key_sets`` gives that join's hot keys.
     """
-    return _pieces(
-        some_files(rows, PROBE_BYTES)
-        .select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(PROBE_FRACTION, seed=0)
-        .groupBy("key_hash")
-        .agg((F.count("*") / PROBE_FRACTION).alias("rows"))
-    )
+
+    def __init__(self, table: DataFrame, *key_sets: Sequence[str]):
+        self.table = table
+        self._key_sets = [(), *map(tuple, key_sets)]
+
+    def __call__(self, keys: Sequence[str]) -> Pieces:
+        return pieces_needed(self.rows(keys))
+
+    def rows(self, keys: Sequence[str]) -> dict[int, float]:
+        """The rows in the whole table of each hot key, by its :func:`key_hash`."""
+        number = self._key_sets.index(tuple(keys))
+        return {key.key_hash: key.rows for key in self._heaviest if key.key_set == number}
+
+    def shares(self, keys: Sequence[str]) -> dict[int, float]:
+        total = sum(self.rows(()).values())
+        return {key: rows / total for key, rows in self.rows(keys).items()}
+
+    @cached_property
+    def _heaviest(self) -> list[Row]:
+        return _heaviest_first(
+            some_files(self.table, PROBE_BYTES)
+            .select(F.array(*map(key_hash, self._key_sets)).alias("hashes"), ROW_WEIGHT)
+            .sample(PROBE_FRACTION, seed=0)
+            .select(F.posexplode("hashes").alias("key_set", "key_hash"), ROW_WEIGHT)
+            .groupBy("key_set", "key_hash")
+            .agg((F.sum(ROW_WEIGHT) / PROBE_FRACTION).alias("rows"))
+        ).take(MAX_HOT_KEYS * len(self._key_sets))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Pieces:
+    return KeySearch(rows, keys)(keys)
+
+
+def hot_groups(groups: DataFrame, keys: Sequence[str], size: str) -> Search:
+    """The search of a table that already holds each key's number of rows."""
+    sizes = groups.select(key_hash(keys), F.col(size).alias("rows"))
+    pieces = cache(lambda: pieces_needed(dict(_heaviest_first(sizes).take(MAX_HOT_KEYS))))
+    return lambda _: pieces()
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """The XOR of the columns' hashes, so that a compound key's follows from its parts'."""
+    return reduce(Column.bitwiseXOR, map(F.xxhash64, keys), F.lit(0).cast("long"))
 
 
-def hot_groups(groups: DataFrame, keys: Sequence[str], size: str) -> dict[int, int]:
-    """:func:`hot_keys` for a table that already holds each key's number of rows."""
-    return _pieces(groups.select(F.xxhash64(*keys).alias("key_hash"), F.col(size).alias("rows")))
+def pieces_needed(rows_by_key: Mapping[int, float]) -> Pieces:
+    hot = heapq.nlargest(MAX_HOT_KEYS, rows_by_key.items(), key=itemgetter(1))
+    hot = [(key, rows) for key, rows in hot if rows > HOT_KEY_ROWS]
+    piece_rows = max(ROWS_PER_PIECE, sum(rows for _, rows in hot) / MAX_PIECES)
+    return {key: math.ceil(rows / piece_rows) for key, rows in hot}
 
 
-def _pieces(sizes: DataFrame) -> dict[int, int]:
-    heaviest = sizes.where(F.col("rows") > HOT_KEY_ROWS).orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
-    piece_rows = max(ROWS_PER_PIECE, sum(key.rows for key in heaviest) / MAX_PIECES)
-    return {key.key_hash: math.ceil(key.rows / piece_rows) for key in heaviest}
+def hot_pairs(rows: Mapping[int, float], shares: Mapping[int, float]) -> Pieces:
+    """The hot keys of two columns, from the rows per value of one and the shares of the other."""
+    descending = sorted(shares.items(), key=itemgetter(1), reverse=True)
+    pairs = {}
+    for one, count in rows.items():
+        for other, share in descending:
+            if count * share <= HOT_KEY_ROWS:
+                break
+            pairs[one ^ other] = count * share
+    return pieces_needed(pairs)
 
 
-def has_dominant_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """The condition that a row's key is hot in ``rows`` and stands out among the hot ones."""
-    pieces = hot_keys(rows, keys)
-    least = DOMINANT_SHARE * sum(pieces.values())
-    return F.xxhash64(*keys).isin([key for key, count in pieces.items() if count > least])
+def _heaviest_first(sizes: DataFrame) -> DataFrame:
+    return sizes.where(F.col("rows") > HOT_KEY_ROWS).orderBy(F.desc("rows"))
 
 
 def copies_apart(id_column: str) -> list[Column | str]:

@@ -1,14 +1,17 @@
 """Select delivered orders and relate them to their customers, places and weather."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.operators.joins import has_dominant_key, lookup_join
+from rainledger.operators.joins import KeySearch, Pieces, Search, hot_pairs, key_hash, lookup_join
 from rainledger.sources.caches import clean_coordinates
 from rainledger.sources.schemas import DAILY_READINGS
-from rainledger.sources.sizes import fits_broadcast
 
 DELIVERED = "delivered"
+CUSTOMER, CITY, DAY = ("customer_id",), ("customer_city",), ("purchase_date",)
+CITY_DAY = CITY + DAY
 WEATHER_COLUMNS = (*DAILY_READINGS, "weather_desc", "weather_category")
 
 
@@ -17,34 +20,43 @@ def delivered_orders(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_status") == DELIVERED)
 
 
-def attach_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def attach_customers(
+    orders: DataFrame, customers: DataFrame, hot: Search | None = None
+) -> DataFrame:
     """Add the customer's columns, null for an unknown customer."""
-    return lookup_join(orders, customers, ["customer_id"], ["order_id"])
+    return lookup_join(orders, customers, CUSTOMER, ["order_id"], hot=hot)
 
 
 def attach_coordinates(
-    rows: DataFrame, coordinates: DataFrame, id_column: str = "order_id"
+    rows: DataFrame, coordinates: DataFrame, id_column: str = "order_id", hot: Search | None = None
 ) -> DataFrame:
     """Add ``lat`` and ``lon`` by exact city name, so namesakes in different states share them."""
-    return lookup_join(rows, clean_coordinates(coordinates), ["customer_city"], [id_column])
+    return lookup_join(rows, clean_coordinates(coordinates), CITY, [id_column], hot=hot)
 
 
 def attach_weather(
-    orders: DataFrame, labelled_days: DataFrame, unjoined: DataFrame | None = None
+    orders: DataFrame, labelled_days: DataFrame, hot: Search | None = None
 ) -> DataFrame:
-    """Add the weather of the city on ``purchase_date``; all of it is null without such a day.
-
-    The date in the key spreads a large city over the calendar, so a key can only dominate on a
-    day that does. If searching ``orders`` would repeat their joins, pass the same orders
-    ``unjoined``: only such days are then searched, and usually there are none.
-    """
+    """Add the weather of the city on ``purchase_date``; all of it is null without such a day."""
     days = labelled_days.select(
         "customer_city", F.col("weather_date").alias("purchase_date"), *WEATHER_COLUMNS
     )
-    probe = orders
-    if unjoined is not None and not fits_broadcast(days):
-        probe = orders.where(has_dominant_key(unjoined, ["purchase_date"]))
-    return lookup_join(orders, days, ["customer_city", "purchase_date"], ["order_id"], probe=probe)
+    return lookup_join(orders, days, CITY_DAY, ["order_id"], hot=hot)
+
+
+def hot_city_days(orders: KeySearch, customers: KeySearch) -> Pieces:
+    """Estimate the hot city-days from the searches of both tables, without joining them.
+
+    A day's orders are taken to fall to the cities like the customers do. Only if one customer
+    alone makes a day hot is that customer's city looked up, and credited with the orders.
+    """
+    days, cities = orders.rows(DAY), Counter(customers.shares(CITY))
+    buyers = orders.shares(CUSTOMER)
+    if hot_pairs(days, buyers):
+        homes = customers.table.select(key_hash(CUSTOMER).alias("buyer"), key_hash(CITY))
+        for buyer, city in homes.where(F.col("buyer").isin(*buyers)).take(len(buyers)):
+            cities[city] += buyers[buyer]
+    return hot_pairs(days, cities)
 
 
 def attach_rollups(orders: DataFrame, *rollups: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions import dates
 from rainledger.functions.commerce import category_group
-from rainledger.operators.joins import lookup_join
+from rainledger.operators.joins import KeySearch, lookup_join
 from rainledger.sources.scratch import materialize
 
 
@@ -149,8 +149,9 @@ def join_star(star: Star) -> DataFrame:
     fact = star.fact_orders
     places = materialize(_new_columns(star.dim_geography, fact, GEOGRAPHY_KEY))
     categories = materialize(star.dim_category)
-    wide = lookup_join(fact, places, GEOGRAPHY_KEY, ["order_id"], null_safe=True)
-    wide = lookup_join(wide, categories, ["main_category"], ["order_id"], probe=fact)
+    hot = KeySearch(fact, GEOGRAPHY_KEY, ["main_category"])
+    wide = lookup_join(fact, places, GEOGRAPHY_KEY, ["order_id"], null_safe=True, hot=hot)
+    wide = lookup_join(wide, categories, ["main_category"], ["order_id"], hot=hot)
     return attach_weather_kind(attach_calendar(wide, star.dim_date), star.dim_weather)
 
 

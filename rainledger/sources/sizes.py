@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # Less input than this is not worth a task of its own.
 MIN_TASK_BYTES = 128 * 1024
+ROW_WEIGHT = "_row_weight"
 
 
 def input_bytes(table: DataFrame) -> int:
@@ -38,18 +39,21 @@ def use_all_cores(table: DataFrame) -> DataFrame:
 def some_files(table: DataFrame, max_bytes: int) -> DataFrame:
     """The rows of files that total about ``max_bytes``, for estimates; no others are opened.
 
-    A smaller table, or one whose rows cannot be traced to files, is returned whole.
+    ``ROW_WEIGHT`` says how many rows of the table each stands for. A smaller table, or one whose
+    rows cannot be traced to files, is returned whole.
     """
     share = max_bytes / max(input_bytes(table), 1)
+    whole = table.withColumn(ROW_WEIGHT, F.lit(1.0))
     if share >= 1:
-        return table
+        return whole
     try:
         file = table.metadataColumn("_metadata")
     except AnalysisException:
-        return table
+        return whole
     # Of a few huge files, chance might pick none.
     is_huge = file["file_size"] > max_bytes / 10
-    return table.where(is_huge | (F.crc32(F.md5(file["file_name"])) < share * 2**32))
+    chosen = table.where(is_huge | (F.crc32(F.md5(file["file_name"])) < share * 2**32))
+    return chosen.withColumn(ROW_WEIGHT, F.when(is_huge, 1.0).otherwise(1 / share))
 
 
 def _bytes_setting(spark: SparkSession, name: str) -> int:

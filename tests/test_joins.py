@@ -1,18 +1,19 @@
 """The skew-proof join, the as-of join and global numbering, against brute force."""
 
 import random
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from rainledger.operators.asof import first_event_within
-from rainledger.operators.joins import copies_apart, hot_keys, lookup_join
+from rainledger.operators.fact import build_fact
+from rainledger.operators.joins import KeySearch, copies_apart, hot_keys, lookup_join
 from rainledger.operators.ordering import with_position
-from rainledger.operators.orders import attach_weather
-from rainledger.sources.caches import label_weather_days
 from rainledger.sources.scratch import materialize
 from rainledger.sources.sizes import input_bytes, some_files
+from rainledger.sources.tables import ParquetTables
 from tests.builders import bag_of, final_plan, frame, physical_plan, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -64,6 +65,8 @@ def test_hot_keys_are_found_without_opening_most_files(spark, tmp_path, monkeypa
 
     monkeypatch.setattr("rainledger.operators.joins.PROBE_BYTES", quarter)
     assert hot_keys(table, ["key"]).keys() == hot_keys(rows, ["key"]).keys() != set()
+    (estimate,) = KeySearch(table, ["key"]).rows(["key"]).values()
+    assert estimate == pytest.approx(4 * len(chosen) * 800_000 / 60, rel=0.15)
 
 
 def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, configure):
@@ -73,18 +76,40 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, configure):
     assert "Broadcast" not in final_plan(lookup_join(rows, lookup, ["key"], ["id"]))
 
 
-@pytest.mark.parametrize("hot_day", ["0", "id % 700"])
-def test_a_large_city_is_salted_only_if_its_orders_fall_on_one_day(spark, configure, hot_day):
+@pytest.mark.parametrize("hot_day, buyer", [("0", "id"), ("0", "1"), ("id % 700", "id")])
+def test_a_large_city_is_salted_only_if_its_orders_fall_on_one_day(spark, configure, hot_day, buyer):
     configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
-    orders = spark.range(0, 1_200_000, numPartitions=8).selectExpr(
-        "id as order_id",
-        "string(if(id % 3 = 0, 0, id % 5000)) as customer_city",
-        f"date_add(date '2017-01-01', int(if(id % 3 = 0, {hot_day}, id % 700))) as purchase_date",
-    )
-    days = frame(spark, "daily_weather", [("0", date(2017, 1, 1), 30, 20, 25, 0, 5, 1)])
-    joined = attach_weather(orders, label_weather_days(days), orders.drop("customer_city"))
+    ids = spark.range(0, 1_200_000, numPartitions=8)
+    tables = {
+        "shop_orders": ids.selectExpr(
+            "id as order_id",
+            f"if(id % 3 = 0, {buyer}, id) as customer_id",
+            "'delivered' as order_status",
+            f"date '2017-01-01' + int(if(id % 3 = 0, {hot_day}, id % 700)) as purchase_date",
+        ),
+        "shop_customers": ids.selectExpr(
+            "id as customer_id", "string(if(id % 3 = 0, 0, id % 5000)) as customer_city"
+        ),
+        "daily_weather": frame(spark, "daily_weather", [("0", date(2017, 1, 1), 30, 20, 25, 0)]),
+    }
+    joined = build_fact(tables, ["order_id", "rain_mm"])
     assert_balanced(joined, 1_200_000)
-    assert ("_salt" in physical_plan(joined)) == (hot_day == "0")
+    assert bool(re.search(r"purchase_date#\d+, _salt", physical_plan(joined))) == (hot_day == "0")
+
+
+def test_building_the_fact_searches_each_table_once_and_joins_nothing(
+    spark, awkward_dir, as_if_large, monkeypatch
+):
+    searched = []
+
+    def noting(table, max_bytes):
+        searched.append([name.rpartition("/")[2] for name in table.inputFiles()])
+        return some_files(table, max_bytes)
+
+    monkeypatch.setattr("rainledger.operators.joins.some_files", noting)
+    build_fact(ParquetTables(spark, awkward_dir))
+    tables = ("order_items", "products", "shop_customers", "shop_orders")
+    assert sorted(searched) == [[f"{name}.parquet"] for name in tables]
 
 
 @pytest.mark.parametrize("seconds", [3600, 700])
