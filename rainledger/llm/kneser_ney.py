@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rainledger.llm.ngrams import count_ngrams, sum_weights, word_columns
 from rainledger.llm.rows import stored
 from rainledger.llm.words import START_MARK, ngram_hash
-from rainledger.operators.joins import lookup_join
+from rainledger.operators.joins import KeySearch, lookup_join
 
 # For counts of 1, 2 and more, when the text is too small or too repetitive to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -100,8 +100,9 @@ def _interpolated_level(
     )
     shorter = lower.select(*words[1:], F.col("probability").alias("shorter"))
     totals = contexts.withColumnRenamed("count", "total")
-    joined = lookup_join(counts, totals, words[:-1], spread_by=words, how="inner")
-    joined = lookup_join(joined, shorter, words[1:], spread_by=words, how="inner", probe=counts)
+    hot = KeySearch(counts, words[:-1], words[1:])
+    joined = lookup_join(counts, totals, words[:-1], spread_by=words, how="inner", hot=hot)
+    joined = lookup_join(joined, shorter, words[1:], spread_by=words, how="inner", hot=hot)
     backed_off = F.col("backoff") * F.col("shorter")
     probability = (F.col("count") - discount) / F.col("total") + backed_off
     level = joined.select(
