@@ -10,10 +10,11 @@ from rainledger.functions import climate, commerce, dates, places
 
 
 class Feature(NamedTuple):
-    """A function of columns, which may be features themselves."""
+    """A function of columns, which may be features themselves. Optional ones are passed if present."""
 
     derive: Callable[..., Column]
     inputs: tuple[str, ...]
+    optional: tuple[str, ...] = ()
 
 
 _PURCHASED = ("order_purchase_timestamp",)
@@ -37,7 +38,7 @@ FEATURES = {
     "region": Feature(places.region, ("customer_state",)),
     "temp_band": Feature(climate.temperature_band, ("temp_mean_c",)),
     "is_rainy": Feature(climate.is_rainy, ("rain_mm",)),
-    "heat_index": Feature(climate.heat_index, ("temp_mean_c",)),
+    "heat_index": Feature(climate.heat_index, ("temp_mean_c",), optional=("humidity",)),
 }
 
 
@@ -48,8 +49,8 @@ def with_features(orders: DataFrame, names: Iterable[str] = FEATURES) -> DataFra
     def expression(name: str) -> Column:
         if name in present or name not in FEATURES:
             return F.col(name)
-        derive, inputs = FEATURES[name]
-        return derive(*map(expression, inputs))
+        derive, inputs, optional = FEATURES[name]
+        return derive(*map(expression, inputs), *(F.col(n) for n in optional if n in present))
 
     missing = [name for name in names if name in FEATURES and name not in present]
     return orders.withColumns({name: expression(name) for name in missing}) if missing else orders

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rainledger.functions.climate import heat_index
 from rainledger.functions.dates import SECONDS_PER_HOUR, epoch_seconds
 from rainledger.operators.asof import first_event_within
-from rainledger.operators.joins import lookup_join
+from rainledger.operators.joins import KeySearch, Search, lookup_join
 from rainledger.sources.responses import POINT_READINGS
 from rainledger.sources.scratch import materialize
 
@@ -29,7 +29,9 @@ def history_requests(geocoded_orders: DataFrame, zone: str = MARKET_ZONE) -> Dat
     )
 
 
-def attach_hourly_weather(orders: DataFrame, history: DataFrame) -> DataFrame:
+def attach_hourly_weather(
+    orders: DataFrame, history: DataFrame, hot: Search | None = None
+) -> DataFrame:
     """Add the city's first observation in the hour after the purchase, or nulls.
 
     ``orders`` are read more than once, so pass a stored table rather than a long plan.
@@ -42,7 +44,7 @@ def attach_hourly_weather(orders: DataFrame, history: DataFrame) -> DataFrame:
         event_time="requested_for",
         seconds=SECONDS_PER_HOUR,
     )
-    return lookup_join(orders, matches, ["customer_city", _PURCHASED], ["order_id"])
+    return lookup_join(orders, matches, ["customer_city", _PURCHASED], ["order_id"], hot=hot)
 
 
 def latest_conditions(current: DataFrame) -> DataFrame:
@@ -57,12 +59,13 @@ def attach_best_weather(orders: DataFrame, history: DataFrame, current: DataFram
 
     The observation is chosen whole, so a gap in one is never filled from the other.
     """
+    hot = KeySearch(orders, ["customer_city", _PURCHASED], ["customer_city"])
     both = lookup_join(
-        attach_hourly_weather(orders, history),
+        attach_hourly_weather(orders, history, hot),
         materialize(latest_conditions(current)),
         ["customer_city"],
         ["order_id"],
-        probe=orders,
+        hot=hot,
     )
     chosen = F.when(F.col("source").isNull(), F.col("current")).otherwise(F.struct(*_OBSERVATION))
     return (
@@ -70,3 +73,18 @@ def attach_best_weather(orders: DataFrame, history: DataFrame, current: DataFram
         .select(*orders.columns, "chosen.*")
         .withColumn("heat_index", heat_index(F.col("temp_c"), F.col("humidity")))
     )
+
+
+def attach_daily_humidity(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the mean ``humidity`` observed in the city on the purchase day, or null.
+
+    Of several observations of one moment, that of the lowest response counts.
+    """
+    daily = (
+        history.dropna(subset=["humidity", "requested_for"])
+        .groupBy("customer_city", "requested_for")
+        .agg(F.min_by("humidity", "response_id").alias("humidity"))
+        .groupBy("customer_city", F.to_date("requested_for").alias("purchase_date"))
+        .agg(F.avg("humidity").alias("humidity"))
+    )
+    return lookup_join(orders, daily, ["customer_city", "purchase_date"], ["order_id"])

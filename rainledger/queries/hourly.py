@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.operators import observations
 from rainledger.operators.fact import build_fact
+from rainledger.operators.features import with_features
 from rainledger.queries import common_sql as sql
 from rainledger.sources.responses import POINT_READINGS, current_observations, history_observations
 from rainledger.sources.scratch import materialize
@@ -74,3 +75,25 @@ SELECT order_id, source, o.response_id, {_READINGS},
     {sql.heat_index("temp_c", "humidity")} AS heat_index
 FROM hourly LEFT JOIN latest USING (customer_city)
 LEFT JOIN observations o ON o.response_id = coalesce(hourly.response_id, latest.response_id)"""
+
+
+def fact_heat_index_with_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered order's heat index, from its day's observed humidity where there is one."""
+    tables = ParquetTables(spark, data_dir)
+    orders = build_fact(tables, ["order_id", "customer_city", "purchase_date", "temp_mean_c"])
+    history = history_observations(tables["weather_responses"])
+    humid = observations.attach_daily_humidity(materialize(orders), history)
+    return with_features(humid, ["heat_index"]).select(
+        "order_id", "temp_mean_c", "humidity", "heat_index"
+    )
+
+
+FACT_HEAT_INDEX_WITH_HUMIDITY_SQL = f"""WITH {sql.FACT}, {sql.OBSERVATIONS}, moments AS (
+    SELECT customer_city, requested_for, arg_min(humidity, response_id) AS observed
+    FROM observations WHERE endpoint = 'history' AND humidity IS NOT NULL GROUP BY ALL
+), days AS (
+    SELECT customer_city, requested_for::DATE AS purchase_date, avg(observed) AS humidity
+    FROM moments GROUP BY ALL
+)
+SELECT order_id, temp_mean_c, humidity, {sql.heat_index("temp_mean_c", "humidity")} AS heat_index
+FROM fact LEFT JOIN days USING (customer_city, purchase_date)"""
