@@ -22,6 +22,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def names_descending(self, prefix: str) -> Iterator[str]:
         """The entries that start with ``prefix``, last first; none if the folder is absent.
 

@@ -5,10 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rainledger.sources.folders import Folder
 from rainledger.sources.schemas import Schema, ddl, empty_table
 from rainledger.sources.versions import VERSION_COLUMN, Version, Versions
 
-INSERT, UPSERT, SNAPSHOT = "insert", "upsert", "snapshot"
+INSERT, UPSERT = "insert", "upsert"
 
 Narrow = Callable[[DataFrame], DataFrame]
 
@@ -21,10 +22,11 @@ class KeyedTable:
     """Rows grouped by key, where the newest write of a key replaces all its older rows.
 
     Each write is one new version holding only the changed keys, so it costs what the change
-    costs, not what the table does. After ``compact_after`` upserts the versions are folded
-    into a snapshot, which bounds the rows that a read has to look at per key.
+    costs, not what the table does. Every ``compact_after`` writes are merged into one, together
+    with the earlier merges that are at most twice their size. A row is so rewritten, and a read
+    opens merges, only a logarithmic number of times.
 
-    ``inherited`` rows belong to the table but stay where they are. Their keys are final.
+    ``inherited`` rows belong to the table but stay where they are. No write replaces them.
     """
 
     def __init__(
@@ -43,7 +45,7 @@ class KeyedTable:
         self._spark = spark
         self._versions = Versions(spark, self.path)
         self._file_format = file_format
-        self._inherited = inherited
+        self.inherited = inherited
         self._compact_after = compact_after
 
     def read(self, narrow: Narrow = _all_rows) -> DataFrame:
@@ -51,25 +53,22 @@ class KeyedTable:
 
         ``narrow`` selects keys at the scan, before versions are merged, which takes a shuffle.
         """
-        written = self._written_rows(narrow)
-        if self._inherited is None:
+        written = self.written(narrow)
+        if self.inherited is None:
             return written
-        return written.unionByName(narrow(self._inherited), allowMissingColumns=True)
+        return written.unionByName(narrow(self.inherited), allowMissingColumns=True)
+
+    def written(self, narrow: Narrow = _all_rows) -> DataFrame:
+        """:meth:`read` without the inherited rows."""
+        return self._rows_of(self._live_versions(), narrow)
 
     def insert(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Add rows whose keys are not in the table, and return how many there were."""
-        return self._write(rows, INSERT, batch_id)
+        return self._change(rows, INSERT, batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> int:
-        """Make ``rows`` the only rows of their keys, and return how many there were."""
-        written = self._write(rows, UPSERT, batch_id)
-        if sum(version.kind == UPSERT for version in self._live_versions()) >= self._compact_after:
-            self.compact()
-        return written
-
-    def compact(self) -> None:
-        """Write a snapshot. Older versions are never read again and may be expired."""
-        self._write(self._written_rows(_all_rows), SNAPSHOT, None)
+        """Make ``rows`` the only written rows of their keys, and return how many there were."""
+        return self._change(rows, UPSERT, batch_id)
 
     def ends_with_batch(self, batch_id: int) -> bool:
         """Whether this stream batch was the last one stored, as when a failure replays it."""
@@ -78,7 +77,20 @@ class KeyedTable:
                 return version.batch_id == batch_id
         return False
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> int:
+    def _change(self, rows: DataFrame, kind: str, batch_id: int | None) -> int:
+        written = self._write(rows, kind, batch_id)
+        live = self._live_versions()
+        merges = sum(version.first < version.number for version in live)
+        if len(live) - merges >= self._compact_after:
+            sizes = [Folder(self._spark, version.path).size() for version in live]
+            while merges and sizes[merges - 1] <= 2 * sum(sizes[merges:]):
+                merges -= 1
+            merged = live[merges:]
+            kind = UPSERT if any(version.kind == UPSERT for version in merged) else INSERT
+            self._write(self._rows_of(merged, _all_rows), kind, None, merged[0].first)
+        return written
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int | None, first: int | None = None):
         columns = [f"cast(`{name}` as {type_name})" for name, type_name in self.schema.items()]
         tally = Observation()
         counted = rows.selectExpr(*columns).observe(tally, F.count("*").alias("rows"))
@@ -86,22 +98,21 @@ class KeyedTable:
         counted.write.format(self._file_format).mode("append").save(draft.path)
         written = tally.get["rows"]
         if written:
-            self._versions.publish(draft, kind, batch_id)
+            self._versions.publish(draft, kind, batch_id, first)
         else:
             draft.discard()
         return written
 
     def _live_versions(self) -> list[Version]:
-        """The versions from the last snapshot on, oldest first."""
-        versions = []
-        for version in self._versions.newest_first():
+        """The versions that no merge has replaced, oldest first. The others may be expired."""
+        versions, remaining = [], self._versions.newest_first()
+        while version := next(remaining, None):
             versions.insert(0, version)
-            if version.kind == SNAPSHOT:
-                break
+            if version.first < version.number:
+                remaining = self._versions.newest_first(below=version.first)
         return versions
 
-    def _written_rows(self, narrow: Narrow) -> DataFrame:
-        versions = self._live_versions()
+    def _rows_of(self, versions: list[Version], narrow: Narrow) -> DataFrame:
         if not versions:
             return empty_table(self._spark, self.schema)
         rows = self._spark.read.load(

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,5 +60,18 @@ def materialize(table: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def in_buckets(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`materialize` in one bucket per shuffle partition: joins on ``keys`` leave it in place."""
+    spark, name = table.sparkSession, _unique_name("buckets").replace("-", "_")
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    writer = table.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(name, "parquet", path=(lasting_folder(spark, "table") / "rows").path)
+    bucketed = spark.table(name)
+    # The DataFrame has learnt the layout. Dropping an external table's name leaves its files.
+    spark.sql(f"DROP TABLE {name}")
+    return bucketed
+
+
 def _unique_name(label: str) -> str:
     return f"rainledger-{label}-{uuid.uuid4().hex}"

@@ -5,7 +5,9 @@ which keeps this safe on object stores. One job at a time may publish to a folde
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -13,14 +15,21 @@ from rainledger.sources.folders import Folder, NewFolder
 
 VERSION_COLUMN = "version"
 _PREFIX = f"{VERSION_COLUMN}="
+# Markers are filed in groups, so that finding one never takes a list of them all.
+MARKERS_PER_FOLDER = 100
 
 
 @dataclass(frozen=True)
 class Version:
-    """A complete folder, what kind of write made it, and for which stream batch if any."""
+    """A complete folder, what kind of write made it, and for which stream batch if any.
+
+    It replaces the versions from number ``first`` on, which is its own unless it is a merge.
+    """
 
     path: str
+    number: int
     kind: str
+    first: int
     batch_id: int | None
 
 
@@ -31,23 +40,47 @@ class Versions:
         self.root = Folder(spark, str(path))
         self._markers = self.root / "_published"
 
-    def newest_first(self) -> Iterator[Version]:
-        """The complete versions."""
-        for marker in self._markers.names_descending(_PREFIX):
-            name, kind, *batch = marker.split(".")
-            yield Version((self.root / name).path, kind, int(*batch) if batch else None)
+    def newest_first(self, below: int | None = None) -> Iterator[Version]:
+        """The complete versions, or those with numbers ``below`` a given one."""
+        if below is None:
+            below = int(next(self._markers.names_descending(""), 0)) + MARKERS_PER_FOLDER
+        for number in range(below - 1, -1, -MARKERS_PER_FOLDER):
+            for marker in self._markers_near(number).names_descending(_PREFIX):
+                if (version := self._read_marker(marker)).number < below:
+                    yield version
 
-    def latest(self) -> str:
-        """The path of the newest complete version."""
+    def latest(self, kind: str | None = None) -> str:
+        """The path of the newest complete version, of any kind or of the given one."""
         for version in self.newest_first():
-            return version.path
+            if kind in (None, version.kind):
+                return version.path
         raise FileNotFoundError(f"Nothing has been published in {self.root.path}")
 
     def draft(self) -> NewFolder:
         """Create the next folder, numbered past any that a stopped run left unfinished."""
-        last = next(self.root.names_descending(_PREFIX), "0").removeprefix(_PREFIX)
-        return self.root.create(f"{_PREFIX}{int(last) + 1:08d}")
+        last = next((version.number for version in self.newest_first()), 0)
+        names = (f"{_PREFIX}{number:08d}" for number in count(last + 1))
+        return self.root.create(next(name for name in names if not (self.root / name).exists()))
 
-    def publish(self, draft: Folder, kind: str, batch_id: int | None = None) -> None:
+    def publish(
+        self, draft: Folder, kind: str, batch_id: int | None = None, first: int | None = None
+    ) -> None:
         name = draft.path.rpartition("/")[2]
-        self._markers.mark(f"{name}.{kind}" if batch_id is None else f"{name}.{kind}.{batch_id}")
+        number = int(name.removeprefix(_PREFIX))
+        batch = "" if batch_id is None else f".{batch_id}"
+        self._markers_near(number).mark(f"{name}.{kind}.{first or number}{batch}")
+
+    @contextmanager
+    def publishing(self, kind: str) -> Iterator[NewFolder]:
+        """A draft that is published if the block ends without an error."""
+        draft = self.draft()
+        yield draft
+        self.publish(draft, kind)
+
+    def _markers_near(self, number: int) -> Folder:
+        return self._markers / f"{number - number % MARKERS_PER_FOLDER:08d}"
+
+    def _read_marker(self, marker: str) -> Version:
+        name, kind, first, *batch = marker.split(".")
+        number, batch_id = int(name.removeprefix(_PREFIX)), int(*batch) if batch else None
+        return Version((self.root / name).path, number, kind, int(first), batch_id)

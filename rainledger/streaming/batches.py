@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rainledger.sources.keyed_table import KeyedTable
 from rainledger.sources.schemas import TABLES, ddl
+from rainledger.sources.scratch import in_buckets, materialize
 from rainledger.sources.sizes import fits_broadcast
 
 # Keyword arguments of ``DataStreamWriter.trigger``.
@@ -15,8 +16,8 @@ Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 FILES_PER_BATCH = 1000
-# Key hashes take eight bytes each, so this many are safe to broadcast.
-MAX_BROADCAST_KEYS = 2_000_000
+# A batch's keys are broadcast as bits in at most this many cells of 64, however many they are.
+KEY_FILTER_CELLS = 2**22
 
 
 def read_landing(
@@ -27,30 +28,54 @@ def read_landing(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(path))
 
 
+class StaticTable:
+    """A table that every batch of a stream looks rows up in, laid out once when the stream starts.
+
+    Unless it is small enough to broadcast, it is stored in buckets by key, so that a batch's keys
+    travel to its rows and not the other way round. A ``derived`` one is stored in any case.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], derived: bool = False):
+        self.keys, self.is_small = list(keys), fits_broadcast(rows)
+        if self.is_small:
+            self.rows = materialize(rows) if derived else rows
+        else:
+            self.rows = in_buckets(rows, self.keys)
+
+
 class Batch:
-    """Helps one micro-batch meet large static tables without shuffling them."""
+    """Helps one micro-batch, of any size, meet large tables without shuffling them."""
 
     def __init__(self, batch_id: int):
         self.id = batch_id
         self._cached: list[DataFrame] = []
 
-    def relevant(self, table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """At least those rows of ``table`` whose keys occur in ``rows``.
+    def relevant(self, table: StaticTable, rows: DataFrame) -> DataFrame:
+        """At least those rows of ``table`` whose keys occur in ``rows``."""
+        if table.is_small:
+            return table.rows
+        wanted = self._keep(rows).select(*table.keys).distinct()
+        return table.rows.join(wanted.hint("shuffle_hash"), table.keys, "left_semi")
 
-        A small table, or any table when the batch is itself large, is returned as it is.
-        """
-        if fits_broadcast(table):
-            return table
+    def stored(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
+        """At least those written rows of a keyed table whose keys occur in ``rows``."""
+        key_hash = F.xxhash64(*table.keys)
+        cell = F.pmod(F.shiftright(key_hash, 6), F.lit(KEY_FILTER_CELLS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+
+        def narrow(versions: DataFrame) -> DataFrame:
+            if fits_broadcast(versions):
+                return versions
+            cells = self._keep(rows).groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+            is_set = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bit) != 0)
+            return versions.join(F.broadcast(cells), is_set, "left_semi")
+
+        return table.written(narrow)
+
+    def _keep(self, rows: DataFrame) -> DataFrame:
         if not rows.is_cached:
             self._cached.append(rows.persist())
-        if rows.count() > MAX_BROADCAST_KEYS:
-            return table
-        wanted = rows.select(F.xxhash64(*keys).alias("_wanted")).distinct()
-        return table.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
-
-    def stored(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
-        """:meth:`relevant` for a keyed table."""
-        return table.read(lambda versions: self.relevant(versions, rows, table.keys))
+        return rows
 
     def release(self) -> None:
         for rows in reversed(self._cached):

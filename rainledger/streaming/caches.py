@@ -1,27 +1,33 @@
 """Streams of landed responses into the two caches.
 
 The lowest ``response_id`` of a city wins, so the outcome does not depend on the order of
-arrival. Cities that were imported, and have no response id, are never changed.
+arrival. Cities that were imported, and have no response id, are never changed. Responses that
+cannot win are dropped before their bodies are parsed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rainledger.operators.geocoding import first_lookups
+from rainledger.operators.joins import copies_apart, lookup_join
+from rainledger.operators.orders import CITY
 from rainledger.operators.weather import first_series, storable_days
 from rainledger.sources.keyed_table import KeyedTable
 from rainledger.sources.responses import successful_calls
-from rainledger.streaming.batches import UNTIL_CAUGHT_UP, Batch, Trigger, maintain
+from rainledger.streaming.batches import UNTIL_CAUGHT_UP, Batch, StaticTable, Trigger, maintain
 
 
 def upsert_coordinates(
     responses: DataFrame, cache: KeyedTable, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep the coordinate cache current, misses included."""
+    contenders = _contest(cache)
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        cache.upsert(_winners(first_lookups(rows), cache, batch), batch.id)
+        cache.upsert(first_lookups(contenders(rows, batch)), batch.id)
 
     return maintain(responses, cache, update, trigger)
 
@@ -30,23 +36,36 @@ def upsert_weather(
     responses: DataFrame, store: KeyedTable, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep the weather store current. A winning response replaces its city's whole series."""
+    contenders = _contest(store)
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        series = first_series(successful_calls(rows, "daily"))
-        store.upsert(storable_days(_winners(series, store, batch)), batch.id)
+        series = first_series(contenders(successful_calls(rows, "daily"), batch))
+        store.upsert(storable_days(series), batch.id)
 
     return maintain(responses, store, update, trigger)
 
 
-def _winners(candidates: DataFrame, table: KeyedTable, batch: Batch) -> DataFrame:
-    """The candidates, one per city, whose city is new or is stored from a later response."""
-    holders = (
-        batch.stored(table, candidates)
-        .groupBy("customer_city")
-        .agg(F.min("response_id").alias("stored_id"), F.lit(True).alias("is_stored"))
-    )
-    return (
-        candidates.join(holders, "customer_city", "left")
-        .where("is_stored is null or response_id < stored_id")
-        .select(*candidates.columns)
-    )
+def _contest(table: KeyedTable) -> Callable[[DataFrame, Batch], DataFrame]:
+    """A filter for the responses whose city is new, or is stored from later responses only."""
+    inherited = None
+    if table.inherited is not None:
+        cities = table.inherited.select(*CITY, "response_id").distinct()
+        inherited = StaticTable(cities, CITY, derived=True)
+
+    def contenders(responses: DataFrame, batch: Batch) -> DataFrame:
+        cities = responses.select(*CITY)
+        rows = batch.stored(table, cities).select(*CITY, "response_id")
+        if inherited:
+            rows = rows.union(batch.relevant(inherited, cities))
+        is_fetched = F.bool_and(F.col("response_id").isNotNull())
+        holders = rows.groupBy(*CITY).agg(
+            F.when(is_fetched, F.min("response_id")).alias("stored_id"),
+            F.lit(True).alias("is_stored"),
+        )
+        return (
+            lookup_join(responses, holders, CITY, copies_apart("response_id"))
+            .where("is_stored is null or response_id < stored_id")
+            .select(*responses.columns)
+        )
+
+    return contenders

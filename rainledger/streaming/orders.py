@@ -1,4 +1,4 @@
-"""Streams of orders and reviews."""
+"""Streams of orders and reviews. Each sees the static tables as they were when it started."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from rainledger.functions.numbers import MONEY_TOTAL, quotient
 from rainledger.operators.fact import FACT_SCHEMA
 from rainledger.operators.features import with_features
+from rainledger.operators.joins import KeySearch
 from rainledger.operators.orders import (
+    CITY,
+    CITY_DAY,
+    CUSTOMER,
     attach_coordinates,
     attach_customers,
     attach_rollups,
@@ -18,7 +22,7 @@ from rainledger.operators.rollups import roll_up_items
 from rainledger.sources.caches import label_weather_days
 from rainledger.sources.keyed_table import KeyedTable
 from rainledger.sources.tables import Tables
-from rainledger.streaming.batches import UNTIL_CAUGHT_UP, Batch, Trigger, maintain
+from rainledger.streaming.batches import UNTIL_CAUGHT_UP, Batch, StaticTable, Trigger, maintain
 
 ENRICHED_COLUMNS = (
     "order_id",
@@ -65,13 +69,14 @@ def enrich_orders(
     orders: DataFrame, tables: Tables, target: KeyedTable, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append each delivered order, with its place and weather, to an enriched-orders table."""
+    customers, weather = _customers(tables), _weather(tables)
+    coordinates = StaticTable(tables["city_coordinates"], CITY)
 
     def append(rows: DataFrame, batch: Batch) -> None:
-        placed = _with_place(delivered_orders(rows), tables, batch)
-        coordinates = batch.relevant(tables["city_coordinates"], placed, ["customer_city"])
-        enriched = attach_weather(
-            attach_coordinates(placed, coordinates), _weather_of(placed, tables, batch), placed
-        )
+        placed = _with_place(delivered_orders(rows), customers, batch)
+        hot = KeySearch(placed, CITY, CITY_DAY)
+        located = attach_coordinates(placed, batch.relevant(coordinates, placed), hot=hot)
+        enriched = attach_weather(located, batch.relevant(weather, placed), hot)
         target.insert(with_features(enriched, ENRICHED_COLUMNS), batch.id)
 
     return maintain(orders, target, append, trigger)
@@ -81,14 +86,15 @@ def total_daily_sales(
     orders: DataFrame, tables: Tables, target: KeyedTable, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep orders and revenue per purchase day and weather; a late order updates its own day."""
+    customers, weather = _customers(tables), _weather(tables)
+    totals = roll_up_items(tables["order_items"]).select("order_id", "order_revenue")
+    revenues = StaticTable(totals, ["order_id"], derived=True)
 
     def update(rows: DataFrame, batch: Batch) -> None:
         delivered = delivered_orders(rows)
-        placed = _with_place(delivered, tables, batch)
-        items = batch.relevant(tables["order_items"], delivered, ["order_id"])
-        sales = attach_rollups(
-            attach_weather(placed, _weather_of(placed, tables, batch)), roll_up_items(items)
-        )
+        placed = _with_place(delivered, customers, batch)
+        sales = attach_weather(placed, batch.relevant(weather, placed))
+        sales = attach_rollups(sales, batch.relevant(revenues, delivered))
         increments = sales.groupBy(*target.keys).agg(
             F.count("*").alias("total_orders"), F.sum("order_revenue").alias("total_revenue")
         )
@@ -101,6 +107,7 @@ def score_reviews(
     reviews: DataFrame, tables: Tables, target: KeyedTable, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep each delivered order's mean score; reviews of any other order are dropped."""
+    known = StaticTable(delivered_orders(tables["shop_orders"]).select("order_id"), ["order_id"])
 
     def update(rows: DataFrame, batch: Batch) -> None:
         increments = rows.groupBy("order_id").agg(
@@ -108,7 +115,7 @@ def score_reviews(
             F.count("review_score").alias("scored_rows"),
             F.sum(F.col("review_score").cast("double")).alias("score_sum"),
         )
-        orders = batch.relevant(delivered_orders(tables["shop_orders"]), increments, ["order_id"])
+        orders = batch.relevant(known, increments)
         totals = _added_to(target, increments.join(orders, "order_id", "left_semi"), batch)
         mean = quotient(F.col("score_sum"), F.col("scored_rows"))
         target.upsert(totals.withColumn("review_score", mean), batch.id)
@@ -116,14 +123,18 @@ def score_reviews(
     return maintain(reviews, target, update, trigger)
 
 
-def _with_place(orders: DataFrame, tables: Tables, batch: Batch) -> DataFrame:
-    customers = batch.relevant(tables["shop_customers"], orders, ["customer_id"])
-    return with_features(attach_customers(orders, customers), ["purchase_date"])
+def _customers(tables: Tables) -> StaticTable:
+    return StaticTable(tables["shop_customers"], CUSTOMER)
+
+
+def _weather(tables: Tables) -> StaticTable:
+    days = label_weather_days(tables["daily_weather"])
+    return StaticTable(days.withColumn("purchase_date", F.col("weather_date")), CITY_DAY)
 
 
-def _weather_of(placed: DataFrame, tables: Tables, batch: Batch) -> DataFrame:
-    days = tables["daily_weather"].withColumn("purchase_date", F.col("weather_date"))
-    return label_weather_days(batch.relevant(days, placed, ["customer_city", "purchase_date"]))
+def _with_place(orders: DataFrame, customers: StaticTable, batch: Batch) -> DataFrame:
+    placed = attach_customers(orders, batch.relevant(customers, orders))
+    return with_features(placed, ["purchase_date"])
 
 
 def _added_to(target: KeyedTable, increments: DataFrame, batch: Batch) -> DataFrame:

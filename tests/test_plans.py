@@ -10,8 +10,10 @@ from rainledger.queries import landed, per_order, sales
 from rainledger.sources.keyed_table import KeyedTable
 from rainledger.sources.scratch import materialize
 from rainledger.sources.tables import ParquetTables
-from rainledger.streaming.batches import Batch
-from tests.builders import final_plan
+from rainledger.streaming import orders
+from rainledger.streaming.batches import Batch, read_landing
+from tests.awkward_tables import awkward_rows
+from tests.builders import final_plan, write_table
 
 
 def scanned_columns(table) -> list[set[str]]:
@@ -60,3 +62,42 @@ def test_a_small_batch_narrows_a_large_table_before_any_shuffle(spark, tmp_path,
     batch.release()
     assert narrowed.count() == 3
     assert plan.index("Exchange hashpartitioning(id") < plan.index("LeftSemi")
+
+
+def scans_by_next_step(node, step: str = "") -> list[tuple[str, str]]:
+    """Each scan of a plan, and the first operator that does more than project or filter it."""
+    name, children = node.nodeName(), node.children()
+    if name == "InMemoryTableScan":
+        return scans_by_next_step(node.relation().cachedPlan(), step)
+    if name.startswith("Scan"):
+        return [(node.simpleString(100), step)]
+    if not re.match("Project|Filter|ColumnarToRow|InputAdapter|WholeStageCodegen", name):
+        step = node.simpleString(100)
+    below = (scans_by_next_step(children.apply(n), step) for n in range(children.size()))
+    return sum(below, [])
+
+
+@pytest.mark.parametrize(
+    "source, job, open_table",
+    [
+        ("shop_orders", orders.enrich_orders, orders.enriched_orders_table),
+        ("shop_orders", orders.total_daily_sales, orders.daily_sales_table),
+        ("order_reviews", orders.score_reviews, orders.review_scores_table),
+    ],
+)
+def test_a_batch_neither_shuffles_nor_aggregates_a_static_table(
+    spark, awkward_dir, tmp_path, as_if_large, configure, source, job, open_table
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    target, scans = open_table(spark, tmp_path / "table"), []
+
+    def note_plan(rows, batch_id):
+        scans.extend(scans_by_next_step(rows._jdf.queryExecution().executedPlan()))
+
+    target.insert = target.upsert = note_plan
+    write_table(tmp_path / "landing" / "1.parquet", source, awkward_rows()[source])
+    stream = read_landing(spark, tmp_path / "landing", source)
+    job(stream, ParquetTables(spark, awkward_dir), target).awaitTermination()
+
+    static = [(scan, step) for scan, step in scans if "FileScan" in scan]
+    assert static and all("Bucketed: true" in scan and "LeftSemi" in step for scan, step in static)

@@ -35,6 +35,19 @@ def test_compaction_keeps_the_rows_and_bounds_the_versions_read(spark, tmp_path)
     assert table.ends_with_batch(6) and not table.ends_with_batch(7)
 
 
+def test_inserts_are_merged_too_but_spare_a_much_larger_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rainledger.sources.versions.MARKERS_PER_FOLDER", 4)
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], compact_after=2)
+    for batch, size in enumerate([20_000, *[1] * 7]):
+        rows = spark.range(size, numPartitions=1)
+        table.insert(rows.selectExpr(f"concat({batch}, '/', id) as key", "id as value"), batch)
+
+    assert table.read().count() == table.read().distinct().count() == 20_007
+    folders = {name.split("/")[-2] for name in table.read().inputFiles()}
+    assert folders == {"version=00000003", "version=00000012"}
+    assert table.ends_with_batch(7)
+
+
 def test_a_failed_write_is_invisible_and_does_not_block_the_next(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
     rows = spark.range(0, 4, numPartitions=4).selectExpr("string(id) as key", "id as value")
