@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rainledger.measures import MEASURE_NAMES
 from rainledger.operators.star import DEFAULT_CALENDAR, Calendar
 from rainledger.plans import full_run
-from rainledger.plans.ingest import ingest_records
+from rainledger.plans.ingest import ingest_files, ingest_records
 from rainledger.queries import named_queries
 from rainledger.queries.dashboard import measure_explorer
 from rainledger.session import build_session
@@ -100,6 +100,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--data", required=True, help="folder that holds csv_records.parquet")
     option("--output", required=True)
 
+    option = command("ingest-files", _ingest_files)
+    option("--input", required=True, help="a CSV file or a folder of them")
+    option("--output", required=True)
+
     option = command("import-caches", _import_caches)
     option("--cache", required=True)
     option("--coordinates", help="JSON files, each an object keyed by city")
@@ -160,6 +164,11 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     ingest_records(records, options.dataset, options.output)
 
 
+def _ingest_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Split whole CSV files into accepted and quarantined records."""
+    ingest_files(spark, options.input, options.output).counts.show(truncate=False)
+
+
 def _import_caches(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add coordinates and weather kept by another tool to a cache folder."""
     cache, store = full_run.open_caches(spark, options.cache)

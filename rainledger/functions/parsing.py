@@ -44,18 +44,29 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
-def csv_fields(record: Column) -> Column:
+def csv_fields(record: Column, blank_as_null: bool = False) -> Column:
     """The fields of one RFC 4180 record, or null if a quote is never closed.
 
-    ``from_csv`` needs the number of fields in advance and accepts unclosed quotes.
+    With ``blank_as_null`` an empty field is null, and only ``""`` is the empty text. ``from_csv``
+    needs the number of fields in advance and accepts unclosed quotes.
     """
-    return F.when(record.contains('"'), _quoted_csv_fields(record)).otherwise(F.split(record, ","))
 
+    def value(field: Column) -> Column:
+        return F.when(field != "", _unquote(field)) if blank_as_null else _unquote(field)
 
-def _quoted_csv_fields(record: Column) -> Column:
+    is_plain = ~record.contains('"')
+    if blank_as_null:
+        is_plain &= ~F.concat(F.lit(","), record, F.lit(",")).contains(",,")
     # Matching stops at an unclosed quote, and the fields then no longer add up to the record.
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD), 1)
-    return F.when(F.array_join(fields, ",") == record, F.transform(fields, _unquote))
+    return F.when(is_plain, F.split(record, ",")).when(
+        F.array_join(fields, ",") == record, F.transform(fields, value)
+    )
+
+
+def csv_header(line: Column) -> Column:
+    """The column names in a file's first line, which may start with a byte-order mark."""
+    return csv_fields(F.regexp_replace(line, "^\ufeff", ""))
 
 
 def _unquote(field: Column) -> Column:

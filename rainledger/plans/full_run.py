@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 from rainledger.operators.fact import FACT_SCHEMA
 from rainledger.operators.features import with_features
-from rainledger.operators.orders import attach_coordinates, attach_weather
+from rainledger.operators.joins import KeySearch
+from rainledger.operators.orders import CITY, CITY_DAY, attach_coordinates, attach_weather
 from rainledger.operators.star import DEFAULT_CALENDAR, Calendar
 from rainledger.plans import enrich
 from rainledger.plans.export import export_star
@@ -47,7 +48,8 @@ def run(
     ``responses_dir``, by default the same folder, holds whatever ``geocode_responses.parquet``
     and ``weather_responses.parquet`` have landed. Requests that they leave open are published
     with the export, for a fetcher to answer before the next run. ``max_cities`` limits a trial
-    run's requests, never its orders.
+    run's requests, never its orders. Broken CSV records are counted, and published with their
+    file and line as ``rejected_records.json``.
 
     The run can be repeated, or restarted after a failure, on the same folders: it asks only
     for what the caches lack, and its export supersedes the one before.
@@ -56,8 +58,10 @@ def run(
     cache, store = open_caches(spark, cache_dir)
 
     with scratch_folder(spark, "run") as scratch:
-        sources = CsvTables(spark, input_dir, missing_markers, file_names)
+        sources = CsvTables(spark, input_dir, missing_markers, file_names, scratch / "sources")
         orders = load_orders(spark, sources, (scratch / "orders").path, progress)
+        rejected = materialize(sources.rejected(), (scratch / "rejected").path)
+        progress("records rejected", {"records": rejected.count()})
 
         lookups = enrich.pending_lookups(orders, cache, max_cities)
         lookups = materialize(lookups, (scratch / "lookups").path)
@@ -72,11 +76,13 @@ def run(
         enrich.store_series(series, landed, store, weather_commits, progress)
         weather = store.read()
 
-        enriched = attach_weather(attach_coordinates(orders, coordinates), weather, orders)
+        hot = KeySearch(orders, CITY, CITY_DAY)
+        enriched = attach_weather(attach_coordinates(orders, coordinates, hot=hot), weather, hot)
         stored_cities = weather.select("customer_city").distinct()
-        still_open = {
+        attachments = {
+            "rejected_records": rejected,
             "pending_geocodes": lookups.join(coordinates, "customer_city", "left_anti"),
             "pending_weather": series.join(stored_cities, "customer_city", "left_anti"),
         }
         fact = with_features(enriched, FACT_SCHEMA)
-        return export_star(fact, output_dir, calendar, still_open, progress)
+        return export_star(fact, output_dir, calendar, attachments, progress)

@@ -1,4 +1,4 @@
-"""Turn landed CSV records into a typed table and a quarantine."""
+"""Turn landed CSV records or files into a table and a quarantine."""
 
 from typing import NamedTuple
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.plans.progress import Progress, log_progress
+from rainledger.sources.csv_files import field_named, read_csv_files
 from rainledger.sources.csv_records import DATASET_SCHEMAS, parse_records
 from rainledger.sources.schemas import Schema, ddl
+from rainledger.sources.scratch import materialize, scratch_folder
 from rainledger.sources.versions import Versions
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -19,6 +21,12 @@ class Ingested(NamedTuple):
     quarantined: DataFrame
 
 
+class IngestedFiles(NamedTuple):
+    accepted: DataFrame
+    quarantined: DataFrame
+    counts: DataFrame
+
+
 def ingest_records(
     records: DataFrame, dataset: str, output_dir: str, progress: Progress = log_progress
 ) -> Ingested:
@@ -56,3 +64,37 @@ def read_ingested(spark: SparkSession, dataset: str, output_dir: str) -> Ingeste
         accepted=table(ACCEPTED, DATASET_SCHEMAS[dataset]),
         quarantined=table(QUARANTINED, QUARANTINE_SCHEMA),
     )
+
+
+def ingest_files(
+    spark: SparkSession, path: str, output_dir: str, progress: Progress = log_progress
+) -> IngestedFiles:
+    """Split whole CSV files of any layouts into records, as a new version of ``output_dir``.
+
+    Every record keeps its ``file_name``, ``line_number`` and ``record_text``, and an accepted one
+    has ``fields``, a map by its header's names. ``counts`` has both numbers for each file.
+    """
+    versions = Versions(spark, output_dir)
+    folder = versions.draft()
+    names, outcome = F.array_distinct("names"), F.col("outcome")
+    with scratch_folder(spark, "ingest") as scratch:
+        headers, records = read_csv_files(spark, path, scratch)
+        routed = records.select(
+            *("file_name", "line_number", "record_text"),
+            F.map_from_arrays(names, F.transform(names, field_named)).alias("fields"),
+            F.when(F.col("rejected"), QUARANTINED).otherwise(ACCEPTED).alias("outcome"),
+        )
+        routed.write.parquet((folder / "records").path, partitionBy="outcome")
+        written = spark.read.schema(routed.schema).parquet((folder / "records").path)
+        per_file = written.unionByName(headers, allowMissingColumns=True).groupBy("file_name")
+        counts = per_file.agg(*(F.count_if(outcome == o).alias(o) for o in (ACCEPTED, QUARANTINED)))
+        counts = materialize(counts, (folder / "counts").path)
+
+    versions.publish(folder, "files")
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in (ACCEPTED, QUARANTINED))
+    progress("files ingested", counts.agg(F.count("*").alias("files"), *totals).first().asDict())
+    return IngestedFiles(
+        written.where(outcome == ACCEPTED).drop("outcome"),
+        written.where(outcome == QUARANTINED).drop("outcome", "fields"),
+        counts,
+    )

@@ -43,7 +43,7 @@ def load_orders(
 
     Later stages read the stored columns, so the sources are parsed and joined only once.
     """
-    # Opening a CSV source takes jobs of its own, to read the header and look for line breaks.
+    # Opening a CSV source takes jobs of its own, to number its lines and find its records.
     opened = run_together(spark, {name: partial(getitem, sources, name) for name in SOURCES})
     orders = materialize(build_fact(opened, ORDER_COLUMNS), path)
     progress("orders loaded", profile_orders(orders).first().asDict())

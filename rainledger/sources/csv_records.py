@@ -1,14 +1,16 @@
 """Unparsed CSV records from other storefronts, each with the header of its own file."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions.parsing import (
     csv_fields,
+    csv_header,
     parse_decimal,
     parse_timestamp,
     parse_whole_number,
 )
+from rainledger.sources.csv_files import field_named
 from rainledger.sources.csv_sources import null_if_marked
 from rainledger.sources.schemas import MONEY, SOURCES
 
@@ -39,7 +41,7 @@ def parse_records(records: DataFrame, dataset: str) -> DataFrame:
         .select("record_id", "file_name", "header_line", "record_text")
         .distinct()
         .withColumns(
-            {"names": csv_fields(F.col("header_line")), "fields": csv_fields(F.col("record_text"))}
+            {"names": csv_header(F.col("header_line")), "fields": csv_fields(F.col("record_text"))}
         )
     )
     fits_header = F.array_size("fields") <= F.array_size("names")
@@ -48,14 +50,10 @@ def parse_records(records: DataFrame, dataset: str) -> DataFrame:
     texts = split.select(
         "record_id",
         (~accepted).alias("rejected"),
-        *(F.when(accepted, _field(name)).alias(name) for name in schema),
+        *(F.when(accepted, field_named(name)).alias(name) for name in schema),
         "file_name",
         F.when(~accepted, F.col("record_text")).alias("record_text"),
     )
     return texts.withColumns(
         {name: _CONVERSIONS[type_name](F.col(name)) for name, type_name in schema.items()}
     )
-
-
-def _field(name: str) -> Column:
-    return F.get("fields", (F.array_position("names", name) - 1).cast("int"))

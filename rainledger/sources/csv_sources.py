@@ -1,14 +1,16 @@
 """The seven marketplace exports as comma-separated files with a header."""
 
 from collections.abc import Collection, Mapping
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainledger.functions.parsing import csv_fields, parse_whole_number
+from rainledger.functions.parsing import parse_whole_number
+from rainledger.sources.csv_files import field_named, read_csv_files
 from rainledger.sources.folders import Folder
 from rainledger.sources.schemas import SOURCES, Schema
-from rainledger.sources.sizes import input_bytes, split_bytes
 
 # Field texts that exporting tools write for a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -24,10 +26,18 @@ WRITE_OPTIONS = {
 }
 
 
+class CsvSource(NamedTuple):
+    """A source's typed rows, and the file, line and text of each record that is broken."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
 class CsvTables:
     """The CSV files or folders of one folder, read as the declared source tables.
 
     A table is looked for under ``<name>.csv``, unless ``file_names`` gives it another name.
+    Broken records are set aside for :meth:`rejected`. Tables stay valid while ``scratch`` exists.
     """
 
     def __init__(
@@ -36,52 +46,76 @@ class CsvTables:
         path: str,
         missing_markers: Collection[str] = MISSING_MARKERS,
         file_names: Mapping[str, str] | None = None,
+        scratch: Folder | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, str(path))
         self._missing_markers = missing_markers
         self._file_names = file_names or {}
+        self._scratch = scratch
+        self._opened: dict[str, CsvSource] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        path = self._location(name).path
-        return read_csv_table(self._spark, path, SOURCES[name], self._missing_markers)
+        if name not in self._opened:
+            scratch = self._scratch and self._scratch / name
+            self._opened[name] = read_csv_source(
+                self._spark, self._location(name).path, SOURCES[name], self._missing_markers, scratch
+            )
+        return self._opened[name].rows
 
     def __contains__(self, name: str) -> bool:
         return name in SOURCES and self._location(name).exists()
 
+    def rejected(self) -> DataFrame:
+        """The broken records of the tables read so far."""
+        return reduce(DataFrame.union, (source.rejected for source in self._opened.values()))
+
     def _location(self, name: str) -> Folder:
         return self._folder / self._file_names.get(name, f"{name}.csv")
 
 
-def read_csv_table(
+def read_csv_source(
     spark: SparkSession,
     path: str,
     schema: Schema,
     missing_markers: Collection[str] = MISSING_MARKERS,
-) -> DataFrame:
+    scratch: Folder | None = None,
+) -> CsvSource:
     """Read the declared columns by name. Absent columns and unparsable values are null.
 
-    All files under ``path`` must have the same header, and it must name the schema's first
-    column, the table's key; otherwise the read fails rather than mix up columns.
+    Each file under ``path`` has a header of its own. It must name the schema's first column,
+    the table's key; otherwise the read fails rather than yield rows of nulls.
     """
-    fields = spark.read.csv(
-        path, multiLine=_must_read_files_whole(spark, path), enforceSchema=False, **READ_OPTIONS
-    )
+    headers, records = read_csv_files(spark, path, scratch)
     key = next(iter(schema))
-    if key not in fields.columns:
-        raise ValueError(f"{path} has no column {key}; its header names {fields.columns}")
+    if unfit := headers.where(~F.array_contains("names", key).eqNullSafe(True)).first():
+        raise ValueError(f"{unfit.file_name} has no column {key}; its header names {unfit.names}")
 
     def typed(name: str, type_name: str) -> Column:
-        if name not in fields.columns:
-            return F.lit(None).cast(type_name)
-        text = F.col(name)
         if type_name == "string":
-            return null_if_marked(text, missing_markers)
+            return null_if_marked(F.col(name), missing_markers)
         if type_name == "bigint":
-            return parse_whole_number(text)
-        return text.try_cast(type_name)
+            return parse_whole_number(F.col(name))
+        return F.col(name).try_cast(type_name)
+
+    texts = records.where("not rejected").select(*(field_named(n).alias(n) for n in schema))
+    return CsvSource(
+        texts.select(*(typed(name, kind).alias(name) for name, kind in schema.items())),
+        records.where("rejected").select("file_name", "line_number", "record_text"),
+    )
+
 
-    return fields.select(*(typed(name, kind).alias(name) for name, kind in schema.items()))
+def read_csv_table(
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    missing_markers: Collection[str] = MISSING_MARKERS,
+) -> DataFrame:
+    """The rows of :func:`read_csv_source`, failing with the place of a broken record if any."""
+    rows, rejected = read_csv_source(spark, path, schema, missing_markers)
+    if broken := rejected.first():
+        raise ValueError(f"{broken.file_name} has a broken record on line {broken.line_number}")
+    return rows
 
 
 def write_csv_table(table: DataFrame, path: str) -> None:
@@ -92,16 +126,3 @@ def write_csv_table(table: DataFrame, path: str) -> None:
 
 def null_if_marked(text: Column, markers: Collection[str] = MISSING_MARKERS) -> Column:
     return F.when(~text.isin(*markers), text) if markers else text
-
-
-def _must_read_files_whole(spark: SparkSession, path: str) -> bool:
-    """Whether to allow for quoted line breaks, which stops Spark from splitting a file.
-
-    That costs nothing while every file fits one split. Otherwise the input is first searched,
-    in parallel, for a line that ends inside quotes, and is split if it has none.
-    """
-    lines, split = spark.read.text(path), split_bytes(spark)
-    if input_bytes(lines) <= split or lines.where(F.col("_metadata.file_size") > split).isEmpty():
-        return True
-    line = F.col("value")
-    return not lines.where(line.contains('"') & csv_fields(line).isNull()).isEmpty()

@@ -11,6 +11,7 @@ import pytest
 
 from rainledger.plans.ingest import ingest_records, read_ingested
 from rainledger.sources import caches
+from rainledger.sources.csv_records import parse_records
 from rainledger.sources.csv_sources import CsvTables, read_csv_table, write_csv_table
 from rainledger.sources.locale_csv import inspect_locale_csv, read_locale_csv, write_locale_csv
 from rainledger.sources.schemas import DAILY_READINGS, MONEY, SOURCES
@@ -30,10 +31,10 @@ def test_sources_are_read_by_column_name(spark, tmp_path):
         '"a ""b"",\r\nc",9.90,o1,2.0\r\nd,"9,90",NA,2.5\r\n',
         newline="",
     )
-    assert rows_of(CsvTables(spark, tmp_path)["order_items"]) == [
-        ("o1", 2, None, Decimal("9.90"), None),
-        (None, None, None, None, None),
-    ]
+    assert bag_of(CsvTables(spark, tmp_path)["order_items"]) == {
+        ("o1", 2, None, Decimal("9.90"), None): 1,
+        (None, None, None, None, None): 1,
+    }
 
 
 @pytest.mark.parametrize("split_size", ["16", "128m"])
@@ -56,8 +57,13 @@ def test_a_source_without_its_key_column_is_refused(spark, tmp_path):
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("product_id,product_category_name\np1,velas\n")
     (tmp_path / "b.csv").write_text("product_category_name,product_id\nredes,p2\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv_table(spark, str(tmp_path), SOURCES["products"]).collect()
+    products = read_csv_table(spark, str(tmp_path), SOURCES["products"])
+    assert sorted(rows_of(products)) == [("p1", "velas"), ("p2", "redes")]
+
+
+def test_a_landed_header_may_start_with_a_byte_order_mark(spark):
+    records = frame(spark, "csv_records", [(1, "a.csv", "reviews", "\ufefforder_id,note", "o1,x")])
+    assert rows_of(parse_records(records, "reviews").select("order_id")) == [("o1",)]
 
 
 def test_csv_round_trip_keeps_every_value(spark, tmp_path):
@@ -69,16 +75,15 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     assert bag_of(read_csv_table(spark, str(tmp_path / "t"), schema, ())) == bag_of(table)
 
 
-@pytest.mark.parametrize("note, is_split", [('"a,b"', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(
-    spark, tmp_path, configure, note, is_split
-):
+@pytest.mark.parametrize("note", ['"a,b"', '"a\nb"'])
+def test_a_large_file_is_split_even_if_fields_span_lines(spark, tmp_path, configure, note):
     configure({"spark.sql.files.maxPartitionBytes": "4096"})
     path = tmp_path / "large.csv"
     path.write_text("id,note\n" + "".join(f"{n},{note}\n" for n in range(3000)))
     table = read_csv_table(spark, str(path), {"id": "bigint", "note": "string"})
     assert sorted(rows_of(table)) == [(n, note.strip('"')) for n in range(3000)]
-    assert (table.rdd.getNumPartitions() > 1) == is_split
+    assert table.rdd.getNumPartitions() > 1
+    assert sum("/lines/" in name for name in table.inputFiles()) > 5
 
 
 def test_locale_csv_bytes(spark, tmp_path):
