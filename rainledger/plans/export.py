@@ -76,7 +76,7 @@ def export_star(
 
 def current_export(spark: SparkSession, output_dir: str) -> str:
     """The folder of the newest complete export."""
-    return Versions(spark, output_dir).latest()
+    return Versions(spark, output_dir).latest("export")
 
 
 def read_exported_fact(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The star schema: its dimensions, their joins and the exported files.
 
-Queries that write take the folder to write to; without one they use a new one in the shared
-checkpoint folder.
+Queries that write publish a new version in the folder they are given, so they can be run again
+on it. Without one they use a new folder in the shared checkpoint folder.
 """
 
 from functools import reduce
@@ -101,9 +101,10 @@ LEFT JOIN calendar ON date = purchase_date LEFT JOIN weather_kinds USING (weathe
 
 def fact_locale_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the fact as Brazilian-locale CSV, and show ten of its fields as they were written."""
-    path = path or scratch_path(spark, "fact-csv")
-    write_locale_csv(published_fact(read_fact(spark, data_dir, *FACT_SCHEMA)), path)
-    shown = read_locale_csv(spark, path, dict.fromkeys(FACT_SCHEMA, "string")).select(
+    with Versions(spark, path or scratch_path(spark, "fact-csv")).publishing("fact") as folder:
+        files = (folder / "fact_orders.csv").path
+        write_locale_csv(published_fact(read_fact(spark, data_dir, *FACT_SCHEMA)), files)
+    shown = read_locale_csv(spark, files, dict.fromkeys(FACT_SCHEMA, "string")).select(
         "order_id",
         "purchase_date",
         "customer_city",
@@ -137,8 +138,9 @@ def run_summary(spark: SparkSession, data_dir: str, export_dir: str | None = Non
     """Write the one-object JSON summary that validates an export, and read it back."""
     export_dir = export_dir or scratch_path(spark, "summary")
     summary = export.summarize(read_fact(spark, data_dir, *export.SUMMARY_INPUTS))
-    export.write_json(summary, f"{export_dir}/summary.json")
-    return export.read_summary(spark, export_dir)
+    with Versions(spark, export_dir).publishing("summary") as folder:
+        export.write_json(summary, (folder / "summary.json").path)
+    return export.read_summary(spark, folder.path)
 
 
 # Everything but the time of the export.

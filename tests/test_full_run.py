@@ -11,7 +11,7 @@ from rainledger.operators.fact import FACT_SCHEMA
 from rainledger.operators.star import star_schema
 from rainledger.plans import export, full_run
 from rainledger.queries import enrichment, per_order, sales, star
-from tests.builders import bag_of, frame, rows_of, write_table
+from tests.builders import bag_of, frame, rows_of, write_table, write_tables
 from tests.comparison import assert_same_table, run_sql
 from tests.marketplace import BARRA, SAO_BRAS, daily_response, geocode_response, write_marketplace
 
@@ -150,6 +150,33 @@ def test_a_run_without_any_response_still_exports_every_order(spark, tmp_path):
     assert len(json_rows(export_dir, "pending_geocodes")) == 5
 
 
+def test_a_broken_record_is_published_and_costs_no_other_order(spark, tmp_path):
+    shop = Shop(spark, tmp_path)
+    orders = tmp_path / "input" / "shop_orders.csv"
+    # The stray quote is made up for the test.
+    orders.write_text(orders.read_text().replace("o2,c2", 'o2,"c2'))
+    export_dir = shop.run()
+    assert sorted(fact_of(export_dir)) == ["o1", "o3", "o4", "o5", "o6"]
+    assert shop.reports["records rejected"] == {"records": 1}
+    (rejected,) = json_rows(export_dir, "rejected_records")
+    assert rejected["file_name"].endswith("shop_orders.csv") and rejected["line_number"] == 3
+
+
+@pytest.mark.parametrize("write", [star.run_summary, star.fact_locale_csv])
+def test_a_second_write_to_one_folder_supersedes_the_first(
+    spark, awkward_dir, empty_dir, tmp_path, write
+):
+    write(spark, awkward_dir, str(tmp_path))
+    again, alone = (write(spark, empty_dir, path).drop("exported_at") for path in (str(tmp_path), None))
+    assert bag_of(again) == bag_of(alone)
+
+
+def test_a_fact_beside_the_sources_is_ignored(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"shop_orders": [("new", None, "delivered")]})
+    frame(spark, FACT_SCHEMA, [("stale",)]).write.parquet(f"{data_dir}/fact_orders.parquet")
+    assert rows_of(per_order.fact_orders(spark, data_dir).select("order_id")) == [("new",)]
+
+
 def test_the_export_coerces_numbers_and_skips_absent_columns(spark, tmp_path):
     schema = dict.fromkeys(["items_count", "order_revenue", "order_id", "note"], "string")
     rows = [("2.0", "1.5", "a", "x"), ("2.5", "NaN", "b", "x"), ("?", "?", "c")]
