@@ -18,6 +18,15 @@ PERIOD_MEASURES = {
     "revenue_ytd": 0,
 }
 
+# The calendar attribute that each period column stands for. The fact has names of its own for some.
+_PERIOD_COLUMNS = {
+    **{name: name for name in CALENDAR_COLUMNS},
+    "purchase_date": "date",
+    "purchase_year": "year",
+    "purchase_month": "month",
+    "purchase_year_month": "year_month",
+    "purchase_dow": "day_of_week",
+}
 _DAY_COLUMNS = frozenset({"date", "week", "day_of_week"})
 
 
@@ -30,18 +39,20 @@ def period_measures(
 ) -> DataFrame:
     """``by``, ``total_revenue`` and the named measures, for periods with or without sales.
 
-    The calendar columns in ``by`` define the periods and the others a series. Every series
-    with an order inside the calendar gets all periods, so an empty month shows a growth of
-    -100 and carries the year-to-date total. Filters on calendar columns only choose the periods
-    shown; earlier revenue outside them still counts. All other filters apply to every figure.
+    The date columns in ``by``, the calendar's or the fact's, define the periods and the others a
+    series. Every series with an order inside the calendar gets all periods, so an empty month
+    shows a growth of -100 and carries the year-to-date total. Filters on date columns only choose
+    the periods shown; earlier revenue outside them still counts. All other filters apply to every
+    figure.
     """
     where = where or {}
-    series = [name for name in by if name not in CALENDAR_COLUMNS]
-    shown = {name: where[name] for name in where if name in CALENDAR_COLUMNS}
+    series = [name for name in by if name not in _PERIOD_COLUMNS]
+    shown = {name: where[name] for name in where if name in _PERIOD_COLUMNS}
     counted = {name: where[name] for name in where if name not in shown}
-    attributes = CALENDAR_COLUMNS.intersection([*by, *shown])
+    attributes = {name: _PERIOD_COLUMNS[name] for name in [*by, *shown] if name not in series}
     lags = sorted({0, *(PERIOD_MEASURES[name] for name in names)})
-    grain = _coarsest_grain(attributes, lags)
+    grain = _coarsest_grain(frozenset(attributes.values()), lags)
+    day_by_day = "date" in map(attributes.get, by)
 
     day = F.col("purchase_date")
     sales = (
@@ -50,10 +61,10 @@ def period_measures(
         .agg(sum_money(F.col("order_revenue")).alias("revenue"))
     )
     this_year = Window.partitionBy(*series, F.year("date")).orderBy("date")
-    periods = _along_calendar(sales, series, lags, grain, calendar, "date" in by).withColumns(
+    periods = _along_calendar(sales, series, lags, grain, calendar, day_by_day).withColumns(
         {
             "to_date": F.sum(_revenue(0)).over(this_year),
-            **{name: DATE_ATTRIBUTES[name](F.col("date")) for name in attributes - {"date"}},
+            **{name: _attribute(attribute) for name, attribute in attributes.items()},
         }
     )
     totals = (
@@ -69,6 +80,10 @@ def period_measures(
     )
 
 
+def _attribute(name: str) -> Column:
+    return F.col("date") if name == "date" else DATE_ATTRIBUTES[name](F.col("date"))
+
+
 def _revenue(months_back: int) -> str:
     return f"revenue_{months_back}_months_back"
 

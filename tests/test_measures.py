@@ -13,7 +13,7 @@ from rainledger.operators.star import Calendar, join_star, star_schema
 from rainledger.queries.dashboard import measure_explorer
 from rainledger.queries.per_order import fact_orders
 from rainledger.sources.scratch import materialize
-from tests.builders import frame, rows_of
+from tests.builders import bag_of, frame, rows_of
 from tests.comparison import same_value
 
 PLAIN_MEASURES = [name for name in MEASURE_NAMES if name not in PERIOD_MEASURES]
@@ -149,6 +149,23 @@ def test_growth_and_year_to_date_follow_the_calendar_through_an_empty_month(spar
     ]
 
 
+@pytest.mark.parametrize(
+    "by, where",
+    [
+        (["year_month"], {}),
+        (["year", "month"], {"month": [3, 4]}),
+        (["date"], {"year_month": ["2018-03"]}),
+    ],
+)
+def test_the_facts_own_date_columns_give_the_figures_of_the_calendars(spark, by, where):
+    fact = sales(spark, {"2017-03-05": 10, "2018-01-31": 100, "2018-03-05": 50, "2018-04-05": 75})
+    names = ["total_revenue", *PERIOD_MEASURES]
+    by_calendar = bag_of(evaluate(fact, names, by, where))
+    own = [f"purchase_{name}" for name in by], {f"purchase_{name}": where[name] for name in where}
+    assert bag_of(evaluate(fact, names, *own)) == by_calendar
+    assert (50, None, 0, 10, 400, 150) in {row[len(by) :] for row in by_calendar}
+
+
 def test_a_quarter_compares_with_the_same_months_shifted(spark):
     fact = sales(spark, {"2017-04-01": 1, "2018-03-31": 20, "2018-05-05": 300, "2018-06-30": 4000})
     names = ["previous_month_revenue", "previous_year_revenue", "revenue_ytd"]
