@@ -10,7 +10,11 @@ def fit_and_forecast(series, order, horizon):
 
     ``order`` is (p, d, q, P, D, Q) with each 0 or 1. Every factor of the model is then of the
     form 1 - c * B**lag, and keeping each c within (-1, 1) keeps it stationary and invertible.
+    Without an ``order`` the forecast is the mean, and there is no AICc.
     """
+    if order is None:
+        spread = np.std(series, ddof=len(series) > 1) * np.sqrt(1 + 1 / len(series))
+        return None, np.full(horizon, np.mean(series)), np.full(horizon, spread)
     p, d, q, seasonal_p, seasonal_d, seasonal_q = order
     free = np.array([p, seasonal_p, q, seasonal_q], dtype=bool)
     differencing = _factors(d, seasonal_d)

@@ -7,11 +7,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.models.newton import Slope, maximise
+from rainledger.models.newton import Slope, find_maximum
+from rainledger.models.separation import are_separable
 from rainledger.sources.scratch import materialize
 
 PREDICTORS = ("rain_mm", "temp_mean_c")
 INPUT_COLUMNS = (*PREDICTORS, "delivery_delay_days", "is_late")
+# Readings further apart than this count as infinite: their squares leave the range of doubles.
+MAX_RANGE = 1e150
 
 
 def late_delivery_odds(orders: DataFrame) -> DataFrame:
@@ -42,42 +45,47 @@ def _fit(cells: DataFrame) -> np.ndarray | None:
     overall = cells.agg(
         F.sum("orders").alias("orders"),
         F.sum("late").alias("late"),
-        F.array(*map(F.avg, PREDICTORS)).alias("centres"),
-        F.array(*map(F.stddev_pop, PREDICTORS)).alias("spreads"),
+        F.array(*(F.percentile_approx(name, 0.5) for name in PREDICTORS)).alias("centres"),
+        F.array(*(F.max(name) - F.min(name) for name in PREDICTORS)).alias("ranges"),
     ).first()
     has_both_labels = overall.orders and 0 < overall.late < overall.orders
-    if not has_both_labels or not all(0 < spread < math.inf for spread in overall.spreads):
+    if not has_both_labels or not all(0 < span < MAX_RANGE for span in overall.ranges):
+        return None
+    sides = F.expr("array_compact(array(if(late > 0, 1, null), if(late < orders, -1, null)))")
+    if are_separable(cells.select(*PREDICTORS, F.explode(sides)).toDF("x", "y", "side")):
         return None
 
-    standardised = cells.select(
+    # Unlike a mean, the median keeps the ordinary readings apart however wild another one is.
+    centred = cells.select(
         "orders",
         "late",
         F.lit(1.0).alias("intercept"),
         *(
-            ((F.col(name) - centre) / spread).alias(name)
-            for name, centre, spread in zip(PREDICTORS, overall.centres, overall.spreads)
+            ((F.col(name) - centre) / span).alias(name)
+            for name, centre, span in zip(PREDICTORS, overall.centres, overall.ranges)
         ),
     )
     start = np.zeros(1 + len(PREDICTORS))
     start[0] = math.log(overall.late / (overall.orders - overall.late))
-    fit = maximise(lambda at: _slope(standardised, at), start, np.full(start.size, overall.orders))
-    if fit.flat_axes.size:
-        return None
-    slopes = fit.coefficients[1:] / overall.spreads
-    return np.array([fit.coefficients[0] - slopes @ overall.centres, *slopes])
+    intercept, *scaled = find_maximum(lambda at: _slope(centred, at), start)
+    slopes = np.divide(scaled, overall.ranges)
+    return np.array([intercept - slopes @ overall.centres, *slopes])
 
 
 def _slope(cells: DataFrame, coefficients: np.ndarray) -> Slope:
     terms = ("intercept", *PREDICTORS)
     score = " + ".join(f"{float(weight)!r}D * {term}" for weight, term in zip(coefficients, terms))
-    # log(1 + exp(score)), in a form that cannot overflow.
-    softplus = "greatest(score, 0) + log1p(exp(-abs(score)))"
-    fitted = cells.withColumn("score", F.expr(score)).withColumn("softplus", F.expr(softplus))
+    # The log chances of being late and on time, in a form that stays exact as either nears 1.
+    fitted = cells.withColumn("score", F.expr(score)).selectExpr(
+        "*",
+        "least(score, 0) - log1p(exp(-abs(score))) as if_late",
+        "least(-score, 0) - log1p(exp(-abs(score))) as if_on_time",
+    )
     log_likelihood, *sums = fitted.selectExpr(
-        "sum(late * score - orders * softplus)",
-        *(f"sum((late - orders * exp(score - softplus)) * {term})" for term in terms),
+        "sum(late * if_late + (orders - late) * if_on_time)",
+        *(f"sum((late * exp(if_on_time) - (orders - late) * exp(if_late)) * {t})" for t in terms),
         *(
-            f"sum(orders * exp(score - 2 * softplus) * {one} * {other})"
+            f"sum(orders * exp(if_late + if_on_time) * {one} * {other})"
             for one, other in combinations_with_replacement(terms, 2)
         ),
     ).first()

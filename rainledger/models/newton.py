@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_STEPS = 200
+MAX_OUTLIER_STEPS = 1000
 MAX_HALVINGS = 60
 # Convergence is quadratic, so after a step this short the error is about its square.
 STEP_TOLERANCE = 1e-5
@@ -58,6 +59,23 @@ def maximise(
     raise ArithmeticError(f"The fit did not converge in {MAX_STEPS} steps")
 
 
+def find_maximum(slope_at: Callable[[np.ndarray], Slope], start: np.ndarray) -> np.ndarray:
+    """Climb to a maximum that is known to exist, however faint its curvature.
+
+    A far outlier holds each step back until it is predicted almost surely, which takes about
+    five steps for each of its decimal digits.
+    """
+    point, slope = start, slope_at(start)
+    for _ in range(MAX_OUTLIER_STEPS):
+        unit = 1 / np.sqrt(np.diag(slope.information))
+        balanced = slope.information * unit[:, None] * unit
+        step = unit * np.linalg.lstsq(balanced, slope.gradient * unit, rcond=None)[0]
+        if np.all(np.abs(step) < STEP_TOLERANCE * (1 + np.abs(point))):
+            return point + step
+        point, slope = _advance(slope_at, point, step, slope.log_likelihood)
+    raise ArithmeticError(f"The fit did not converge in {MAX_OUTLIER_STEPS} steps")
+
+
 def _advance(slope_at, point: np.ndarray, step: np.ndarray, height: float):
     """Take the step, halved until it does not lose more than rounding noise."""
     for halvings in range(MAX_HALVINGS):

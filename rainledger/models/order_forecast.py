@@ -36,11 +36,11 @@ def forecast_orders(city_days: DataFrame, first_day: date = FIRST_FORECAST_DAY)
     is_past = F.col("weather_date") < first_day.isoformat()
     training = days.where(is_past)
 
-    day_factor, was_open = _fit_day_factor(training)
+    day_factor = _fit_day_factor(training, is_past)
     cities = materialize(
-        training.where(was_open)
-        .groupBy("customer_city")
-        .agg(F.sum("orders").alias("past_orders"), F.sum(day_factor).alias("exposure"))
+        training.groupBy("customer_city").agg(
+            F.sum("orders").alias("past_orders"), F.sum(day_factor).alias("exposure")
+        )
     )
     rough_factor = F.try_divide(F.col("past_orders") + PRIOR_ORDERS, F.col("exposure"))
     typical = cities.select(F.exp(F.avg(F.log(rough_factor)))).scalar()
@@ -69,10 +69,11 @@ def _coarse_readings() -> list[Column]:
     ]
 
 
-def _fit_day_factor(training: DataFrame) -> tuple[Column, Column]:
-    """The fitted day factor, and the test that a day lies in a month with any order at all.
+def _fit_day_factor(training: DataFrame, is_past: Column) -> Column:
+    """The day factor, fitted on all training days.
 
-    Any other month is an outage or lies before the opening, and would only distort the trend.
+    A past month without any order is an outage or lies before the opening. An indicator explains
+    its empty days, so that they do not bend the trend; the future is taken to be open.
     """
     sizes = training.groupBy("customer_city").agg(F.avg("orders").alias("size"))
     cells = materialize(
@@ -86,10 +87,10 @@ def _fit_day_factor(training: DataFrame) -> tuple[Column, Column]:
     )
     orders, first_order, last_order, open_months = trade.first()
     if not orders:
-        return F.lit(0.0), F.lit(False)
-    was_open = month.isin(open_months)
-    features = _features(first_order, last_order)
-    return _regress(cells.where(was_open), features, RIDGE_ORDERS / orders), was_open
+        return F.lit(0.0)
+    was_closed = is_past & ~month.isin(open_months)
+    features = [*_features(first_order, last_order), was_closed.cast("double")]
+    return _regress(cells, features, RIDGE_ORDERS / orders)
 
 
 def _regress(cells: DataFrame, features: list[Column], ridge: float) -> Column:

@@ -4,6 +4,7 @@ Spark reduces the orders to one gap-free series per key, fans each series out ov
 models, and keeps the best. A task only ever holds series, whose length the calendar bounds.
 """
 
+from datetime import date
 from itertools import product
 
 import pandas as pd
@@ -20,53 +21,37 @@ from rainledger.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(arima)
 
 HORIZON_DAYS = 28
-MAX_BREAK_DAYS = 366
 MIN_HISTORY_DAYS = 3 * arima.WEEK
 Z_95 = 1.96
+SHORT_HISTORY_MODEL = "mean of a short history"
 
 # Orders (p, d, q, P, D, Q) of 0 or 1 that difference at least once, and so need no constant.
 CANDIDATES = [order for order in product((0, 1), repeat=6) if order[1] or order[4]]
 
 
-def daily_revenue(fact: DataFrame, key: str = "region") -> DataFrame:
-    """Per key, the ``revenue`` of every ``day`` of the trading period, 0 without sales."""
+def daily_revenue(
+    fact: DataFrame, key: str = "region", first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Per key, the ``revenue`` of every ``day`` from the first sale to the last, 0 without sales.
+
+    Every dated order counts, unless the caller bounds the days. Do so if placeholders such as
+    1900-01-01 occur, since they would add a century of empty days.
+    """
+    day = F.col("purchase_date")
+    dated = day.between((first_day or date.min).isoformat(), (last_day or date.max).isoformat())
     sales = materialize(
-        fact.where("purchase_date is not null")
-        .groupBy(key, F.col("purchase_date").alias("day"))
+        fact.where(dated)
+        .groupBy(key, day.alias("day"))
         .agg(as_double(sum_money(F.col("order_revenue"))).alias("revenue"))
     )
-    blanks = with_date_bounds(sales.select(key).distinct(), _trading_period(sales)).select(
-        key, F.explode(F.sequence("start_date", "end_date")).alias("day"), F.lit(1).alias("traded")
+    bounds = sales.agg(F.min("day").alias("start_date"), F.max("day").alias("end_date"))
+    blanks = with_date_bounds(sales.select(key).distinct(), bounds).select(
+        key, F.explode(F.sequence("start_date", "end_date")).alias("day")
     )
     return materialize(
         sales.unionByName(blanks, allowMissingColumns=True)
         .groupBy(key, "day")
-        .agg(zero_if_null(F.sum("revenue")).alias("revenue"), F.count("traded").alias("traded"))
-        .where("traded > 0")
-        .drop("traded")
-    )
-
-
-def _trading_period(sales: DataFrame) -> DataFrame:
-    """The bounds of the run with the most purchase days and no break of over a year.
-
-    Otherwise one placeholder date, such as 1900-01-01, would add a century of empty days.
-    """
-    # The window holds one row per distinct day.
-    in_order = Window.orderBy("day")
-    after_break = F.datediff("day", F.lag("day").over(in_order)) > MAX_BREAK_DAYS
-    return (
-        sales.select("day")
-        .distinct()
-        .withColumn("run", F.count_if(after_break).over(in_order))
-        .groupBy("run")
-        .agg(
-            F.min("day").alias("start_date"),
-            F.max("day").alias("end_date"),
-            F.count("*").alias("days"),
-        )
-        .orderBy(F.desc("days"), F.desc("run"))
-        .limit(1)
+        .agg(zero_if_null(F.sum("revenue")).alias("revenue"))
     )
 
 
@@ -93,16 +78,17 @@ def forecast_revenue(
 ) -> DataFrame:
     """Per key, the ``horizon`` days after its series, by the candidate with the lowest AICc.
 
-    Forecasts and their 95% bounds are floored at 0. A series under three weeks long has none.
+    Forecasts and their 95% bounds are floored at 0. A series under three weeks long is too short
+    to compare models on; its forecast is its mean, labelled ``SHORT_HISTORY_MODEL``, without AICc.
     """
     in_order = F.array_sort(F.collect_list(F.struct("day", "revenue")))["revenue"]
     orders = F.expr("array({})".format(", ".join(f"array{order}" for order in CANDIDATES)))
+    is_long_enough = F.array_size("series") >= MIN_HISTORY_DAYS
     tasks = daily.sparkSession.sparkContext.defaultParallelism
     fits = (
         daily.groupBy(key)
         .agg(F.max("day").alias("last_day"), in_order.alias("series"))
-        .where(F.array_size("series") >= MIN_HISTORY_DAYS)
-        .withColumn("order", F.explode(orders))
+        .withColumn("order", F.explode_outer(F.when(is_long_enough, orders)))
         .repartition(tasks, key, "order")
         .select(key, "last_day", "order", _fit(horizon)("series", "order").alias("fit"))
     )
@@ -114,13 +100,14 @@ def forecast_revenue(
     )
     margin = Z_95 * F.get("best.fit.errors", F.col("ahead"))
     terms = (F.col("best.order")[index] for index in range(6))
+    name = F.format_string("ARIMA(%d,%d,%d)(%d,%d,%d)[7]", *terms)
     return days.select(
         key,
         F.date_add("last_day", F.col("ahead") + 1).alias("forecast_date"),
         _floored(F.col("expected")).alias("forecast_revenue"),
         _floored(F.col("expected") - margin).alias("lower_95"),
         _floored(F.col("expected") + margin).alias("upper_95"),
-        F.format_string("ARIMA(%d,%d,%d)(%d,%d,%d)[7]", *terms).alias("model"),
+        F.when(F.col("best.order").isNull(), SHORT_HISTORY_MODEL).otherwise(name).alias("model"),
         F.col("best.fit.aicc").alias("aicc"),
     )
 
@@ -130,9 +117,12 @@ def backtest_forecast(
 ) -> DataFrame:
     """Per key, the errors of forecasting its last ``horizon`` days from the days before.
 
-    ``naive_mae`` is the mean absolute error of repeating the last known week instead.
+    ``naive_mae`` is the mean absolute error of repeating the last known week instead. A series
+    no longer than the horizon is scored on all its ``days`` but the first.
     """
-    ahead = F.datediff("day", F.max("day").over(Window.partitionBy(key))) + horizon
+    series = Window.partitionBy(key)
+    scored_days = F.least(F.lit(horizon), F.count("*").over(series) - 1)
+    ahead = F.datediff("day", F.max("day").over(series)) + scored_days
     same_weekday = Window.partitionBy(key, F.weekday("day")).orderBy("day")
     known = F.when(F.col("ahead") <= 0, F.col("revenue"))
     days = daily.withColumn("ahead", ahead).withColumn(

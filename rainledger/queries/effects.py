@@ -21,9 +21,9 @@ def _city_days(spark: SparkSession, data_dir: str, *order_columns: str) -> DataF
     return city_days(days, orders)
 
 
-def _regional_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def _regional_revenue(spark: SparkSession, data_dir: str, *bounds: date | None) -> DataFrame:
     fact = read_fact(spark, data_dir, "region", "purchase_date", "order_revenue")
-    return revenue_forecast.daily_revenue(fact)
+    return revenue_forecast.daily_revenue(fact, "region", *bounds)
 
 
 def rain_effect_per_city_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,20 +86,29 @@ def sales_forecast_by_weather(
 
 
 def seasonal_arima_forecast(
-    spark: SparkSession, data_dir: str, horizon: int = revenue_forecast.HORIZON_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    horizon: int = revenue_forecast.HORIZON_DAYS,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Each region's revenue for the coming days by seasonal ARIMA, with its weekly pattern."""
-    daily = _regional_revenue(spark, data_dir)
+    daily = _regional_revenue(spark, data_dir, first_day, last_day)
     return (
         revenue_forecast.forecast_revenue(daily, horizon=horizon)
         .withColumn("weekday", F.weekday("forecast_date"))
-        .join(revenue_forecast.weekly_pattern(daily), ["region", "weekday"])
+        .join(revenue_forecast.weekly_pattern(daily), ["region", "weekday"], "left")
         .drop("weekday")
     )
 
 
 def arima_forecast_backtest(
-    spark: SparkSession, data_dir: str, horizon: int = revenue_forecast.HORIZON_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    horizon: int = revenue_forecast.HORIZON_DAYS,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """How well the revenue forecast would have done on each region's most recent days."""
-    return revenue_forecast.backtest_forecast(_regional_revenue(spark, data_dir), horizon=horizon)
+    daily = _regional_revenue(spark, data_dir, first_day, last_day)
+    return revenue_forecast.backtest_forecast(daily, horizon=horizon)

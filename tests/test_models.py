@@ -1,7 +1,8 @@
 """The models against brute-force fits, degenerate inputs and held-out days."""
 
 import math
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -13,8 +14,9 @@ from rainledger.models.demand import demand_factors
 from rainledger.models.late_odds import late_delivery_odds
 from rainledger.models.order_forecast import FIRST_FORECAST_DAY, forecast_orders
 from rainledger.queries import effects
+from rainledger.queries.common import read_fact
 from rainledger.queries.common_sql import FACT
-from tests.builders import frame, rows_of
+from tests.builders import frame, rows_of, write_tables
 from tests.comparison import run_sql
 
 MILD = "Agradável"
@@ -52,6 +54,20 @@ def test_lateness_odds_of_a_saturated_model_are_the_observed_ones(spark):
     assert odds_of(spark, [*rows, (None, 5, 1), (5, 5, None)]) == pytest.approx([0.25, 2, 3])
 
 
+@pytest.mark.parametrize("rain, is_late", [(1e7, 1), (1e9, 1), (1e9, 0)])
+def test_one_absurd_reading_leaves_the_lateness_odds_finite(spark, rain, is_late):
+    chance = np.random.default_rng(0)
+    x = np.column_stack([np.ones(3000), chance.exponential(5, 3000), chance.normal(22, 4, 3000)])
+    late = chance.random(3000) < 1 / (1 + np.exp(-x @ [-2, 0.1, 0.02]))
+    # A late flood is predicted perfectly and changes nothing; a punctual one rules out any effect.
+    free, weights = [0, 1, 2] if is_late else [0, 2], np.zeros(3)
+    for _ in range(30):
+        fitted, z = 1 / (1 + np.exp(-x @ weights)), x[:, free]
+        weights[free] += np.linalg.solve((z.T * fitted * (1 - fitted)) @ z, z.T @ (late - fitted))
+    rows = [*zip(x[:, 1], x[:, 2], map(int, late)), (rain, 20, is_late)]
+    assert odds_of(spark, rows) == pytest.approx(np.exp(weights), rel=1e-6)
+
+
 @pytest.mark.parametrize(
     "rows",
     [
@@ -160,6 +176,15 @@ def test_the_order_forecast_uses_the_weather_but_not_the_future(spark):
     assert predicted_in_boom == pytest.approx(predicted, rel=1e-6)
 
 
+def test_the_order_forecast_trains_on_closed_months_without_being_misled(spark):
+    schema = {"weather_date": "date", "orders": "bigint"}
+    days = (FIRST_FORECAST_DAY + timedelta(n) for n in range(-365, 7))
+    table = frame(spark, schema, [(day, 0 if day.month == 5 else 10) for day in days]).selectExpr(
+        "*", "'a' as customer_city", "0D as rain_mm", "20D as temp_mean_c"
+    )
+    assert [row[3] for row in rows_of(forecast_orders(table))] == pytest.approx([10] * 7, rel=0.03)
+
+
 def test_arima_without_coefficients_is_a_random_walk():
     series = np.cumsum(np.random.default_rng(0).normal(size=200))
     _, forecasts, errors = arima.fit_and_forecast(series, (0, 1, 0, 0, 0, 0), 9)
@@ -184,7 +209,7 @@ def test_a_weekly_pattern_is_found_and_continued(spark):
     schema = {"region": "string", "purchase_date": "date", "order_revenue": "double"}
     strays = [("Sul", day, 999) for day in (None, date(1900, 1, 1), date(9999, 12, 31))]
     fact = frame(spark, schema, [*rows, *strays, ("Norte", monday, None)])
-    daily = revenue_forecast.daily_revenue(fact)
+    daily = revenue_forecast.daily_revenue(fact, first_day=monday, last_day=date(2019, 1, 1))
 
     forecasts = sorted(rows_of(revenue_forecast.forecast_revenue(daily, horizon=7)))
     assert [row[1] for row in forecasts] == [monday + timedelta(n) for n in range(69, 76)] * 2
@@ -193,6 +218,36 @@ def test_a_weekly_pattern_is_found_and_continued(spark):
     assert friday.weekday_index == pytest.approx(2, rel=0.02) and friday.seasonal_strength > 0.95
 
 
+def shop_selling(folder, revenue_by_day: dict) -> str:
+    orders = [(str(day), "c", "delivered", datetime.combine(day, time())) for day in revenue_by_day]
+    items = [(str(day), 1, "p", Decimal(revenue)) for day, revenue in revenue_by_day.items()]
+    tables = {"shop_orders": orders, "order_items": items, "shop_customers": [("c", "x", "RS")]}
+    return write_tables(folder, tables)
+
+
+def test_sales_on_both_sides_of_a_long_break_count_and_the_forecast_follows_them(spark, tmp_path):
+    early = {date(2016, 1, 1) + timedelta(n): 10 for n in range(200)}
+    late = {date(2018, 1, 1) + timedelta(n): 500 + 100 * (n % 7) for n in range(147)}
+    data_dir = shop_selling(tmp_path, early | late)
+    fact = read_fact(spark, data_dir, "region", "purchase_date", "order_revenue")
+    total = revenue_forecast.daily_revenue(fact).agg(F.sum("revenue")).first()[0]
+    assert total == sum((early | late).values())
+
+    forecasts = sorted(rows_of(effects.seasonal_arima_forecast(spark, data_dir, horizon=7)))
+    assert [row[:2] for row in forecasts] == [("Sul", max(late) + timedelta(n)) for n in range(1, 8)]
+    assert [row[2] for row in forecasts] == pytest.approx(range(500, 1200, 100), rel=0.02)
+
+
+@pytest.mark.parametrize("days", [1, 20])
+def test_a_short_series_is_forecast_by_its_mean_and_says_so(spark, tmp_path, days):
+    data_dir = shop_selling(tmp_path, {date(2018, 1, n + 1): 2 * n + 1 for n in range(days)})
+    forecasts = effects.seasonal_arima_forecast(spark, data_dir)
+    shown = forecasts.select("forecast_revenue", "model", "aicc")
+    assert rows_of(shown) == [(days, revenue_forecast.SHORT_HISTORY_MODEL, None)] * 28
+    scored_days = rows_of(effects.arima_forecast_backtest(spark, data_dir).select("days"))
+    assert scored_days == ([(days - 1,)] if days > 1 else [])
+
+
 def test_the_revenue_forecast_beats_repeating_last_week_on_held_out_days(spark, large_sample_dir):
     regions = effects.arima_forecast_backtest(spark, large_sample_dir).toArrow().to_pandas()
     assert list(regions.days) == [28] * 6
