@@ -49,6 +49,18 @@ def storable_days(series: DataFrame) -> DataFrame:
     return label_weather_days(days.where("repeat = 1").drop("repeat", "position"))
 
 
+def absent_days(daily_calls: DataFrame, requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """The labelled days within the requested ranges that are not stored, each by its first answer."""
+    key = ["customer_city", "weather_date"]
+    days = unpack_days(daily_calls)
+    answer = F.struct(*days.drop(*key, "position").columns)
+    firsts = days.groupBy(*key).agg(
+        F.min_by(answer, F.struct("response_id", "position")).alias("answer")
+    )
+    wanted = firsts.join(requests, "customer_city").where("weather_date between start_date and end_date")
+    return label_weather_days(wanted.join(stored, key, "left_anti").select(*key, "answer.*"))
+
+
 def city_days(labelled_days: DataFrame, orders: DataFrame) -> DataFrame:
     """Every weather day with its number of ``orders``, and their ``revenue`` if they carry one.
 

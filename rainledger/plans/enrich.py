@@ -6,7 +6,7 @@ whereas a city whose weather calls failed stays pending.
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rainledger.functions.numbers import quotient
@@ -29,14 +29,22 @@ def pending_lookups(
 
 
 def pending_series(
-    orders: DataFrame, coordinates: DataFrame, store: KeyedTable, max_cities: int | None = None
+    orders: DataFrame,
+    coordinates: DataFrame,
+    store: KeyedTable,
+    max_cities: int | None = None,
+    dates: DataFrame | None = None,
 ) -> DataFrame:
-    """The daily-weather requests that the orders still need."""
+    """The daily-weather requests that the orders still need.
+
+    If ``orders`` take a join, pass their ``dates`` from the unjoined table.
+    """
     locations = weather.city_locations(orders, coordinates)
     if max_cities:
         ranked = locations.join(geocoding.first_cities(orders), "customer_city")
         locations = ranked.orderBy("first_order_id").limit(max_cities).drop("first_order_id")
-    return weather.weather_requests(locations, purchase_date_bounds(orders), store.read())
+    bounds = purchase_date_bounds(orders if dates is None else dates)
+    return weather.weather_requests(locations, bounds, store.read())
 
 
 def store_lookups(
@@ -73,6 +81,28 @@ def store_series(
             progress("weather stored", {"part": number, "parts": commits, "new_days": days})
 
 
+def store_backfill(
+    requests: DataFrame, responses: DataFrame, store: KeyedTable, progress: Progress = log_progress
+) -> None:
+    """Extend stored series by the days they lack within each request's ``start_date`` to ``end_date``.
+
+    A day comes whole from the lowest response that holds it. No stored day is revised.
+    """
+    calls = lookup_join(
+        successful_calls(responses, "daily"),
+        requests.select("customer_city"),
+        ["customer_city"],
+        copies_apart("response_id"),
+        how="left_semi",
+    )
+    with scratch_folder(responses.sparkSession, "backfill") as scratch:
+        added = materialize(weather.absent_days(calls, requests, store.read()), (scratch / "days").path)
+        # The store replaces a city as a whole, so its earlier days are written along.
+        earlier = store.written().join(added.select("customer_city").distinct(), "customer_city")
+        store.upsert(earlier.unionByName(added))
+        progress("weather backfilled", {"new_days": added.count()})
+
+
 def _in_parts(series: DataFrame, parts: int, scratch: Folder) -> Iterator[DataFrame]:
     if parts == 1:
         yield series
@@ -88,12 +118,22 @@ def store_enriched(
     orders: DataFrame, path: str | None = None, progress: Progress = log_progress
 ) -> DataFrame:
     """Store enriched orders and report, from the same pass, how many the caches covered."""
+    coverage = Observation()
+    stored = materialize(orders.observe(coverage, *_coverage(orders)), path)
+    progress("orders enriched", coverage.get)
+    return stored
+
+
+def report_coverage(orders: DataFrame, progress: Progress = log_progress) -> DataFrame:
+    """Report as :func:`store_enriched` does, from the few columns it takes, and store nothing."""
+    progress("orders enriched", orders.agg(*_coverage(orders)).first().asDict())
+    return orders
+
+
+def _coverage(orders: DataFrame) -> list[Column]:
     figures = [F.count("*").alias("orders")]
     if "lat" in orders.columns:
         figures.append(F.count("lat").alias("orders_with_coordinates"))
     if "temp_mean_c" in orders.columns:
         figures.append(quotient(100 * F.count("temp_mean_c"), F.count("*")).alias("weather_pct"))
-    coverage = Observation()
-    stored = materialize(orders.observe(coverage, *figures), path)
-    progress("orders enriched", coverage.get)
-    return stored
+    return figures

@@ -1,6 +1,6 @@
 """Sales by product category."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.numbers import as_double, correlation, sum_money
@@ -112,3 +112,59 @@ SELECT year, quarter, {sql.CATEGORY_GROUP} AS category_group, online_shopping_te
 FROM fact
 LEFT JOIN calendar ON date = purchase_date LEFT JOIN weather_kinds USING (weather_category)
 GROUP BY ALL"""
+
+
+def category_shift_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories gain or lose orders under each weather, given city and month.
+
+    If weather did not matter, a pair's orders within one city and month would be hypergeometric.
+    Each region's orders are set against the sums of those means and variances.
+    """
+    stratum = ["region", "customer_city", "purchase_year", "purchase_month"]
+    pair = ["weather_category", "main_category"]
+    orders = read_fact(spark, data_dir, *stratum, *pair).dropna(subset=pair)
+    whole = Window.partitionBy(*stratum)
+    in_weather = F.sum("count").over(Window.partitionBy(*stratum, "weather_category"))
+    # The windows hold one row per pair, and a stratum's few kinds of weather fit in an array.
+    cells = (
+        orders.groupBy(*stratum, *pair)
+        .count()
+        .withColumn("total", F.sum("count").over(whole).cast("double"))
+        .withColumn("kind", F.struct("weather_category", in_weather.alias("in_weather")))
+        .withColumn("kinds", F.sort_array(F.collect_set("kind").over(whole)))
+        .groupBy(*stratum, "main_category", "total", "kinds")
+        .agg(
+            F.sum("count").alias("in_category"),
+            F.map_from_entries(F.collect_list(F.struct("weather_category", "count"))).alias("seen"),
+        )
+        .select("*", F.inline("kinds"))
+    )
+    total, in_weather, in_category = map(F.col, ("total", "in_weather", "in_category"))
+    mean = in_weather / total * in_category
+    spread = F.try_divide((total - in_weather) * (total - in_category), total * (total - 1))
+    return (
+        cells.groupBy("region", *pair)
+        .agg(
+            F.sum(F.zeroifnull(F.try_element_at("seen", "weather_category"))).alias("orders"),
+            F.sum(mean).alias("expected_orders"),
+            F.sqrt(F.sum(mean * F.zeroifnull(spread))).alias("expected_sd"),
+        )
+        .withColumn("lift", F.col("orders") / F.col("expected_orders"))
+    )
+
+
+CATEGORY_SHIFT_BY_WEATHER_SQL = f"""WITH {FACT}, used AS (
+    SELECT region, (customer_city, purchase_year, purchase_month) AS stratum, weather_category,
+        main_category, count(*) OVER (PARTITION BY region, stratum)::DOUBLE AS total
+    FROM fact WHERE weather_category IS NOT NULL AND main_category IS NOT NULL
+), pairs AS (
+    SELECT * FROM (SELECT * EXCLUDE (main_category), count(*) AS n FROM used GROUP BY ALL)
+    NATURAL JOIN (SELECT * EXCLUDE (weather_category), count(*) AS k FROM used GROUP BY ALL)
+    NATURAL LEFT JOIN (SELECT *, count(*) AS seen FROM used GROUP BY ALL)
+)
+SELECT region, weather_category, main_category, sum(coalesce(seen, 0))::BIGINT AS orders,
+    sum(n * k / total) AS expected_orders,
+    sqrt(sum(if(total = 1, 0, n * k * (total - n) * (total - k) / (total * total * (total - 1)))))
+        AS expected_sd,
+    orders / expected_orders AS lift
+FROM pairs GROUP BY ALL"""

@@ -8,7 +8,8 @@ shared checkpoint folder. Running them again on the same path adds nothing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainledger.operators import geocoding, weather
+from rainledger.operators import geocoding, weather, weather_gaps
+from rainledger.operators.nearest_weather import MAX_DISTANCE_KM, attach_nearest_weather
 from rainledger.operators.ordering import with_position
 from rainledger.operators.orders import (
     WEATHER_COLUMNS,
@@ -112,7 +113,9 @@ def _refreshed_store(orders: DataFrame, data_dir: str, cache_path: str | None) -
     tables = ParquetTables(spark, data_dir)
     path = cache_path or scratch_path(spark, "weather")
     store = weather_store(spark, path, inherited=tables.or_empty("daily_weather"))
-    requests = enrich.pending_series(orders, tables.or_empty("city_coordinates"), store)
+    coordinates = tables.or_empty("city_coordinates")
+    dates = read_fact(spark, data_dir, "purchase_date")
+    requests = enrich.pending_series(orders, coordinates, store, dates=dates)
     enrich.store_series(materialize(requests), tables.or_empty("weather_responses"), store)
     return store
 
@@ -138,7 +141,7 @@ def geocoded_orders(spark: SparkSession, data_dir: str, cache_path: str | None =
     orders = materialize(read_fact(spark, data_dir, "order_id", "customer_city", "customer_state"))
     cache = _refreshed_cache(orders, data_dir, cache_path)
     geocoded = attach_coordinates(orders, cache.read())
-    return enrich.store_enriched(geocoded.select(*orders.columns, "lat", "lon"))
+    return enrich.report_coverage(geocoded.select(*orders.columns, "lat", "lon"))
 
 
 GEOCODED_ORDERS_SQL = f"""WITH {_REFRESHED_COORDINATES}
@@ -150,7 +153,7 @@ def refresh_weather_store(
     spark: SparkSession, data_dir: str, cache_path: str | None = None
 ) -> DataFrame:
     """The weather store after merging in the landed series; stored cities always win."""
-    orders = read_fact(spark, data_dir, "customer_city", "customer_state", "purchase_date")
+    orders = read_fact(spark, data_dir, "customer_city", "customer_state")
     return _marking_fetched(_refreshed_store(orders, data_dir, cache_path))
 
 
@@ -168,7 +171,7 @@ def weather_enriched_orders(
     orders = materialize(read_fact(spark, data_dir, *shown, "customer_state"))
     store = _refreshed_store(orders, data_dir, cache_path)
     enriched = attach_weather(orders, store.read())
-    return enrich.store_enriched(enriched.select(*shown, *WEATHER_COLUMNS))
+    return enrich.report_coverage(enriched.select(*shown, *WEATHER_COLUMNS))
 
 
 WEATHER_ENRICHED_ORDERS_SQL = f"""WITH {_REFRESHED_WEATHER}
@@ -177,3 +180,62 @@ SELECT order_id, d.customer_city, purchase_date, temp_max_c, temp_min_c, temp_me
 FROM delivered d
 LEFT JOIN refreshed_weather w ON w.customer_city = d.customer_city AND weather_date = purchase_date
 """
+
+
+def backfill_weather_store(
+    spark: SparkSession, data_dir: str, cache_path: str | None = None
+) -> DataFrame:
+    """The weather store after adding the landed days that its series lack; no other job does so."""
+    tables = ParquetTables(spark, data_dir)
+    path = cache_path or scratch_path(spark, "weather")
+    store = weather_store(spark, path, inherited=tables.or_empty("daily_weather"))
+    orders = read_fact(spark, data_dir, "customer_city", "purchase_date")
+    coverage = weather_gaps.city_coverage(store.read(), orders)
+    requests = weather_gaps.backfill_requests(coverage, tables.or_empty("city_coordinates"))
+    enrich.store_backfill(materialize(requests), tables.or_empty("weather_responses"), store)
+    return store.read().drop("source")
+
+
+BACKFILL_WEATHER_STORE_SQL = f"""WITH {sql.FACT}, {sql.DECODED_DAYS}, requests AS (
+    SELECT customer_city, min(purchase_date) AS start_date, max(purchase_date) AS end_date
+    FROM fact SEMI JOIN weather USING (customer_city)
+    WHERE weather_category IS NULL AND lat + lon IS NOT NULL GROUP BY ALL
+), added AS (
+    SELECT * EXCLUDE (position, source, start_date, end_date)
+    FROM decoded_days JOIN requests USING (customer_city)
+    ANTI JOIN weather USING (customer_city, weather_date)
+    WHERE weather_date BETWEEN start_date AND end_date
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY customer_city, weather_date ORDER BY response_id, position)
+)
+SELECT *, NULL::BIGINT AS response_id FROM weather UNION ALL BY NAME {sql.label_days("added")}"""
+
+
+def nearest_city_weather(
+    spark: SparkSession, data_dir: str, max_distance_km: float = MAX_DISTANCE_KM
+) -> DataFrame:
+    """Each delivered order's weather, borrowed from the nearest city if its own has none."""
+    tables = ParquetTables(spark, data_dir)
+    orders = materialize(read_fact(spark, data_dir, "order_id", "customer_city", "purchase_date"))
+    days = label_weather_days(tables["daily_weather"])
+    return attach_nearest_weather(orders, days, tables["city_coordinates"], max_distance_km).select(
+        "order_id", "weather_city", "distance_km", "temp_mean_c", "rain_mm", "weather_category"
+    )
+
+
+NEAREST_CITY_WEATHER_SQL = f"""WITH {sql.DELIVERED}, {sql.COORDINATES}, {sql.WEATHER}, places AS (
+    SELECT * FROM coordinates WHERE abs(lat) <= 90 AND abs(lon) <= 180
+), neighbours AS (
+    SELECT a.customer_city, b.customer_city AS weather_city,
+        2 * 6371 * asin(sqrt(least(1, sin(radians(b.lat - a.lat) / 2) ** 2 + cos(radians(a.lat))
+            * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))) AS distance_km
+    FROM places a, places b WHERE distance_km <= 100
+    UNION SELECT customer_city, customer_city, 0 FROM weather
+), offers AS (
+    SELECT n.*, weather_date AS purchase_date, temp_mean_c, rain_mm, weather_category
+    FROM neighbours n JOIN weather w ON w.customer_city = weather_city WHERE temp_mean_c IS NOT NULL
+)
+SELECT order_id, weather_city, distance_km, temp_mean_c, rain_mm, weather_category
+FROM delivered LEFT JOIN offers USING (customer_city, purchase_date)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY order_id ORDER BY weather_city != customer_city, distance_km, weather_city)"""
