@@ -134,6 +134,7 @@ def _has_kind(kind: str):
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
+# DuckDB has no CRC-32, so here ``documents`` must come with its ``held_out`` column.
 UNIGRAM_BASELINE_SQL = rf"""
 WITH docs AS (
     SELECT row_number() OVER () AS serial, doc_id, held_out,
@@ -157,11 +158,17 @@ split AS MATERIALIZED (
            regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts),
 lengths AS (SELECT DISTINCT least(len(words), 10) AS n FROM split WHERE is_item AND len(words) > 0),
+words AS (
+    SELECT serial, is_item, id, len(words) AS n_words, generate_subscripts(words, 1) AS start,
+           unnest(words) AS word
+    FROM split),
+ahead AS (
+    SELECT *, list(word) OVER (
+        PARTITION BY serial ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next_words
+    FROM words),
 windows AS (
-    SELECT serial, is_item, id, n, unnest(range(1, len(words) - n + 2)) AS start,
-           unnest([array_to_string(words[i:i + n - 1], ' ')
-                   FOR i IN range(1, len(words) - n + 2)]) AS passage
-    FROM split, lengths WHERE NOT is_item OR n = least(len(words), 10)),
+    SELECT serial, is_item, id, n, start, array_to_string(next_words[1:n], ' ') AS passage
+    FROM ahead, lengths WHERE len(next_words) >= n AND (NOT is_item OR n = least(n_words, 10))),
 hits AS (
     SELECT d.serial, b.id::VARCHAR AS item, unnest(range(d.start, d.start + d.n)) AS place
     FROM windows d JOIN windows b USING (passage) WHERE b.is_item AND NOT d.is_item)
