@@ -38,17 +38,28 @@ def find_contamination(
     """
     windows = stored(_benchmark_windows(benchmark, window_words, gram_words))
     scanned = stored(_scan(docs, windows, gram_words))
+    # A fingerprint tells where a window around it may start. Joining it to the windows themselves
+    # would pair every text that has a stock phrase with every item that has it.
+    key = ["fingerprint", "length"]
+    leads = windows.groupBy(*key).agg(F.collect_set("lead").alias("leads"))
     marks = scanned.select("serial", F.inline("marks"))
-    hits = lookup_join(marks, windows, ["fingerprint", "length"], ["serial"], how="inner")
+    hits = lookup_join(marks, leads, key, spread_by=["serial"], how="inner")
 
     start = F.col("place") - F.col("lead")
     skipped = start - F.col("first")
-    extended = F.when(skipped >= 0, F.slice("words", skipped + 1, "length"))
-    occurrence = F.struct(start.alias("start"), (start + F.col("length")).alias("end"))
+    extended = stored(
+        hits.withColumn("lead", F.explode("leads"))
+        .where((skipped >= 0) & (skipped + F.col("length") <= F.array_size("words")))
+        .select(
+            "serial",
+            F.struct(start.alias("start"), (start + F.col("length")).alias("end")).alias("span"),
+            F.slice("words", skipped + 1, "length").alias("window"),
+        )
+    )
     found = (
-        hits.where(extended == F.col("window"))
+        lookup_join(extended, windows, ["window"], spread_by=["serial"], how="inner")
         .groupBy("serial")
-        .agg(F.collect_set(occurrence).alias("occurrences"), F.collect_set("items").alias("items"))
+        .agg(F.collect_set("span").alias("occurrences"), F.collect_set("items").alias("items"))
         .select(
             "serial",
             _hit_words(F.col("occurrences")).alias("hit"),
@@ -129,7 +140,8 @@ def _scan(docs: DataFrame, windows: DataFrame, gram_words: int) -> DataFrame:
             lasts = np.append(firsts, len(places))[1:] - 1
             known = bloom.may_contain(cells.value, least[firsts])
             first, last = firsts[known], lasts[known]
-            found.append((least[first], length, places[first], starts[first], starts[last] + length))
+            ends = starts[last] + length
+            found.append((least[first], length, places[first], starts[first], ends))
         return batches.struct_of(n_words=words.counts, marks=_marks_per_text(words, found))
 
     scanned = batches.map_chunks(F.col("text"), lambda: scan, f"n_words long, marks {_MARKS}")
