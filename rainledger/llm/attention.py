@@ -159,7 +159,8 @@ def _exp(scores: np.ndarray) -> np.ndarray:
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over the last axis. On short rows a product is several times faster than ``sum``."""
     length = values.shape[-1]
-    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*values.shape[:-1], 1)
+    sums = values.reshape(-1, length) @ np.ones(length, values.dtype)
+    return sums.reshape(*values.shape[:-1], 1)
 
 
 def _column_sums(values: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ which only the later turns have spans. Either way every turn has a span exactly
 
 import hashlib
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from itertools import count, groupby, islice
 from operator import itemgetter
@@ -88,7 +89,8 @@ def locate_turns(
             example = {"turns": [], "rewritten": True}
         example["text"] = current
         text_end = max(len(current) - footer, text_start)
-        example["turns"].append((role, start, len(current), text_start, text_end, role in loss_roles))
+        span = role, start, len(current), text_start, text_end, role in loss_roles
+        example["turns"].append(span)
     yield example
 
 
@@ -103,19 +105,18 @@ def read_back(examples: DataFrame) -> DataFrame:
     def digest(rows: Iterator[dict]) -> Iterator[dict]:
         for conv_id, group in groupby(rows, itemgetter("conv_id")):
             of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-            totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
+            totals, rewritten = Counter(), False
             for example in group:
                 text, turns = example["text"], chat_template.parse(example["text"])
-                masked = (text[t["text_start"] : t["text_end"]] for t in example["turns"] if t["in_loss"])
+                spans = (span for span in example["turns"] if span["in_loss"])
+                masked = (text[span["text_start"] : span["text_end"]] for span in spans)
                 loss = "".join(map(chat_template.unescape, masked))
                 of_turns.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
                 of_loss.update(loss.encode())
-                totals["n_turns"] += len(turns)
-                totals["loss_chars"] += len(loss)
-                totals["formatted_chars"] += len(text)
-                totals["rewrites_history"] |= example["rewritten"]
+                totals.update(n_turns=len(turns), loss_chars=len(loss), formatted_chars=len(text))
+                rewritten |= example["rewritten"]
             digests = {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
-            yield {"conv_id": conv_id, **totals, **digests}
+            yield {"conv_id": conv_id, **totals, **digests, "rewrites_history": rewritten}
 
     ordered = examples.repartition("conv_id").sortWithinPartitions(
         "conv_id", F.asc_nulls_last("part"), "example"

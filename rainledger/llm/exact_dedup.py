@@ -65,17 +65,18 @@ class ExactDeduplicator:
         schema = self._spark.read.parquet(self._source).select("doc_id", "text").schema
         # As a pattern, the source may be a single file as well as a folder.
         files = self._spark.readStream.schema(schema).parquet(f"{parent or '.'}/{{{name}}}")
+        lacks_id, locator = F.col("doc_id").isNull().alias("lacks_id"), _locator(files)
         arrivals = files.select(
             self._digest(normalised(text_or_empty())).alias("digest"),
-            F.struct(
-                F.col("doc_id").isNull().alias("lacks_id"), "doc_id", _locator(files).alias("locator")
-            ).alias("document"),
+            F.struct(lacks_id, "doc_id", locator.alias("locator")).alias("document"),
         )
         self._schema = arrivals.schema
         self._run(arrivals.writeStream.format("parquet").option("path", self._arrivals), "reading")
 
         noted = self._spark.readStream.schema(self._schema).parquet(self._arrivals)
-        self._run(_groups(noted, "digest").writeStream.outputMode("update").format("noop"), "groups")
+        # The result is the state itself, which :meth:`decisions` reads.
+        updates = _groups(noted, "digest").writeStream.outputMode("update")
+        self._run(updates.format("noop"), "groups")
         return self
 
     def decisions(self) -> DataFrame:
@@ -91,7 +92,7 @@ class ExactDeduplicator:
         def by_digest(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
             return lookup_join(rows, lookup, ["digest"], spread_by=["document"], how=how, hot=hot)
 
-        members = stored(by_digest(arrivals, groups).withColumn("locator", F.col("document.locator")))
+        members = stored(by_digest(arrivals, groups).select("*", "document.locator"))
         hits = members.where(F.col("group_size") > 1)
         fetched = self._fetch(hits, "locator", ["text"])
         contents = fetched.select("locator", normalised(text_or_empty()).alias("content"))

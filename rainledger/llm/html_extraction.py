@@ -34,7 +34,9 @@ TEMPLATE_SHARE, TEMPLATE_MIN_PAGES = 0.5, 5
 OWN_TEXT_SHARE = 0.25
 
 
-def extract_main_text(pages: DataFrame, min_run: int = 8, shard_bytes: int = 4 * 2**20) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, min_run: int = 8, shard_bytes: int = 4 * 2**20
+) -> DataFrame:
     """For each row: ``page_id``, ``url`` and the ``text`` of ``html``, one block per line.
 
     ``repeated_chars`` and ``marked_chars`` count what repetition and markup removed. A run needs

@@ -88,8 +88,8 @@ def with_language(docs: DataFrame, model: LanguageModel, column: str = "language
         return batches.struct_of(lang_pred=best, score=1 / odds.sum(axis=1))
 
     predicted = batches.map_chunks(F.col("text"), lambda: predict, "lang_pred string, score double")
-    has_letter = F.col("text").rlike(r"\p{L}")
-    return use_all_cores(docs).withColumn(column, F.when(has_letter, predicted).otherwise(undetermined))
+    language = F.when(F.col("text").rlike(r"\p{L}"), predicted).otherwise(undetermined)
+    return use_all_cores(docs).withColumn(column, language)
 
 
 def filter_by_language(

@@ -62,7 +62,8 @@ class AttentionModel:
         totals = np.zeros(len(packed_ids))
         for rows, targets, counted, texts in self.windows(packed_ids):
             of_class = attention.log_probabilities(self.parameters, rows, self.class_of[targets])
-            np.add.at(totals, texts, np.einsum("wt,wt->w", of_class + self.log_share[targets], counted))
+            of_token = of_class + self.log_share[targets]
+            np.add.at(totals, texts, np.einsum("wt,wt->w", of_token, counted))
         return pa.array(totals / math.log(10))
 
     def windows(self, packed_ids: pa.Array, shuffled: bool = False) -> Iterator[Windows]:

@@ -35,7 +35,8 @@ class Mix:
     def usage(self) -> DataFrame:
         """For each input row, the words ``taken`` with repeats counted, and its positions."""
         uses = self.order.groupBy("serial").agg(
-            F.sum("size").alias("taken"), F.sort_array(F.collect_list("position")).alias("positions")
+            F.sum("size").alias("taken"),
+            F.sort_array(F.collect_list("position")).alias("positions"),
         )
         return self.documents.join(uses, "serial", "left").select(
             "row_key.doc_id",

@@ -86,7 +86,8 @@ LIKELY = (
     ),
     Recogniser(
         "pan",
-        r"\b(?:[2-6][0-9]{15}|[2-6][0-9]{3}(?:[ -][0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})\b",
+        r"\b(?:[2-6][0-9]{15}|[2-6][0-9]{3}(?:[ -][0-9]{4}){3}"
+        r"|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})\b",
         _is_card(15),
         55,
         _CARD_WORDS,
@@ -134,7 +135,8 @@ def with_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
     scored = F.transform(batches.map_chunks(text_or_empty(), lambda: propose, _PROPOSALS), _scored)
     accepted = F.filter(scored, lambda span: span["score"] >= min_score)
-    return use_all_cores(docs).withColumn("pii", accepted).withColumn("pii", F.filter("pii", is_new))
+    found = use_all_cores(docs).withColumn("pii", accepted)
+    return found.withColumn("pii", F.filter("pii", is_new))
 
 
 def redact(found: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ The tables are ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, u
 ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality, toxic).
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,8 @@ def language_model_scores(spark: SparkSession, data_dir: str, vocabulary: str |
     docs = ParquetTables(spark, data_dir)["documents"].select("doc_id", "text")
     held_out, pieces = is_held_out(SCORING_FOLDS), load_pieces(vocabulary)
     baseline = stored(unigram_scores(docs, docs.where(~held_out), ["doc_id", row_key()]))
-    encoded = stored(lm_scoring.with_token_ids(docs, pieces).select("doc_id", row_key(), "token_ids"))
+    encoded = lm_scoring.with_token_ids(docs, pieces)
+    encoded = stored(encoded.select("doc_id", row_key(), "token_ids"))
     model = lm_scoring.train(encoded.where(~held_out), len(pieces))
     scores = lm_scoring.with_scores(encoded, model).select("row_key", "score", "n_subwords")
     return baseline.join(scores.dropDuplicates(["row_key"]), "row_key").select(
@@ -132,7 +135,7 @@ def _has_kind(kind: str):
     return lambda span: span["kind"] == kind
 
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 # DuckDB has no CRC-32, so here ``documents`` must come with its ``held_out`` column.
 UNIGRAM_BASELINE_SQL = rf"""

@@ -51,7 +51,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
         rows.groupBy("fingerprint").agg(F.min("row_key").alias("first"), F.count("*").alias("rows"))
     )
     components = connected_components(near_links(distinct, max_distance))
-    linked = stored(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
+    linked = stored(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
     firsts = linked.groupBy("component").agg(F.min("first").alias("keeper"))
     keepers = lookup_join(linked, firsts, ["component"], spread_by=["fingerprint"])
 
@@ -119,10 +119,11 @@ def near_links(distinct: DataFrame, max_distance: int) -> DataFrame:
                     links = links[:, :0]
         yield pa.record_batch(list(links), ["a", "b"])
 
+    bucket = ball.home_bucket().bitwiseXOR(F.col("step")).alias("bucket")
     return (
         use_all_cores(distinct.select("fingerprint"))
         .select("fingerprint", F.posexplode(F.lit(ball.bucket_steps)).alias("route", "step"))
-        .select(ball.home_bucket().bitwiseXOR(F.col("step")).alias("bucket"), "fingerprint", "route")
+        .select(bucket, "fingerprint", "route")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(collide, "a long, b long")

@@ -37,7 +37,8 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, min_run: int) -> np.nda
 
     page_count = pages.max(initial=0) + 1
     visits = np.sort(ranks[suffixes] * page_count + pages[suffixes])
-    per_interval = np.bincount(visits[batches.run_starts(visits)] // page_count, minlength=len(ranks))
+    first_visits = visits[batches.run_starts(visits)]
+    per_interval = np.bincount(first_visits // page_count, minlength=len(ranks))
     starting_here = np.where(within_page, per_interval[ranks], 1)
     covering = starting_here.copy()
     for back in range(1, min_run):

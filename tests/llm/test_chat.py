@@ -51,7 +51,8 @@ def test_a_template_that_rewrites_history_starts_a_new_example():
 
     examples = list(locate_turns(DIALOGUE, forgetful, ["assistant"]))
     assert [example["rewritten"] for example in examples] == [False, True]
-    assert [example["text"] for example in examples] == [forgetful(DIALOGUE[:2]), forgetful(DIALOGUE)]
+    texts = [example["text"] for example in examples]
+    assert texts == [forgetful(DIALOGUE[:2]), forgetful(DIALOGUE)]
     assert masked_texts(examples) == ["[hm] a", "[so] b"]
 
 
@@ -69,7 +70,9 @@ def test_odd_rows_and_huge_conversations_are_read_back_whole(spark):
         3: [(0, "assistant", "again")] * 200,
         None: [(0, "assistant", "\\é" * 100_000)],
     }
-    rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in reversed(turns)]
+    rows = [
+        (conv_id, *turn) for conv_id, turns in conversations.items() for turn in reversed(turns)
+    ]
     examples = format_conversations(documents(spark, rows, TURNS))
     assert max(rows_of(examples.selectExpr("size(turns)"))) == (64,)
 

@@ -28,7 +28,9 @@ def test_the_state_outlives_a_restart_and_a_late_smaller_id_takes_over(spark, tm
     pq.write_table(arrow_table(DOCUMENTS, [(5, "a b"), (6, "c")]), source / "1.parquet")
     assert decided(ExactDeduplicator(spark, source, state)) == [(5, 5, 1, True), (6, 6, 1, True)]
 
-    pq.write_table(arrow_table(DOCUMENTS, [(1, "a\n b"), (7, "c"), (8, "c ")]), source / "2.parquet")
+    pq.write_table(
+        arrow_table(DOCUMENTS, [(1, "a\n b"), (7, "c"), (8, "c ")]), source / "2.parquet"
+    )
     assert decided(ExactDeduplicator(spark, source, state)) == [
         (1, 1, 2, True),
         (5, 1, 2, False),

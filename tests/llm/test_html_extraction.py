@@ -27,11 +27,13 @@ def test_the_suffix_array_finds_every_run_that_pages_share(pages, length):
             holders[tuple(page[start : start + length])].add(number)
     for page in pages:
         for place in range(len(page)):
-            runs = (page[start : start + length] for start in range(max(place - length + 1, 0), place + 1))
+            starts = range(max(place - length + 1, 0), place + 1)
+            runs = (page[start : start + length] for start in starts)
             expected.append(max(1, *(len(holders[tuple(run)]) for run in runs)))
 
     stream = sum(pages, [])
-    tokens, owners = np.array(stream, int), np.array([n for n, p in enumerate(pages) for _ in p], int)
+    tokens = np.array(stream, int)
+    owners = np.array([n for n, p in enumerate(pages) for _ in p], int)
     assert list(pages_sharing(tokens, owners, length)) == expected
     heads = [stream[start : start + length] for start in sort_suffixes(tokens, length)[0]]
     assert heads == sorted(heads)
@@ -44,8 +46,8 @@ def test_the_suffix_array_finds_every_run_that_pages_share(pages, length):
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- c -->a', ["a"]),
         ('<p class="ad">buy<p>a<ul><li id="menu">m<li>b</ul><div hidden>h</div>', ["a", "b"]),
         ('<header>h</header><div class="has-sidebar">a <span class="share">s</span></div>', ["a"]),
-        ('<div><a href="/">Home</a> | <a href="/b">Shop</a></div>see <a>this</a> page', ["see this page"]),
-        ('<article><header>t</header>a<div id="comments"><article>c</article></div>b', ["t", "a", "b"]),
+        ('<div><a>Home</a> | <a>Shop</a></div>see <a>this</a> page', ["see this page"]),
+        ('<article><header>t</header>a<div id="comments"><article>c</article></div>b', [*"tab"]),
         ("</div></p><![bad]>a < b" + "<div>" * 20_000, ["a < b"]),
     ],
     ids=range(7),
@@ -64,7 +66,9 @@ def test_repetition_alone_removes_an_unmarked_template(spark, as_if_large, shard
         host = "large" if n < 118 else "small"
         blocks = ["Home", prose(host, 12), paragraphs[0], prose(f"{host} advert {n // 60}", 12)]
         blocks += [*paragraphs[1:], f"{prose(host + 'foot', 15)} {n}"]
-        rows.append((n, f"https://www.{host}.example/{n}", "".join(f"<div>{b}</div>" for b in blocks)))
+        rows.append(
+            (n, f"https://www.{host}.example/{n}", "".join(f"<div>{b}</div>" for b in blocks))
+        )
     extracted = extract_main_text(documents(spark, rows, PAGES), shard_bytes=shard_bytes)
     assert sorted(rows_of(extracted.select("page_id", "text", "marked_chars"))) == [
         (n, "\n".join(paragraphs), 0) for n, paragraphs in articles.items()
@@ -74,10 +78,8 @@ def test_repetition_alone_removes_an_unmarked_template(spark, as_if_large, shard
 def test_within_articles_only_site_wide_text_goes(spark):
     notice, quotation = prose("notice", 20), prose("quotation", 60)
     articles = [[prose(n, 30), *[quotation] * (n < 3)] for n in range(10)]
-    rows = [
-        (n, "http://a.example", f"<article><p>{'<p>'.join(texts)}<p>{notice}</article>{prose(-n - 99, 9)}")
-        for n, texts in enumerate(articles)
-    ]
+    bodies = (f"<article><p>{'<p>'.join(texts)}<p>{notice}</article>" for texts in articles)
+    rows = [(n, "http://a.example", body + prose(n + 99, 9)) for n, body in enumerate(bodies)]
     extracted = sorted(rows_of(extract_main_text(documents(spark, rows, PAGES))))
     assert [row[2] for row in extracted] == list(map("\n".join, articles))
 

@@ -37,7 +37,9 @@ def test_the_lattice_sums_all_segmentations():
 
 def test_a_very_long_word_does_not_underflow():
     lattice = Lattice([b"a" * 20_000], build_trie(PIECES[:3]))
-    assert lattice.log_likelihoods(np.log([[0.1]] * 3)).item() == pytest.approx(20_001 * math.log(0.1))
+    assert lattice.log_likelihoods(np.log([[0.1]] * 3)).item() == pytest.approx(
+        20_001 * math.log(0.1)
+    )
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
@@ -49,7 +51,9 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 @pytest.fixture(scope="module")
 def model(spark, pieces):
     alphabets = {"xx": "abcdefghij", "yy": "qrstuvwxyé", None: "klmnop"}
-    rows = [(n, prose(n, 40, letters), lang) for lang, letters in alphabets.items() for n in range(40)]
+    rows = [
+        (n, prose(n, 40, letters), lang) for lang, letters in alphabets.items() for n in range(40)
+    ]
     return language_id.fit(documents(spark, rows), pieces, documents_per_language=20, iterations=2)
 
 
@@ -65,7 +69,8 @@ def test_texts_without_letters_are_undetermined(spark, model):
 def test_the_filter_returns_the_wanted_rows_unchanged(spark, model):
     docs = documents(spark, [(1, prose(99, 9)), (2, prose(99, 9, "qrstuv")), (3, "42"), (4, None)])
     assert bag_of(language_id.filter_by_language(docs, model)) == bag_of(docs.where("doc_id < 3"))
-    assert bag_of(language_id.filter_by_language(docs, model, ["yy"])) == bag_of(docs.where("doc_id = 2"))
+    chosen = language_id.filter_by_language(docs, model, ["yy"])
+    assert bag_of(chosen) == bag_of(docs.where("doc_id = 2"))
 
 
 def test_without_labels_every_text_is_undetermined(spark, pieces):

@@ -26,7 +26,9 @@ def model():
     shape, normal = Shape(context=6, stride=4, width=5), np.random.default_rng(1).normal
     start = attention.initial_parameters(shape, 9, np.full(4, 0.25))
     parameters = {name: normal(0, 0.7, values.shape) for name, values in start.items()}
-    return AttentionModel(shape, parameters, np.arange(1, 9), np.arange(8) // 2, np.log([0.3, 0.7] * 4))
+    return AttentionModel(
+        shape, parameters, np.arange(1, 9), np.arange(8) // 2, np.log([0.3, 0.7] * 4)
+    )
 
 
 def packed(*texts):
@@ -36,7 +38,9 @@ def packed(*texts):
 def next_token_chances(model, history):
     weights = model.parameters
     inputs = weights["embedding"][model.row_of[history]]
-    scores = inputs @ (inputs[-1] @ weights["query"]) + weights["distance_bias"][: len(history)][::-1]
+    scores = inputs @ (inputs[-1] @ weights["query"]) + weights["distance_bias"][: len(history)][
+        ::-1
+    ]
     mixed = np.exp(scores) @ inputs / np.exp(scores).sum()
     hidden = np.tanh(inputs[-1] + mixed @ weights["value"])
     odds = np.exp(hidden @ weights["output"] + weights["output_bias"])
@@ -63,7 +67,9 @@ def test_gradients_equal_finite_differences(model):
     slopes = attention.gradients(model.parameters, rows, model.class_of[targets], counted)
 
     def loss(name, change):
-        moved = replace(model, parameters={**model.parameters, name: model.parameters[name] + change})
+        moved = replace(
+            model, parameters={**model.parameters, name: model.parameters[name] + change}
+        )
         return -sum(moved.log10_probabilities(texts).to_pylist()) * math.log(10)
 
     assert list(slopes) == list(model.parameters)

@@ -22,8 +22,12 @@ def reshared_targets(sizes: dict) -> dict:
     capped = {}
     while True:
         left = 1.5 * sum(sizes.values()) - sum(capped.values())
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
-        over = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        shares = {
+            source: left * weight / sum(weights.values()) for source, weight in weights.items()
+        }
+        over = {
+            source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]
+        }
         if not over:
             return capped | shares
         capped |= over
@@ -44,12 +48,16 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, request,
     assert all(row.taken in (0, row.size, 2 * row.size) for row in result)
     for source, target in reshared_targets(sizes).items():
         own = [row for row in result if row.source == source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        assert all(
+            (row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own
+        )
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
 
 
 def test_the_order_follows_each_schedule_through_time(spark):
-    docs = documents(spark, [(n, "five words in this text", None, "abcd"[n % 4]) for n in range(1200)])
+    docs = documents(
+        spark, [(n, "five words in this text", None, "abcd"[n % 4]) for n in range(1200)]
+    )
     plan = schedules(spark, a=[0, 2], b=[2, 0], c=[0, 0, 4])
     order = mix_sources(docs, plan, budget=0.75).order.select("position", "time", "source")
     positions, times, sources = zip(*sorted(rows_of(order)))

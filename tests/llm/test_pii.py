@@ -32,8 +32,8 @@ RULES = {
 
 def plain_report(doc_id, text):
     spans = [
-        [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if is_valid(m[0])]
-        for kind, (pattern, is_valid) in RULES.items()
+        [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if holds(m[0])]
+        for kind, (pattern, holds) in RULES.items()
     ]
     return doc_id, *map(len, spans), hashlib.sha256(",".join(sum(spans, [])).encode()).hexdigest()
 
@@ -47,7 +47,9 @@ def found_in(spark, *texts):
 
 
 def test_certain_spans_equal_plain_matching(spark, tmp_path, sample_dir):
-    parts = ["a@b.co", "@", "x.y", ".", "-", " ", " ", "\n", "🙂", "+", "(", "1", "25", "0007", "300"]
+    parts = [
+        "a@b.co", "@", "x.y", ".", "-", " ", " ", "\n", "🙂", "+", "(", "1", "25", "0007", "300"
+    ]
     parts += ["1.2.3.4", "4111111111111111", "4111 1111-1111 1111", "+49 30 1234567", " order "]
     chance = random.Random(0)
     rows = [(n, "".join(chance.choices(parts, k=25))) for n in range(1500)] + ODD_DOCUMENTS
@@ -57,7 +59,8 @@ def test_certain_spans_equal_plain_matching(spark, tmp_path, sample_dir):
 
 
 def test_checksums_confirm_proposals(spark):
-    valid = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "529.982.247-25", "3782 822463 10005"]
+    valid = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"]
+    valid += ["529.982.247-25", "3782 822463 10005"]
     mistyped = [value[:-1] + "7" for value in valid] + ["111.111.111-11"]
     kinds = [[span[0] for span in spans] for spans in found_in(spark, *valid, *mistyped)]
     assert kinds == [["iban"], ["iban"], ["cpf"], ["pan"], [], [], [], [], []]

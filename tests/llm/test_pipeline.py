@@ -20,7 +20,9 @@ def test_each_stage_drops_just_its_own_planted_cases(spark, tmp_path):
         "decontamination": [(45, f"{prose('leak', 40)} {item.upper()}")],
     }
     rows = clean + sum(planted.values(), [])
-    data_dir = write_corpus(tmp_path, documents=(DOCUMENTS, rows), benchmark=(BENCHMARK, [(1, item)]))
+    data_dir = write_corpus(
+        tmp_path, documents=(DOCUMENTS, rows), benchmark=(BENCHMARK, [(1, item)])
+    )
 
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     *filters, (_, mix) = corpus_pipeline.STAGES

@@ -33,7 +33,9 @@ def groups_of(nodes, edges) -> dict:
 
 def near_groups(values, distance):
     pairs = combinations(set(values), 2)
-    return groups_of(values, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    return groups_of(
+        values, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
+    )
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus"])
@@ -44,7 +46,9 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, request, folder):
     groups = near_groups([value for _, value in prints], 3)
 
     def least_id(value):
-        return min((n for n, other in prints if other in groups[value] and n is not None), default=None)
+        return min(
+            (n for n, other in prints if other in groups[value] and n is not None), default=None
+        )
 
     expected = Counter((n, f"{value:016x}", least_id(value)) for n, value in prints)
     assert bag_of(queries.near_duplicates(spark, data_dir).drop("kept")) == expected
@@ -66,8 +70,11 @@ def test_balls_meet_exactly_within_the_distance(spark, monkeypatch, configure, d
 
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(n, n + 1) for n in range(25)] + [(100, n) for n in range(101, 160)] + [(201, 200)] * 2
-    labels = dict(rows_of(connected_components(frame(spark, {"a": "bigint", "b": "bigint"}, edges))))
-    assert groups_of(labels, labels.items()) == groups_of({n for edge in edges for n in edge}, edges)
+    labels = dict(
+        rows_of(connected_components(frame(spark, {"a": "bigint", "b": "bigint"}, edges)))
+    )
+    nodes = {node for edge in edges for node in edge}
+    assert groups_of(labels, labels.items()) == groups_of(nodes, edges)
     assert len(set(labels.values())) == 3
 
 
@@ -76,4 +83,6 @@ def test_one_row_of_each_group_stays(spark, as_if_large):
     docs = documents(spark, ODD_DOCUMENTS + near_copies)
     kept = bag_of(simhash.drop_near_duplicates(docs))
     assert kept <= bag_of(docs)
-    assert Counter(row[0] for row in kept.elements()) == Counter([1, 4, 5, 7, 8, 9, 10, 10, None, -3, 100])
+    assert Counter(row[0] for row in kept.elements()) == Counter(
+        [1, 4, 5, 7, 8, 9, 10, 10, None, -3, 100]
+    )
