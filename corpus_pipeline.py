@@ -5,6 +5,8 @@ input tables. All but the last return rows of ``documents`` unchanged. Null and
 go in the first stage and repeated rows in the second; an empty table passes through them all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.llm.decontamination import drop_contaminated
@@ -13,6 +15,7 @@ from rainledger.llm.language_id import filter_by_language
 from rainledger.llm.queries import fit_languages, mix_by_curriculum
 from rainledger.llm.rows import stored
 from rainledger.llm.simhash import drop_near_duplicates
+from rainledger.session import build_session
 from rainledger.sources.tables import ParquetTables
 
 
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = stored(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the training order")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
