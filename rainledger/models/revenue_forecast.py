@@ -30,7 +30,10 @@ CANDIDATES = [order for order in product((0, 1), repeat=6) if order[1] or order[
 
 
 def daily_revenue(
-    fact: DataFrame, key: str = "region", first_day: date | None = None, last_day: date | None = None
+    fact: DataFrame,
+    key: str = "region",
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Per key, the ``revenue`` of every ``day`` from the first sale to the last, 0 without sales.
 

@@ -113,7 +113,7 @@ def _rollups(tables: Tables, needed: set[str]) -> Iterable[DataFrame]:
 def load_fact(tables: Tables, columns: Iterable[str] = FACT_SCHEMA) -> DataFrame:
     """As :func:`build_fact`, but without any join if ``tables`` are an export.
 
-    An export has a fact and no orders. A fact that lies beside sources may be stale, and is ignored.
+    An export has a fact and no orders. A fact beside sources may be stale, and is ignored.
     """
     if "shop_orders" in tables or "fact_orders" not in tables:
         return build_fact(tables, columns)

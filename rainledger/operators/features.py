@@ -10,7 +10,7 @@ from rainledger.functions import climate, commerce, dates, places
 
 
 class Feature(NamedTuple):
-    """A function of columns, which may be features themselves. Optional ones are passed if present."""
+    """A function of columns, which may be features too. Optional ones are passed if present."""
 
     derive: Callable[..., Column]
     inputs: tuple[str, ...]

@@ -50,14 +50,15 @@ def storable_days(series: DataFrame) -> DataFrame:
 
 
 def absent_days(daily_calls: DataFrame, requests: DataFrame, stored: DataFrame) -> DataFrame:
-    """The labelled days within the requested ranges that are not stored, each by its first answer."""
+    """The requested days that are not stored, labelled, each from its first answer."""
     key = ["customer_city", "weather_date"]
     days = unpack_days(daily_calls)
     answer = F.struct(*days.drop(*key, "position").columns)
     firsts = days.groupBy(*key).agg(
         F.min_by(answer, F.struct("response_id", "position")).alias("answer")
     )
-    wanted = firsts.join(requests, "customer_city").where("weather_date between start_date and end_date")
+    in_range = "weather_date between start_date and end_date"
+    wanted = firsts.join(requests, "customer_city").where(in_range)
     return label_weather_days(wanted.join(stored, key, "left_anti").select(*key, "answer.*"))
 
 

@@ -67,13 +67,7 @@ def store_series(
     A city's series is stored whole or not at all. With several ``commits`` the cities are
     stored in that many equal parts, so a run that is stopped keeps the parts it finished.
     """
-    calls = lookup_join(
-        successful_calls(responses, "daily"),
-        requests.select("customer_city"),
-        ["customer_city"],
-        copies_apart("response_id"),
-        how="left_semi",
-    )
+    calls = _answering(requests, responses)
     days = 0
     with scratch_folder(responses.sparkSession, "series") as scratch:
         for number, part in enumerate(_in_parts(weather.first_series(calls), commits, scratch), 1):
@@ -84,23 +78,29 @@ def store_series(
 def store_backfill(
     requests: DataFrame, responses: DataFrame, store: KeyedTable, progress: Progress = log_progress
 ) -> None:
-    """Extend stored series by the days they lack within each request's ``start_date`` to ``end_date``.
+    """Extend stored series by the days they lack within each request's range.
 
     A day comes whole from the lowest response that holds it. No stored day is revised.
     """
-    calls = lookup_join(
+    calls = _answering(requests, responses)
+    with scratch_folder(responses.sparkSession, "backfill") as scratch:
+        absent = weather.absent_days(calls, requests, store.read())
+        added = materialize(absent, (scratch / "days").path)
+        # The store replaces a city as a whole, so its earlier days are written along.
+        earlier = store.written().join(added.select("customer_city").distinct(), "customer_city")
+        store.upsert(earlier.unionByName(added))
+        progress("weather backfilled", {"new_days": added.count()})
+
+
+def _answering(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The successful daily calls for the requested cities."""
+    return lookup_join(
         successful_calls(responses, "daily"),
         requests.select("customer_city"),
         ["customer_city"],
         copies_apart("response_id"),
         how="left_semi",
     )
-    with scratch_folder(responses.sparkSession, "backfill") as scratch:
-        added = materialize(weather.absent_days(calls, requests, store.read()), (scratch / "days").path)
-        # The store replaces a city as a whole, so its earlier days are written along.
-        earlier = store.written().join(added.select("customer_city").distinct(), "customer_city")
-        store.upsert(earlier.unionByName(added))
-        progress("weather backfilled", {"new_days": added.count()})
 
 
 def _in_parts(series: DataFrame, parts: int, scratch: Folder) -> Iterator[DataFrame]:

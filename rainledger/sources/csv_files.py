@@ -86,6 +86,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         return F.when(line.rlike(_WHOLE_RECORD), _WHOLE).otherwise(ends_open)
 
     text, has_quote = F.col("text"), F.col("text").contains('"')
+    in_quotes = F.concat(F.lit('"'), text)
     last = F.array_size("parts") - F.when(F.col("crlf"), 2).otherwise(1)
     return (
         spark.read.text(path, lineSep="\n")
@@ -105,7 +106,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
             _width(text),
             F.expr(r"if(part < last, '\r', if(crlf, '\r\n', '\n'))").alias("ending"),
             F.when(has_quote, outcome(text)).otherwise(_WHOLE).alias("alone"),
-            F.when(has_quote, outcome(F.concat(F.lit('"'), text))).otherwise(_OPEN).alias("continued"),
+            F.when(has_quote, outcome(in_quotes)).otherwise(_OPEN).alias("continued"),
         )
     )
 
@@ -156,9 +157,9 @@ def _spanned_lines(lines: DataFrame) -> DataFrame:
         )
     )
     certain = spans.where("not may_be_taken").withColumn("first_line", F.col("opener"))
-    return certain.unionByName(_settled(spans), allowMissingColumns=True).select(
-        "file_name", "first_line", F.explode(F.sequence("first_line", "last_line")).alias("line_number")
-    )
+    records = certain.unionByName(_settled(spans), allowMissingColumns=True)
+    each_line = F.explode(F.sequence("first_line", "last_line"))
+    return records.select("file_name", "first_line", each_line.alias("line_number"))
 
 
 def _settled(spans: DataFrame) -> DataFrame:
@@ -166,7 +167,7 @@ def _settled(spans: DataFrame) -> DataFrame:
 
     In a chain of such spans every second one is a record, until one has another line to open it.
     """
-    ends = spans.select("file_name", F.col("last_line").alias("opener"), F.lit(True).alias("chained"))
+    ends = spans.selectExpr("file_name", "last_line as opener", "true as chained")
     in_file = Window.partitionBy("file_name").orderBy("last_line")
     is_record = F.col("chained").isNull() | F.col("next_opener").isNotNull()
     follows_another = F.lag("last_line").over(in_file).eqNullSafe(F.col("opener"))
@@ -191,7 +192,7 @@ def _stitched(lines: DataFrame, spanned: DataFrame) -> DataFrame:
         marked.where(F.col("first_line").isNotNull())
         .groupBy("file_name", F.col("first_line").alias("line_number"), "names")
         .agg(F.sort_array(F.collect_list(F.struct("line_number", raw)))["raw"].alias("raws"))
-        .select(*_LINE, "names", F.array_join("raws", "").alias("text"), F.lit(_WHOLE).alias("alone"))
-        .select("*", _width(F.col("text")))
+        .select(*_LINE, "names", F.array_join("raws", "").alias("text"))
+        .select("*", F.lit(_WHOLE).alias("alone"), _width(F.col("text")))
     )
     return marked.where(F.col("first_line").isNull()).select(*joined.columns).union(joined)

@@ -57,9 +57,9 @@ class CsvTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            scratch = self._scratch and self._scratch / name
+            path, scratch = self._location(name).path, self._scratch and self._scratch / name
             self._opened[name] = read_csv_source(
-                self._spark, self._location(name).path, SOURCES[name], self._missing_markers, scratch
+                self._spark, path, SOURCES[name], self._missing_markers, scratch
             )
         return self._opened[name].rows
 

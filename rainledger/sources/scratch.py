@@ -61,7 +61,7 @@ def materialize(table: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def in_buckets(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`materialize` in one bucket per shuffle partition: joins on ``keys`` leave it in place."""
+    """:func:`materialize` in a bucket per shuffle partition: no join on ``keys`` moves it."""
     spark, name = table.sparkSession, _unique_name("buckets").replace("-", "_")
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
     buckets = min(int(spark.conf.get(limit)) for limit in limits)

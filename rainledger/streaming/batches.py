@@ -61,7 +61,8 @@ class Batch:
         """At least those written rows of a keyed table whose keys occur in ``rows``."""
         key_hash = F.xxhash64(*table.keys)
         cell = F.pmod(F.shiftright(key_hash, 6), F.lit(KEY_FILTER_CELLS))
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+        place = key_hash.bitwiseAND(63).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
         def narrow(versions: DataFrame) -> DataFrame:
             if fits_broadcast(versions):

@@ -49,11 +49,15 @@ def records_in(text: str) -> list[tuple[int, bool, str]]:
 
 @pytest.mark.parametrize("split_size", ["257", "128m"])
 def test_records_equal_those_of_a_sequential_reader(spark, tmp_path, configure, split_size):
-    configure({"spark.sql.files.maxPartitionBytes": split_size, "spark.sql.files.openCostInBytes": "1"})
+    configure(
+        {"spark.sql.files.maxPartitionBytes": split_size, "spark.sql.files.openCostInBytes": "1"}
+    )
     chance, expected = random.Random(0), Counter()
     for number in range(8):
         parts = ['"', '""', '"\n', ",", ',"', "a", "é", "\n", "\r", "\r\n"]
-        text = "a,b,c\r\n" + "".join(chance.choices(parts, [chance.random() ** 2 for _ in parts], k=900))
+        text = "a,b,c\r\n" + "".join(
+            chance.choices(parts, [chance.random() ** 2 for _ in parts], k=900)
+        )
         (tmp_path / f"{number}").write_text(text, "utf-8-sig", newline="")
         expected.update((str(number), *record) for record in records_in(text))
     records = read_csv_files(spark, str(tmp_path)).records

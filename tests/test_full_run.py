@@ -167,7 +167,9 @@ def test_a_second_write_to_one_folder_supersedes_the_first(
     spark, awkward_dir, empty_dir, tmp_path, write
 ):
     write(spark, awkward_dir, str(tmp_path))
-    again, alone = (write(spark, empty_dir, path).drop("exported_at") for path in (str(tmp_path), None))
+    again, alone = (
+        write(spark, empty_dir, path).drop("exported_at") for path in (str(tmp_path), None)
+    )
     assert bag_of(again) == bag_of(alone)
 
 

@@ -77,7 +77,9 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, configure):
 
 
 @pytest.mark.parametrize("hot_day, buyer", [("0", "id"), ("0", "1"), ("id % 700", "id")])
-def test_a_large_city_is_salted_only_if_its_orders_fall_on_one_day(spark, configure, hot_day, buyer):
+def test_a_large_city_is_salted_only_if_its_orders_fall_on_one_day(
+    spark, configure, hot_day, buyer
+):
     configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
     ids = spark.range(0, 1_200_000, numPartitions=8)
     tables = {

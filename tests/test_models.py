@@ -234,7 +234,9 @@ def test_sales_on_both_sides_of_a_long_break_count_and_the_forecast_follows_them
     assert total == sum((early | late).values())
 
     forecasts = sorted(rows_of(effects.seasonal_arima_forecast(spark, data_dir, horizon=7)))
-    assert [row[:2] for row in forecasts] == [("Sul", max(late) + timedelta(n)) for n in range(1, 8)]
+    assert [row[:2] for row in forecasts] == [
+        ("Sul", max(late) + timedelta(n)) for n in range(1, 8)
+    ]
     assert [row[2] for row in forecasts] == pytest.approx(range(500, 1200, 100), rel=0.02)
 
 

@@ -12,7 +12,9 @@ def test_crowds_the_date_line_and_the_pole(spark, tmp_path, as_if_large):
     chance = random.Random(0)
     points = [(chance.gauss(-23.5, 0.05), chance.gauss(-46.6, 0.05)) for _ in range(300)]
     points += [(chance.gauss(-23.5, 2), chance.gauss(-46.6, 2)) for _ in range(60)]
-    points += [(chance.random(), chance.choice([-1, 1]) * (180 - chance.random())) for _ in range(12)]
+    points += [
+        (chance.random(), chance.choice([-1, 1]) * (180 - chance.random())) for _ in range(12)
+    ]
     points += [(90 - chance.random(), chance.uniform(-180, 180)) for _ in range(12)]
     points += [points[0]] * 12 + [(91.0, 0.0), (None, None)] * 3
     cities = [f"city {number}" for number in range(len(points))]
