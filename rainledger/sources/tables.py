@@ -38,3 +38,17 @@ class ParquetTables:
 
     def _location(self, name: str) -> Folder:
         return self._folder / f"{name}.parquet"
+
+
+def parquet_location(table: DataFrame) -> str | None:
+    """The Parquet file or folder that ``table`` reads whole and unchanged, if it does just that."""
+    plan = table._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return None
+    roots = plan.relation().location().rootPaths()
+    if roots.size() != 1:
+        return None
+    path = roots.head().toString()
+    plain = table.sparkSession.read.parquet(path)
+    is_same = plain.schema == table.schema and set(plain.inputFiles()) == set(table.inputFiles())
+    return path if is_same else None

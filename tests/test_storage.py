@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rainledger.sources.keyed_table import KeyedTable
 from rainledger.sources.scratch import materialize, scratch_folder, shared_folder
 from rainledger.sources.sizes import split_bytes
+from rainledger.sources.tables import parquet_location
 from rainledger.sources.versions import Versions
 from tests.builders import bag_of, frame, rows_of
 
@@ -87,6 +88,13 @@ def test_size_settings_are_read_with_their_units(spark, configure, text, size):
     assert split_bytes(spark) == size
 
 
+def test_only_a_plain_read_has_a_parquet_location(spark, tmp_path):
+    table = materialize(spark.range(3), str(tmp_path / "numbers"))
+    assert parquet_location(table) == f"file:{tmp_path}/numbers"
+    assert parquet_location(table.where("id > 0")) is None
+    assert parquet_location(spark.range(3)) is None
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
