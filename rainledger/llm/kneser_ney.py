@@ -18,6 +18,8 @@ from rainledger.llm.ngrams import count_ngrams, sum_weights, word_columns
 from rainledger.llm.rows import stored
 from rainledger.llm.words import START_MARK, ngram_hash
 from rainledger.operators.joins import KeySearch, lookup_join
+from rainledger.sources.folders import Folder
+from rainledger.sources.scratch import scratch_folder
 
 # For counts of 1, 2 and more, when the text is too small or too repetitive to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -41,17 +43,22 @@ class KneserNeyModel:
 
 def fit(docs: DataFrame, order: int = 3) -> KneserNeyModel:
     """Estimate the model from all of ``text``. Without any rows, every perplexity is 1."""
-    counts = {order: stored(count_ngrams(docs, order))}
+    with scratch_folder(docs.sparkSession, "counts") as scratch:
+        return _fit(docs, order, scratch)
+
+
+def _fit(docs: DataFrame, order: int, scratch: Folder) -> KneserNeyModel:
+    counts = {order: stored(count_ngrams(docs, order), scratch)}
     for n in range(order - 1, 0, -1):
         # A shorter n-gram counts the different words seen before it.
-        counts[n] = stored(counts[n + 1].groupBy(*word_columns(n)).count())
+        counts[n] = stored(counts[n + 1].groupBy(*word_columns(n)).count(), scratch)
 
     unigrams, unseen = _unigram_level(counts[1])
     terms = [_terms(unigrams, ["w0"], F.log("gain"))]
     lower, per_document = unigrams, 0.0
     for n in range(2, order + 1):
         words = word_columns(n)
-        lower, contexts = _interpolated_level(counts[n], lower, words)
+        lower, contexts = _interpolated_level(counts[n], lower, words, scratch)
         # The context of a first token is made of start marks, and is no n-gram of the text.
         at_start = F.col("w1") == F.xxhash64(F.lit(START_MARK))
         per_document += sum(math.log(row.backoff) for row in contexts.where(at_start).collect())
@@ -89,15 +96,13 @@ def _unigram_level(counts: DataFrame) -> tuple[DataFrame, float]:
 
 
 def _interpolated_level(
-    counts: DataFrame, lower: DataFrame, words: list[str]
+    counts: DataFrame, lower: DataFrame, words: list[str], scratch: Folder
 ) -> tuple[DataFrame, DataFrame]:
     """N-grams with their probability and its gain over backing off, and their contexts."""
     discount = _discount(counts)
-    contexts = stored(
-        counts.groupBy(*words[:-1]).agg(
-            F.sum("count").alias("count"), (F.sum(discount) / F.sum("count")).alias("backoff")
-        )
-    )
+    backoff = (F.sum(discount) / F.sum("count")).alias("backoff")
+    contexts = counts.groupBy(*words[:-1]).agg(F.sum("count").alias("count"), backoff)
+    contexts = stored(contexts, scratch)
     shorter = lower.select(*words[1:], F.col("probability").alias("shorter"))
     totals = contexts.withColumnRenamed("count", "total")
     hot = KeySearch(counts, words[:-1], words[1:])
@@ -108,7 +113,7 @@ def _interpolated_level(
     level = joined.select(
         *words, "count", probability.alias("probability"), (probability / backed_off).alias("gain")
     )
-    return stored(level), contexts
+    return stored(level, scratch), contexts
 
 
 def _terms(table: DataFrame, words: list[str], weight: Column) -> DataFrame:

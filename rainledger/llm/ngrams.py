@@ -4,21 +4,30 @@ A text's tokens are its lower-cased words and one end mark. Start marks fill the
 first ones. Words and n-grams are identified by 64-bit hashes.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.llm import batches, bloom
-from rainledger.llm.rows import stored
+from rainledger.llm.rows import row_key, stored
 from rainledger.llm.words import END_MARK, START_MARK, Words, hash_all, ngram_hashes, split_words
-from rainledger.sources.sizes import use_all_cores
+from rainledger.sources.sizes import input_bytes, use_all_cores
 
 # The weights of this many of the most frequent n-grams are broadcast: 4 MiB.
 BROADCAST_NGRAMS = 2**18
+# One join holds a shard of the weights and the keys from a bounded amount of input. For a larger
+# corpus each shard is replicated, and every replica serves a share of the documents.
+MIN_SHARDS, NGRAMS_PER_SHARD = 16, 2**18
+INPUT_BYTES_PER_JOIN = 32 * 2**20
+
+_UNKNOWN_SIZE = 2**62
+_PART = "document struct<id long, row long>, n_tokens long, n_matches long, weight_sum double"
 
 
 def word_columns(order: int) -> list[str]:
@@ -34,9 +43,12 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
         for texts in batches.first_column(task_batches):
             stream, tokens = _token_stream(split_words(texts), order)
             words = [stream.view(np.int64)[tokens - back] for back in reversed(range(order))]
-            groups = pa.table(words, columns).group_by(columns, use_threads=False)
-            counted = groups.aggregate([([], "count_all")]).select([*columns, "count_all"])
-            yield from counted.rename_columns([*columns, "count"]).to_batches()
+            # Longer n-grams repeat too little within a chunk to be worth counting here.
+            if order == 1:
+                counted = list(np.unique(words[0], return_counts=True))
+            else:
+                counted = [*words, np.ones(len(tokens), np.int64)]
+            yield pa.record_batch(counted, [*columns, "count"])
 
     schema = ", ".join(f"{name} long" for name in [*columns, "count"])
     partial = use_all_cores(docs.select("text")).mapInArrow(count, schema)
@@ -49,37 +61,129 @@ def sum_weights(
     """Sum the weights of all n-grams of up to ``order`` tokens in each document.
 
     ``weights`` has one row per n-gram: its hash ``key``, ``weight`` and ``count``. The most
-    frequent ones, which would be a join's hot keys, are looked up where the text is read. All
-    others are joined by key. Returns ``carry``, ``n_tokens``, ``n_matches`` and ``weight_sum``.
+    frequent ones, which would be a join's hot keys, are looked up where the text is read. The
+    others are joined shard by shard: each chunk of texts sends one row of keys to each shard, and
+    gets back a sum per document. Returns ``carry``, ``n_tokens``, ``n_matches`` and ``weight_sum``.
     """
-    frequent = weights.orderBy(F.desc("count"), "key").limit(BROADCAST_NGRAMS).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (frequent["key"].to_numpy(), frequent["weight"].to_numpy(), bloom.build_filter(weights, "key"))
+    shards = max(MIN_SHARDS, math.ceil(weights.count() / NGRAMS_PER_SHARD))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = input_bytes(docs)
+    replicas = size // (shards * INPUT_BYTES_PER_JOIN) + 1 if size < _UNKNOWN_SIZE else tasks
+    # Copying the weights is work that grows with the corpus, so all tasks share it.
+    sharded = (weights.repartition(tasks, "key") if replicas > 1 else weights).select(
+        F.pmod("key", F.lit(shards)).alias("shard"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(replicas - 1))).alias("replica"),
+        "key",
+        "weight",
     )
+    hashes = F.xxhash64("doc_id").alias("id"), F.xxhash64(row_key()).alias("row")
+    document = F.struct(*hashes).alias("document")
+    texts = use_all_cores(docs.select("text", document))
+    requests = _requests(texts, weights, order, shards, replicas).groupBy("shard", "replica")
+    parts = requests.cogroup(sharded.groupBy("shard", "replica")).applyInArrow(_answer, _PART)
+
+    # Repeated rows ask alike, and each of them reports its tokens to one shard.
+    repeats = "count_if(n_tokens > 0)"
+    sums = parts.groupBy("document").agg(
+        F.expr(f"sum(n_tokens) div {repeats} as n_tokens"),
+        F.expr(f"sum(n_matches) div {repeats} as n_matches"),
+        F.expr(f"sum(weight_sum) / {repeats} as weight_sum"),
+    )
+    return docs.select(*carry, document).join(stored(sums), "document").drop("document")
 
-    def prepare():
-        keys, values, cells = shared.value
-        index = pd.Index(keys)
-        return lambda texts: _look_up(split_words(texts), order, index, values, cells)
 
-    fields = "n_tokens long, n_matches long, weight_sum double, open_keys array<long>"
-    carried = use_all_cores(docs.select(F.struct(*carry).alias("carried"), "text"))
-    scanned = stored(
-        carried.select("carried", batches.map_chunks(F.col("text"), prepare, fields).alias("found"))
-        .select("carried", "found.*", F.monotonically_increasing_id().alias("serial"))
+def _requests(texts: DataFrame, weights: DataFrame, order: int, shards: int, replicas: int):
+    """Per chunk and shard: the keys to look up, and the documents that they belong to."""
+    frequent = weights.orderBy(F.desc("count"), "key").limit(BROADCAST_NGRAMS).toArrow()
+    arrays = frequent["key"].to_numpy(), frequent["weight"].to_numpy()
+    arrays += (bloom.build_filter(weights, "key"),)
+    shared = texts.sparkSession.sparkContext.broadcast(arrays)
+
+    def request(task_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent_keys, frequent_weights, cells = shared.value
+        index = pd.Index(frequent_keys)
+        for batch in task_batches:
+            pending = batch["document"]
+            for words in map(split_words, batches.chunks(batch["text"])):
+                documents, pending = pending[: len(words.counts)], pending[len(words.counts) :]
+                keys, owners = _candidates(words, order, cells)
+                found, *sums = _look_up(keys, owners, len(documents), index, frequent_weights)
+                known = (words.counts + 1, *sums)
+                yield _by_shard(documents, known, keys[~found], owners[~found], shards, replicas)
+
+    parts = f"array<struct<{_PART}, n_keys long>>"
+    return texts.mapInArrow(request, f"shard long, replica long, parts {parts}, keys array<long>")
+
+
+def _by_shard(
+    documents: pa.StructArray,
+    known: Sequence[np.ndarray],
+    keys: np.ndarray,
+    owners: np.ndarray,
+    shards: int,
+    replicas: int,
+) -> pa.RecordBatch:
+    """Deal out open keys. What is ``known`` of a document travels with just one of its parts."""
+    draws, size = documents.field("row").to_numpy(), len(documents)
+    # Where a part goes depends on its document alone, so a retried task deals it the same way.
+    replica_start = draws // shards % replicas * shards
+    cells = (replica_start[owners] + keys % shards) * size + owners
+    homes = (replica_start + draws % shards) * size + np.arange(size)
+    used, counts = np.unique(np.append(cells, homes), return_counts=True)
+    joins, join_of = np.unique(used // size, return_inverse=True)
+    owner_of = used % size
+    is_home = used == homes[owner_of]
+    tokens, matches, sums = (values[owner_of] * is_home for values in known)
+    parts = batches.struct_of(
+        document=documents.take(owner_of),
+        n_tokens=tokens,
+        n_matches=matches,
+        weight_sum=sums,
+        n_keys=counts - is_home,
     )
-    rare = (
-        scanned.select("serial", F.explode("open_keys").alias("key"))
-        .join(weights, "key")
-        .groupBy("serial")
-        .agg(F.count("*").alias("rare_matches"), F.sum("weight").alias("rare_sum"))
+    join_of_key = np.repeat(join_of, counts - is_home)
+    return pa.record_batch(
+        {
+            "shard": joins % shards,
+            "replica": joins // shards,
+            "parts": batches.lists_of(parts, join_of, len(joins)),
+            "keys": batches.lists_of(keys[np.argsort(cells)], join_of_key, len(joins)),
+        }
     )
-    return scanned.join(rare, "serial", "left").select(
-        "carried.*",
-        "n_tokens",
-        (F.col("n_matches") + F.zeroifnull("rare_matches")).alias("n_matches"),
-        (F.col("weight_sum") + F.zeroifnull("rare_sum")).alias("weight_sum"),
+
+
+def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
+    documents, *figures = pc.list_flatten(requests["parts"]).flatten()
+    tokens, matches, sums, n_keys = (column.to_numpy() for column in figures)
+    _, more_matches, more_sums = _look_up(
+        pc.list_flatten(requests["keys"]).to_numpy(),
+        batches.owners_of(n_keys),
+        len(documents),
+        pd.Index(shard["key"].to_numpy()),
+        shard["weight"].to_numpy(),
     )
+    names = ["document", "n_tokens", "n_matches", "weight_sum"]
+    return pa.table([documents, tokens, matches + more_matches, sums + more_sums], names)
+
+
+def _look_up(keys: np.ndarray, owners: np.ndarray, size: int, index: pd.Index, weights: np.ndarray):
+    """Which keys are in ``index``, and for each owner their number and their summed weight."""
+    places = index.get_indexer(keys)
+    found = places >= 0
+    sums = np.bincount(owners[found], weights[places[found]], size).astype(float)
+    return found, np.bincount(owners[found], minlength=size), sums
+
+
+def _candidates(words: Words, order: int, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that pass the filter, and their texts. One needs its shorter ending to pass."""
+    stream, tokens = _token_stream(words, order)
+    owners, passed = batches.owners_of(words.counts + 1), []
+    for back in range(order):
+        keys = ngram_hashes(stream, back + 1)[tokens - back]
+        possible = np.flatnonzero(bloom.may_contain(cells, keys))
+        tokens, owners = tokens[possible], owners[possible]
+        passed.append((keys[possible].view(np.int64), owners))
+    return tuple(map(np.concatenate, zip(*passed)))
 
 
 def _token_stream(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,21 +194,3 @@ def _token_stream(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
     stream[batches.ranges(firsts, words.counts)] = words.hashes()
     stream[firsts + words.counts] = end_mark
     return stream, batches.ranges(firsts, words.counts + 1)
-
-
-def _look_up(
-    words: Words, order: int, frequent: pd.Index, weights: np.ndarray, cells: np.ndarray
-) -> pa.StructArray:
-    stream, tokens = _token_stream(words, order)
-    keys = np.column_stack([ngram_hashes(stream, n + 1)[tokens - n] for n in range(order)]).ravel()
-    possible = bloom.may_contain(cells, keys)
-    keys = keys[possible].view(np.int64)
-    owners = batches.owners_of((words.counts + 1) * order)[possible]
-    places = frequent.get_indexer(keys)
-    found, size = places >= 0, len(words.counts)
-    return batches.struct_of(
-        n_tokens=words.counts + 1,
-        n_matches=np.bincount(owners[found], minlength=size),
-        weight_sum=np.bincount(owners[found], weights[places[found]], size).astype(float),
-        open_keys=batches.lists_of(keys[~found], owners[~found], size),
-    )

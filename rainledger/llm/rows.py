@@ -1,19 +1,22 @@
 """Tie narrow per-document decisions back to the documents they were made for."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from rainledger.session import session_settings
+from rainledger.sources.folders import Folder
 from rainledger.sources.scratch import materialize
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def stored(table: DataFrame) -> DataFrame:
-    """Compute ``table`` into the shared folder and free the shuffle files that it took."""
+def stored(table: DataFrame, scratch: Folder | None = None) -> DataFrame:
+    """Compute ``table`` into the shared folder, or ``scratch``, and free its shuffle files."""
     with session_settings(table.sparkSession, _DROP_SHUFFLE_FILES):
-        return materialize(table)
+        return materialize(table, scratch and (scratch / uuid.uuid4().hex).path)
 
 
 def text_or_empty(column: str = "text") -> Column:

@@ -18,14 +18,17 @@ def textbook_perplexities(training, texts, order):
         tokens = ["start"] * (order - 1) + words_of(text) + ["end"]
         return list(zip(*(tokens[skip:] for skip in range(order))))
 
-    counts, followers, discounts = Counter(g for t in training for g in grams(t)), defaultdict(dict), {}
+    counts = Counter(gram for text in training for gram in grams(text))
+    followers, discounts = defaultdict(dict), {}
     for n in range(order, 0, -1):
         discounts[n] = [0, *kneser_ney.estimate_discounts(Counter(counts.values()))]
         for gram, count in counts.items():
             followers[gram[:-1]][gram[-1]] = count
         counts = Counter(gram[1:] for gram in counts)
     totals = {
-        context: (sum(seen.values()), sum(discounts[len(context) + 1][min(c, 3)] for c in seen.values()))
+        context: (
+            sum(seen.values()), sum(discounts[len(context) + 1][min(c, 3)] for c in seen.values())
+        )
         for context, seen in followers.items()
     }
 
@@ -45,6 +48,7 @@ def textbook_perplexities(training, texts, order):
 @pytest.mark.parametrize("order", [2, 3])
 def test_perplexities_equal_the_textbook_recursion(spark, as_if_large, monkeypatch, order):
     monkeypatch.setattr(ngrams, "BROADCAST_NGRAMS", 20)
+    monkeypatch.setattr(ngrams, "INPUT_BYTES_PER_JOIN", 40)
     training = [None, "", *(prose(n, 60, "abc") for n in range(40))]
     texts = [text for _, text, *_ in ODD_DOCUMENTS] + [prose(n, 30, "abcd") for n in range(35, 45)]
     model = kneser_ney.fit(documents(spark, enumerate(training)), order)
@@ -75,7 +79,9 @@ def test_each_language_has_its_own_quantile(spark, odd_corpus):
 
 
 def test_held_out_good_documents_stay_and_most_bad_ones_go(spark, sample_dir):
-    docs, labels = (spark.read.parquet(f"{sample_dir}/{n}.parquet") for n in ("documents", "labels"))
+    docs, labels = (
+        spark.read.parquet(f"{sample_dir}/{n}.parquet") for n in ("documents", "labels")
+    )
     held_out = F.col("doc_id") % 3 == 0
     model = kneser_ney.fit(trusted_sample(docs, labels.where(~held_out)))
     judged = classify_quality(docs, model).join(labels.where(held_out), "doc_id")
