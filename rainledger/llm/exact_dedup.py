@@ -17,6 +17,7 @@ from rainledger.operators.joins import hot_groups, lookup_join
 from rainledger.session import session_settings
 from rainledger.sources.folders import Folder
 from rainledger.sources.scratch import lasting_folder
+from rainledger.sources.tables import parquet_location
 
 _STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
@@ -55,25 +56,16 @@ class ExactDeduplicator:
         state: str | None = None,
         digest: Callable[[Column], Column] = sha256,
     ):
-        self._spark, self._source, self._digest = spark, str(source).rstrip("/"), digest
+        self._spark, self._source = spark, str(source).rstrip("/")
+        self._arriving = _arrival_stream(spark, self._source, digest)
         self._state = Folder(spark, str(state)) if state else lasting_folder(spark, "dedup")
         self._arrivals = (self._state / "arrivals").path
 
     def catch_up(self) -> "ExactDeduplicator":
         """Take in the files that the state has not seen. A stopped call can be repeated."""
-        parent, _, name = self._source.rpartition("/")
-        schema = self._spark.read.parquet(self._source).select("doc_id", "text").schema
-        # As a pattern, the source may be a single file as well as a folder.
-        files = self._spark.readStream.schema(schema).parquet(f"{parent or '.'}/{{{name}}}")
-        lacks_id, locator = F.col("doc_id").isNull().alias("lacks_id"), _locator(files)
-        arrivals = files.select(
-            self._digest(normalised(text_or_empty())).alias("digest"),
-            F.struct(lacks_id, "doc_id", locator.alias("locator")).alias("document"),
-        )
-        self._schema = arrivals.schema
-        self._run(arrivals.writeStream.format("parquet").option("path", self._arrivals), "reading")
-
-        noted = self._spark.readStream.schema(self._schema).parquet(self._arrivals)
+        noting = self._arriving.writeStream.format("parquet").option("path", self._arrivals)
+        self._run(noting, "reading")
+        noted = self._spark.readStream.schema(self._arriving.schema).parquet(self._arrivals)
         # The result is the state itself, which :meth:`decisions` reads.
         updates = _groups(noted, "digest").writeStream.outputMode("update")
         self._run(updates.format("noop"), "groups")
@@ -85,7 +77,7 @@ class ExactDeduplicator:
         Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest`` and ``locator``.
         Different texts that share a digest form different groups.
         """
-        arrivals = self._spark.read.schema(self._schema).parquet(self._arrivals)
+        arrivals = self._spark.read.schema(self._arriving.schema).parquet(self._arrivals)
         groups = self._stored_groups(arrivals)
         hot = hot_groups(groups, ["digest"], "group_size")
 
@@ -153,10 +145,26 @@ class ExactDeduplicator:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row for each different text of any table, which is first landed in the shared folder."""
-    landing = (lasting_folder(docs.sparkSession, "landing") / "documents").path
-    docs.write.parquet(landing)
-    return ExactDeduplicator(docs.sparkSession, landing).catch_up().kept_documents()
+    """One row for each different text. A table that is not a Parquet folder is first made one."""
+    source = parquet_location(docs)
+    if source is None:
+        source = (lasting_folder(docs.sparkSession, "landing") / "documents").path
+        docs.write.parquet(source)
+    return ExactDeduplicator(docs.sparkSession, source).catch_up().kept_documents()
+
+
+def _arrival_stream(spark: SparkSession, source: str, digest: Callable[[Column], Column]):
+    """Each arriving row's ``digest``, and a ``document`` that sorts by id and then by locator."""
+    schema = spark.read.parquet(source).select("doc_id", "text").schema
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # As a pattern, the source may be a single file as well as a folder.
+    parent, _, name = source.rpartition("/")
+    files = reader.parquet(f"{parent or '.'}/{{{name}}}")
+    lacks_id = F.col("doc_id").isNull().alias("lacks_id")
+    return files.select(
+        digest(normalised(text_or_empty())).alias("digest"),
+        F.struct(lacks_id, "doc_id", _locator(files).alias("locator")).alias("document"),
+    )
 
 
 def _locator(files: DataFrame) -> Column:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.llm.rows import one_per_key, row_key, stored, text_or_empty
+from rainledger.llm.rows import join_by_key, row_key, stored, text_or_empty, without_repeats
 from rainledger.llm.words import SPACED_WORD
 from rainledger.operators.joins import hot_groups, lookup_join
 from rainledger.operators.ordering import with_position
@@ -52,7 +52,8 @@ class Mix:
         """The mixed rows of ``docs``, with ``epoch`` and ``position``, range-sorted by position."""
         uses = self.order.select("row_key", "source", "epoch", "position")
         columns = dict.fromkeys([*docs.columns, "epoch", "position"])
-        return one_per_key(docs, uses).select(*(f"`{n}`" for n in columns)).orderBy("position")
+        used = join_by_key(without_repeats(docs, self.documents), uses)
+        return used.select(*(f"`{n}`" for n in columns)).orderBy("position")
 
 
 def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:

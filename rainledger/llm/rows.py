@@ -45,23 +45,26 @@ def unused_name(table: DataFrame, name: str) -> str:
 
 def without_keys(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose key is not a ``row_key`` of ``dropped``."""
-    key = unused_name(docs, "row_key")
-    return docs.join(dropped.select(F.col("row_key").alias(key)), row_key() == F.col(key), "anti")
+    return join_by_key(docs, dropped.select("row_key"), "left_anti")
 
 
-def one_per_key(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One document for each row of ``wanted``, found by ``row_key``, with that row's other columns.
+def without_repeats(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One document per key, given the ``row_key`` of every row. Only repeated rows are shuffled.
 
-    Of documents that share a key, the first in the order of their other plain columns is taken.
+    Of documents that share a key, the first in the order of their other plain columns stays.
     """
-    key, rank = unused_name(docs, "row_key"), unused_name(docs, "rank")
+    repeated = stored(keys.groupBy("row_key").count().where("count > 1").select("row_key"))
+    if repeated.isEmpty():
+        return docs
+    rank = unused_name(docs, "rank")
     plain = [field.name for field in docs.schema if isinstance(field.dataType, AtomicType)]
-    among_repeats = Window.partitionBy(key).orderBy(*(f"`{n}`" for n in plain if n != "text"))
-    return (
-        docs.withColumn(key, row_key())
-        .withColumn(rank, F.row_number().over(among_repeats))
-        .where(F.col(rank) == 1)
-        .drop(rank, *wanted.drop("row_key").columns)
-        .join(wanted.withColumnRenamed("row_key", key), key)
-        .drop(key)
-    )
+    among_repeats = Window.partitionBy(row_key()).orderBy(*(f"`{n}`" for n in plain if n != "text"))
+    ranked = join_by_key(docs, repeated).withColumn(rank, F.row_number().over(among_repeats))
+    return without_keys(docs, repeated).union(ranked.where(F.col(rank) == 1).drop(rank))
+
+
+def join_by_key(docs: DataFrame, keyed: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to a table with ``row_key``, whose other columns replace their namesakes."""
+    key = unused_name(docs, "row_key")
+    own = docs.drop(*keyed.drop("row_key").columns)
+    return own.join(keyed.withColumnRenamed("row_key", key), row_key() == F.col(key), how).drop(key)

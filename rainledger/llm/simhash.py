@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rainledger.llm import batches
 from rainledger.llm.components import connected_components, spanning_stars
-from rainledger.llm.rows import one_per_key, row_key, stored
+from rainledger.llm.rows import row_key, stored, without_keys, without_repeats
 from rainledger.llm.words import hash_all
 from rainledger.operators.joins import hot_groups, lookup_join
 from rainledger.sources.sizes import use_all_cores
@@ -75,7 +75,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3):
     """Exactly one row of each group of :func:`near_duplicate_groups`, with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return one_per_key(docs, groups.where("kept").select("row_key").distinct())
+    dropped = stored(groups.where("not kept").select("row_key").distinct())
+    return without_keys(without_repeats(docs, groups), dropped)
 
 
 def fingerprint(column: str, shingle_words: int = 3) -> Column:

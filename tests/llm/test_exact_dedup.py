@@ -53,3 +53,11 @@ def test_one_row_of_each_text_stays_with_all_its_columns(spark):
     expected = documents(spark, [row for n, row in enumerate(ODD_DOCUMENTS) if n not in dropped])
     kept = drop_exact_duplicates(documents(spark, ODD_DOCUMENTS))
     assert kept.columns == expected.columns and bag_of(kept) == bag_of(expected)
+
+
+def test_a_partitioned_folder_is_read_where_it_lies(spark, tmp_path):
+    rows = [(1, "same", "xx"), (2, "same", "yy"), (3, "other", "yy")]
+    documents(spark, rows).write.partitionBy("lang").parquet(str(tmp_path / "docs"))
+    kept = drop_exact_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+    assert sorted(rows_of(kept.select("doc_id", "text", "lang"))) == rows[::2]
+    assert any("/docs/lang=xx/" in name for name in kept.inputFiles())
