@@ -5,6 +5,7 @@ after each of its last ``stride``. With one head, the key projection folds into
 queries, and the value projection can follow the averaging.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -15,10 +16,11 @@ Parameters = dict[str, np.ndarray]
 PADDING_ROW = 0
 # Scores are clipped to this size instead of shifted by their maximum, which costs far more.
 _SCORE_LIMIT = 40.0
+_WINDOWS_PER_BLOCK = 16
 
 
 class Shape(NamedTuple):
-    """The size of a model. Consecutive windows overlap by ``context - stride`` tokens."""
+    """The size of a model. Windows overlap by ``context - stride`` tokens; ``width`` is even."""
 
     context: int = 24
     stride: int = 16
@@ -32,9 +34,12 @@ class _Pass(NamedTuple):
     current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
+    attention_scale: np.ndarray
     mixed: np.ndarray
     hidden: np.ndarray
+    # The odds of the classes before their biases, and their sums after those.
     odds: np.ndarray
+    totals: np.ndarray
 
 
 def initial_parameters(shape: Shape, rows: int, class_shares: np.ndarray) -> Parameters:
@@ -53,9 +58,9 @@ def initial_parameters(shape: Shape, rows: int, class_shares: np.ndarray) -> Par
 
 def log_probabilities(parameters: Parameters, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For windows of embedding ``rows``, the natural log probability of each target class."""
-    odds = _forward(parameters, rows, targets.shape[1]).odds
-    chosen = odds[np.arange(targets.size), targets.ravel()]
-    return np.log(chosen / _row_sums(odds)[:, 0]).reshape(targets.shape)
+    state = _forward(parameters, rows, targets.shape[1])
+    chosen = state.odds.take(_places(targets, state.odds)) / state.totals[..., 0]
+    return np.log(chosen) + parameters["output_bias"].take(targets)
 
 
 def gradients(
@@ -64,35 +69,37 @@ def gradients(
     """The gradients of the negative log probability, summed over the ``counted`` targets."""
     (windows, stride), context = targets.shape, rows.shape[1]
     state = _forward(parameters, rows, stride)
-    by_window = state.queries.shape
 
-    d_logits = state.odds
-    d_logits *= counted.reshape(-1, 1) / _row_sums(d_logits)
-    d_logits[np.arange(targets.size), targets.ravel()] -= counted.ravel()
-    d_sum = d_logits @ parameters["output"].T
-    d_sum *= 1 - state.hidden * state.hidden
-    d_mixed = (d_sum @ parameters["value"].T).reshape(by_window)
+    # The gradient of the logits is errors * scale * prior. The last two go onto narrower factors.
+    errors, prior = state.odds, np.exp(parameters["output_bias"])
+    errors.ravel()[_places(targets, errors)] -= state.totals[..., 0] / prior.take(targets)
+    scale = counted[..., None] / state.totals
+    d_sum = _times(errors, (parameters["output"] * prior).T)
+    slope = scale.repeat(d_sum.shape[-1], axis=-1)
+    scaled_hidden = state.hidden * slope
+    slope -= np.multiply(scaled_hidden, state.hidden, out=state.hidden)
+    d_sum *= slope
+    d_mixed = _times(d_sum, parameters["value"].T)
+    d_mixed *= state.attention_scale
 
     d_scores = d_mixed @ state.inputs.mT
-    d_scores -= _row_sums(d_mixed * state.mixed.reshape(by_window))
+    d_scores -= _row_sums(d_mixed * state.mixed)
     d_scores *= state.attention
-    d_queries = (d_scores @ state.inputs).reshape(d_sum.shape)
+    d_queries = d_scores @ state.inputs
     d_inputs = state.attention.mT @ d_mixed
     d_inputs += d_scores.mT @ state.queries
-    d_inputs[:, -stride:] += (d_sum + d_queries @ parameters["query"].T).reshape(by_window)
+    d_current = _times(d_queries, parameters["query"].T)
+    d_current += d_sum
+    d_inputs[:, -stride:] += d_current
 
-    by_distance = _column_sums(d_scores.reshape(windows, -1))
-    d_embedding = [
-        np.bincount(rows.ravel(), column, len(parameters["embedding"]))
-        for column in d_inputs.reshape(rows.size, -1).T
-    ]
+    by_distance = d_scores.reshape(windows, -1).sum(axis=0)
     return {
-        "embedding": np.array(d_embedding, d_sum.dtype).T,
-        "query": state.current.T @ d_queries,
-        "value": state.mixed.T @ d_sum,
+        "embedding": _sum_by_row(d_inputs, rows, parameters["embedding"]),
+        "query": _outer_sum(state.current, d_queries),
+        "value": _outer_sum(state.mixed, d_sum),
         "distance_bias": np.bincount(_distances(context, stride).clip(0).ravel(), by_distance),
-        "output": state.hidden.T @ d_logits,
-        "output_bias": _column_sums(d_logits),
+        "output": _outer_sum(scaled_hidden, errors) * prior,
+        "output_bias": scale.ravel() @ errors.reshape(scale.size, -1) * prior,
     }
 
 
@@ -129,22 +136,23 @@ def unflatten(vector: np.ndarray, like: Parameters) -> Parameters:
 
 def _forward(parameters: Parameters, rows: np.ndarray, stride: int) -> _Pass:
     inputs = parameters["embedding"].take(rows, axis=0)
-    windows, context, width = inputs.shape
-    current = inputs[:, -stride:].reshape(-1, width)
-    queries = (current @ parameters["query"]).reshape(windows, stride, width)
+    current = np.ascontiguousarray(inputs[:, -stride:])
+    queries = _times(current, parameters["query"])
 
-    distances = _distances(context, stride)
+    distances = _distances(rows.shape[1], stride)
     attention = _exp(queries @ inputs.mT)
     attention *= np.exp(parameters["distance_bias"])[distances] * (distances >= 0)
     padded = np.flatnonzero(rows[:, 0] == PADDING_ROW)
     attention[padded] *= rows[padded, None, :] != PADDING_ROW
-    attention *= 1 / _row_sums(attention)
+    mixed = attention @ inputs
+    attention_scale = (1 / _row_sums(attention)).repeat(mixed.shape[-1], axis=-1)
+    mixed *= attention_scale
 
-    mixed = (attention @ inputs).reshape(-1, width)
-    hidden = np.tanh(current + mixed @ parameters["value"])
-    logits = hidden @ parameters["output"]
-    logits += parameters["output_bias"]
-    return _Pass(inputs, current, queries, attention, mixed, hidden, _exp(logits))
+    hidden = _times(mixed, parameters["value"])
+    hidden += current
+    odds = _class_odds(np.tanh(hidden, out=hidden), parameters["output"])
+    totals = _row_sums(odds, np.exp(parameters["output_bias"]))
+    return _Pass(inputs, current, queries, attention, attention_scale, mixed, hidden, odds, totals)
 
 
 def _distances(context: int, stride: int) -> np.ndarray:
@@ -152,16 +160,47 @@ def _distances(context: int, stride: int) -> np.ndarray:
     return np.arange(context - stride, context)[:, None] - np.arange(context)
 
 
+def _places(targets: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """Where each target's odds lie among all of them."""
+    return np.arange(0, odds.size, odds.shape[-1]).reshape(targets.shape) + targets
+
+
 def _exp(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
+def _class_odds(hidden: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """:func:`_exp` of the logits. As ``hidden`` is within 1, small weights need no clipping."""
+    if np.abs(weights).sum(axis=0).max() > _SCORE_LIMIT:
+        return _exp(_times(hidden, weights))
+    bits = _times(hidden, weights / math.log(2))
+    return np.exp2(bits, out=bits)
+
+
+def _blocks(values: np.ndarray) -> np.ndarray:
+    """Windows regrouped into matrices of the size that BLAS multiplies without copying."""
+    windows, places, width = values.shape
+    return values.reshape(-1, math.gcd(windows, _WINDOWS_PER_BLOCK) * places, width)
+
+
+def _times(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_blocks(values) @ np.ascontiguousarray(matrix)).reshape(*values.shape[:2], -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (_blocks(left).mT @ _blocks(right)).sum(axis=0)
+
+
+def _row_sums(values: np.ndarray, weights: np.ndarray | float = 1) -> np.ndarray:
     """Sums over the last axis. On short rows a product is several times faster than ``sum``."""
     length = values.shape[-1]
-    sums = values.reshape(-1, length) @ np.ones(length, values.dtype)
+    sums = values.reshape(-1, length) @ np.full(length, weights, values.dtype)
     return sums.reshape(*values.shape[:-1], 1)
 
 
-def _column_sums(values: np.ndarray) -> np.ndarray:
-    return np.ones(len(values), values.dtype) @ values
+def _sum_by_row(values: np.ndarray, rows: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """Add vectors into the given rows of zeros, as complex numbers to take two values a step."""
+    sums, pair = np.zeros_like(like), np.result_type(like, np.complex64)
+    places = np.arange(sums.size // 2).reshape(len(sums), -1).take(rows, axis=0)
+    np.add.at(sums.view(pair).ravel(), places.ravel(), values.view(pair).ravel())
+    return sums

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rainledger.llm import attention, batches
 from rainledger.llm.attention import Parameters, Shape
-from rainledger.llm.vocabulary import ID_TYPE, subword_encoder
+from rainledger.llm.vocabulary import ID_TYPE, SubwordEncoder
 from rainledger.sources.sizes import use_all_cores
 
 # Each round's percentage of the documents, and its learning rate. Short early rounds settle the
@@ -28,7 +28,7 @@ from rainledger.sources.sizes import use_all_cores
 ROUNDS = ((5, 0.03), (15, 0.02), (30, 0.01), (50, 0.004))
 # A task with fewer tokens than this would learn too little before the next averaging.
 MIN_TASK_TOKENS = 500_000
-WINDOWS_PER_BATCH = 192
+WINDOWS_PER_STEP, WINDOWS_SCORED_AT_ONCE = 192, 512
 
 PSEUDO_COUNT = 0.1
 # Tokens are compared by how often they follow each of this many groups of tokens.
@@ -61,13 +61,14 @@ class AttentionModel:
     def log10_probabilities(self, packed_ids: pa.Array) -> pa.Array:
         totals = np.zeros(len(packed_ids))
         for rows, targets, counted, texts in self.windows(packed_ids):
-            of_class = attention.log_probabilities(self.parameters, rows, self.class_of[targets])
-            of_token = of_class + self.log_share[targets]
+            classes = self.class_of.take(targets)
+            of_class = attention.log_probabilities(self.parameters, rows, classes)
+            of_token = of_class + self.log_share.take(targets)
             np.add.at(totals, texts, np.einsum("wt,wt->w", of_token, counted))
         return pa.array(totals / math.log(10))
 
-    def windows(self, packed_ids: pa.Array, shuffled: bool = False) -> Iterator[Windows]:
-        """Batches of the windows over some texts."""
+    def windows(self, packed_ids: pa.Array, to_train: bool = False) -> Iterator[Windows]:
+        """Batches of the windows over some texts. For training they are shuffled."""
         context, stride = self.shape.context, self.shape.stride
         packed = packed_ids.to_pylist()
         lengths = np.array([len(ids) // ID_TYPE.itemsize for ids in packed])
@@ -75,29 +76,34 @@ class AttentionModel:
         room = per_text * stride + context - stride + 1
         starts = batches.starts_of(room)
 
-        stream = np.full(room.sum(), len(self.row_of) - 1, ID_TYPE)
-        first_tokens = starts + context - stride + 1
-        stream[batches.ranges(first_tokens, lengths)] = np.frombuffer(b"".join(packed), ID_TYPE)
-        rows = self.row_of[stream]
+        end, lead = np.array(len(self.row_of) - 1, ID_TYPE).tobytes(), context - stride + 1
+        padded = (end * lead + ids + end * n for ids, n in zip(packed, room - lead - lengths))
+        stream, first_tokens = np.frombuffer(b"".join(padded), ID_TYPE), starts + lead
+        rows = self.row_of.astype(np.int32).take(stream)
         rows[starts[:, None] + np.arange(context - stride)] = attention.PADDING_ROW
 
         inputs = np.lib.stride_tricks.sliding_window_view(rows, context)
         targets = np.lib.stride_tricks.sliding_window_view(stream, stride)
         texts, offsets = batches.owners_of(per_text), batches.ranges(0, per_text) * stride
-        order = np.random.default_rng(0).permutation(len(texts)) if shuffled else range(len(texts))
-        for picked in np.array_split(order, math.ceil(len(texts) / WINDOWS_PER_BATCH)):
-            text, offset = texts[picked], offsets[picked]
-            counted = np.arange(stride) <= (lengths[text] - offset)[:, None]
-            yield Windows(
-                inputs[starts[text] + offset], targets[first_tokens[text] + offset], counted, text
-            )
+        if to_train:
+            order = np.random.default_rng(0).permutation(len(texts))
+            texts, offsets = texts[order], offsets[order]
+        all_windows = (
+            inputs[starts[texts] + offsets],
+            targets[first_tokens[texts] + offsets],
+            np.tri(stride, dtype=bool).take(lengths[texts] - offsets, axis=0, mode="clip"),
+            texts,
+        )
+        size = WINDOWS_PER_STEP if to_train else WINDOWS_SCORED_AT_ONCE
+        for first in range(0, len(texts), size):
+            yield Windows(*(part[first : first + size] for part in all_windows))
 
 
 def with_token_ids(docs: DataFrame, pieces: Sequence[bytes]) -> DataFrame:
     """Add ``token_ids``, the packed subword ids of ``text``. Store the result before training."""
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
     text = F.make_valid_utf8("text")
-    ids = batches.map_chunks(text, lambda: subword_encoder(shared.value), "binary")
+    ids = batches.map_chunks(text, lambda: SubwordEncoder(shared.value), "binary")
     return use_all_cores(docs).withColumn("token_ids", ids)
 
 
@@ -107,9 +113,9 @@ def train(encoded: DataFrame, vocabulary_size: int, shape: Shape = Shape()) -> A
     The weights depend slightly on how the rows are laid out in files.
     """
     ids = encoded.select("token_ids")
-    model = _untrained_model(_predecessor_counts(ids, vocabulary_size), shape)
+    predecessors = _predecessor_counts(ids, vocabulary_size)
+    model, tokens = _untrained_model(predecessors, shape), predecessors.sum()
     percentile, first = F.pmod(F.xxhash64("token_ids"), F.lit(100)), 0
-    tokens = (ids.agg(F.sum(F.length("token_ids"))).first()[0] or 0) / ID_TYPE.itemsize
     for percentage, learning_rate in ROUNDS:
         tasks = max(1, int(tokens * percentage / 100 / MIN_TASK_TOKENS))
         part = ids.where(percentile.between(first, first + percentage - 1)).coalesce(tasks)
@@ -136,8 +142,8 @@ def _train_round(ids: DataFrame, model: AttentionModel, learning_rate: float) ->
     def descend(task_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         adam, tokens = attention.Adam(model.parameters, learning_rate), 0
         for packed_ids in batches.first_column(task_batches):
-            for rows, targets, counted, _ in model.windows(packed_ids, shuffled=True):
-                classes = model.class_of[targets]
+            for rows, targets, counted, _ in model.windows(packed_ids, to_train=True):
+                classes = model.class_of.take(targets)
                 adam.step(attention.gradients(adam.parameters, rows, classes, counted))
                 tokens += np.count_nonzero(counted)
         if tokens:

@@ -2,7 +2,7 @@
 
 import base64
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ ID_TYPE = np.dtype(np.uint16)
 
 # Merging takes time in the square of a word's length, so a space follows each such stretch.
 _STRETCH_CHARS = 256
+_KNOWN_WORDS = 2**17
 
 
 def load_pieces(path: str | None = None) -> list[bytes]:
@@ -37,29 +38,40 @@ def load_pieces(path: str | None = None) -> list[bytes]:
     return sorted(ranks, key=ranks.get)
 
 
-def subword_encoder(pieces: Sequence[bytes]) -> Callable[[pa.Array], pa.Array]:
-    """A function from texts to their subword ids, packed as ``ID_TYPE``.
+class SubwordEncoder:
+    """Turns texts into their subword ids, packed as ``ID_TYPE``.
 
     What is encoded is a text's words with A-Z lower-cased, each after one space. No piece spans
-    two words, so each different word of a batch is encoded once, and all of them in one call.
+    two words, so a batch's new words are encoded in one call, and the first ones are remembered.
     """
-    ranks = {piece: rank for rank, piece in enumerate(pieces) if b" " not in piece[1:]}
-    merger = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    piece_bytes = np.array([len(piece) for piece in pieces])
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def __init__(self, pieces: Sequence[bytes]):
+        ranks = {piece: rank for rank, piece in enumerate(pieces) if b" " not in piece[1:]}
+        self._merger = tiktoken.Encoding(
+            "words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+        self._piece_bytes = np.fromiter(map(len, pieces), int)
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        spelt = words.distinct.view(pa.string())
+        # Numbers are given in order of appearance, so the known words keep theirs.
+        numbered = pa.concat_arrays([self._known_words, words.distinct]).dictionary_encode()
+        known = len(self._known_words)
+        ids = pa.concat_arrays([self._known_ids, self._encode(numbered.dictionary[known:])])
+        self._known_words, self._known_ids = numbered.dictionary[:_KNOWN_WORDS], ids[:_KNOWN_WORDS]
+        per_word = ids.take(numbered.indices[known:].take(words.indexes))
+        per_text = batches.lists_of(per_word, batches.owners_of(words.counts), len(texts))
+        return pc.binary_join(per_text, b"")
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        spelt = words.view(pa.string())
         if pc.binary_length(spelt).to_numpy().max(initial=0) > _STRETCH_CHARS:
             spelt = pc.replace_substring_regex(spelt, f"(.{{{_STRETCH_CHARS}}})", r"\1 ")
         joined = " ".join(["", *spelt.to_numpy(zero_copy_only=False)])
-        ids = merger.encode_to_numpy(joined, disallowed_special=()).astype(ID_TYPE)
+        ids = self._merger.encode_to_numpy(joined, disallowed_special=()).astype(ID_TYPE)
         word_ends = np.cumsum(pc.binary_length(spelt).to_numpy() + 1)
-        ends = np.searchsorted(np.cumsum(piece_bytes[ids]), word_ends, side="right")
+        ends = np.searchsorted(np.cumsum(self._piece_bytes[ids]), word_ends, side="right")
         offsets = np.append(0, ends * ID_TYPE.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
-        per_word = pa.Array.from_buffers(pa.binary(), len(ends), buffers).take(words.indexes)
-        per_text = batches.lists_of(per_word, batches.owners_of(words.counts), len(texts))
-        return pc.binary_join(per_text, b"")
-
-    return encode
+        return pa.Array.from_buffers(pa.binary(), len(ends), buffers)

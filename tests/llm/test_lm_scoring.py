@@ -13,7 +13,7 @@ from rainledger.llm import attention, queries
 from rainledger.llm.attention import Shape
 from rainledger.llm.lm_scoring import AttentionModel
 from rainledger.llm.rows import stored
-from rainledger.llm.vocabulary import ID_TYPE, subword_encoder
+from rainledger.llm.vocabulary import ID_TYPE, SubwordEncoder
 from tests.builders import rows_of
 from tests.comparison import assert_same_table
 from tests.llm.corpus import ODD_DOCUMENTS, run_sql, words_of
@@ -23,7 +23,7 @@ END = 7
 
 @pytest.fixture
 def model():
-    shape, normal = Shape(context=6, stride=4, width=5), np.random.default_rng(1).normal
+    shape, normal = Shape(context=6, stride=4, width=4), np.random.default_rng(1).normal
     start = attention.initial_parameters(shape, 9, np.full(4, 0.25))
     parameters = {name: normal(0, 0.7, values.shape) for name, values in start.items()}
     return AttentionModel(
@@ -81,7 +81,7 @@ def test_gradients_equal_finite_differences(model):
 
 def test_subword_ids_spell_the_lower_cased_words(pieces):
     texts = [text for _, text, *_ in ODD_DOCUMENTS] + ["<|endoftext|> a   b"]
-    encode = subword_encoder(pieces)
+    encode = SubwordEncoder(pieces)
     for text, ids in zip(texts, encode(pa.array(texts)).to_pylist()):
         spelt = b"".join(pieces[n] for n in np.frombuffer(ids, ID_TYPE))
         assert spelt.replace(b" ", b"") == b"".join(words_of(text))
@@ -109,7 +109,7 @@ def test_the_baseline_matches_sql_and_every_text_has_a_score(scores):
 def test_context_predicts_held_out_text_far_better_than_token_counts(scores, pieces):
     data_dir, result = scores
     texts = pq.read_table(f"{data_dir}/documents.parquet")["text"].combine_chunks()
-    ids = np.frombuffer(b"".join(subword_encoder(pieces)(texts).to_pylist()), ID_TYPE)
+    ids = np.frombuffer(b"".join(SubwordEncoder(pieces)(texts).to_pylist()), ID_TYPE)
     without_context = np.log10(np.bincount(ids)[ids] / len(ids)).mean()
     held_out = result.where("held_out").selectExpr("sum(score) / sum(n_subwords)").first()[0]
     assert held_out > 0.85 * without_context
