@@ -19,7 +19,7 @@ from rainledger.llm.rows import row_key, stored
 from rainledger.llm.words import END_MARK, START_MARK, Words, hash_all, ngram_hashes, split_words
 from rainledger.sources.sizes import input_bytes, use_all_cores
 
-# The weights of this many of the most frequent n-grams are broadcast: 4 MiB.
+# The weights of about this many of the most frequent n-grams are broadcast: 4 MiB.
 BROADCAST_NGRAMS = 2**18
 # One join holds a shard of the weights and the keys from a bounded amount of input. For a larger
 # corpus each shard is replicated, and every replica serves a share of the documents.
@@ -92,9 +92,20 @@ def sum_weights(
     return docs.select(*carry, document).join(stored(sums), "document").drop("document")
 
 
+def _most_frequent(weights: DataFrame) -> DataFrame:
+    """About ``BROADCAST_NGRAMS`` rows, found by a histogram, as a top-k would end in one task."""
+    level, room = F.ceil(8 * F.log2("count")), BROADCAST_NGRAMS
+    for least, rows in sorted(weights.groupBy(level).count().collect(), reverse=True):
+        if rows > room:
+            is_drawn = F.pmod(F.xxhash64("key"), F.lit(rows)) < room
+            return weights.where((level > least) | (level == least) & is_drawn)
+        room -= rows
+    return weights
+
+
 def _requests(texts: DataFrame, weights: DataFrame, order: int, shards: int, replicas: int):
     """Per chunk and shard: the keys to look up, and the documents that they belong to."""
-    frequent = weights.orderBy(F.desc("count"), "key").limit(BROADCAST_NGRAMS).toArrow()
+    frequent = _most_frequent(weights).select("key", "weight").toArrow()
     arrays = frequent["key"].to_numpy(), frequent["weight"].to_numpy()
     arrays += (bloom.build_filter(weights, "key"),)
     shared = texts.sparkSession.sparkContext.broadcast(arrays)
