@@ -38,6 +38,9 @@ def map_chunks(
         compute = prepare()
         for array in arrays:
             yield from map(compute, chunks(array))
+        # A worker outlives its task, and would otherwise keep its peak memory while idle.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(values)
 

@@ -10,12 +10,16 @@ from rainledger.session import session_settings
 from rainledger.sources.folders import Folder
 from rainledger.sources.scratch import materialize
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold a batch, outside the heap, while it is worked on in chunks.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
 
 
 def stored(table: DataFrame, scratch: Folder | None = None) -> DataFrame:
     """Compute ``table`` into the shared folder, or ``scratch``, and free its shuffle files."""
-    with session_settings(table.sparkSession, _DROP_SHUFFLE_FILES):
+    with session_settings(table.sparkSession, _WHILE_STORING):
         return materialize(table, scratch and (scratch / uuid.uuid4().hex).path)
 
 
