@@ -3,9 +3,13 @@
 The layer predicts the class of the next token. A window has ``context`` inputs and predicts
 after each of its last ``stride``. With one head, the key projection folds into that of the
 queries, and the value projection can follow the averaging.
+
+Activations have one row per feature and one column per predicting place, so that sums and
+scalings run along long rows. They are computed for a few windows at a time, to stay in cache.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,9 +18,13 @@ Parameters = dict[str, np.ndarray]
 
 # The embedding row of the places before a text's start, to which nothing attends.
 PADDING_ROW = 0
-# Scores are clipped to this size instead of shifted by their maximum, which costs far more.
-_SCORE_LIMIT = 40.0
-_WINDOWS_PER_BLOCK = 16
+# Scores are kept in bits, as powers of two are the cheapest to take.
+_BITS = 1 / math.log(2)
+# They are clipped to this size instead of shifted by their maximum, which costs far more.
+_SCORE_LIMIT = 40 * _BITS
+# An odd number, so that the rows of a block do not compete for the same cache lines.
+_WINDOWS_PER_BLOCK = 65
+_CACHE_LINE = 64
 
 
 class Shape(NamedTuple):
@@ -29,17 +37,20 @@ class Shape(NamedTuple):
     embedded_tokens: int = 1000
 
 
-class _Pass(NamedTuple):
-    inputs: np.ndarray
-    current: np.ndarray
-    queries: np.ndarray
-    attention: np.ndarray
-    attention_scale: np.ndarray
-    mixed: np.ndarray
-    hidden: np.ndarray
-    # The odds of the classes before their biases, and their sums after those.
-    odds: np.ndarray
-    totals: np.ndarray
+class _Weights(NamedTuple):
+    """The parameters, laid out as the products need them."""
+
+    embedding: np.ndarray
+    query: np.ndarray
+    value: np.ndarray
+    to_queries: np.ndarray
+    to_hidden: np.ndarray
+    to_logits: np.ndarray
+    from_logits: np.ndarray
+    # The biases as factors: those of the classes, and those of distances, zero for later inputs.
+    prior: np.ndarray
+    mask: np.ndarray
+    clips_logits: bool
 
 
 def initial_parameters(shape: Shape, rows: int, class_shares: np.ndarray) -> Parameters:
@@ -56,51 +67,76 @@ def initial_parameters(shape: Shape, rows: int, class_shares: np.ndarray) -> Par
     return {name: values.astype(np.float32) for name, values in parameters.items()}
 
 
-def log_probabilities(parameters: Parameters, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """For windows of embedding ``rows``, the natural log probability of each target class."""
-    state = _forward(parameters, rows, targets.shape[1])
-    chosen = state.odds.take(_places(targets, state.odds)) / state.totals[..., 0]
-    return np.log(chosen) + parameters["output_bias"].take(targets)
-
-
-def gradients(
-    parameters: Parameters, rows: np.ndarray, targets: np.ndarray, counted: np.ndarray
-) -> Parameters:
-    """The gradients of the negative log probability, summed over the ``counted`` targets."""
-    (windows, stride), context = targets.shape, rows.shape[1]
-    state = _forward(parameters, rows, stride)
-
-    # The gradient of the logits is errors * scale * prior. The last two go onto narrower factors.
-    errors, prior = state.odds, np.exp(parameters["output_bias"])
-    errors.ravel()[_places(targets, errors)] -= state.totals[..., 0] / prior.take(targets)
-    scale = counted[..., None] / state.totals
-    d_sum = _times(errors, (parameters["output"] * prior).T)
-    slope = scale.repeat(d_sum.shape[-1], axis=-1)
-    scaled_hidden = state.hidden * slope
-    slope -= np.multiply(scaled_hidden, state.hidden, out=state.hidden)
-    d_sum *= slope
-    d_mixed = _times(d_sum, parameters["value"].T)
-    d_mixed *= state.attention_scale
-
-    d_scores = d_mixed @ state.inputs.mT
-    d_scores -= _row_sums(d_mixed * state.mixed)
-    d_scores *= state.attention
-    d_queries = d_scores @ state.inputs
-    d_inputs = state.attention.mT @ d_mixed
-    d_inputs += d_scores.mT @ state.queries
-    d_current = _times(d_queries, parameters["query"].T)
-    d_current += d_sum
-    d_inputs[:, -stride:] += d_current
-
-    by_distance = d_scores.reshape(windows, -1).sum(axis=0)
-    return {
-        "embedding": _sum_by_row(d_inputs, rows, parameters["embedding"]),
-        "query": _outer_sum(state.current, d_queries),
-        "value": _outer_sum(state.mixed, d_sum),
-        "distance_bias": np.bincount(_distances(context, stride).clip(0).ravel(), by_distance),
-        "output": _outer_sum(scaled_hidden, errors) * prior,
-        "output_bias": scale.ravel() @ errors.reshape(scale.size, -1) * prior,
-    }
+class Layer:
+    """Runs ``parameters``, which may change in place between calls, over windows of embedding rows.
+
+    It keeps its working memory from call to call, so each task needs one of its own.
+    """
+
+    def __init__(self, parameters: Parameters, stride: int):
+        self._parameters, self._blocks = parameters, {}
+        context = len(parameters["distance_bias"])
+        # How far each input lies before each predicting place; negative if it lies after it.
+        distances = np.arange(context - stride, context) - np.arange(context)[:, None]
+        self._distances, self._is_past = distances.clip(0), distances >= 0
+
+    def log_probabilities(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The natural log probability of each target class."""
+        weights = self._weights()
+        chances = np.empty(targets.shape, weights.prior.dtype)
+        for part, block in self._in_blocks(len(rows)):
+            block.forward(weights, rows[part])
+            chances[part] = block.chances(targets[part])
+        return np.log(chances) + self._parameters["output_bias"].take(targets)
+
+    def gradients(self, rows: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> Parameters:
+        """The gradients of the negative log probability, summed over the ``counted`` targets."""
+        weights, per_block = self._weights(), []
+        # As complex numbers, two features of an embedding are added at a time.
+        pair = np.result_type(weights.embedding, np.complex64)
+        d_embedding = np.zeros(weights.embedding.view(pair).T.shape, pair)
+        for part, block in self._in_blocks(len(rows)):
+            block.forward(weights, rows[part])
+            d_inputs, *others = block.backward(weights, targets[part], counted[part])
+            per_block.append(others)
+            places = rows[part].ravel().astype(np.intp)
+            for sums, values in zip(d_embedding, d_inputs.view(pair).reshape(len(places), -1).T):
+                np.add.at(sums, places, values)
+        query, value, scores, output, output_bias = map(sum, zip(*per_block))
+        return {
+            "embedding": np.ascontiguousarray(d_embedding.T).view(weights.embedding.dtype),
+            "query": query,
+            "value": value,
+            "distance_bias": np.bincount(self._distances.ravel(), scores.ravel()),
+            "output": output * weights.prior,
+            "output_bias": output_bias * weights.prior,
+        }
+
+    def _weights(self) -> _Weights:
+        parameters = self._parameters
+        prior, to_logits = np.exp(parameters["output_bias"]), parameters["output"].T * _BITS
+        mask = np.exp(parameters["distance_bias"]).take(self._distances) * self._is_past
+        return _Weights(
+            embedding=parameters["embedding"],
+            query=parameters["query"],
+            value=parameters["value"],
+            to_queries=parameters["query"].T * _BITS,
+            to_hidden=parameters["value"].T.copy(),
+            to_logits=to_logits,
+            from_logits=parameters["output"] * prior,
+            prior=prior,
+            mask=np.tile(mask, _WINDOWS_PER_BLOCK),
+            # The hidden values are within 1, so small weights need no clipping.
+            clips_logits=np.abs(to_logits).sum(axis=1).max() > _SCORE_LIMIT,
+        )
+
+    def _in_blocks(self, windows: int) -> Iterator[tuple[slice, "_Block"]]:
+        output = self._parameters["output"]
+        for first in range(0, windows, _WINDOWS_PER_BLOCK):
+            size = min(_WINDOWS_PER_BLOCK, windows - first)
+            if size not in self._blocks:
+                self._blocks[size] = _Block(size, *self._distances.shape, output)
+            yield slice(first, first + size), self._blocks[size]
 
 
 class Adam:
@@ -134,73 +170,118 @@ def unflatten(vector: np.ndarray, like: Parameters) -> Parameters:
     return {name: part.reshape(like[name].shape) for name, part in zip(like, parts)}
 
 
-def _forward(parameters: Parameters, rows: np.ndarray, stride: int) -> _Pass:
-    inputs = parameters["embedding"].take(rows, axis=0)
-    current = np.ascontiguousarray(inputs[:, -stride:])
-    queries = _times(current, parameters["query"])
-
-    distances = _distances(rows.shape[1], stride)
-    attention = _exp(queries @ inputs.mT)
-    attention *= np.exp(parameters["distance_bias"])[distances] * (distances >= 0)
-    padded = np.flatnonzero(rows[:, 0] == PADDING_ROW)
-    attention[padded] *= rows[padded, None, :] != PADDING_ROW
-    mixed = attention @ inputs
-    attention_scale = (1 / _row_sums(attention)).repeat(mixed.shape[-1], axis=-1)
-    mixed *= attention_scale
-
-    hidden = _times(mixed, parameters["value"])
-    hidden += current
-    odds = _class_odds(np.tanh(hidden, out=hidden), parameters["output"])
-    totals = _row_sums(odds, np.exp(parameters["output_bias"]))
-    return _Pass(inputs, current, queries, attention, attention_scale, mixed, hidden, odds, totals)
-
-
-def _distances(context: int, stride: int) -> np.ndarray:
-    """How far each input lies before each predicting place; negative if it lies after it."""
-    return np.arange(context - stride, context)[:, None] - np.arange(context)
-
-
-def _places(targets: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    """Where each target's odds lie among all of them."""
-    return np.arange(0, odds.size, odds.shape[-1]).reshape(targets.shape) + targets
-
-
-def _exp(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
-
-
-def _class_odds(hidden: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """:func:`_exp` of the logits. As ``hidden`` is within 1, small weights need no clipping."""
-    if np.abs(weights).sum(axis=0).max() > _SCORE_LIMIT:
-        return _exp(_times(hidden, weights))
-    bits = _times(hidden, weights / math.log(2))
-    return np.exp2(bits, out=bits)
-
-
-def _blocks(values: np.ndarray) -> np.ndarray:
-    """Windows regrouped into matrices of the size that BLAS multiplies without copying."""
-    windows, places, width = values.shape
-    return values.reshape(-1, math.gcd(windows, _WINDOWS_PER_BLOCK) * places, width)
-
-
-def _times(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return (_blocks(values) @ np.ascontiguousarray(matrix)).reshape(*values.shape[:2], -1)
-
-
-def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (_blocks(left).mT @ _blocks(right)).sum(axis=0)
-
-
-def _row_sums(values: np.ndarray, weights: np.ndarray | float = 1) -> np.ndarray:
-    """Sums over the last axis. On short rows a product is several times faster than ``sum``."""
-    length = values.shape[-1]
-    sums = values.reshape(-1, length) @ np.full(length, weights, values.dtype)
-    return sums.reshape(*values.shape[:-1], 1)
-
-
-def _sum_by_row(values: np.ndarray, rows: np.ndarray, like: np.ndarray) -> np.ndarray:
-    """Add vectors into the given rows of zeros, as complex numbers to take two values a step."""
-    sums, pair = np.zeros_like(like), np.result_type(like, np.complex64)
-    places = np.arange(sums.size // 2).reshape(len(sums), -1).take(rows, axis=0)
-    np.add.at(sums.view(pair).ravel(), places.ravel(), values.view(pair).ravel())
-    return sums
+class _Block:
+    """The activations of a fixed number of windows, and the two passes that fill them."""
+
+    def __init__(self, windows: int, context: int, stride: int, output: np.ndarray):
+        (width, classes), places, dtype = output.shape, windows * stride, output.dtype
+        # One matrix per window, with an embedding in each row.
+        self.inputs, self.d_inputs = _aligned((2, windows, context, width), dtype)
+        self.latest, self.spare = _aligned((2, windows, stride, width), dtype)
+        # One column per predicting place.
+        self.current, self.queries, self.mixed = _aligned((3, width, places), dtype)
+        self.hidden, self.d_sum = _aligned((2, width, places), dtype)
+        self.attention, self.d_scores = _aligned((2, context, places), dtype)
+        # The odds of the classes before their biases, and their sums after those.
+        self.odds, self.totals = _aligned((classes, places), dtype), _aligned((places,), dtype)
+
+        self.stride, self.columns = stride, np.arange(places)
+        # On small matrices, products with these transpose and sum faster than NumPy's own loops.
+        self.identity = np.eye(width, dtype=dtype)
+        self.ones = np.ones(max(windows, context, width), dtype)
+
+    def forward(self, weights: _Weights, rows: np.ndarray) -> None:
+        inputs, attention, hidden, odds = self.inputs, self.attention, self.hidden, self.odds
+        weights.embedding.take(rows, axis=0, out=inputs, mode="clip")
+        self.latest[...] = inputs[:, -self.stride :]
+        np.matmul(self.identity.T, _as_rows(self.latest).T, out=self.current)
+        np.matmul(weights.to_queries, self.current, out=self.queries)
+
+        scores = np.matmul(inputs, self._by_window(self.queries), out=self._by_window(attention))
+        np.exp2(_clipped(attention), out=attention)
+        attention *= weights.mask[:, : len(self.columns)]
+        (padded,) = (rows[:, 0] == PADDING_ROW).nonzero()
+        if len(padded):
+            scores[padded] *= rows[padded, :, None] != PADDING_ROW
+        attention *= 1 / self._column_sums(attention)
+        np.matmul(inputs.mT, scores, out=self._by_window(self.mixed))
+
+        np.matmul(weights.to_hidden, self.mixed, out=hidden)
+        hidden += self.current
+        np.matmul(weights.to_logits, np.tanh(hidden, out=hidden), out=odds)
+        np.exp2(_clipped(odds) if weights.clips_logits else odds, out=odds)
+        np.matmul(weights.prior, odds, out=self.totals)
+
+    def chances(self, targets: np.ndarray) -> np.ndarray:
+        """After :meth:`forward`, each target's probability divided by its prior."""
+        return (self.odds.take(self._places(targets)) / self.totals).reshape(targets.shape)
+
+    def backward(
+        self, weights: _Weights, targets: np.ndarray, counted: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The gradients of the inputs, query, value, scores, output and output bias.
+
+        The activations of :meth:`forward` are overwritten as soon as they have been used.
+        """
+        by_window, inputs, errors, hidden = self._by_window, self.inputs, self.odds, self.hidden
+        d_sum, d_scores, d_inputs = self.d_sum, self.d_scores, self.d_inputs
+        # The gradient of the logits is errors * scale * prior. The last two go onto narrow factors.
+        certainty = self.totals / weights.prior.take(targets.ravel())
+        np.subtract.at(errors.ravel(), self._places(targets), certainty)
+        scale = counted.ravel() / self.totals
+        scaled_hidden = np.multiply(hidden, scale, out=self.queries)
+        d_output, d_output_bias = scaled_hidden @ errors.T, errors @ scale
+
+        np.matmul(weights.from_logits, errors, out=d_sum)
+        hidden *= scaled_hidden
+        d_sum *= np.subtract(scale, hidden, out=hidden)
+        d_mixed, d_value = np.matmul(weights.value, d_sum, out=hidden), self.mixed @ d_sum.T
+
+        np.matmul(inputs, by_window(d_mixed), out=by_window(d_scores))
+        d_mixed *= self.mixed
+        d_scores -= self._column_sums(d_mixed)
+        d_scores *= self.attention
+        d_scores, d_queries = by_window(d_scores), self.queries
+        np.matmul(inputs.mT, d_scores, out=by_window(d_queries))
+
+        np.matmul(by_window(self.attention), self._times(d_sum.T, weights.to_hidden), out=d_inputs)
+        queries = self._times(_as_rows(self.latest), weights.query)
+        d_inputs += np.matmul(d_scores, queries, out=inputs)
+        d_sum += np.matmul(weights.query, d_queries, out=hidden)
+        d_inputs[:, -self.stride :] += self._times(d_sum.T, self.identity)
+        d_query, per_pair = self.current @ d_queries.T, self._column_sums(d_scores.swapaxes(0, 1))
+        return d_inputs, d_query, d_value, per_pair, d_output, d_output_bias
+
+    def _by_window(self, activations: np.ndarray) -> np.ndarray:
+        """A view with one matrix for each window's columns."""
+        return activations.reshape(len(activations), -1, self.stride).swapaxes(0, 1)
+
+    def _times(self, rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        """The product, with one matrix per window. It is valid until the next call."""
+        np.matmul(rows, matrix, out=_as_rows(self.spare))
+        return self.spare
+
+    def _column_sums(self, matrices: np.ndarray) -> np.ndarray:
+        return self.ones[: matrices.shape[-2]] @ matrices
+
+    def _places(self, targets: np.ndarray) -> np.ndarray:
+        """Where each target's odds lie among all of them."""
+        return targets.ravel() * targets.size + self.columns
+
+
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts on a cache line, so that no vector load straddles two."""
+    size = math.prod(shape) * dtype.itemsize
+    memory = np.empty(size + _CACHE_LINE, np.uint8)
+    first = -memory.ctypes.data % _CACHE_LINE
+    return memory[first : first + size].view(dtype).reshape(shape)
+
+
+def _as_rows(matrices: np.ndarray) -> np.ndarray:
+    return matrices.reshape(-1, matrices.shape[-1])
+
+
+def _clipped(scores: np.ndarray) -> np.ndarray:
+    if scores.max() > _SCORE_LIMIT or scores.min() < -_SCORE_LIMIT:
+        scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores)
+    return scores

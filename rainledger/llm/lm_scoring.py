@@ -60,9 +60,9 @@ class AttentionModel:
 
     def log10_probabilities(self, packed_ids: pa.Array) -> pa.Array:
         totals = np.zeros(len(packed_ids))
+        layer = attention.Layer(self.parameters, self.shape.stride)
         for rows, targets, counted, texts in self.windows(packed_ids):
-            classes = self.class_of.take(targets)
-            of_class = attention.log_probabilities(self.parameters, rows, classes)
+            of_class = layer.log_probabilities(rows, self.class_of.take(targets))
             of_token = of_class + self.log_share.take(targets)
             np.add.at(totals, texts, np.einsum("wt,wt->w", of_token, counted))
         return pa.array(totals / math.log(10))
@@ -141,10 +141,10 @@ def with_scores(encoded: DataFrame, model: AttentionModel) -> DataFrame:
 def _train_round(ids: DataFrame, model: AttentionModel, learning_rate: float) -> Parameters:
     def descend(task_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         adam, tokens = attention.Adam(model.parameters, learning_rate), 0
+        layer = attention.Layer(adam.parameters, model.shape.stride)
         for packed_ids in batches.first_column(task_batches):
             for rows, targets, counted, _ in model.windows(packed_ids, to_train=True):
-                classes = model.class_of.take(targets)
-                adam.step(attention.gradients(adam.parameters, rows, classes, counted))
+                adam.step(layer.gradients(rows, model.class_of.take(targets), counted))
                 tokens += np.count_nonzero(counted)
         if tokens:
             yield pa.record_batch({"tokens": [tokens], "weights": [adam.vector]})

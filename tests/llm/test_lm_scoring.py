@@ -61,10 +61,13 @@ def test_windows_score_each_token_once_from_its_own_past(model):
     assert model.log10_probabilities(packed(*texts)).to_pylist() == pytest.approx(expected)
 
 
-def test_gradients_equal_finite_differences(model):
-    texts = packed([1, 2, 3, 4, 5, 6, 0, 1, 2], [], [3, 3])
+@pytest.mark.parametrize("repeats", [1, 70])
+def test_gradients_equal_finite_differences(model, repeats):
+    texts = packed([1, 2, 3, 4, 5, 6, 0, 1, 2] * repeats, [], [3, 3])
     ((rows, targets, counted, _),) = model.windows(texts)
-    slopes = attention.gradients(model.parameters, rows, model.class_of[targets], counted)
+    layer = attention.Layer(model.parameters, model.shape.stride)
+    layer.gradients(rows[::-1], model.class_of[targets], counted)
+    slopes = layer.gradients(rows, model.class_of[targets], counted)
 
     def loss(name, change):
         moved = replace(
