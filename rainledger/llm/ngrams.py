@@ -5,7 +5,8 @@ first ones. Words and n-grams are identified by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,8 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.llm import batches, bloom
-from rainledger.llm.rows import row_key, stored
-from rainledger.llm.words import END_MARK, START_MARK, Words, hash_all, ngram_hashes, split_words
+from rainledger.llm.rows import stored
+from rainledger.llm.words import (
+    END_MARK,
+    START_MARK,
+    HashedWords,
+    hash_all,
+    hashed_words,
+    ngram_hashes,
+)
 from rainledger.sources.sizes import input_bytes, use_all_cores
 
 # The weights of about this many of the most frequent n-grams are broadcast: 4 MiB.
@@ -30,18 +38,25 @@ _UNKNOWN_SIZE = 2**62
 _PART = "document struct<id long, row long>, n_tokens long, n_matches long, weight_sum double"
 
 
+class WordSource(NamedTuple):
+    """The column that holds the documents' words, and the function that hashes them."""
+
+    column: str = "text"
+    read: Callable[[pa.Array], HashedWords] = hashed_words
+
+
 def word_columns(order: int) -> list[str]:
     """Names for an n-gram's words. The last word is always ``w0``, the one before it ``w1``."""
     return [f"w{back}" for back in reversed(range(order))]
 
 
-def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
-    """The hashes of the words of each n-gram in ``text``, and its ``count``."""
+def count_ngrams(docs: DataFrame, order: int, source: WordSource = WordSource()) -> DataFrame:
+    """The hashes of the words of each n-gram in the documents, and its ``count``."""
     columns = word_columns(order)
 
     def count(task_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in batches.first_column(task_batches):
-            stream, tokens = _token_stream(split_words(texts), order)
+            stream, tokens = _token_stream(source.read(texts), order)
             words = [stream.view(np.int64)[tokens - back] for back in reversed(range(order))]
             # Longer n-grams repeat too little within a chunk to be worth counting here.
             if order == 1:
@@ -51,12 +66,16 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
             yield pa.record_batch(counted, [*columns, "count"])
 
     schema = ", ".join(f"{name} long" for name in [*columns, "count"])
-    partial = use_all_cores(docs.select("text")).mapInArrow(count, schema)
+    partial = use_all_cores(docs.select(source.column)).mapInArrow(count, schema)
     return partial.groupBy(*columns).agg(F.sum("count").alias("count"))
 
 
 def sum_weights(
-    docs: DataFrame, weights: DataFrame, order: int, carry: Sequence[Column | str]
+    docs: DataFrame,
+    weights: DataFrame,
+    order: int,
+    carry: Sequence[Column | str],
+    source: WordSource = WordSource(),
 ) -> DataFrame:
     """Sum the weights of all n-grams of up to ``order`` tokens in each document.
 
@@ -76,11 +95,11 @@ def sum_weights(
         "key",
         "weight",
     )
-    hashes = F.xxhash64("doc_id").alias("id"), F.xxhash64(row_key()).alias("row")
-    document = F.struct(*hashes).alias("document")
-    texts = use_all_cores(docs.select("text", document))
-    requests = _requests(texts, weights, order, shards, replicas).groupBy("shard", "replica")
-    parts = requests.cogroup(sharded.groupBy("shard", "replica")).applyInArrow(_answer, _PART)
+    hashes = F.xxhash64("doc_id").alias("id"), F.xxhash64("doc_id", source.column).alias("row")
+    document, join = F.struct(*hashes).alias("document"), ["shard", "replica"]
+    texts = use_all_cores(docs.select(source.column, document))
+    requests = _requests(texts, source, weights, order, shards, replicas)
+    parts = requests.groupBy(join).cogroup(sharded.groupBy(join)).applyInArrow(_answer, _PART)
 
     # Repeated rows ask alike, and each of them reports its tokens to one shard.
     repeats = "count_if(n_tokens > 0)"
@@ -103,7 +122,9 @@ def _most_frequent(weights: DataFrame) -> DataFrame:
     return weights
 
 
-def _requests(texts: DataFrame, weights: DataFrame, order: int, shards: int, replicas: int):
+def _requests(
+    texts: DataFrame, source: WordSource, weights: DataFrame, order: int, shards: int, replicas: int
+) -> DataFrame:
     """Per chunk and shard: the keys to look up, and the documents that they belong to."""
     frequent = _most_frequent(weights).select("key", "weight").toArrow()
     arrays = frequent["key"].to_numpy(), frequent["weight"].to_numpy()
@@ -115,7 +136,7 @@ def _requests(texts: DataFrame, weights: DataFrame, order: int, shards: int, rep
         index = pd.Index(frequent_keys)
         for batch in task_batches:
             pending = batch["document"]
-            for words in map(split_words, batches.chunks(batch["text"])):
+            for words in map(source.read, batches.chunks(batch[source.column])):
                 documents, pending = pending[: len(words.counts)], pending[len(words.counts) :]
                 keys, owners = _candidates(words, order, cells)
                 found, *sums = _look_up(keys, owners, len(documents), index, frequent_weights)
@@ -185,7 +206,7 @@ def _look_up(keys: np.ndarray, owners: np.ndarray, size: int, index: pd.Index, w
     return found, np.bincount(owners[found], minlength=size), sums
 
 
-def _candidates(words: Words, order: int, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(words: HashedWords, order: int, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that pass the filter, and their texts. One needs its shorter ending to pass."""
     stream, tokens = _token_stream(words, order)
     owners, passed = batches.owners_of(words.counts + 1), []
@@ -197,11 +218,11 @@ def _candidates(words: Words, order: int, cells: np.ndarray) -> tuple[np.ndarray
     return tuple(map(np.concatenate, zip(*passed)))
 
 
-def _token_stream(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _token_stream(words: HashedWords, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all texts with their marks, and the places in it that hold tokens."""
     start_mark, end_mark = hash_all([START_MARK, END_MARK])
     firsts = batches.starts_of(words.counts + order) + order - 1
     stream = np.full((words.counts + order).sum(), start_mark)
-    stream[batches.ranges(firsts, words.counts)] = words.hashes()
+    stream[batches.ranges(firsts, words.counts)] = words.hashes
     stream[firsts + words.counts] = end_mark
     return stream, batches.ranges(firsts, words.counts + 1)

@@ -14,11 +14,12 @@ from rainledger.llm.decontamination import find_contamination
 from rainledger.llm.exact_dedup import ExactDeduplicator
 from rainledger.llm.html_extraction import extract_main_text
 from rainledger.llm.mixing import Mix, mix_sources, rotating_schedules
+from rainledger.llm.ngrams import WordSource
 from rainledger.llm.quality import classify_quality, trusted_sample
-from rainledger.llm.rows import row_key, stored
+from rainledger.llm.rows import stored
 from rainledger.llm.simhash import near_duplicate_groups
 from rainledger.llm.unigram import unigram_scores
-from rainledger.llm.vocabulary import load_pieces
+from rainledger.llm.vocabulary import SpeltWords, load_pieces
 from rainledger.sources.tables import ParquetTables
 
 # One document in this many is held out from training.
@@ -44,12 +45,10 @@ def language_model_scores(spark: SparkSession, data_dir: str, vocabulary: str |
     """Each document's log10 probability under the attention model, beside a unigram baseline."""
     docs = ParquetTables(spark, data_dir)["documents"].select("doc_id", "text")
     held_out, pieces = is_held_out(SCORING_FOLDS), load_pieces(vocabulary)
-    baseline = stored(unigram_scores(docs, docs.where(~held_out), ["doc_id", row_key()]))
-    encoded = lm_scoring.with_token_ids(docs, pieces)
-    encoded = stored(encoded.select("doc_id", row_key(), "token_ids"))
-    model = lm_scoring.train(encoded.where(~held_out), len(pieces))
-    scores = lm_scoring.with_scores(encoded, model).select("row_key", "score", "n_subwords")
-    return baseline.join(scores.dropDuplicates(["row_key"]), "row_key").select(
+    encoded = stored(lm_scoring.with_token_ids(docs, pieces).drop("text"))
+    training, words = encoded.where(~held_out), WordSource("token_ids", SpeltWords(pieces))
+    scored = lm_scoring.with_scores(encoded, lm_scoring.train(training, len(pieces)))
+    return unigram_scores(scored, training, ["doc_id", "score", "n_subwords"], source=words).select(
         "doc_id",
         held_out.alias("held_out"),
         *("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"),

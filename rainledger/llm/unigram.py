@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.llm.ngrams import count_ngrams, sum_weights
+from rainledger.llm.ngrams import WordSource, count_ngrams, sum_weights
 from rainledger.llm.rows import stored
 
 
@@ -15,6 +15,7 @@ def unigram_scores(
     training: DataFrame,
     carry: Sequence[Column | str] = ("doc_id",),
     pseudo_count: float = 0.1,
+    source: WordSource = WordSource(),
 ) -> DataFrame:
     """Score each row of ``docs`` by the word counts of all of ``training``.
 
@@ -22,12 +23,12 @@ def unigram_scores(
     ``train_tokens`` and ``base_score``, the log10 probability. All unseen words share one
     vocabulary entry, so without training text every score is 0.
     """
-    counts = stored(count_ngrams(training, 1).withColumnRenamed("w0", "key"))
+    counts = stored(count_ngrams(training, 1, source).withColumnRenamed("w0", "key"))
     tokens, types = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     unseen = math.log10(pseudo_count / (tokens + pseudo_count * (types + 1)))
     gains = counts.withColumn("weight", F.log10(F.col("count") / pseudo_count + 1))
     return (
-        sum_weights(docs, gains, 1, carry)
+        sum_weights(docs, gains, 1, carry, source)
         .withColumnRenamed("n_matches", "n_known")
         .withColumn("train_tokens", F.lit(tokens).cast("long"))
         .withColumn("base_score", F.col("weight_sum") + F.col("n_tokens") * unseen)

@@ -10,15 +10,17 @@ import pyarrow.compute as pc
 import tiktoken
 
 from rainledger.llm import batches
-from rainledger.llm.words import split_words
+from rainledger.llm.words import HashedWords, split_words
 
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
-# The pre-tokenisation pattern that belongs to the rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pre-tokenisation pattern that belongs to the rank files, but with white space taken one
+# character at a time, so that a word is split the same way whatever stands beside it.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
 ID_TYPE = np.dtype(np.uint16)
 
-# Merging takes time in the square of a word's length, so a space follows each such stretch.
-_STRETCH_CHARS = 256
+# Merging takes time in the square of a word's length, so a long one is merged in stretches.
+# They are parted by a character that no word holds, and whose id is then left out.
+_STRETCH_CHARS, _STRETCH_END = 256, b"\n"
 _KNOWN_WORDS = 2**17
 
 
@@ -43,10 +45,16 @@ class SubwordEncoder:
 
     What is encoded is a text's words with A-Z lower-cased, each after one space. No piece spans
     two words, so a batch's new words are encoded in one call, and the first ones are remembered.
+    The ids spell the words exactly, and equal words get equal ids.
     """
 
     def __init__(self, pieces: Sequence[bytes]):
-        ranks = {piece: rank for rank, piece in enumerate(pieces) if b" " not in piece[1:]}
+        ranks = {
+            piece: rank
+            for rank, piece in enumerate(pieces)
+            if len(piece) == 1 or b" " not in piece[1:] and _STRETCH_END not in piece
+        }
+        self._stretch_end = ranks[_STRETCH_END]
         self._merger = tiktoken.Encoding(
             "words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
@@ -65,13 +73,44 @@ class SubwordEncoder:
         return pc.binary_join(per_text, b"")
 
     def _encode(self, words: pa.Array) -> pa.Array:
-        spelt = words.view(pa.string())
-        if pc.binary_length(spelt).to_numpy().max(initial=0) > _STRETCH_CHARS:
-            spelt = pc.replace_substring_regex(spelt, f"(.{{{_STRETCH_CHARS}}})", r"\1 ")
+        spelt, lengths = words.view(pa.string()), pc.binary_length(words).to_numpy()
+        if lengths.max(initial=0) > _STRETCH_CHARS:
+            stretch = f"(.{{{_STRETCH_CHARS}}})"
+            spelt = pc.replace_substring_regex(spelt, stretch, rb"\1" + _STRETCH_END)
         joined = " ".join(["", *spelt.to_numpy(zero_copy_only=False)])
         ids = self._merger.encode_to_numpy(joined, disallowed_special=()).astype(ID_TYPE)
-        word_ends = np.cumsum(pc.binary_length(spelt).to_numpy() + 1)
+        ids, word_ends = ids[ids != self._stretch_end], np.cumsum(lengths + 1)
         ends = np.searchsorted(np.cumsum(self._piece_bytes[ids]), word_ends, side="right")
         offsets = np.append(0, ends * ID_TYPE.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
         return pa.Array.from_buffers(pa.binary(), len(ends), buffers)
+
+
+class SpeltWords:
+    """Hashes the words that the ids of a :class:`SubwordEncoder` spell, without their text."""
+
+    def __init__(self, pieces: Sequence[bytes]):
+        self._starts_word = np.array([piece.startswith(b" ") for piece in pieces])
+
+    def __call__(self, packed_ids: pa.Array) -> HashedWords:
+        ids = np.frombuffer(b"".join(packed_ids.to_pylist()), ID_TYPE)
+        text_ends = np.cumsum(pc.binary_length(packed_ids).to_numpy() // ID_TYPE.itemsize)
+        starts = np.flatnonzero(self._starts_word.take(ids))
+        # A word's hash is the sum of those of its ids, each hashed with its place in the word.
+        placed = np.arange(1, len(ids) + 1)
+        placed -= starts.repeat(np.diff(starts, append=len(ids)))
+        placed <<= 8 * ID_TYPE.itemsize
+        placed |= ids
+        sums = np.zeros(len(ids) + 1, np.uint64)
+        np.cumsum(_scrambled(placed.view(np.uint64)), out=sums[1:])
+        hashes = np.diff(sums[starts], append=sums[-1:])
+        return HashedWords(hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0))
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """The mixing function of SplitMix64 (Steele, Lea and Flood, 2014), applied in place."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= factor
+    values ^= values >> 31
+    return values

@@ -37,6 +37,18 @@ class Words(NamedTuple):
         return hash_all(self.distinct.to_numpy(zero_copy_only=False))[self.indexes]
 
 
+class HashedWords(NamedTuple):
+    """The hashes of all words of some texts, and their number per text."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+
+
+def hashed_words(texts: pa.Array) -> HashedWords:
+    words = split_words(texts)
+    return HashedWords(words.hashes(), words.counts)
+
+
 def split_words(texts: pa.Array, translation: bytes = KEEP_PUNCTUATION) -> Words:
     """Lower-cased words, as UTF-8 bytes."""
     encoded = texts.cast(pa.large_binary()).to_pylist()

@@ -13,7 +13,7 @@ from rainledger.llm import attention, queries
 from rainledger.llm.attention import Shape
 from rainledger.llm.lm_scoring import AttentionModel
 from rainledger.llm.rows import stored
-from rainledger.llm.vocabulary import ID_TYPE, SubwordEncoder
+from rainledger.llm.vocabulary import ID_TYPE, SpeltWords, SubwordEncoder
 from tests.builders import rows_of
 from tests.comparison import assert_same_table
 from tests.llm.corpus import ODD_DOCUMENTS, run_sql, words_of
@@ -87,10 +87,24 @@ def test_subword_ids_spell_the_lower_cased_words(pieces):
     encode = SubwordEncoder(pieces)
     for text, ids in zip(texts, encode(pa.array(texts)).to_pylist()):
         spelt = b"".join(pieces[n] for n in np.frombuffer(ids, ID_TYPE))
-        assert spelt.replace(b" ", b"") == b"".join(words_of(text))
+        assert spelt == b"".join(b" " + word for word in words_of(text))
         assert encode(pa.array([text], pa.string())).to_pylist() == [ids]
 
 
+def test_words_read_from_ids_have_equal_hashes_exactly_if_they_are_equal(pieces):
+    texts = [text for _, text, *_ in ODD_DOCUMENTS]
+    texts += ["a\xa0\xa0 \xa0b a\xa0\xa0", "\xa0b ab ba"]
+    texts += ["e" * 256, "é" * 257, "e" * 256 + " " + "x" * 999]
+    read, hash_of = SpeltWords(pieces), {}
+    # Separate encoders meet the words beside different neighbours, as separate tasks would.
+    for batch in (texts, texts[::-1], texts[-3:-2], [None], []):
+        words = read(SubwordEncoder(pieces)(pa.array(batch, pa.string())))
+        assert words.counts.tolist() == [len(words_of(text)) for text in batch]
+        for word, hashed in zip((w for text in batch for w in words_of(text)), words.hashes):
+            assert hash_of.setdefault(word, hashed) == hashed
+    assert len(set(hash_of.values())) == len(hash_of)
+
+
 @pytest.fixture(scope="module", params=["sample_dir", "odd_corpus"])
 def scores(spark, request):
     data_dir = request.getfixturevalue(request.param)
