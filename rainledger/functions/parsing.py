@@ -54,12 +54,14 @@ def csv_fields(record: Column, blank_as_null: bool = False) -> Column:
     def value(field: Column) -> Column:
         return F.when(field != "", _unquote(field)) if blank_as_null else _unquote(field)
 
-    is_plain = ~record.contains('"')
+    plain = F.split(record, ",")
     if blank_as_null:
-        is_plain &= ~F.concat(F.lit(","), record, F.lit(",")).contains(",,")
+        has_blank = F.concat(F.lit(","), record, F.lit(",")).contains(",,")
+        nulled = F.transform(plain, lambda field: F.when(field != "", field))
+        plain = F.when(has_blank, nulled).otherwise(plain)
     # Matching stops at an unclosed quote, and the fields then no longer add up to the record.
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD), 1)
-    return F.when(is_plain, F.split(record, ",")).when(
+    return F.when(~record.contains('"'), plain).when(
         F.array_join(fields, ",") == record, F.transform(fields, value)
     )
 

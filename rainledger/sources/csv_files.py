@@ -46,29 +46,30 @@ class CsvFiles(NamedTuple):
 def read_csv_files(spark: SparkSession, path: str, scratch: Folder | None = None) -> CsvFiles:
     """Read a file or a folder of them. The result is valid as long as ``scratch`` exists."""
     scratch = scratch or lasting_folder(spark, "csv")
-    tally = Observation()
+    opens, closes = F.col("alone") == _OPEN, F.col("continued") == _WHOLE
     # Stored, because a second scan could split the files elsewhere and number the lines anew.
-    lines = materialize(
-        _lines(spark, path).observe(tally, F.count_if(F.col("alone") == _OPEN).alias("open")),
-        (scratch / "lines").path,
+    lines, (any_opens, any_ambiguous) = _stored(
+        _lines(spark, path), scratch / "lines", opens, opens & closes
     )
-    splits = materialize(_splits(lines), (scratch / "splits").path)
+    lines = lines.withColumn("text", F.coalesce("quoted_text", F.array_join("fields", ",", "")))
+    is_clean = F.col("all_whole") & _fits_header("widest")
+    splits, (may_reject,) = _stored(_splits(lines), scratch / "splits", ~is_clean)
     numbered = even_join(lines, splits, _SPLIT, "inner")
     records = numbered.withColumn("line_number", F.col("serial") + F.col("shift"))
     records = records.where(F.col("line_number") > 1)
-    if tally.get["open"]:
-        records = _stitched(records, materialize(_spanned_lines(records), (scratch / "spans").path))
-
-    fits_header = (F.col("width") <= F.array_size("names")).eqNullSafe(True)
-    accepted = (F.col("alone") == _WHOLE) & fits_header
+    # Steps that would find no row to work on are left out of the plan.
+    if any_opens:
+        spanned = materialize(_spanned_lines(records, any_ambiguous), (scratch / "spans").path)
+        records = _stitched(records, spanned)
+    accepted = (F.col("alone") == _WHOLE) & _fits_header("width") if may_reject else F.lit(True)
     return CsvFiles(
         splits.where(F.col("split_start") == 0).select("file_name", "names"),
-        records.where(F.col("text") != "").select(
+        records.where("not is_blank").select(
             *_LINE,
             "names",
             F.col("text").alias("record_text"),
             (~accepted).alias("rejected"),
-            F.when(accepted, csv_fields(F.col("text"), blank_as_null=True)).alias("fields"),
+            F.when(accepted, F.col("fields")).alias("fields"),
         ),
     )
 
@@ -78,8 +79,23 @@ def field_named(name: str | Column) -> Column:
     return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
 
 
+def _stored(table: DataFrame, folder: Folder, *conditions: Column) -> tuple[DataFrame, list[bool]]:
+    """The materialised table and, from the same pass, whether any row meets each condition."""
+    tally = Observation()
+    counts = {f"met_{number}": F.count_if(met) for number, met in enumerate(conditions)}
+    observed = table.observe(tally, *(count.alias(name) for name, count in counts.items()))
+    return materialize(observed, folder.path), [bool(tally.get[name]) for name in counts]
+
+
+def _fits_header(width: str) -> Column:
+    return (F.col(width) <= F.array_size("names")).eqNullSafe(True)
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its ending, and how it ends when read ``alone`` or as ``continued``."""
+    """Each line's fields and ending, and how it ends when read ``alone`` or as ``continued``.
+
+    The text is kept only if it has a quote; any other follows from its fields.
+    """
 
     def outcome(line: Column) -> Column:
         ends_open = F.when(line.rlike(_OPEN_RECORD), _OPEN).otherwise(_BROKEN)
@@ -99,11 +115,12 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("last", last)
         .select(*_SPLIT, "crlf", "last", F.posexplode("parts").alias("part", "text"))
         .where(F.col("part") <= F.col("last"))
+        .transform(_with_fields)
         .select(
             *_SPLIT,
             F.monotonically_increasing_id().alias("serial"),
-            "text",
-            _width(text),
+            *("fields", "width", "is_blank"),
+            F.when(has_quote, text).alias("quoted_text"),
             F.expr(r"if(part < last, '\r', if(crlf, '\r\n', '\n'))").alias("ending"),
             F.when(has_quote, outcome(text)).otherwise(_WHOLE).alias("alone"),
             F.when(has_quote, outcome(in_quotes)).otherwise(_OPEN).alias("continued"),
@@ -111,8 +128,9 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _width(record: Column) -> Column:
-    return F.array_size(csv_fields(record)).alias("width")
+def _with_fields(records: DataFrame) -> DataFrame:
+    parsed = records.withColumn("fields", csv_fields(F.col("text"), blank_as_null=True))
+    return parsed.withColumns({"width": F.array_size("fields"), "is_blank": F.col("text") == ""})
 
 
 def _splits(lines: DataFrame) -> DataFrame:
@@ -120,6 +138,8 @@ def _splits(lines: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("file_name").orderBy("split_start")
     sizes = lines.groupBy(*_SPLIT).agg(
         F.min("serial").alias("serial"),
+        F.max("width").alias("widest"),
+        F.bool_and(F.col("alone") == _WHOLE).alias("all_whole"),
         (F.sum(F.count("*")).over(so_far) - F.max("serial")).alias("shift"),
     )
     firsts = sizes.where(F.col("split_start") == 0).select("serial")
@@ -128,11 +148,12 @@ def _splits(lines: DataFrame) -> DataFrame:
     return sizes.drop("serial").join(names, "file_name")
 
 
-def _spanned_lines(lines: DataFrame) -> DataFrame:
+def _spanned_lines(lines: DataFrame, any_ambiguous: bool) -> DataFrame:
     """The lines of multi-line records, each with its record's ``first_line``.
 
     A record that opens on a line runs to the next line that does not stay inside the quotes, if
-    that line closes it properly. Of the lines that could open it, the first one does.
+    that line closes it properly. Of the lines that could open it, the first one does. A line is
+    ambiguous if it could both open a record and close one.
     """
     stop = F.when(F.col("continued") != _OPEN, F.struct("line_number", "continued"))
     marks = lines.where((F.col("alone") == _OPEN) | (F.col("continued") != _OPEN)).select(
@@ -156,8 +177,9 @@ def _spanned_lines(lines: DataFrame) -> DataFrame:
             F.bool_or(F.col("stop.continued").eqNullSafe(_WHOLE)).alias("may_be_taken"),
         )
     )
-    certain = spans.where("not may_be_taken").withColumn("first_line", F.col("opener"))
-    records = certain.unionByName(_settled(spans), allowMissingColumns=True)
+    records = spans.where("not may_be_taken").withColumn("first_line", F.col("opener"))
+    if any_ambiguous:
+        records = records.unionByName(_settled(spans), allowMissingColumns=True)
     each_line = F.explode(F.sequence("first_line", "last_line"))
     return records.select("file_name", "first_line", each_line.alias("line_number"))
 
@@ -193,6 +215,7 @@ def _stitched(lines: DataFrame, spanned: DataFrame) -> DataFrame:
         .groupBy("file_name", F.col("first_line").alias("line_number"), "names")
         .agg(F.sort_array(F.collect_list(F.struct("line_number", raw)))["raw"].alias("raws"))
         .select(*_LINE, "names", F.array_join("raws", "").alias("text"))
-        .select("*", F.lit(_WHOLE).alias("alone"), _width(F.col("text")))
+        .withColumn("alone", F.lit(_WHOLE))
+        .transform(_with_fields)
     )
     return marked.where(F.col("first_line").isNull()).select(*joined.columns).union(joined)

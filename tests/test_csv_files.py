@@ -65,6 +65,18 @@ def test_records_equal_those_of_a_sequential_reader(spark, tmp_path, configure,
     assert bag_of(found) == expected
 
 
+@pytest.mark.parametrize(
+    "body",
+    ['1,\n\n,\n"",x\n', "1,2\n1,2,\n", '1,"x\n,\n\ny"\n2,\n', '1,"x\n"\n2,"y\n"\n'],
+    ids=["clean", "too wide", "multi-line", "ambiguous"],
+)
+def test_a_file_with_one_kind_of_trouble_is_read_by_the_same_rule(spark, tmp_path, body):
+    (tmp_path / "file").write_text(f"a,b\n{body}", newline="")
+    records = read_csv_files(spark, str(tmp_path)).records
+    found = records.select("line_number", "rejected", "record_text")
+    assert sorted(rows_of(found)) == records_in(f"a,b\n{body}")
+
+
 @pytest.mark.parametrize("split_size", ["16", "128m"])
 def test_a_broken_record_is_set_aside_and_the_rest_is_read(spark, tmp_path, configure, split_size):
     configure({"spark.sql.files.maxPartitionBytes": split_size})
