@@ -10,21 +10,28 @@ that occur on several distinct pages. A block mostly covered by such runs is boi
 Repetition cannot reveal reader comments, one-off adverts or the menus of a host with one page.
 A check of the markup follows for those: it drops blocks marked as furniture and, where a page
 marks its article, the blocks outside it.
+
+A large host is dealt into shards with a suffix array each. Before any block is judged, the shards
+add up their page counts for every run by its 64-bit hash, so all counts are the whole host's.
 """
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from rainledger.llm import batches
 from rainledger.llm.html_blocks import ARTICLE, FURNITURE, read_blocks
 from rainledger.llm.rows import stored
 from rainledger.llm.suffix_array import pages_sharing
+from rainledger.llm.words import Words, ngram_hashes
 from rainledger.operators.joins import hot_groups, lookup_join
 from rainledger.sources.sizes import use_all_cores
 
@@ -32,6 +39,22 @@ from rainledger.sources.sizes import use_all_cores
 TEMPLATE_SHARE, TEMPLATE_MIN_PAGES = 0.5, 5
 # A page's own text recurs as often as the least repeated quarter of its words does.
 OWN_TEXT_SHARE = 0.25
+# The hashes of all runs outweigh the text, so they cross the shuffle in this many portions.
+COUNT_PASSES = 4
+
+# Every page holds the empty run, so its count is the number of pages.
+_EMPTY_RUN = np.uint64(0)
+_RUN_COUNTS = "host string, shard long, runs binary, counts binary"
+_SIZE_BYTES = 4
+
+
+class _Pages(NamedTuple):
+    """Some pages: the blocks and zones of each, the tokens of each block, and each token's page."""
+
+    blocks: list[list[str]]
+    zones: list[str]
+    tokens: Words
+    owners: np.ndarray
 
 
 def extract_main_text(
@@ -41,7 +64,8 @@ def extract_main_text(
 
     ``repeated_chars`` and ``marked_chars`` count what repetition and markup removed. A run needs
     ``min_run`` tokens, which are words and block ends. A host with more than ``shard_bytes`` of
-    HTML is dealt by hash into shards of about that size, each with a suffix array of its own.
+    HTML is dealt by hash into shards of about that size, which bounds a task's memory and does
+    not change the result.
 
     Pages with equal text count as one, and no page loses all its text to repetition. Null HTML
     gives an empty text, and pages whose URL names no host are treated as one host.
@@ -51,24 +75,102 @@ def extract_main_text(
     sizes = hosted.groupBy("host").agg(shards.alias("shards"), F.count("*").alias("pages"))
     large = stored(sizes.where(F.col("shards") > 1))
 
-    blocks = batches.map_chunks(F.col("html"), lambda: _parse, "lines string, zones string")
+    blocks = batches.map_chunks(F.col("html"), lambda: _parse, "layout binary, digest binary")
     parsed = use_all_cores(hosted).select("page_id", "url", "host", blocks.alias("blocks"))
     hot = hot_groups(large, ["host"], "pages")
-    shard = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("shards", F.lit(1)))
+    shard = F.pmod(F.xxhash64("page_id", "url", "blocks.digest"), F.coalesce("shards", F.lit(1)))
     sharded = lookup_join(parsed, large, ["host"], ["page_id", "url"], hot=hot).select(
-        "host", shard.alias("shard"), "page_id", "url", "blocks.*"
+        "host", shard.alias("shard"), "shards", "page_id", "url", "blocks.*"
     )
 
-    def extract(group: pa.Table) -> pa.Table:
-        layouts = list(zip(group["lines"].to_pylist(), group["zones"].to_pylist()))
+    def extract(group: pa.Table, totals: pa.Table | None) -> pa.Table:
+        layouts = group["layout"].to_pylist()
         distinct = list(dict.fromkeys(layouts))
-        extracted = dict(zip(distinct, _main_texts(distinct, min_run)))
+        extracted = dict(zip(distinct, _main_texts(_unpack(distinct), min_run, totals)))
         columns = [group["page_id"], group["url"], *map(list, zip(*map(extracted.get, layouts)))]
         return pa.table(columns, ["page_id", "url", "text", "repeated_chars", "marked_chars"])
 
     keys = pages.select("page_id", "url").schema.toNullable().toDDL()
     schema = f"{keys}, text string, repeated_chars long, marked_chars long"
-    return sharded.groupBy("host", "shard").applyInArrow(extract, schema)
+    if large.isEmpty():
+        return _by_shard(sharded).applyInArrow(lambda group: extract(group, None), schema)
+    sharded = stored(sharded)
+    totals = _host_totals(sharded.where(F.col("shards") > 1).drop("page_id", "url"), min_run)
+    return _by_shard(sharded).cogroup(_by_shard(totals)).applyInArrow(extract, schema)
+
+
+def _by_shard(table: DataFrame):
+    return table.groupBy("host", "shard")
+
+
+def _host_totals(sharded: DataFrame, min_run: int) -> DataFrame:
+    """For each shard, the runs that another shard has too, and the host's pages with each."""
+    # Of equal pages in several shards, only the one in the first is counted.
+    firsts = stored(sharded.groupBy("host", "digest").agg(F.min("shard").alias("shard")))
+
+    def portion(number: int) -> DataFrame:
+        def count(group: pa.Table, own: pa.Table) -> pa.Table:
+            return _count_runs(group, set(own["digest"].to_pylist()), min_run, number)
+
+        paired = _by_shard(sharded).cogroup(_by_shard(firsts))
+        counts = paired.applyInArrow(count, f"{_RUN_COUNTS}, bucket long")
+        return stored(counts.groupBy("host", "bucket").applyInArrow(_add_counts, _RUN_COUNTS))
+
+    return reduce(DataFrame.union, map(portion, range(COUNT_PASSES)))
+
+
+def _count_runs(shard: pa.Table, counted: set[bytes], min_run: int, portion: int) -> pa.Table:
+    """One portion of a shard's runs with the ``counted`` pages of each, as one row per bucket."""
+    layouts = dict(zip(shard["digest"].to_pylist(), shard["layout"].to_pylist()))
+    pages = _unpack(list(layouts.values()))
+    runs = ngram_hashes(pages.tokens.hashes(), min_run)
+    owners = pages.owners[: len(runs)]
+    chosen = (owners == pages.owners[min_run - 1 :]) & (runs % COUNT_PASSES == portion)
+    runs, owners = runs[chosen], owners[chosen]
+    if _EMPTY_RUN % COUNT_PASSES == portion:
+        runs = np.append(runs, np.full(len(layouts), _EMPTY_RUN))
+        owners = np.append(owners, np.arange(len(layouts)))
+
+    runs, numbers = np.unique(runs, return_inverse=True)
+    visits = np.sort(numbers * len(layouts) + owners)
+    numbers, owners = np.divmod(visits[batches.run_starts(visits)], len(layouts))
+    is_counted = np.array([digest in counted for digest in layouts])
+    counts = np.bincount(numbers[is_counted[owners]], minlength=len(runs))
+
+    buckets = runs // COUNT_PASSES % math.ceil(shard["shards"][0].as_py() / COUNT_PASSES)
+    origin = {"host": shard["host"][0], "shard": shard["shard"][0]}
+    return _pack_counts(runs, counts, "bucket", buckets.astype(np.int64), origin)
+
+
+def _add_counts(bucket: pa.Table) -> pa.Table:
+    """Sum the counts of each run that several shards have, and address the sum to each of them."""
+    runs, counts = _unpack_counts(bucket)
+    per_row = pc.binary_length(bucket["runs"]).to_numpy() // runs.itemsize
+    shards = np.repeat(bucket["shard"].to_numpy(), per_row)
+    _, numbers, holders = np.unique(runs, return_inverse=True, return_counts=True)
+    shared = holders[numbers] > 1
+    totals = np.bincount(numbers, counts).astype(np.int64)[numbers[shared]]
+    return _pack_counts(runs[shared], totals, "shard", shards[shared], {"host": bucket["host"][0]})
+
+
+def _pack_counts(runs: np.ndarray, counts: np.ndarray, name: str, keys: np.ndarray, fixed: dict):
+    """A row for each different key, with the ``fixed`` columns and its runs and counts as bytes."""
+    order = np.argsort(keys, kind="stable")
+    starts = batches.run_starts(keys[order])
+    rows = np.split(order, starts)[1:]
+    return pa.table(
+        {
+            **{column: pa.repeat(value, len(rows)) for column, value in fixed.items()},
+            name: keys[order[starts]],
+            "runs": pa.array([runs[row].tobytes() for row in rows], pa.binary()),
+            "counts": pa.array([counts[row].tobytes() for row in rows], pa.binary()),
+        }
+    )
+
+
+def _unpack_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    runs, counts = (b"".join(rows[name].to_pylist()) for name in ("runs", "counts"))
+    return np.frombuffer(runs, np.uint64), np.frombuffer(counts, np.int64)
 
 
 def _host(url: Column) -> Column:
@@ -78,23 +180,52 @@ def _host(url: Column) -> Column:
 
 
 def _parse(pages: pa.Array) -> pa.Array:
-    """Each page's blocks as lines that all end in a line feed, and their zones as letters."""
-    parsed = [read_blocks(html) for html in pages.to_pylist()]
+    """Each page's layout, compressed, and its digest: a line of zones, then a line per block."""
+    layouts = [
+        "\n".join(["".join(zone for _, zone in blocks), *(text for text, _ in blocks)]).encode()
+        for blocks in map(read_blocks, pages.to_pylist())
+    ]
     return batches.struct_of(
-        lines=["".join(f"{block.text}\n" for block in blocks) for blocks in parsed],
-        zones=["".join(block.zone for block in blocks) for blocks in parsed],
+        layout=list(map(_compress, layouts)), digest=list(map(xxh3_128_digest, layouts))
     )
 
 
-def _main_texts(pages: Sequence[tuple[str, str]], min_run: int) -> list[tuple[str, int, int]]:
+def _compress(data: bytes) -> bytes:
+    return len(data).to_bytes(_SIZE_BYTES, "big") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _decompress(data: bytes) -> bytes:
+    size = int.from_bytes(data[:_SIZE_BYTES], "big")
+    return pa.decompress(data[_SIZE_BYTES:], size, "zstd", asbytes=True)
+
+
+def _unpack(layouts: Sequence[bytes]) -> _Pages:
+    pages = [_decompress(layout).decode().split("\n") for layout in layouts]
+    zones, blocks = [lines[0] for lines in pages], [lines[1:] for lines in pages]
+    # The space after each block yields an empty word, which marks its end.
+    spaced = pa.array([f"{text} " for texts in blocks for text in texts], pa.large_binary())
+    words = pc.split_pattern(spaced, " ")
+    sizes = words.value_lengths().to_numpy().astype(np.int64)
+    encoded = words.flatten().dictionary_encode()
+    tokens = Words(encoded.dictionary, encoded.indices.to_numpy(), sizes)
+    owners = np.repeat(batches.owners_of(np.array([len(texts) for texts in blocks])), sizes)
+    return _Pages(blocks, zones, tokens, owners)
+
+
+def _main_texts(pages: _Pages, min_run: int, totals: pa.Table | None) -> list[tuple[str, int, int]]:
     """For distinct pages of one host: the text, and the characters removed for either reason."""
-    blocks = [lines.split("\n")[:-1] for lines, _ in pages]
-    per_page = np.array([len(texts) for texts in blocks])
-    sizes, recurrences = _block_recurrences(blocks, per_page, min_run)
-    template_pages = max(TEMPLATE_MIN_PAGES, math.ceil(TEMPLATE_SHARE * len(pages)))
+    host_pages, in_host = len(pages.blocks), 1
+    if totals:
+        runs, counts = _unpack_counts(totals)
+        wanted = np.append(_EMPTY_RUN, ngram_hashes(pages.tokens.hashes(), min_run))
+        found = pc.take(counts, pc.index_in(wanted, pa.array(runs))).fill_null(1).to_numpy()
+        host_pages, in_host = found[0], found[1:]
+    sizes, recurrences = pages.tokens.counts, _block_recurrences(pages, min_run, in_host)
+    template_pages = max(TEMPLATE_MIN_PAGES, math.ceil(TEMPLATE_SHARE * host_pages))
 
     results = []
-    for texts, (_, letters), first in zip(blocks, pages, batches.starts_of(per_page)):
+    per_page = np.array([len(texts) for texts in pages.blocks])
+    for texts, letters, first in zip(pages.blocks, pages.zones, batches.starts_of(per_page)):
         own = slice(first, first + len(texts))
         zones = np.array(list(letters), "U1")
         allowed = zones == ARTICLE if ARTICLE in letters else zones != FURNITURE
@@ -109,18 +240,13 @@ def _main_texts(pages: Sequence[tuple[str, str]], min_run: int) -> list[tuple[st
     return results
 
 
-def _block_recurrences(blocks: list[list[str]], per_page: np.ndarray, min_run: int):
-    """Each block's number of tokens, and on how many pages most of those recur."""
-    # The space after each block yields an empty word, which marks its end.
-    spaced = pa.array([f"{text} " for texts in blocks for text in texts], pa.large_string())
-    words = pc.split_pattern(spaced, " ")
-    sizes = words.value_lengths().to_numpy().astype(np.int64)
-    owners = batches.owners_of(sizes)
-    tokens = words.flatten().dictionary_encode().indices.to_numpy()
-    sharing = pages_sharing(tokens, batches.owners_of(per_page)[owners], min_run)
-    scale = len(per_page) + 1
-    ascending = np.sort(owners * scale + sharing) % scale
-    return sizes, ascending[batches.starts_of(sizes) + (sizes - 1) // 2]
+def _block_recurrences(pages: _Pages, min_run: int, in_host: np.ndarray | int) -> np.ndarray:
+    """For each block, on how many pages most of its tokens recur."""
+    sizes = pages.tokens.counts
+    sharing = pages_sharing(pages.tokens.indexes, pages.owners, min_run, in_host)
+    scale = sharing.max(initial=0) + 1
+    ascending = np.sort(batches.owners_of(sizes) * scale + sharing) % scale
+    return ascending[batches.starts_of(sizes) + (sizes - 1) // 2]
 
 
 def _weighted_quantile(values: np.ndarray, weights: np.ndarray, share: float) -> int:

@@ -23,11 +23,14 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
             return suffixes, ranks
 
 
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, min_run: int) -> np.ndarray:
+def pages_sharing(
+    tokens: np.ndarray, pages: np.ndarray, min_run: int, at_least: np.ndarray | int = 1
+) -> np.ndarray:
     """For each token, the most pages that share a run of ``min_run`` tokens around it.
 
     ``pages`` holds each token's page number. A longer repeat is made up of runs of that length,
     each of which is one interval of the suffix array. A token in no repeat gets 1.
+    ``at_least`` holds, by each run's start, a count that includes pages outside this stream.
     """
     suffixes, ranks = sort_suffixes(tokens, min_run)
     within_page = np.zeros(len(tokens), bool)
@@ -39,7 +42,9 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, min_run: int) -> np.nda
     visits = np.sort(ranks[suffixes] * page_count + pages[suffixes])
     first_visits = visits[batches.run_starts(visits)]
     per_interval = np.bincount(first_visits // page_count, minlength=len(ranks))
-    starting_here = np.where(within_page, per_interval[ranks], 1)
+    per_run = per_interval[ranks]
+    per_run[:whole] = np.maximum(per_run[:whole], at_least)
+    starting_here = np.where(within_page, per_run, 1)
     covering = starting_here.copy()
     for back in range(1, min_run):
         np.maximum(covering[back:], starting_here[:-back], out=covering[back:])

@@ -75,6 +75,25 @@ def test_repetition_alone_removes_an_unmarked_template(spark, as_if_large, shard
     ]
 
 
+@pytest.mark.parametrize("shard_bytes", [6_000, 300])
+def test_shards_do_not_change_the_result(spark, shard_bytes):
+    notice, quotation, slogan = (prose(seed, 20) for seed in ("notice", "quotation", "slogan"))
+    pages = [(f"<p>{prose(n, 40)}<p>{notice}", prose(n, 40)) for n in range(3)]
+    # Of 24 different pages, the slogan is on half and the quotation on one fewer.
+    for n in range(3, 23):
+        kept = [prose(n, 40), *[quotation] * (n < 14)]
+        blocks = [*kept, *[slogan] * (n > 10)]
+        pages.append((f"<article><p>{'<p>'.join(blocks)}</article>", "\n".join(kept)))
+    pages += [pages[3]] * 12 + [(None, "")] * 3
+    rows = [(n, f"http://a.example/{n}", markup) for n, (markup, _) in enumerate(pages)]
+    rows.append((len(rows), "http://b.example", pages[0][0]))
+
+    table = documents(spark, rows, PAGES)
+    sharded = sorted(rows_of(extract_main_text(table, shard_bytes=shard_bytes)))
+    assert [row[2] for row in sharded] == [*(t for _, t in pages), f"{prose(0, 40)}\n{notice}"]
+    assert sharded == sorted(rows_of(extract_main_text(table)))
+
+
 def test_within_articles_only_site_wide_text_goes(spark):
     notice, quotation = prose("notice", 20), prose("quotation", 60)
     articles = [[prose(n, 30), *[quotation] * (n < 3)] for n in range(10)]
