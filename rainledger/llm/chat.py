@@ -13,10 +13,10 @@ import hashlib
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
-from itertools import count, groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.llm import batches, chat_template
@@ -41,10 +41,13 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
 
-    Turns count from 0, and each ``turns_per_part`` of them are rendered on their own, so a huge
-    conversation is spread over tasks. Returns ``conv_id``, ``part`` and ``example``, which order
-    the examples; ``text``; ``turns``, each with its span and that of its text in code points and
-    whether the loss covers that text; and ``rewritten``, true after a rewrite of history.
+    Each ``turns_per_part`` turns in a row form a part, so a huge conversation is spread over tasks.
+    A part is rendered after all earlier turns, which are in its text but have no span or loss.
+    As the template sees every whole prefix, the work grows with the square of the number of turns.
+
+    Returns ``conv_id``, ``part`` and ``example``, which order the examples; ``text``; ``turns``,
+    each with its span and that of its text in code points and whether the loss covers that text;
+    and ``rewritten``, true if the example begins with a rewrite of history.
 
     A null role or text is empty. Null turn numbers come last, equal ones are ordered by role and
     text, and repeated rows are all kept. Rows with a null ``conv_id`` form one conversation.
@@ -52,31 +55,42 @@ def format_conversations(
 
     def format_parts(rows: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, part), group in groupby(rows, itemgetter("conv_id", "part")):
-            numbers = count()
-            while turns := [(row["role"], row["text"]) for row in islice(group, turns_per_part)]:
-                for example in locate_turns(turns, template, loss_roles):
-                    yield {"conv_id": conv_id, "part": part, "example": next(numbers), **example}
-
-    ordered = (
+            turns = [(row["role"], row["text"]) for row in group]
+            examples = locate_turns(turns, template, loss_roles, part * turns_per_part)
+            for number, example in enumerate(examples):
+                yield {"conv_id": conv_id, "part": part, "example": number, **example}
+
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = (
         conversations.select(
-            "conv_id",
-            F.floor(F.col("turn") / turns_per_part).alias("part"),
-            "turn",
-            text_or_empty("role").alias("role"),
-            text_or_empty().alias("text"),
+            "conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
+        )
+        .repartition("conv_id")
+        .select(
+            *("conv_id", "role", "text"),
+            (F.row_number().over(in_order) - 1).alias("rank"),
+            F.floor((F.count("*").over(whole) - 1) / turns_per_part).alias("last_part"),
         )
-        .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
     )
+    # A turn goes to its own part and all later ones. Conversations of one part need not move.
+    parts = F.sequence(F.floor(F.col("rank") / turns_per_part), "last_part")
+    dealt = ranked.withColumn("part", F.explode(parts))
+    spread = dealt.where("last_part > 0").repartition("conv_id", "part")
+    grouped = dealt.where("last_part = 0").union(spread)
+    ordered = grouped.sortWithinPartitions("conv_id", "part", "rank").drop("rank", "last_part")
     return batches.map_rows(ordered, format_parts, f"{_id_column(conversations)}, {_EXAMPLE}")
 
 
 def locate_turns(
-    turns: Sequence[Turn], template: Template, loss_roles: Collection[str]
+    turns: Sequence[Turn], template: Template, loss_roles: Collection[str], first: int = 0
 ) -> Iterator[dict]:
-    """The examples of one list of turns: one, unless the template rewrites history."""
-    example = {"text": "", "turns": [], "rewritten": False}
-    for number, (role, text) in enumerate(turns):
+    """The examples of one list of turns: one, unless the template rewrites history.
+
+    The turns before number ``first`` are only context, and get no span.
+    """
+    example = {"text": template(turns[:first]) if first else "", "turns": [], "rewritten": False}
+    for number, (role, text) in enumerate(turns[first:], first):
         current, *probes = (template([*turns[:number], (role, said)]) for said in (text, "a", "b"))
         text_start = _shared_length(*probes)
         footer = len(probes[0]) - text_start - 1
@@ -85,7 +99,8 @@ def locate_turns(
             text_start, footer = len(current), 0
         start = min(_shared_length(example["text"], current), text_start)
         if not current.startswith(example["text"]):
-            yield example
+            if example["turns"]:
+                yield example
             example = {"turns": [], "rewritten": True}
         example["text"] = current
         text_end = max(len(current) - footer, text_start)
@@ -100,6 +115,7 @@ def read_back(examples: DataFrame) -> DataFrame:
     ``turns_sha256`` covers the role and text of each parsed turn, each followed by a line feed.
     ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss mask. SHA-256 can
     only be worked out in sequence, so a conversation's examples stream through one digest.
+    Turns that an example only repeats as context are not counted again.
     """
 
     def digest(rows: Iterator[dict]) -> Iterator[dict]:
@@ -107,20 +123,19 @@ def read_back(examples: DataFrame) -> DataFrame:
             of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
             totals, rewritten = Counter(), False
             for example in group:
-                text, turns = example["text"], chat_template.parse(example["text"])
-                spans = (span for span in example["turns"] if span["in_loss"])
+                text, own = example["text"], example["turns"]
+                turns, added = chat_template.parse(text)[-len(own) :], len(text) - own[0]["start"]
+                spans = (span for span in own if span["in_loss"])
                 masked = (text[span["text_start"] : span["text_end"]] for span in spans)
                 loss = "".join(map(chat_template.unescape, masked))
                 of_turns.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
                 of_loss.update(loss.encode())
-                totals.update(n_turns=len(turns), loss_chars=len(loss), formatted_chars=len(text))
+                totals.update(n_turns=len(turns), loss_chars=len(loss), formatted_chars=added)
                 rewritten |= example["rewritten"]
             digests = {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
             yield {"conv_id": conv_id, **totals, **digests, "rewrites_history": rewritten}
 
-    ordered = examples.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("part"), "example"
-    )
+    ordered = examples.repartition("conv_id").sortWithinPartitions("conv_id", "part", "example")
     return batches.map_rows(ordered, digest, f"{_id_column(examples)}, {_DIGESTS}")
 
 

@@ -85,5 +85,32 @@ def test_odd_rows_and_huge_conversations_are_read_back_whole(spark):
     assert bag_of(read_back(examples).drop("formatted_chars")) == expected
 
 
+def test_later_parts_follow_all_earlier_turns(spark):
+    def template(turns):
+        return "BEGIN" + "".join(f"\n{n} {role}: {text}" for n, (role, text) in enumerate(turns))
+
+    # A made-up conversation that fills three parts.
+    turns = [("system", "be brief"), *DIALOGUE * 35]
+    table = documents(spark, [(1, n, *turn) for n, turn in enumerate(turns)], TURNS)
+    examples = sorted(format_conversations(table, template).collect())
+    assert [row.text for row in examples] == [template(turns[:end]) for end in (64, 128, 141)]
+    (uncut,) = locate_turns(turns, template, ["assistant"])
+    assert [tuple(span) for row in examples for span in row.turns] == uncut["turns"]
+
+
+def test_a_rewrite_is_found_across_parts_however_turns_are_numbered(spark):
+    def forgetful(turns):
+        earlier = [(role, text.rpartition("] ")[2]) for role, text in turns[:-1]]
+        return chat_template.render([*earlier, turns[-1]])
+
+    rows = [(step, n * step, *turn) for step in (1, 100) for n, turn in enumerate(DIALOGUE)]
+    examples = format_conversations(documents(spark, rows, TURNS), forgetful, turns_per_part=2)
+    assert sorted(rows_of(examples.select("conv_id", "part", "text", "rewritten"))) == [
+        (step, part, forgetful(DIALOGUE[: 2 * part + 2]), part == 1)
+        for step in (1, 100)
+        for part in (0, 1)
+    ]
+
+
 def test_no_rows_give_no_examples(spark):
     assert read_back(format_conversations(documents(spark, [], TURNS))).isEmpty()
