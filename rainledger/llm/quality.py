@@ -9,6 +9,8 @@ from rainledger.operators.joins import lookup_join
 
 # Thresholds are found on a grid of log perplexity with this many steps per unit.
 STEPS_PER_NAT = 1000
+# Fewer labelled documents than this say too little about the share of good ones.
+MIN_LABELLED = 30
 
 
 def trusted_sample(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> DataFrame:
@@ -23,8 +25,14 @@ def trusted_sample(docs: DataFrame, labels: DataFrame, max_documents: int = 4000
     return stored(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi"))
 
 
-def classify_quality(docs: DataFrame, model: KneserNeyModel, quantile: float = 0.9) -> DataFrame:
-    """Decide for each row whether its perplexity is within its language's ``quantile``.
+def classify_quality(
+    docs: DataFrame, model: KneserNeyModel, quantile: float = 0.9, labels: DataFrame | None = None
+) -> DataFrame:
+    """Decide for each row whether its perplexity is within its language's quantile.
+
+    That quantile is the share of good documents among those of the language that have ``labels``,
+    which should be a fair sample. A language with too few takes the share over all languages.
+    ``quantile`` applies if there are too few labels even for that, or if all are of one kind.
 
     Returns ``doc_id``, ``row_key``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and
     ``keep``. The threshold is the quantile over all rows of the language, rounded up by at most
@@ -33,12 +41,16 @@ def classify_quality(docs: DataFrame, model: KneserNeyModel, quantile: float = 0
     scored = stored(model.perplexities(docs, ["doc_id", row_key(), "lang"]))
     stepped = scored.withColumn("step", F.ceil(F.round(F.log("perplexity") * STEPS_PER_NAT, 6)))
     language = Window.partitionBy("lang")
+    steps = stepped.groupBy("lang", "step").count()
+    wanted = F.lit(quantile)
+    if labels is not None and (found := _good_shares(scored, labels)):
+        shares, overall = found
+        steps = lookup_join(steps, shares, ["lang"], spread_by=["step"], null_safe=True)
+        wanted = F.coalesce("good_share", F.lit(overall))
     limits = (
-        stepped.groupBy("lang", "step")
-        .count()
-        .withColumn("up_to_here", F.sum("count").over(language.orderBy("step")))
+        steps.withColumn("up_to_here", F.sum("count").over(language.orderBy("step")))
         .withColumn("documents", F.sum("count").over(language))
-        .where(F.col("up_to_here") / F.col("documents") >= quantile)
+        .where(F.col("up_to_here") / F.col("documents") >= wanted)
         .groupBy("lang")
         .agg(F.min("step").alias("last_step"))
     )
@@ -48,3 +60,24 @@ def classify_quality(docs: DataFrame, model: KneserNeyModel, quantile: float = 0
         F.exp(F.col("last_step") / STEPS_PER_NAT).alias("threshold"),
         (F.col("step") <= F.col("last_step")).alias("keep"),
     )
+
+
+def _good_shares(scored: DataFrame, labels: DataFrame) -> tuple[DataFrame, float] | None:
+    """The ``good_share`` of each language with enough labels, and that of all, if labels tell.
+
+    A document is good if each ``quality`` given for its id is 1. Toxic text can be well written,
+    so ``toxic`` plays no part.
+    """
+    rated = labels.where(F.col("quality").isNotNull())
+    verdicts = rated.groupBy("doc_id").agg(F.bool_and(F.col("quality") == 1).alias("good"))
+    rows = scored.select("doc_id", "row_key", "lang")
+    counts = stored(
+        lookup_join(rows, verdicts, ["doc_id"], spread_by=["row_key"], how="inner")
+        .groupBy("lang")
+        .agg(F.count_if("good").alias("good"), F.count("*").alias("labelled"))
+    )
+    good, labelled = counts.agg(*(F.zeroifnull(F.sum(n)) for n in ("good", "labelled"))).first()
+    if labelled < MIN_LABELLED or good in (0, labelled):
+        return None
+    share = (F.col("good") / F.col("labelled")).alias("good_share")
+    return counts.where(F.col("labelled") >= MIN_LABELLED).select("lang", share), good / labelled

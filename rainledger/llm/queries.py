@@ -100,7 +100,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of well-labelled text, and whether it stays."""
     tables = ParquetTables(spark, data_dir)
     model = kneser_ney.fit(trusted_sample(tables["documents"], tables["labels"]))
-    return classify_quality(tables["documents"], model).drop("row_key")
+    return classify_quality(tables["documents"], model, labels=tables["labels"]).drop("row_key")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

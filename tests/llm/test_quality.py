@@ -10,7 +10,7 @@ from rainledger.llm import kneser_ney, ngrams, queries
 from rainledger.llm.quality import classify_quality, trusted_sample
 from tests.builders import frame, rows_of
 from tests.llm.conftest import LABELS
-from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, words_of
+from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, documents, prose, words_of, write_corpus
 
 
 def textbook_perplexities(training, texts, order):
@@ -78,6 +78,21 @@ def test_each_language_has_its_own_quantile(spark, odd_corpus):
         assert row.keep == (row.perplexity <= row.threshold)
 
 
+def test_each_language_loses_its_labelled_share_of_bad_documents(spark, tmp_path):
+    # Made-up texts: the bad ones use letters that no good one has. "zz" has no labels.
+    docs, labels, good_ids = [], [], set()
+    for lang, bad in [("xx", 16), ("yy", 2), (None, 12), ("zz", 10)]:
+        for place in range(40):
+            n, good = len(docs), place >= bad
+            text = prose(n, 200, "a") if good else prose(n, 5 + place, "uvwxyz")
+            docs.append((n, text, lang, "a"))
+            labels += [(n, int(good), 0)] * (lang != "zz")
+            good_ids |= {n} if good else set()
+    folder = write_corpus(tmp_path, documents=(DOCUMENTS, docs), labels=(LABELS, labels))
+    result = queries.document_quality(spark, folder).collect()
+    assert {row.doc_id for row in result if row.keep} == good_ids
+
+
 def test_held_out_good_documents_stay_and_most_bad_ones_go(spark, sample_dir):
     docs, labels = (
         spark.read.parquet(f"{sample_dir}/{n}.parquet") for n in ("documents", "labels")
