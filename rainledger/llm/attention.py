@@ -30,11 +30,11 @@ _CACHE_LINE = 64
 class Shape(NamedTuple):
     """The size of a model. Windows overlap by ``context - stride`` tokens; ``width`` is even."""
 
-    context: int = 24
+    context: int = 32
     stride: int = 16
     width: int = 16
-    classes: int = 48
-    embedded_tokens: int = 1000
+    classes: int = 64
+    embedded_tokens: int = 2000
 
 
 class _Weights(NamedTuple):

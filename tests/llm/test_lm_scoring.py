@@ -11,7 +11,7 @@ import pytest
 
 from rainledger.llm import attention, queries
 from rainledger.llm.attention import Shape
-from rainledger.llm.lm_scoring import AttentionModel
+from rainledger.llm.lm_scoring import AttentionModel, _untrained_model
 from rainledger.llm.rows import stored
 from rainledger.llm.vocabulary import ID_TYPE, SpeltWords, SubwordEncoder
 from tests.builders import rows_of
@@ -82,6 +82,16 @@ def test_gradients_equal_finite_differences(model, repeats):
         assert (slope * nudge).sum() == pytest.approx(expected, rel=1e-5)
 
 
+def test_the_default_model_tells_2000_tokens_apart_and_sees_17_back():
+    predecessors = np.random.default_rng(0).integers(1, 9, (2000, 128)).astype(float)
+    model = _untrained_model(predecessors, Shape())
+    assert len(set(model.row_of)) == 2000
+
+    (windows,) = model.windows(pa.array([np.arange(40, dtype=ID_TYPE).tobytes()]))
+    assert windows.targets[2, 0] == 32
+    assert list(windows.rows[2, :17]) == list(model.row_of[15:32])
+
+
 def test_subword_ids_spell_the_lower_cased_words(pieces):
     texts = [text for _, text, *_ in ODD_DOCUMENTS] + ["<|endoftext|> a   b"]
     encode = SubwordEncoder(pieces)
