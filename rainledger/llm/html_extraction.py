@@ -29,7 +29,7 @@ from xxhash import xxh3_128_digest
 
 from rainledger.llm import batches
 from rainledger.llm.html_blocks import ARTICLE, FURNITURE, read_blocks
-from rainledger.llm.rows import stored
+from rainledger.llm.rows import stored, stored_by_key
 from rainledger.llm.suffix_array import pages_sharing
 from rainledger.llm.words import Words, ngram_hashes
 from rainledger.operators.joins import hot_groups, lookup_join
@@ -41,10 +41,13 @@ TEMPLATE_SHARE, TEMPLATE_MIN_PAGES = 0.5, 5
 OWN_TEXT_SHARE = 0.25
 # The hashes of all runs outweigh the text, so they cross the shuffle in this many portions.
 COUNT_PASSES = 4
+# A page is on disk twice while it is moved to its shard, so pages move in this many portions.
+STORE_PASSES = 2
 
 # Every page holds the empty run, so its count is the number of pages.
 _EMPTY_RUN = np.uint64(0)
 _RUN_COUNTS = "host string, shard long, runs binary, counts binary"
+_SHARD = ("host", "shard")
 _SIZE_BYTES = 4
 
 
@@ -76,12 +79,14 @@ def extract_main_text(
     large = stored(sizes.where(F.col("shards") > 1))
 
     blocks = batches.map_chunks(F.col("html"), lambda: _parse, "layout binary, digest binary")
-    parsed = use_all_cores(hosted).select("page_id", "url", "host", blocks.alias("blocks"))
     hot = hot_groups(large, ["host"], "pages")
     shard = F.pmod(F.xxhash64("page_id", "url", "blocks.digest"), F.coalesce("shards", F.lit(1)))
-    sharded = lookup_join(parsed, large, ["host"], ["page_id", "url"], hot=hot).select(
-        "host", shard.alias("shard"), "shards", "page_id", "url", "blocks.*"
-    )
+
+    def in_shards(part: DataFrame) -> DataFrame:
+        parsed = use_all_cores(part).select("page_id", "url", "host", blocks.alias("blocks"))
+        return lookup_join(parsed, large, ["host"], ["page_id", "url"], hot=hot).select(
+            "host", shard.alias("shard"), "shards", "page_id", "url", "blocks.*"
+        )
 
     def extract(group: pa.Table, totals: pa.Table | None) -> pa.Table:
         layouts = group["layout"].to_pylist()
@@ -93,20 +98,24 @@ def extract_main_text(
     keys = pages.select("page_id", "url").schema.toNullable().toDDL()
     schema = f"{keys}, text string, repeated_chars long, marked_chars long"
     if large.isEmpty():
-        return _by_shard(sharded).applyInArrow(lambda group: extract(group, None), schema)
-    sharded = stored(sharded)
+        return _by_shard(in_shards(hosted)).applyInArrow(lambda group: extract(group, None), schema)
+    # Stored by shard, so that neither counting nor extracting shuffles the pages again.
+    portion = F.pmod(F.xxhash64("page_id", "url"), F.lit(STORE_PASSES))
+    parts = [in_shards(hosted.where(portion == number)) for number in range(STORE_PASSES)]
+    sharded = stored_by_key(parts, _SHARD)
     totals = _host_totals(sharded.where(F.col("shards") > 1).drop("page_id", "url"), min_run)
     return _by_shard(sharded).cogroup(_by_shard(totals)).applyInArrow(extract, schema)
 
 
 def _by_shard(table: DataFrame):
-    return table.groupBy("host", "shard")
+    return table.groupBy(*_SHARD)
 
 
 def _host_totals(sharded: DataFrame, min_run: int) -> DataFrame:
     """For each shard, the runs that another shard has too, and the host's pages with each."""
     # Of equal pages in several shards, only the one in the first is counted.
-    firsts = stored(sharded.groupBy("host", "digest").agg(F.min("shard").alias("shard")))
+    firsts = sharded.groupBy("host", "digest").agg(F.min("shard").alias("shard"))
+    firsts = stored_by_key([firsts], _SHARD)
 
     def portion(number: int) -> DataFrame:
         def count(group: pa.Table, own: pa.Table) -> pa.Table:
@@ -114,7 +123,8 @@ def _host_totals(sharded: DataFrame, min_run: int) -> DataFrame:
 
         paired = _by_shard(sharded).cogroup(_by_shard(firsts))
         counts = paired.applyInArrow(count, f"{_RUN_COUNTS}, bucket long")
-        return stored(counts.groupBy("host", "bucket").applyInArrow(_add_counts, _RUN_COUNTS))
+        totals = counts.groupBy("host", "bucket").applyInArrow(_add_counts, _RUN_COUNTS)
+        return stored(totals, compact=True)
 
     return reduce(DataFrame.union, map(portion, range(COUNT_PASSES)))
 

@@ -17,6 +17,7 @@ from rainledger.llm.suffix_array import pages_sharing, sort_suffixes
 from tests.builders import bag_of, rows_of
 from tests.llm.conftest import PAGES
 from tests.llm.corpus import documents, prose
+from tests.traffic import task_traffic
 
 
 @given(st.lists(st.lists(st.integers(0, 2), max_size=15), max_size=5), st.integers(1, 7))
@@ -94,6 +95,15 @@ def test_shards_do_not_change_the_result(spark, shard_bytes):
     assert sharded == sorted(rows_of(extract_main_text(table)))
 
 
+def test_the_pages_of_a_large_host_are_moved_to_their_shards_once(spark):
+    rows = [(n, f"http://a.example/{n}", f"<p>{prose(n, 20)}") for n in range(600)]
+    with task_traffic(spark) as traffic:
+        extracted = rows_of(extract_main_text(documents(spark, rows, PAGES), shard_bytes=40_000))
+    assert [row[2] for row in sorted(extracted)] == [prose(n, 20) for n in range(600)]
+    # Beside each page, its digest is shuffled twice: to meet its copies, and back to its shard.
+    assert traffic["rows_shuffled"] < 4 * len(rows)
+
+
 def test_within_articles_only_site_wide_text_goes(spark):
     notice, quotation = prose("notice", 20), prose("quotation", 60)
     articles = [[prose(n, 30), *[quotation] * (n < 3)] for n in range(10)]
