@@ -49,11 +49,10 @@ def read_csv_files(spark: SparkSession, path: str, scratch: Folder | None = None
     opens, closes = F.col("alone") == _OPEN, F.col("continued") == _WHOLE
     # Stored, because a second scan could split the files elsewhere and number the lines anew.
     lines, (any_opens, any_ambiguous) = _stored(
-        _lines(spark, path), scratch / "lines", opens, opens & closes
+        _lines(spark, path).drop("text"), scratch / "lines", opens, opens & closes
     )
     lines = lines.withColumn("text", F.coalesce("quoted_text", F.array_join("fields", ",", "")))
-    is_clean = F.col("all_whole") & _fits_header("widest")
-    splits, (may_reject,) = _stored(_splits(lines), scratch / "splits", ~is_clean)
+    splits, (may_reject,) = _stored(_splits(lines), scratch / "splits", ~_is_clean())
     numbered = even_join(lines, splits, _SPLIT, "inner")
     records = numbered.withColumn("line_number", F.col("serial") + F.col("shift"))
     records = records.where(F.col("line_number") > 1)
@@ -74,6 +73,38 @@ def read_csv_files(spark: SparkSession, path: str, scratch: Folder | None = None
     )
 
 
+def read_csv_fields(
+    spark: SparkSession, path: str, key: str, scratch: Folder | None = None
+) -> CsvFiles:
+    """:func:`read_csv_files`, except that an accepted record's ``line_number`` may be null.
+
+    Numbering the lines takes a stored copy of them. None is made if each line is a sound record
+    and only the headers mention the column ``key``, so that their text tells them apart. The
+    result then reads the files themselves, which must not change while it is in use.
+    """
+    scratch = scratch or lasting_folder(spark, "csv")
+    lines = _lines(spark, path)
+    splits = _splits(lines, F.count_if(F.col("text").contains(key)).alias("mentions"))
+    is_first = F.col("split_start") == 0
+    has_own_header = F.col("header").contains(key) & (F.col("mentions") == is_first.cast("long"))
+    splits, (needs_numbers,) = _stored(splits, scratch / "headers", ~(_is_clean() & has_own_header))
+    if needs_numbers:
+        return read_csv_files(spark, path, scratch)
+    headers = splits.where(is_first).select("file_name", "header", "names")
+    records = even_join(lines, headers, ["file_name"], "inner")
+    return CsvFiles(
+        headers.drop("header"),
+        records.where("not is_blank and text != header").select(
+            "file_name",
+            F.lit(None).cast("long").alias("line_number"),
+            "names",
+            F.col("text").alias("record_text"),
+            F.lit(False).alias("rejected"),
+            "fields",
+        ),
+    )
+
+
 def field_named(name: str | Column) -> Column:
     """A record's value in the first column of this name; null if there is none."""
     return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
@@ -84,17 +115,23 @@ def _stored(table: DataFrame, folder: Folder, *conditions: Column) -> tuple[Data
     tally = Observation()
     counts = {f"met_{number}": F.count_if(met) for number, met in enumerate(conditions)}
     observed = table.observe(tally, *(count.alias(name) for name, count in counts.items()))
-    return materialize(observed, folder.path), [bool(tally.get[name]) for name in counts]
+    stored = materialize(observed, folder.path, compact=True)
+    return stored, [bool(tally.get[name]) for name in counts]
 
 
 def _fits_header(width: str) -> Column:
     return (F.col(width) <= F.array_size("names")).eqNullSafe(True)
 
 
+def _is_clean() -> Column:
+    """Whether every line of a split is a whole record that fits its header."""
+    return F.col("all_whole") & _fits_header("widest")
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line's fields and ending, and how it ends when read ``alone`` or as ``continued``.
 
-    The text is kept only if it has a quote; any other follows from its fields.
+    Only ``quoted_text`` needs storing; any other ``text`` follows from its fields.
     """
 
     def outcome(line: Column) -> Column:
@@ -119,7 +156,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         .select(
             *_SPLIT,
             F.monotonically_increasing_id().alias("serial"),
-            *("fields", "width", "is_blank"),
+            *("text", "fields", "width", "is_blank"),
             F.when(has_quote, text).alias("quoted_text"),
             F.expr(r"if(part < last, '\r', if(crlf, '\r\n', '\n'))").alias("ending"),
             F.when(has_quote, outcome(text)).otherwise(_WHOLE).alias("alone"),
@@ -133,19 +170,18 @@ def _with_fields(records: DataFrame) -> DataFrame:
     return parsed.withColumns({"width": F.array_size("fields"), "is_blank": F.col("text") == ""})
 
 
-def _splits(lines: DataFrame) -> DataFrame:
-    """Per split, its file's column ``names`` and the ``shift`` from serials to line numbers."""
+def _splits(lines: DataFrame, *figures: Column) -> DataFrame:
+    """Per split, its file's ``header`` and ``names``, and the ``shift`` from serials to lines."""
     so_far = Window.partitionBy("file_name").orderBy("split_start")
+    # With a set among them, Spark keeps these figures in a hash table instead of sorting the lines.
     sizes = lines.groupBy(*_SPLIT).agg(
-        F.min("serial").alias("serial"),
+        (F.array_max(F.collect_set("alone")) == _WHOLE).alias("all_whole"),
         F.max("width").alias("widest"),
-        F.bool_and(F.col("alone") == _WHOLE).alias("all_whole"),
+        F.first(F.min_by("text", "serial")).over(so_far).alias("header"),
         (F.sum(F.count("*")).over(so_far) - F.max("serial")).alias("shift"),
+        *figures,
     )
-    firsts = sizes.where(F.col("split_start") == 0).select("serial")
-    headers = lines.where(F.col("split_start") == 0).join(firsts, "serial", "left_semi")
-    names = headers.select("file_name", csv_header(F.col("text")).alias("names"))
-    return sizes.drop("serial").join(names, "file_name")
+    return sizes.withColumn("names", csv_header(F.col("header")))
 
 
 def _spanned_lines(lines: DataFrame, any_ambiguous: bool) -> DataFrame:

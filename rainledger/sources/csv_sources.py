@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.functions.parsing import parse_whole_number
-from rainledger.sources.csv_files import field_named, read_csv_files
+from rainledger.sources.csv_files import field_named, read_csv_fields
 from rainledger.sources.folders import Folder
 from rainledger.sources.schemas import SOURCES, Schema
 
@@ -37,7 +37,8 @@ class CsvTables:
     """The CSV files or folders of one folder, read as the declared source tables.
 
     A table is looked for under ``<name>.csv``, unless ``file_names`` gives it another name.
-    Broken records are set aside for :meth:`rejected`. Tables stay valid while ``scratch`` exists.
+    Broken records are set aside for :meth:`rejected`. Tables stay valid while ``scratch`` exists
+    and the files do not change.
     """
 
     def __init__(
@@ -86,8 +87,8 @@ def read_csv_source(
     Each file under ``path`` has a header of its own. It must name the schema's first column,
     the table's key; otherwise the read fails rather than yield rows of nulls.
     """
-    headers, records = read_csv_files(spark, path, scratch)
     key = next(iter(schema))
+    headers, records = read_csv_fields(spark, path, key, scratch)
     if unfit := headers.where(~F.array_contains("names", key).eqNullSafe(True)).first():
         raise ValueError(f"{unfit.file_name} has no column {key}; its header names {unfit.names}")
 

@@ -13,6 +13,7 @@ from rainledger.plans.ingest import ingest_files
 from rainledger.sources.csv_files import read_csv_files
 from rainledger.sources.csv_sources import CsvTables, read_csv_table
 from tests.builders import bag_of, rows_of
+from tests.traffic import task_traffic
 
 
 def record_end(text: str, start: int) -> tuple[int, int] | None:
@@ -106,3 +107,29 @@ def test_ingested_files_are_named_by_their_headers_and_counted(spark, tmp_path):
     ]
     assert rows_of(quarantined.drop("file_name")) == [(5, '4,"z"z')]
     assert [row[1:] for row in sorted(rows_of(counts))] == [(2, 1), (0, 0)]
+
+
+def test_headers_are_found_without_shuffling_the_lines(spark, tmp_path, as_if_large):
+    (tmp_path / "file").write_text("id,note\n" + "".join(f"{n},x\n" for n in range(2_000)))
+    with task_traffic(spark) as traffic:
+        assert rows_of(read_csv_files(spark, str(tmp_path)).headers.select("names")) == [
+            (["id", "note"],)
+        ]
+    assert traffic["rows_shuffled"] < 20
+
+
+def test_sound_files_are_read_without_a_stored_copy(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4096"})
+    (tmp_path / "a").write_text("id,note\n" + "".join(f'{n},"x,y"\n' for n in range(2_000)))
+    (tmp_path / "b").write_text('note,id\r,-1\r\n\n"",-2\nnote', "utf-8-sig", newline="")
+    with task_traffic(spark) as traffic:
+        found = bag_of(read_csv_table(spark, str(tmp_path), {"id": "bigint", "note": "string"}, ()))
+    others = [(-1, None), (-2, ""), (None, "note")]
+    assert found == Counter([*((n, "x,y") for n in range(2_000)), *others])
+    assert traffic["rows_written"] < 20
+
+
+def test_a_record_that_equals_its_header_is_kept(spark, tmp_path):
+    (tmp_path / "file").write_text("id,note\n1,x\nid,note\n")
+    rows = read_csv_table(spark, str(tmp_path), {"id": "string", "note": "string"})
+    assert sorted(rows_of(rows)) == [("1", "x"), ("id", "note")]
