@@ -22,6 +22,8 @@ MAX_HOT_KEYS = 10_000
 # The search for hot keys counts this fraction of the rows in this much of the input.
 PROBE_FRACTION = 0.01
 PROBE_BYTES = 256 * 2**30
+# The 64-bit words in the bitmap of a table's keys, whatever the size of the table.
+BITMAP_WORDS = 2**20
 
 # The number of pieces for each hot key's hash, and a way to find them for given key columns.
 Pieces = Mapping[int, int]
@@ -72,6 +74,29 @@ def even_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str)
     return lookup_join(rows, lookup, keys, [], how, hot=lambda _: {})
 
 
+def likely_matches(
+    lookup: DataFrame, lookup_keys: Sequence[str], rows: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Thin out a large ``lookup`` before its shuffle; every row that ``rows`` refer to stays.
+
+    The keys of ``rows`` are hashed into a bitmap of bounded size, which is broadcast. The fuller
+    it is, the more other rows stay as well. Both sides' keys must have the same types.
+    """
+    if fits_broadcast(lookup):
+        return lookup
+
+    def place(names: Sequence[str]) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*names)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+        return F.shiftrightunsigned(hashed, 6) % BITMAP_WORDS, bit
+
+    word, bit = place(keys)
+    bitmap = rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = place(lookup_keys)
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return lookup.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 class KeySearch:
     """Estimates the frequent keys of a scanned table, for any number of joins in one job.
 

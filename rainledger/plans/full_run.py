@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from rainledger.operators.fact import FACT_SCHEMA
 from rainledger.operators.features import with_features
-from rainledger.operators.joins import KeySearch
+from rainledger.operators.joins import KeySearch, likely_matches
 from rainledger.operators.orders import CITY, CITY_DAY, attach_coordinates, attach_weather
 from rainledger.operators.star import DEFAULT_CALENDAR, Calendar
 from rainledger.plans import enrich
@@ -77,7 +77,9 @@ def run(
         weather = store.read()
 
         hot = KeySearch(orders, CITY, CITY_DAY)
-        enriched = attach_weather(attach_coordinates(orders, coordinates, hot=hot), weather, hot)
+        # Most cities have no order on most days.
+        days = likely_matches(weather, ["customer_city", "weather_date"], orders, CITY_DAY)
+        enriched = attach_weather(attach_coordinates(orders, coordinates, hot=hot), days, hot)
         stored_cities = weather.select("customer_city").distinct()
         attachments = {
             "rejected_records": rejected,
