@@ -41,10 +41,10 @@ def load_orders(
 ) -> DataFrame:
     """Roll the sources up, store the result and report its size, dates and cities.
 
-    Later stages read the stored columns, so the sources are parsed and joined only once.
+    Later stages read the stored columns, so the sources are joined only once.
     """
-    # Opening a CSV source takes jobs of its own, to number its lines and find its records.
+    # Opening a CSV source takes jobs of its own, to check its lines and find its records.
     opened = run_together(spark, {name: partial(getitem, sources, name) for name in SOURCES})
-    orders = materialize(build_fact(opened, ORDER_COLUMNS), path)
+    orders = materialize(build_fact(opened, ORDER_COLUMNS), path, compact=True)
     progress("orders loaded", profile_orders(orders).first().asDict())
     return orders

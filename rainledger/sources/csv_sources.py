@@ -24,6 +24,8 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A gzip file cannot be divided among tasks, so a new one is begun after this many records.
+_GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": 500_000}
 
 
 class CsvSource(NamedTuple):
@@ -119,10 +121,10 @@ def read_csv_table(
     return rows
 
 
-def write_csv_table(table: DataFrame, path: str) -> None:
+def write_csv_table(table: DataFrame, path: str, compressed: bool = False) -> None:
     """Write CSV from which :func:`read_csv_table`, without markers, recovers every value."""
     as_text = table.selectExpr(*(f"cast(`{name}` as string)" for name in table.columns))
-    as_text.write.csv(path, **WRITE_OPTIONS)
+    as_text.write.options(**(_GZIP_OPTIONS if compressed else {})).csv(path, **WRITE_OPTIONS)
 
 
 def null_if_marked(text: Column, markers: Collection[str] = MISSING_MARKERS) -> Column:

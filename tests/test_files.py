@@ -75,6 +75,16 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     assert bag_of(read_csv_table(spark, str(tmp_path / "t"), schema, ())) == bag_of(table)
 
 
+def test_compressed_csv_is_smaller_and_keeps_every_value(spark, tmp_path):
+    schema = {"id": "bigint", "text": "string"}
+    table = frame(spark, schema, list(enumerate(TEXTS * 200))).coalesce(1)
+    write_csv_table(table, str(tmp_path / "plain"))
+    write_csv_table(table, str(tmp_path / "small"), compressed=True)
+    assert bag_of(read_csv_table(spark, str(tmp_path / "small"), schema, ())) == bag_of(table)
+    (plain,), (small,) = tmp_path.glob("plain/part-*"), tmp_path.glob("small/part-*.gz")
+    assert small.stat().st_size < plain.stat().st_size / 2
+
+
 @pytest.mark.parametrize("note", ['"a,b"', '"a\nb"'])
 def test_a_large_file_is_split_even_if_fields_span_lines(spark, tmp_path, configure, note):
     configure({"spark.sql.files.maxPartitionBytes": "4096"})
