@@ -67,7 +67,8 @@ def run(
         lookups = materialize(lookups, (scratch / "lookups").path)
         progress("coordinates requested", {"cities": lookups.count()})
         enrich.store_lookups(lookups, responses.or_empty("geocode_responses"), cache, progress)
-        coordinates = cache.read()
+        # As JSON the cache looks several times its size, which can make a join shuffle all orders.
+        coordinates = materialize(cache.read(), (scratch / "coordinates").path, compact=True)
 
         series = enrich.pending_series(orders, coordinates, store, max_cities)
         series = materialize(series, (scratch / "series").path)

@@ -3,7 +3,10 @@
 from pyspark.sql import functions as F
 
 from rainledger.operators import joins
-from tests.builders import bag_of
+from rainledger.plans import full_run
+from rainledger.sources.caches import import_coordinates
+from tests.builders import bag_of, final_plan
+from tests.marketplace import write_marketplace
 from tests.traffic import task_traffic
 
 
@@ -22,3 +25,15 @@ def test_a_crowded_bitmap_loses_no_match(spark, as_if_large, monkeypatch):
     wanted = spark.range(200).select((F.col("id") * 7).alias("key"))
     kept = joins.likely_matches(spark.range(2_000), ["id"], wanted, ["key"])
     assert bag_of(wanted) <= bag_of(kept) <= bag_of(spark.range(2_000))
+
+
+def test_a_cache_that_is_large_only_as_json_shuffles_no_orders(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    folders = write_marketplace(tmp_path / "input"), str(tmp_path / "cache"), str(tmp_path / "out")
+    cities = spark.range(5_000).selectExpr("'city ' || id as customer_city", "1d lat", "2d lon")
+    import_coordinates(full_run.open_caches(spark, folders[1])[0], cities)
+    monkeypatch.setattr(full_run, "export_star", lambda fact, *_: final_plan(fact))
+    plan = full_run.run(spark, *folders)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
