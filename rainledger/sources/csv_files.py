@@ -80,15 +80,19 @@ def read_csv_fields(
 
     Numbering the lines takes a stored copy of them. None is made if each line is a sound record
     and only the headers mention the column ``key``, so that their text tells them apart. The
-    result then reads the files themselves, which must not change while it is in use.
+    result then reads the files themselves, which must not change while it is in use. Files that
+    are mostly quoted throughout are copied all the same, as quotes are costly to parse again.
     """
     scratch = scratch or lasting_folder(spark, "csv")
     lines = _lines(spark, path)
-    splits = _splits(lines, F.count_if(F.col("text").contains(key)).alias("mentions"))
+    mentions = F.count_if(F.col("text").contains(key)).alias("mentions")
+    splits = _splits(lines, mentions, (2 * F.count("quoted_text") <= F.count("*")).alias("plain"))
     is_first = F.col("split_start") == 0
     has_own_header = F.col("header").contains(key) & (F.col("mentions") == is_first.cast("long"))
-    splits, (needs_numbers,) = _stored(splits, scratch / "headers", ~(_is_clean() & has_own_header))
-    if needs_numbers:
+    splits, (needs_numbers, any_plain) = _stored(
+        splits, scratch / "headers", ~(_is_clean() & has_own_header), F.col("plain")
+    )
+    if needs_numbers or not any_plain:
         return read_csv_files(spark, path, scratch)
     headers = splits.where(is_first).select("file_name", "header", "names")
     records = even_join(lines, headers, ["file_name"], "inner")
